@@ -1,0 +1,242 @@
+"""Gini splits over the bounded block of rows that one task holds.
+
+All randomness is hashed from the seed, the tree number, the row identifier and the path to a
+node. A tree therefore never depends on row order, on the trees grown beside it or on rows outside
+its bootstrap sample, and a retried task grows the same tree again.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+Counts = np.ndarray | int
+
+ALL_FEATURES = sys.maxsize
+LEAF = -1
+FEATURE_ORDERS = 2048
+
+# A sort key holds, from the highest bits down: node, value rank, label, bootstrap weight.
+WEIGHT_BITS = 4
+PAYLOAD_BITS = WEIGHT_BITS + 1
+MAX_WEIGHT = (1 << WEIGHT_BITS) - 1
+POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT)])
+
+
+@dataclass(frozen=True)
+class TreeRules:
+    """When a node is split, and among how many features. ``None`` means the square root of all."""
+
+    max_depth: int = 30
+    max_features: int | None = None
+    min_split: int = 2
+    bootstrap: bool = True
+
+    def candidates(self, n_features: int) -> int:
+        """The number of features that a node draws."""
+        return min(n_features, self.max_features or math.isqrt(n_features))
+
+    def may_split(self, size: Counts, weight: Counts, positive: Counts, depth: Counts) -> Counts:
+        """Whether nodes are impure, large enough and high enough to be split."""
+        is_impure = (positive > 0) & (positive < weight)
+        return is_impure & (size >= self.min_split) & (depth < self.max_depth)
+
+
+class Nodes(NamedTuple):
+    """Trees as parallel arrays, roots first. Values above ``threshold`` go to node ``left + 1``.
+
+    ``weight`` and ``positive`` count a node's training rows and those of class 1.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
+    def descend(self, x: np.ndarray, rows: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield the node of each (row, root) pair at depth 0, 1, ... until all stand at leaves."""
+        cells, starts = x.ravel(), rows * x.shape[1]
+        nodes, moving = roots, np.arange(len(roots))
+        while True:
+            yield nodes
+            moving = moving[self.feature[nodes[moving]] != LEAF]
+            if not len(moving):
+                return
+            at, nodes = nodes[moving], nodes.copy()
+            goes_right = cells[starts[moving] + self.feature[at]] > self.threshold[at]
+            nodes[moving] = self.left[at] + goes_right
+
+
+def leaves(weight: np.ndarray, positive: np.ndarray) -> Nodes:
+    """Unsplit nodes with the given counts."""
+    n = len(weight)
+    unset = np.full(n, LEAF, np.int32)
+    counts = (np.asarray(count, np.int64) for count in (weight, positive))
+    return Nodes(unset, np.zeros(n, np.float32), unset.copy(), *counts)
+
+
+def scramble(keys: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
+    """Mix integers into pseudo-random 64-bit keys (the SplitMix64 finaliser)."""
+    step = np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)
+    keys = np.atleast_1d(keys).astype(np.uint64) + step * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
+
+
+def bootstrap_weights(tree_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row: Poisson with mean 1, which needs no row count."""
+    uniform = (scramble(tree_keys[:, None], ids) >> 11) * 2.0**-53
+    return np.searchsorted(POISSON_CDF, uniform, side="right")
+
+
+def feature_orders(n_features: int, seed: int) -> np.ndarray:
+    """Random orders of the features. A node's key picks the order in which it tries them."""
+    return scramble(scramble(seed, np.arange(FEATURE_ORDERS))[:, None], np.arange(n_features)).argsort()
+
+
+class _Open(NamedTuple):
+    """The nodes that are waiting to be split, and how many features each has tried in vain."""
+
+    number: np.ndarray
+    key: np.ndarray
+    depth: np.ndarray
+    tried: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
+
+class Splitter:
+    """Grows several trees at once, level by level, over one block of rows.
+
+    A level is one sort per candidate feature of all (node, value) keys, followed by running sums,
+    so the cost in Python does not depend on the number of nodes.
+    """
+
+    def __init__(self, x: np.ndarray, labels: np.ndarray, rules: TreeRules, seed: int) -> None:
+        self.labels, self.rules = labels, rules
+        self.n_rows, self.n_features = x.shape
+        self.orders = feature_orders(self.n_features, seed)
+        self.values = np.zeros(x.shape[::-1], np.float32)
+        ranks = np.zeros(x.shape[::-1], np.int64)
+        for feature, column in enumerate(x.T):
+            distinct, ranks[feature] = np.unique(column, return_inverse=True)
+            self.values[feature, : len(distinct)] = distinct
+        self.rank_bits = int(ranks.max(initial=0)).bit_length()
+        self.ranks = ranks.ravel().astype(np.min_scalar_type((1 << self.rank_bits) - 1))
+
+    def grow(self, weights: np.ndarray, keys: np.ndarray, depth: int) -> Nodes:
+        """Grow one tree per row of ``weights``, from roots that lie at ``depth``."""
+        node, row = np.nonzero(weights)
+        weight = weights[node, row]
+        payload = weight | (self.labels[row] << WEIGHT_BITS)
+        counts = (None, weight, weight * self.labels[row])
+        totals = (np.bincount(node, count, len(keys)).astype(np.int64) for count in counts)
+        roots = np.arange(len(keys))
+        fresh = _Open(roots, keys, np.full_like(roots, depth), np.zeros_like(roots), *totals)
+
+        capacity = np.zeros(len(keys) + 2 * len(row), np.int64)
+        trees, n_nodes = leaves(capacity, capacity.copy()), len(keys)
+        trees.weight[roots], trees.positive[roots] = fresh.weight, fresh.positive
+        while True:
+            is_open = self._can_split(fresh)
+            if not is_open.any():
+                return Nodes(*(part[:n_nodes] for part in trees))
+            live = np.flatnonzero(is_open[node])
+            node, row, payload = (np.cumsum(is_open) - 1)[node[live]], row[live], payload[live]
+            current = _Open(*(part[is_open] for part in fresh))
+
+            found, feature, rank, threshold, left = self._best_splits(current, node, row, payload)
+            first_child = n_nodes + 2 * (np.cumsum(found) - 1)
+            n_nodes += 2 * int(found.sum())
+            fresh = self._children(current, found, first_child, left)
+            parents, born = current.number[found], np.repeat(found, 2)
+            trees.feature[parents], trees.threshold[parents] = feature[found], threshold[found]
+            trees.left[parents] = first_child[found]
+            trees.weight[fresh.number[born]] = fresh.weight[born]
+            trees.positive[fresh.number[born]] = fresh.positive[born]
+
+            row_ranks = self.ranks[(feature * self.n_rows)[node] + row]
+            node = 2 * node + (row_ranks > rank[node])
+
+    def _can_split(self, nodes: _Open) -> np.ndarray:
+        allowed = self.rules.may_split(nodes.size, nodes.weight, nodes.positive, nodes.depth)
+        return allowed & (nodes.tried < self.n_features)
+
+    def _best_splits(self, nodes: _Open, node: np.ndarray, row: np.ndarray, payload: np.ndarray):
+        """Per node: whether a candidate varies, the best cut, and the counts to its left."""
+        slots = np.arange(self.rules.candidates(self.n_features))[:, None]
+        features = self.orders[nodes.key % FEATURE_ORDERS, (nodes.tried + slots) % self.n_features]
+        keys = self._sorted_keys(features, node, row, payload)
+        ends = np.cumsum(nodes.size)
+        starts, everyone = ends - nodes.size, np.arange(len(ends))
+
+        weight = (keys & MAX_WEIGHT).astype(np.int32, copy=False)
+        positive = weight * ((keys >> WEIGHT_BITS) & 1).astype(np.int32, copy=False)
+        for counts, totals in ((weight, nodes.weight), (positive, nodes.positive)):
+            counts[:, starts[1:]] -= totals[:-1].astype(np.int32)
+            np.cumsum(counts, axis=1, out=counts)
+
+        # The drop in Gini impurity is proportional to (p - w * P / W)^2 / (w * (W - w)).
+        left = weight.astype(np.float32)
+        gain = left * np.repeat((nodes.positive / nodes.weight).astype(np.float32), nodes.size)
+        gain -= positive.astype(np.float32)
+        gain *= gain
+        gain += np.float32(1e-12)
+        whole = np.repeat(nodes.weight.astype(np.float32), nodes.size)
+        whole[ends - 1] = np.inf
+        left *= whole - left
+        gain /= left
+        gain[:, :-1] *= (keys[:, 1:] ^ keys[:, :-1]) >= 1 << PAYLOAD_BITS
+
+        by_place = gain.max(axis=0)
+        best = np.maximum.reduceat(by_place, starts)
+        hits = np.flatnonzero(by_place == np.repeat(best, nodes.size))
+        place = hits[np.searchsorted(hits, starts)]
+        slot = gain[:, place].argmax(axis=0)
+
+        feature, rank_mask = features[slot, everyone], (1 << self.rank_bits) - 1
+        below, above = ((keys[slot, at] >> PAYLOAD_BITS) & rank_mask for at in (place, place + 1))
+        low, high = self.values[feature, below], self.values[feature, above]
+        middle = low / 2 + high / 2
+        threshold = np.where((low <= middle) & (middle < high), middle, low)
+        counts = (place - starts + 1, weight[slot, place], positive[slot, place])
+        return best > 0, feature, below, threshold, counts
+
+    def _sorted_keys(
+        self, features: np.ndarray, node: np.ndarray, row: np.ndarray, payload: np.ndarray
+    ) -> np.ndarray:
+        node_shift = self.rank_bits + PAYLOAD_BITS
+        dtype = np.int32 if features.shape[1] << node_shift < 1 << 31 else np.int64
+        places = np.ascontiguousarray(features.T * self.n_rows).take(node, axis=0)
+        places += row[:, None]
+        keys = self.ranks.take(places, mode="wrap").T.astype(dtype, order="C")
+        keys <<= PAYLOAD_BITS
+        keys |= ((node << node_shift) | payload).astype(dtype)
+        keys.sort(axis=1)
+        return keys
+
+    def _children(self, nodes: _Open, found: np.ndarray, first_child: np.ndarray, left) -> _Open:
+        """Two entries per node: its children, or else itself with further features, and nothing."""
+
+        def pair(if_split: np.ndarray, otherwise: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.stack([np.where(found, if_split, otherwise), right], axis=1).ravel()
+
+        none, deeper = np.zeros_like(nodes.tried), nodes.depth + 1
+        return _Open(
+            pair(first_child, nodes.number, first_child + 1),
+            pair(scramble(nodes.key, 0), nodes.key, scramble(nodes.key, 1)),
+            pair(deeper, nodes.depth, deeper),
+            pair(none, nodes.tried + self.rules.candidates(self.n_features), none),
+            *(
+                pair(part, whole, (whole - part) * found)
+                for part, whole in zip(left, (nodes.size, nodes.weight, nodes.positive))
+            ),
+        )

@@ -1,0 +1,223 @@
+"""The upper levels of trees, whose nodes hold too many rows for one task.
+
+These nodes are split level by level from histograms that every partition contributes to. The
+result is a tree's *crown*. Each of its leaves, a *branch*, holds few enough rows to be shuffled to
+one task and finished there (Panda, Herbach, Basu and Bayardo, "PLANET", 2009).
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from wardlens.learning.cart import (
+    FEATURE_ORDERS,
+    Nodes,
+    TreeRules,
+    bootstrap_weights,
+    feature_orders,
+    leaves,
+    scramble,
+)
+from wardlens.learning.samples import Block, Fit, Samples, blocks_of
+from wardlens.operators.distributions import ranked_values
+from wardlens.operators.ranking import first_per_group
+
+BINS = 64
+COUNTS = ("n_rows", "weight", "positive")
+HISTOGRAM_SCHEMA = (
+    "grove int, node int, feature int, bin int, n_rows bigint, weight bigint, positive bigint"
+)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Trees of one fit that share a crown and are grown from the same shuffled rows.
+
+    A grove of several trees has a crown of one node. ``rows`` counts the rows at each crown node.
+    """
+
+    number: int
+    fit_no: int
+    fit: Fit
+    rules: TreeRules
+    trees: range
+    crown: Nodes
+    rows: np.ndarray
+
+    def tree_keys(self) -> np.ndarray:
+        """The random key of each tree."""
+        return scramble(scramble(self.fit.seed), np.array(self.trees))
+
+    def weights(self, block: Block, tree_keys: np.ndarray) -> np.ndarray:
+        """How often each of the given trees trains on each row."""
+        if self.rules.bootstrap:
+            return bootstrap_weights(tree_keys, block.ids) * ~block.held_out
+        return np.tile(~block.held_out, (len(tree_keys), 1)).astype(np.int64)
+
+    def branches(self, x: np.ndarray) -> np.ndarray:
+        """The crown leaf that each row falls into."""
+        rows = np.arange(len(x))
+        *_, last = self.crown.descend(x.astype(np.float32), rows, np.zeros_like(rows))
+        return last
+
+    def ancestors(self, node: int) -> list[int]:
+        """The crown nodes above ``node``, from the root down."""
+        path: list[int] = []
+        while node:
+            left_sibling = node - (node + 1) % 2
+            node = int(np.argmax(self.crown.left == left_sibling))
+            path.insert(0, node)
+        return path
+
+
+class _Waiting(NamedTuple):
+    node: int
+    depth: int
+    tried: int
+
+
+def bin_edges(samples: Samples) -> list[np.ndarray]:
+    """Per feature, the upper ends of at most ``BINS`` value ranges that hold about equal shares."""
+    cells = samples.rows.select(F.posexplode(F.col("x").cast("array<float>")).alias("place", "value"))
+    middle = (F.col("n_before") + F.col("n") / 2) / F.col("n_total")
+    edges = (
+        ranked_values(cells, ["place"])
+        .groupBy("place", F.floor(middle * BINS))
+        .agg(F.max("value").alias("edge"))
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
+    return [np.array(row.edges, np.float32) for row in sorted(edges.collect())]
+
+
+def grow_crowns(
+    samples: Samples, groves: Sequence[Grove], edges: Sequence[np.ndarray], task_rows: int
+) -> list[Grove]:
+    """Split the single-tree groves until each leaf has at most ``task_rows`` rows or is final.
+
+    One pass over the samples serves one level of all the groves.
+    """
+    growing = {grove.number: grove for grove in groves}
+    waiting = {grove.number: [_Waiting(0, 0, 0)] for grove in groves}
+    while waiting:
+        decisions = defaultdict(list)
+        for row in _best_splits(_histograms(samples, growing, waiting, edges)).collect():
+            decisions[row.grove].append(row)
+        for number, rows in decisions.items():
+            growing[number], waiting[number] = _apply_splits(
+                growing[number], waiting[number], rows, edges, task_rows
+            )
+        waiting = {number: waiting[number] for number in decisions if waiting[number]}
+    return list(growing.values())
+
+
+def _histograms(
+    samples: Samples,
+    groves: Mapping[int, Grove],
+    waiting: Mapping[int, Sequence[_Waiting]],
+    edges: Sequence[np.ndarray],
+) -> DataFrame:
+    plans = [(groves[number], _candidates(groves[number], nodes)) for number, nodes in waiting.items()]
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for view in map(blocks_of, batches):
+            x = view(Fit(tuple(range(len(edges))))).x.astype(np.float32)
+            bins = np.zeros(x.shape, np.int64)
+            for place, upper_ends in enumerate(edges):
+                bins[:, place] = np.searchsorted(upper_ends, x[:, place])
+            for grove, candidates in plans:
+                yield _count_block(grove, candidates, view(grove.fit), bins)
+
+    partial = samples.rows.mapInArrow(count_partition, HISTOGRAM_SCHEMA)
+    totals = (F.sum(name).alias(name) for name in COUNTS)
+    return partial.groupBy("grove", "node", "feature", "bin").agg(*totals)
+
+
+def _candidates(grove: Grove, nodes: Sequence[_Waiting]) -> np.ndarray:
+    """The features that each crown node tries next, or -1 for a node that is not waiting."""
+    n_features = len(grove.fit.features)
+    slots = np.arange(grove.rules.candidates(n_features))
+    numbers, _, tried = np.array(nodes).T
+    picks = scramble(grove.tree_keys(), numbers) % FEATURE_ORDERS
+    orders = feature_orders(n_features, grove.fit.seed)
+    candidates = np.full((len(grove.rows), len(slots)), -1, np.int32)
+    candidates[numbers] = orders[picks[:, None], (tried[:, None] + slots) % n_features]
+    return candidates
+
+
+def _count_block(
+    grove: Grove, candidates: np.ndarray, block: Block, bins: np.ndarray
+) -> pa.RecordBatch:
+    nodes = grove.branches(block.x)
+    row, slot = np.nonzero(candidates[nodes] >= 0)
+    feature = candidates[nodes[row], slot]
+    shape = (len(candidates), len(grove.fit.features), BINS)
+    place = np.array(grove.fit.features)[feature]
+    cells, cell_of = np.unique(
+        np.ravel_multi_index((nodes[row], feature, bins[row, place]), shape), return_inverse=True
+    )
+    weight = grove.weights(block, grove.tree_keys())[0, row]
+    keys = (np.full(len(cells), grove.number), *np.unravel_index(cells, shape))
+    counts = (np.bincount(cell_of, amount) for amount in (None, weight, weight * block.labels[row]))
+    return pa.record_batch(
+        [*(key.astype(np.int32) for key in keys), *(count.astype(np.int64) for count in counts)],
+        names=["grove", "node", "feature", "bin", *COUNTS],
+    )
+
+
+def _best_splits(histograms: DataFrame) -> DataFrame:
+    """Per node: its totals, and the cut that lowers Gini impurity most with the counts left of it."""
+    feature = Window.partitionBy("grove", "node", "feature")
+    cuts = histograms.select(
+        "grove",
+        "node",
+        "feature",
+        "bin",
+        *(F.sum(name).over(feature).alias(name) for name in COUNTS),
+        *(F.sum(name).over(feature.orderBy("bin")).alias(f"left_{name}") for name in COUNTS),
+    )
+    left = F.col("left_weight").cast("double")
+    surplus = F.col("left_positive") - left * F.try_divide("positive", "weight")
+    rated = cuts.withColumn("gain", F.try_divide(surplus**2, left * (F.col("weight") - left)))
+    return first_per_group(rated, ["grove", "node"], [F.desc_nulls_last("gain"), "feature", "bin"])
+
+
+def _apply_splits(
+    grove: Grove,
+    waiting: Sequence[_Waiting],
+    decisions: Sequence[Row],
+    edges: Sequence[np.ndarray],
+    task_rows: int,
+) -> tuple[Grove, list[_Waiting]]:
+    crown = Nodes(*(part.copy() for part in grove.crown))
+    by_node = {decision.node: decision for decision in decisions}
+    children, still_waiting = [], []
+    for node, depth, tried in waiting:
+        best = by_node[node]
+        crown.weight[node], crown.positive[node] = best.weight, best.positive
+        if not grove.rules.may_split(best.weight, best.weight, best.positive, depth):
+            continue
+        if best.gain is None:
+            tried += grove.rules.candidates(len(grove.fit.features))
+            if tried < len(grove.fit.features):
+                still_waiting.append(_Waiting(node, depth, tried))
+            continue
+        crown.feature[node], crown.left[node] = best.feature, len(grove.rows) + len(children)
+        crown.threshold[node] = edges[grove.fit.features[best.feature]][best.bin]
+        left = np.array([best[f"left_{name}"] for name in COUNTS])
+        for n_rows, weight, positive in (left, [best[name] for name in COUNTS] - left):
+            if n_rows > task_rows and grove.rules.may_split(weight, weight, positive, depth + 1):
+                still_waiting.append(_Waiting(len(grove.rows) + len(children), depth + 1, 0))
+            children.append((n_rows, weight, positive))
+
+    n_rows, weight, positive = np.array(children, np.int64).reshape(-1, len(COUNTS)).T
+    crown = Nodes(*map(np.concatenate, zip(crown, leaves(weight, positive))))
+    return replace(grove, crown=crown, rows=np.concatenate([grove.rows, n_rows])), still_waiting
