@@ -18,7 +18,9 @@ from wardlens.runtime import small_table
 
 # Every variance is raised by this share of the largest variance of any feature, to stay positive.
 SMOOTHING = 1e-9
+NOISE_SHARE = 1e-12
 CLASSES = (0, 1)
+FIGURES = ("mean", "variance", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -73,12 +75,22 @@ def leave_one_out_log_odds(samples: Samples) -> DataFrame:
     """
 
     def others(cell: Column, label: int) -> list[Column]:
-        n, mean, variance = F.col(f"n_{label}"), cell[f"mean_{label}"], cell[f"variance_{label}"]
-        gap, is_own = F.col("x")[cell["place"]] - mean, F.col("label") == label
-        remaining = F.greatest((variance - gap * gap / (n - 1)) * n / (n - 1), F.lit(0.0))
+        mean, variance, low, high = (cell[f"{name}_{label}"] for name in FIGURES)
+        n, is_own = F.col(f"n_{label}"), F.col("label") == label
+        gap = F.col("x")[cell["place"]] - mean
+        remaining = (variance - gap * gap / (n - 1)) * n / (n - 1)
+        # If this row alone differs, the rest is exactly constant. Next to the tiny smoothing, the
+        # noise that the subtraction leaves behind would decide the result.
+        is_lone = is_own & (remaining <= NOISE_SHARE * variance)
         return [
-            F.when(is_own, mean - gap / (n - 1)).otherwise(mean).alias(f"mean_{label}"),
-            F.when(is_own, remaining).otherwise(variance).alias(f"variance_{label}"),
+            F.when(is_lone, F.when(gap > 0, low).otherwise(high))
+            .when(is_own, mean - gap / (n - 1))
+            .otherwise(mean)
+            .alias(f"mean_{label}"),
+            F.when(is_lone, 0.0)
+            .when(is_own, remaining)
+            .otherwise(variance)
+            .alias(f"variance_{label}"),
         ]
 
     model = _models(samples, [samples.fit()]).where((F.col("n_0") > 1) & (F.col("n_1") > 1))
@@ -90,20 +102,26 @@ def leave_one_out_log_odds(samples: Samples) -> DataFrame:
         samples.rows.select("id", "label", "x", F.posexplode("held_out").alias("split", "held_out"))
         .where(~F.col("held_out"))
         .join(F.broadcast(model), "split")
-        .withColumns({"cells": cells, **counts})
+        .withColumn("cells", cells)
+        .withColumns(counts)
         .transform(_with_log_odds)
         .select("id", "label", F.col("log_odds").alias("score"))
     )
 
 
 def _class_moments(samples: Samples) -> DataFrame:
+    low, high = F.min("value"), F.max("value")
     return (
         samples.rows.select("label", "x", F.posexplode("held_out").alias("split", "held_out"))
         .where(~F.col("held_out"))
         .select("split", "label", F.posexplode("x").alias("place", "value"))
         .groupBy("split", "place", "label")
         .agg(
-            F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+            F.count("*").alias("n"),
+            F.when(low == high, low).otherwise(F.avg("value")).alias("mean"),
+            F.var_pop("value").alias("variance"),
+            low.alias("low"),
+            high.alias("high"),
         )
     )
 
@@ -118,9 +136,9 @@ def _models(samples: Samples, fits: Sequence[Fit]) -> DataFrame:
     per_class = [
         F.max(F.when(F.col("label") == label, F.col(name))).alias(f"{name}_{label}")
         for label in CLASSES
-        for name in ("n", "mean", "variance")
+        for name in ("n", *FIGURES)
     ]
-    cell = F.struct("place", "mean_0", "variance_0", "mean_1", "variance_1")
+    cell = F.struct("place", *(f"{name}_{label}" for label in CLASSES for name in FIGURES))
     return (
         _class_moments(samples)
         .groupBy("split", "place")

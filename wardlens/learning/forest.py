@@ -277,10 +277,10 @@ def _grow_and_vote(
     def grow_and_vote(rows: pa.Table) -> pa.Table:
         grove, branch = by_number[rows["grove"][0].as_py()], rows["branch"][0].as_py()
         block = Block.decode(rows)
-        tally = _Tally(grove, branch, block, depths)
+        scored = block.held_out | (scope is not Scope.HELD_OUT)
+        tally = _Tally(grove, branch, block.where(scored), depths)
         for trees, weights in _subtrees(grove, branch, block, task_rows):
-            voters = {Scope.HELD_OUT: block.held_out, Scope.OUT_OF_BAG: weights == 0}.get(scope, True)
-            tally.add(trees, np.broadcast_to(voters, weights.shape))
+            tally.add(trees, (weights[:, scored] == 0) | (scope is not Scope.OUT_OF_BAG))
         return tally.to_arrow()
 
     return _branch_groups(samples, groves, task_rows).applyInArrow(grow_and_vote, VOTES_SCHEMA)
