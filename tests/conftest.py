@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.support import run_sql
+from wardlens.plans.sheet_sql import OWN_FILL, SHEET
 from wardlens.runtime import build_session
 from wardlens.schema import TABLE_SCHEMAS
 
@@ -30,6 +33,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def uncoalesced(spark) -> Iterator[None]:
+    """Keep small shuffles in many partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -53,6 +65,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_cohort(odd_dir) -> pd.DataFrame:
+    """The cohort of the odd sheet, computed without Spark."""
+    return run_sql(f"WITH {SHEET}, {OWN_FILL} SELECT * FROM cohort", odd_dir).to_pandas()
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

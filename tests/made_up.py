@@ -16,6 +16,7 @@ from wardlens.schema import (
     AGE_BAND,
     AGE_BANDS,
     FLAGS,
+    LAB_STATISTICS,
     LABS,
     MEASURES,
     SHEET_COLUMNS,
@@ -182,6 +183,12 @@ def _measures(rng: random.Random, severity: float) -> dict:
     cells = {}
     for analyte in (*LABS, *VITALS):
         centre = round(rng.gauss(severity / 3 if analyte in ("pcr", "respiratory_rate") else 0, 0.2), 2)
+        if analyte == "hemoglobin":
+            # This nearly repeats the hematocrite, gaps included, so that pruning has work to do.
+            for name in LAB_STATISTICS:
+                twin = cells[f"hematocrite_{name}"]
+                cells[f"hemoglobin_{name}"] = None if twin is None else centre / 9 - twin
+            continue
         spread = round(rng.random() / 3, 3) if analyte in (*VITALS, "glucose") else 0.0
         values = {"median": centre, "mean": centre + spread / 9, "min": centre - spread}
         values |= {"max": centre + spread, "diff": spread - 1, "diff_rel": -1.0 if spread < 0.3 else spread}

@@ -7,9 +7,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wardlens.learning.samples import Samples
+from wardlens.runtime import checkpoint, small_table
 from wardlens.schema import TABLE_SCHEMAS
 
 
@@ -39,6 +42,20 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert _same(got[name], wanted[name]), f"{name} at {key}: {got[name]} != {wanted[name]}"
 
 
+def samples_from(spark, x, labels, held_out=None, partitions: int = 3) -> Samples:
+    """Samples whose identifiers are the row numbers and whose features are ``x0``, ``x1``, ..."""
+    held_out = np.zeros((len(x), 1), bool) if held_out is None else held_out
+    rows = zip(range(len(x)), labels.tolist(), x.tolist(), held_out.tolist())
+    schema = "id bigint, label int, x array<double>, held_out array<boolean>"
+    table = checkpoint(small_table(spark, rows, schema).repartition(partitions))
+    return Samples(table, tuple(f"x{place}" for place in range(x.shape[1])))
+
+
+def scores_of(scored: DataFrame) -> pd.DataFrame:
+    """A learner's scores, ordered by fit and identifier."""
+    return scored.toPandas().sort_values(["fit", "id"], ignore_index=True)
+
+
 def pairwise_auc(labels, scores) -> float:
     """The AUC by its definition: every positive against every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

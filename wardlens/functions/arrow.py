@@ -23,12 +23,6 @@ def to_matrix(column: ArrowColumn) -> np.ndarray:
     return _as_rows(to_vector(contiguous(column).flatten()), len(column))
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def to_blobs(matrix: np.ndarray) -> pa.Array:
     """A matrix as one binary value per row, which the JVM shuffles without touching each cell."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)

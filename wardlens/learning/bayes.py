@@ -1,26 +1,30 @@
-"""Gaussian naive Bayes in plain aggregates and array expressions.
+"""Gaussian naive Bayes.
 
-The model is a count, a mean and a variance per class and feature. A single row can be taken out of
-these again, so leave-one-out validation needs one fit instead of one per row.
+The model is a count, a mean and a variance per class and feature, so one aggregate fits it for all
+splits. A single row can be taken out of these figures again, which makes leave-one-out validation
+as cheap as one fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
-from wardlens.learning.samples import Fit, Samples
-from wardlens.runtime import small_table
+from wardlens.learning.samples import Block, Fit, Samples, apply_models
 
 # Every variance is raised by this share of the largest variance of any feature, to stay positive.
 SMOOTHING = 1e-9
+
+# A variance that shrinks below this share when one row is taken out has become zero.
 NOISE_SHARE = 1e-12
-CLASSES = (0, 1)
-FIGURES = ("mean", "variance", "low", "high")
+
+FIGURES = ("n", "mean", "variance", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -31,82 +35,54 @@ class NaiveBayes:
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Fit every model from one aggregate and score rows where they lie."""
-        rows = samples.rows.select(
-            "id", "label", "x", F.posexplode("held_out").alias("split", "held_out")
-        )
-        n_0, n_1 = (F.coalesce(f"n_{label}", F.lit(0)) for label in CLASSES)
-        majority = F.signum(n_1 - n_0)
-        return (
-            (rows if all_rows else rows.where("held_out"))
-            .join(F.broadcast(_models(samples, fits)), "split")
-            .transform(_with_log_odds)
-            .select("fit", "id", "label", "held_out", F.coalesce("log_odds", majority).alias("score"))
-        )
+        figures = _figures_by_split(samples)
+        models = [figures[fit.split][:3, :, None, list(fit.features)] for fit in fits]
+        return apply_models(samples, fits, lambda no, rows: _log_odds(rows.x, *models[no]), all_rows)
 
 
 def class_parameters(samples: Samples) -> DataFrame:
     """The model of the first split: ``n``, ``prior``, ``mean`` and smoothed ``variance``."""
-    n, mean = F.col("n"), F.col("mean")
+    n, prior, mean, variance = map(F.col, ("n", "prior", "mean", "variance"))
     feature = Window.partitionBy("split", "place")
-    overall_mean = F.sum(F.col("prior") * mean).over(feature)
-    overall_variance = F.sum(F.col("prior") * (F.col("variance") + F.col("shift") ** 2)).over(feature)
-    floor = SMOOTHING * F.max("overall").over(Window.partitionBy("split"))
+    floor = SMOOTHING * F.max("overall_variance").over(Window.partitionBy("split"))
     return (
         _class_moments(samples)
         .where(F.col("split") == 0)
         .withColumn("prior", n / F.sum(n).over(feature))
-        .withColumn("shift", mean - overall_mean)
-        .withColumn("overall", overall_variance)
+        .withColumn("shift", mean - F.sum(prior * mean).over(feature))
+        .withColumn("overall_variance", F.sum(prior * (variance + F.pow("shift", 2))).over(feature))
         .select(
             lookup(samples.features, F.col("place")).alias("feature"),
             "label",
-            "n",
-            "prior",
-            "mean",
-            (F.col("variance") + floor).alias("variance"),
+            n,
+            prior,
+            mean,
+            (variance + floor).alias("variance"),
         )
     )
 
 
 def leave_one_out_log_odds(samples: Samples) -> DataFrame:
-    """``id``, ``label`` and as ``score`` the log odds under the model of all other rows.
+    """Per training row of the first split: ``id``, ``label`` and its ``score`` by all the others.
 
     There are no rows unless each class has at least two.
     """
+    n, mean, variance, low, high = _figures_by_split(samples)[0][:, :, None]
 
-    def others(cell: Column, label: int) -> list[Column]:
-        mean, variance, low, high = (cell[f"{name}_{label}"] for name in FIGURES)
-        n, is_own = F.col(f"n_{label}"), F.col("label") == label
-        gap = F.col("x")[cell["place"]] - mean
-        remaining = (variance - gap * gap / (n - 1)) * n / (n - 1)
+    def without_own_row(_: int, rows: Block) -> np.ndarray:
+        is_own, gap = (np.arange(2)[:, None] == rows.labels)[:, :, None], rows.x - mean
+        rest_mean, rest_variance = mean - gap / (n - 1), (variance - gap**2 / (n - 1)) * n / (n - 1)
         # If this row alone differs, the rest is exactly constant. Next to the tiny smoothing, the
         # noise that the subtraction leaves behind would decide the result.
-        is_lone = is_own & (remaining <= NOISE_SHARE * variance)
-        return [
-            F.when(is_lone, F.when(gap > 0, low).otherwise(high))
-            .when(is_own, mean - gap / (n - 1))
-            .otherwise(mean)
-            .alias(f"mean_{label}"),
-            F.when(is_lone, 0.0)
-            .when(is_own, remaining)
-            .otherwise(variance)
-            .alias(f"variance_{label}"),
-        ]
-
-    model = _models(samples, [samples.fit()]).where((F.col("n_0") > 1) & (F.col("n_1") > 1))
-    cells = F.transform(
-        "cells", lambda cell: F.struct(cell["place"].alias("place"), *others(cell, 0), *others(cell, 1))
-    )
-    counts = {f"n_{c}": F.col(f"n_{c}") - (F.col("label") == c).cast("int") for c in CLASSES}
-    return (
-        samples.rows.select("id", "label", "x", F.posexplode("held_out").alias("split", "held_out"))
-        .where(~F.col("held_out"))
-        .join(F.broadcast(model), "split")
-        .withColumn("cells", cells)
-        .withColumns(counts)
-        .transform(_with_log_odds)
-        .select("id", "label", F.col("log_odds").alias("score"))
-    )
+        is_lone = rest_variance <= NOISE_SHARE * variance
+        rest_mean = np.where(is_lone, np.where(gap > 0, low, high), rest_mean)
+        rest_variance[is_lone] = 0.0
+        figures = (np.where(is_own, rest_mean, mean), np.where(is_own, rest_variance, variance))
+        return _log_odds(rows.x, n - is_own, *figures)
+
+    scored = apply_models(samples, [samples.fit()], without_own_row, all_rows=True)
+    is_defined = bool(n.size and n.min() >= 2)
+    return scored.where(~F.col("held_out") & is_defined).select("id", "label", "score")
 
 
 def _class_moments(samples: Samples) -> DataFrame:
@@ -126,46 +102,22 @@ def _class_moments(samples: Samples) -> DataFrame:
     )
 
 
-def _models(samples: Samples, fits: Sequence[Fit]) -> DataFrame:
-    """One row per fit, with class counts and ``cells``. Its size is set by the fits alone."""
-    used = small_table(
-        samples.rows.sparkSession,
-        [(fit_no, fit.split, place) for fit_no, fit in enumerate(fits) for place in fit.features],
-        "fit int, split int, place int",
-    )
-    per_class = [
-        F.max(F.when(F.col("label") == label, F.col(name))).alias(f"{name}_{label}")
-        for label in CLASSES
-        for name in ("n", *FIGURES)
-    ]
-    cell = F.struct("place", *(f"{name}_{label}" for label in CLASSES for name in FIGURES))
-    return (
-        _class_moments(samples)
-        .groupBy("split", "place")
-        .agg(*per_class)
-        .join(used, ["split", "place"])
-        .groupBy("fit", "split", "n_0", "n_1")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    )
-
-
-def _with_log_odds(rows: DataFrame) -> DataFrame:
-    """Add ``log_odds`` to rows that carry a model. It is null if a class or all spread is absent."""
-    share = F.col("n_1") / (F.col("n_0") + F.col("n_1"))
-
-    def overall_variance(cell: Column) -> Column:
-        between = share * (1 - share) * (cell["mean_1"] - cell["mean_0"]) ** 2
-        return (1 - share) * cell["variance_0"] + share * cell["variance_1"] + between
-
-    def surprise(cell: Column, label: int) -> Column:
-        variance = cell[f"variance_{label}"] + F.col("floor")
-        gap = F.col("x")[cell["place"]] - cell[f"mean_{label}"]
-        return (F.log(variance) + F.try_divide(gap * gap, variance)) / 2
-
-    log_odds = F.aggregate(
-        "cells",
-        F.log(F.col("n_1") / F.col("n_0")),
-        lambda total, cell: total + (surprise(cell, 0) - surprise(cell, 1)),
-    )
-    floor = SMOOTHING * F.array_max(F.transform("cells", overall_variance))
-    return rows.withColumn("floor", floor).withColumn("log_odds", log_odds)
+def _figures_by_split(samples: Samples) -> Mapping[int, np.ndarray]:
+    """Per split, an array indexed by [figure, class, feature]. An absent class has zeros."""
+    figures = defaultdict(lambda: np.zeros((len(FIGURES), 2, len(samples.features))))
+    for row in _class_moments(samples).collect():
+        figures[row.split][:, row.label, row.place] = [row[name] for name in FIGURES]
+    return figures
+
+
+def _log_odds(x: np.ndarray, n: np.ndarray, mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """Figures are indexed by [class, row, feature], with a single row if all rows share a model."""
+    if not n.any():
+        return np.zeros(len(x))
+    prior = n / n.sum(axis=0)
+    overall = (prior * variance).sum(axis=0) + prior.prod(axis=0) * (mean[1] - mean[0]) ** 2
+    largest = overall.max(axis=1, keepdims=True)
+    smoothed = variance + SMOOTHING * np.where(largest > 0, largest, 1.0)
+    surprise = np.log(smoothed) + (x - mean) ** 2 / smoothed
+    with np.errstate(divide="ignore"):
+        return np.log(n[1, :, 0] / n[0, :, 0]) + (surprise[0] - surprise[1]).sum(axis=1) / 2

@@ -7,6 +7,7 @@ cost less than scheduling them, so Spark spreads the fits instead and each runs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,13 +80,13 @@ def _boost(block: Block, trees: int, max_depth: int, learning_rate: float) -> np
 
 
 def _histogram_cells(x: np.ndarray, trains: np.ndarray) -> np.ndarray:
-    """Each value as ``feature * BINS + bin``, with bins at quantiles of the training rows."""
+    """Each value as ``feature * BINS + bin``, binned by the training rows' values or quantiles."""
     cells = np.zeros((len(x), max(x.shape[1], 1)), np.int64)
-    if trains.any():
-        shares = np.arange(1, BINS - 1) / (BINS - 1)
-        for feature, column in enumerate(x.T):
-            edges = np.unique(np.quantile(column[trains], [0, *shares], method="lower"))
-            cells[:, feature] = feature * BINS + np.searchsorted(edges, column)
+    for feature, column in enumerate(x.T):
+        edges = np.unique(column[trains])
+        if len(edges) >= BINS:
+            edges = np.quantile(column[trains], np.arange(BINS - 1) / (BINS - 1), method="lower")
+        cells[:, feature] = feature * BINS + np.searchsorted(edges, column)
     return cells
 
 
@@ -93,11 +94,11 @@ def _grow_leaves(
     cells: np.ndarray, slopes: np.ndarray, trains: np.ndarray, max_depth: int
 ) -> np.ndarray:
     """Grow one tree level by level and return the leaf of every row."""
-    rows, node = np.arange(len(cells)), np.zeros(len(cells), np.int64)
+    row_starts, node = np.arange(len(cells)) * cells.shape[1], np.zeros(len(cells), np.int64)
     below = _cumulative_histograms(cells, slopes, node, trains, 1)
     for depth in range(1, max_depth + 1):
         cut, splits = _best_cuts(below)
-        goes_right = splits[node] & (cells[rows, cut[node] // BINS] > cut[node])
+        goes_right = splits[node] & (cells.take(row_starts + (cut // BINS)[node]) > cut[node])
         if depth < max_depth:
             # Only the smaller child is counted; the other is what remains of its parent.
             right_is_smaller = np.bincount(node, goes_right - 0.5, len(cut)) < 0
@@ -113,8 +114,10 @@ def _cumulative_histograms(
 ) -> np.ndarray:
     """Residual and curvature up to each bin, indexed by [slope, node, feature, bin]."""
     shape = (n_nodes, cells.shape[1], BINS)
-    places = (cells[counted] + node[counted, None] * (shape[1] * BINS)).ravel()
-    sums = [np.bincount(places, slope[counted].repeat(shape[1]), np.prod(shape)) for slope in slopes]
+    places = cells.compress(counted, axis=0)
+    places += node[counted, None] * (shape[1] * BINS)
+    amounts = slopes.compress(counted, axis=1).repeat(shape[1], axis=1)
+    sums = [np.bincount(places.ravel(), amount, math.prod(shape)) for amount in amounts]
     return np.array(sums, np.float64).reshape(-1, *shape).cumsum(axis=-1)
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +20,17 @@ Counts = np.ndarray | int
 ALL_FEATURES = sys.maxsize
 LEAF = -1
 FEATURE_ORDERS = 2048
+PIECE_KEYS = 150_000
 
-# A sort key holds, from the highest bits down: node, value rank, label, bootstrap weight.
-WEIGHT_BITS = 4
-PAYLOAD_BITS = WEIGHT_BITS + 1
-MAX_WEIGHT = (1 << WEIGHT_BITS) - 1
+# The lowest five bits of an entry or a sort key hold its label and its bootstrap weight.
+PAYLOAD_BITS = 5
+LABEL_BIT = 0b10000
+MAX_WEIGHT = 0b01111
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT)])
+POISSON_BITS = 14
+POISSON_QUANTILES = np.searchsorted(
+    POISSON_CDF * (1 << POISSON_BITS), np.arange(1 << POISSON_BITS) + 0.5
+).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -59,18 +64,20 @@ class Nodes(NamedTuple):
     weight: np.ndarray
     positive: np.ndarray
 
-    def descend(self, x: np.ndarray, rows: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield the node of each (row, root) pair at depth 0, 1, ... until all stand at leaves."""
+    def descend(
+        self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int = sys.maxsize
+    ) -> np.ndarray:
+        """Where each of ``rows`` of ``x`` stands after at most ``steps`` steps from its node."""
         cells, starts = x.ravel(), rows * x.shape[1]
-        nodes, moving = roots, np.arange(len(roots))
-        while True:
-            yield nodes
-            moving = moving[self.feature[nodes[moving]] != LEAF]
+        nodes, moving = nodes.copy(), np.arange(len(nodes))
+        for _ in range(steps):
+            moving = np.compress(self.feature[nodes[moving]] != LEAF, moving)
             if not len(moving):
-                return
-            at, nodes = nodes[moving], nodes.copy()
+                break
+            at = nodes[moving]
             goes_right = cells[starts[moving] + self.feature[at]] > self.threshold[at]
             nodes[moving] = self.left[at] + goes_right
+        return nodes
 
 
 def leaves(weight: np.ndarray, positive: np.ndarray) -> Nodes:
@@ -92,8 +99,8 @@ def scramble(keys: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
 
 def bootstrap_weights(tree_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """How often each tree draws each row: Poisson with mean 1, which needs no row count."""
-    uniform = (scramble(tree_keys[:, None], ids) >> 11) * 2.0**-53
-    return np.searchsorted(POISSON_CDF, uniform, side="right")
+    uniform = scramble(tree_keys[:, None], ids) >> (64 - POISSON_BITS)
+    return POISSON_QUANTILES.take(uniform.astype(np.int64)).astype(np.int64)
 
 
 def feature_orders(n_features: int, seed: int) -> np.ndarray:
@@ -102,7 +109,7 @@ def feature_orders(n_features: int, seed: int) -> np.ndarray:
 
 
 class _Open(NamedTuple):
-    """The nodes that are waiting to be split, and how many features each has tried in vain."""
+    """Nodes that wait to be split. ``tried`` counts the features that were constant in them."""
 
     number: np.ndarray
     key: np.ndarray
@@ -112,131 +119,185 @@ class _Open(NamedTuple):
     weight: np.ndarray
     positive: np.ndarray
 
+    def pick(self, which: np.ndarray | slice) -> _Open:
+        return self._make(part[which] for part in self)
+
+
+class _Cuts(NamedTuple):
+    """Per node: whether a candidate feature varies, the best cut, and the counts left of it."""
+
+    found: np.ndarray
+    feature: np.ndarray
+    rank: np.ndarray
+    threshold: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+    positive: np.ndarray
+
 
 class Splitter:
-    """Grows several trees at once, level by level, over one block of rows.
+    """Grows many trees at once, level by level, over one block of rows.
 
-    A level is one sort per candidate feature of all (node, value) keys, followed by running sums,
-    so the cost in Python does not depend on the number of nodes.
+    An *entry* is a row in a tree, packed with its label and bootstrap weight; the entries of a node
+    lie side by side. A level is one sort of all entries per candidate feature, followed by running
+    sums, so the time spent in Python does not depend on the number of nodes.
     """
 
     def __init__(self, x: np.ndarray, labels: np.ndarray, rules: TreeRules, seed: int) -> None:
         self.labels, self.rules = labels, rules
         self.n_rows, self.n_features = x.shape
+        self.n_candidates = rules.candidates(self.n_features)
         self.orders = feature_orders(self.n_features, seed)
         self.values = np.zeros(x.shape[::-1], np.float32)
-        ranks = np.zeros(x.shape[::-1], np.int64)
+        ranks = np.zeros(x.shape[::-1], np.int32)
         for feature, column in enumerate(x.T):
             distinct, ranks[feature] = np.unique(column, return_inverse=True)
             self.values[feature, : len(distinct)] = distinct
         self.rank_bits = int(ranks.max(initial=0)).bit_length()
-        self.ranks = ranks.ravel().astype(np.min_scalar_type((1 << self.rank_bits) - 1))
+        self.ranks = ranks.ravel().astype(np.uint16 if self.rank_bits <= 16 else np.int32)
 
     def grow(self, weights: np.ndarray, keys: np.ndarray, depth: int) -> Nodes:
         """Grow one tree per row of ``weights``, from roots that lie at ``depth``."""
-        node, row = np.nonzero(weights)
-        weight = weights[node, row]
-        payload = weight | (self.labels[row] << WEIGHT_BITS)
-        counts = (None, weight, weight * self.labels[row])
-        totals = (np.bincount(node, count, len(keys)).astype(np.int64) for count in counts)
+        labelled_rows = (np.arange(self.n_rows) << PAYLOAD_BITS) | (self.labels * LABEL_BIT)
+        entries = np.compress(weights.ravel() > 0, labelled_rows | weights).astype(np.int32)
         roots = np.arange(len(keys))
-        fresh = _Open(roots, keys, np.full_like(roots, depth), np.zeros_like(roots), *totals)
-
-        capacity = np.zeros(len(keys) + 2 * len(row), np.int64)
-        trees, n_nodes = leaves(capacity, capacity.copy()), len(keys)
-        trees.weight[roots], trees.positive[roots] = fresh.weight, fresh.positive
-        while True:
-            is_open = self._can_split(fresh)
-            if not is_open.any():
-                return Nodes(*(part[:n_nodes] for part in trees))
-            live = np.flatnonzero(is_open[node])
-            node, row, payload = (np.cumsum(is_open) - 1)[node[live]], row[live], payload[live]
-            current = _Open(*(part[is_open] for part in fresh))
-
-            found, feature, rank, threshold, left = self._best_splits(current, node, row, payload)
-            first_child = n_nodes + 2 * (np.cumsum(found) - 1)
-            n_nodes += 2 * int(found.sum())
-            fresh = self._children(current, found, first_child, left)
-            parents, born = current.number[found], np.repeat(found, 2)
-            trees.feature[parents], trees.threshold[parents] = feature[found], threshold[found]
-            trees.left[parents] = first_child[found]
-            trees.weight[fresh.number[born]] = fresh.weight[born]
-            trees.positive[fresh.number[born]] = fresh.positive[born]
-
-            row_ranks = self.ranks[(feature * self.n_rows)[node] + row]
-            node = 2 * node + (row_ranks > rank[node])
+        totals = ((weights > 0).sum(axis=1), weights.sum(axis=1), weights @ self.labels)
+        nodes = _Open(roots, keys, np.full_like(roots, depth), np.zeros_like(roots), *totals)
+
+        levels, splits = [nodes], []
+        n_nodes, is_open = len(roots), self._can_split(nodes)
+        entries = np.compress(np.repeat(is_open, nodes.size), entries)
+        while is_open.any():
+            parents = nodes.pick(np.flatnonzero(is_open))
+            cuts = self._cuts_in_pieces(parents, entries)
+            first_child = n_nodes + 2 * (np.cumsum(cuts.found) - 1)
+            n_nodes += 2 * int(cuts.found.sum())
+            nodes = self._children(parents, cuts, first_child)
+            is_open = self._can_split(nodes)
+            entries = self._hand_down(entries, parents, cuts, is_open)
+            levels.append(nodes.pick(np.flatnonzero(np.tile(cuts.found, 2))))
+            splits.append((cuts.found, parents.number, cuts.feature, cuts.threshold, first_child))
+
+        trees = leaves(np.zeros(n_nodes), np.zeros(n_nodes))
+        for level in levels:
+            trees.weight[level.number], trees.positive[level.number] = level.weight, level.positive
+        for found, *parts in splits:
+            at, feature, threshold, left = (part[found] for part in parts)
+            trees.feature[at], trees.threshold[at], trees.left[at] = feature, threshold, left
+        return trees
 
     def _can_split(self, nodes: _Open) -> np.ndarray:
         allowed = self.rules.may_split(nodes.size, nodes.weight, nodes.positive, nodes.depth)
         return allowed & (nodes.tried < self.n_features)
 
-    def _best_splits(self, nodes: _Open, node: np.ndarray, row: np.ndarray, payload: np.ndarray):
-        """Per node: whether a candidate varies, the best cut, and the counts to its left."""
-        slots = np.arange(self.rules.candidates(self.n_features))[:, None]
-        features = self.orders[nodes.key % FEATURE_ORDERS, (nodes.tried + slots) % self.n_features]
-        keys = self._sorted_keys(features, node, row, payload)
-        ends = np.cumsum(nodes.size)
-        starts, everyone = ends - nodes.size, np.arange(len(ends))
-
-        weight = (keys & MAX_WEIGHT).astype(np.int32, copy=False)
-        positive = weight * ((keys >> WEIGHT_BITS) & 1).astype(np.int32, copy=False)
-        for counts, totals in ((weight, nodes.weight), (positive, nodes.positive)):
-            counts[:, starts[1:]] -= totals[:-1].astype(np.int32)
-            np.cumsum(counts, axis=1, out=counts)
-
-        # The drop in Gini impurity is proportional to (p - w * P / W)^2 / (w * (W - w)).
-        left = weight.astype(np.float32)
-        gain = left * np.repeat((nodes.positive / nodes.weight).astype(np.float32), nodes.size)
-        gain -= positive.astype(np.float32)
-        gain *= gain
-        gain += np.float32(1e-12)
-        whole = np.repeat(nodes.weight.astype(np.float32), nodes.size)
-        whole[ends - 1] = np.inf
-        left *= whole - left
-        gain /= left
+    def _cuts_in_pieces(self, nodes: _Open, entries: np.ndarray) -> _Cuts:
+        """Find the cuts for as many nodes at a time as fit the processor's cache."""
+        offsets = np.concatenate([[0], np.cumsum(nodes.size)])
+        piece = offsets[:-1] * self.n_candidates // PIECE_KEYS
+        bounds = np.flatnonzero(np.diff(piece, prepend=-1, append=piece[-1] + 1))
+        pieces = [
+            self._best_cuts(nodes.pick(slice(first, last)), entries[offsets[first] : offsets[last]])
+            for first, last in pairwise(bounds)
+        ]
+        return _Cuts(*map(np.concatenate, zip(*pieces)))
+
+    def _best_cuts(self, nodes: _Open, entries: np.ndarray) -> _Cuts:
+        slots = (nodes.tried + np.arange(self.n_candidates)[:, None]) % self.n_features
+        order = (nodes.key % FEATURE_ORDERS).astype(np.int64)
+        features = self.orders.take(order * self.n_features + slots)
+        keys = self._sorted_keys(nodes.size, features, entries)
+        starts = np.cumsum(nodes.size) - nodes.size
+        weight, positive = _running_counts(keys, nodes, starts)
+        gain = _gini_gain(weight, positive, nodes, starts)
+        # No cut can fall between equal values.
         gain[:, :-1] *= (keys[:, 1:] ^ keys[:, :-1]) >= 1 << PAYLOAD_BITS
 
         by_place = gain.max(axis=0)
         best = np.maximum.reduceat(by_place, starts)
         hits = np.flatnonzero(by_place == np.repeat(best, nodes.size))
         place = hits[np.searchsorted(hits, starts)]
-        slot = gain[:, place].argmax(axis=0)
+        slot = gain.T[place].argmax(axis=1)
 
-        feature, rank_mask = features[slot, everyone], (1 << self.rank_bits) - 1
-        below, above = ((keys[slot, at] >> PAYLOAD_BITS) & rank_mask for at in (place, place + 1))
+        feature, at = features[slot, np.arange(len(slot))], slot * len(entries) + place
+        below, above = (keys.take([at, at + 1]) >> PAYLOAD_BITS) & ((1 << self.rank_bits) - 1)
         low, high = self.values[feature, below], self.values[feature, above]
         middle = low / 2 + high / 2
         threshold = np.where((low <= middle) & (middle < high), middle, low)
-        counts = (place - starts + 1, weight[slot, place], positive[slot, place])
-        return best > 0, feature, below, threshold, counts
+        left = (counts.take(at).astype(np.int64) for counts in (weight, positive))
+        return _Cuts(best > 0, feature, below, threshold, place - starts + 1, *left)
 
-    def _sorted_keys(
-        self, features: np.ndarray, node: np.ndarray, row: np.ndarray, payload: np.ndarray
-    ) -> np.ndarray:
+    def _sorted_keys(self, sizes: np.ndarray, features: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Per candidate, the entries' (node, value rank, label, weight) as sorted integers."""
         node_shift = self.rank_bits + PAYLOAD_BITS
-        dtype = np.int32 if features.shape[1] << node_shift < 1 << 31 else np.int64
-        places = np.ascontiguousarray(features.T * self.n_rows).take(node, axis=0)
-        places += row[:, None]
-        keys = self.ranks.take(places, mode="wrap").T.astype(dtype, order="C")
+        dtype = np.int32 if len(sizes) << node_shift < 1 << 31 else np.int64
+        places = np.repeat(features * self.n_rows, sizes, axis=1)
+        places += (entries >> PAYLOAD_BITS).astype(np.int64)
+        keys = self.ranks.take(places, mode="wrap").astype(dtype)
         keys <<= PAYLOAD_BITS
-        keys |= ((node << node_shift) | payload).astype(dtype)
+        node = np.repeat(np.arange(len(sizes), dtype=dtype) << node_shift, sizes)
+        keys |= node | (entries & (LABEL_BIT | MAX_WEIGHT))
         keys.sort(axis=1)
         return keys
 
-    def _children(self, nodes: _Open, found: np.ndarray, first_child: np.ndarray, left) -> _Open:
-        """Two entries per node: its children, or else itself with further features, and nothing."""
-
-        def pair(if_split: np.ndarray, otherwise: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return np.stack([np.where(found, if_split, otherwise), right], axis=1).ravel()
-
-        none, deeper = np.zeros_like(nodes.tried), nodes.depth + 1
-        return _Open(
-            pair(first_child, nodes.number, first_child + 1),
-            pair(scramble(nodes.key, 0), nodes.key, scramble(nodes.key, 1)),
-            pair(deeper, nodes.depth, deeper),
-            pair(none, nodes.tried + self.rules.candidates(self.n_features), none),
-            *(
-                pair(part, whole, (whole - part) * found)
-                for part, whole in zip(left, (nodes.size, nodes.weight, nodes.positive))
-            ),
+    def _children(self, nodes: _Open, cuts: _Cuts, first_child: np.ndarray) -> _Open:
+        """All left children, then all right ones. An uncut node takes its left child's place."""
+        found, fresh = cuts.found, np.zeros_like(nodes.tried)
+        left = _Open(
+            np.where(found, first_child, nodes.number),
+            np.where(found, scramble(nodes.key, 0), nodes.key),
+            nodes.depth + found,
+            np.where(found, fresh, nodes.tried + self.n_candidates),
+            np.where(found, cuts.size, nodes.size),
+            np.where(found, cuts.weight, nodes.weight),
+            np.where(found, cuts.positive, nodes.positive),
         )
+        rest = (nodes.size - left.size, nodes.weight - left.weight, nodes.positive - left.positive)
+        right = _Open(first_child + 1, scramble(nodes.key, 1), left.depth, fresh, *rest)
+        return _Open(*map(np.concatenate, zip(left, right)))
+
+    def _hand_down(
+        self, entries: np.ndarray, nodes: _Open, cuts: _Cuts, child_is_open: np.ndarray
+    ) -> np.ndarray:
+        """The entries of the open children, in the order of :meth:`_children`."""
+        places = np.repeat(cuts.feature * self.n_rows, nodes.size) + (entries >> PAYLOAD_BITS)
+        goes_right = self.ranks.take(places, mode="wrap") > np.repeat(cuts.rank, nodes.size)
+        left_open, right_open = np.repeat(child_is_open.reshape(2, -1), nodes.size, axis=1)
+        sides = (left_open & ~goes_right, right_open & goes_right)
+        return np.concatenate([np.compress(side, entries) for side in sides])
+
+
+def _running_counts(keys: np.ndarray, nodes: _Open, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Within each node, the weight and the weight of class 1 up to and including each key.
+
+    Both classes share one running sum, class 0 in its lower half and class 1 in its upper.
+    """
+    if nodes.weight.max() < 1 << 15:
+        half, sums = 16, (keys & MAX_WEIGHT) << (keys & LABEL_BIT)
+    else:
+        half, sums = 32, (keys & MAX_WEIGHT).astype(np.int64) << (2 * (keys & LABEL_BIT))
+    totals = (nodes.positive << half) + nodes.weight - nodes.positive
+    sums.T[starts[1:]] -= totals[:-1, None].astype(sums.dtype)
+    np.cumsum(sums, axis=1, out=sums)
+    positive = sums >> half
+    sums &= (1 << half) - 1
+    sums += positive
+    return sums.astype(np.float32), positive.astype(np.float32)
+
+
+def _gini_gain(
+    weight: np.ndarray, positive: np.ndarray, nodes: _Open, starts: np.ndarray
+) -> np.ndarray:
+    """For a cut after each key, ``(p - w * P / W)^2 / (w * (W - w))``, which orders cuts as Gini does.
+
+    The gain is 0 after a node's last key and at least slightly positive everywhere else.
+    """
+    gain = weight * np.repeat((nodes.positive / nodes.weight).astype(np.float32), nodes.size)
+    gain -= positive
+    gain *= gain
+    gain += np.float32(1e-12)
+    whole = np.repeat(nodes.weight.astype(np.float32), nodes.size)
+    whole[starts + nodes.size - 1] = np.inf
+    sides = whole - weight
+    sides *= weight
+    gain /= sides
+    return gain

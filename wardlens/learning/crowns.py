@@ -52,6 +52,14 @@ class Grove:
     crown: Nodes
     rows: np.ndarray
 
+    @classmethod
+    def planted(
+        cls, number: int, fit_no: int, fit: Fit, rules: TreeRules, trees: range, n_rows: int
+    ) -> Grove:
+        """A grove whose crown is still a single node that holds all rows."""
+        root = leaves(np.zeros(1), np.zeros(1))
+        return cls(number, fit_no, fit, rules, trees, root, np.array([n_rows]))
+
     def tree_keys(self) -> np.ndarray:
         """The random key of each tree."""
         return scramble(scramble(self.fit.seed), np.array(self.trees))
@@ -65,8 +73,7 @@ class Grove:
     def branches(self, x: np.ndarray) -> np.ndarray:
         """The crown leaf that each row falls into."""
         rows = np.arange(len(x))
-        *_, last = self.crown.descend(x.astype(np.float32), rows, np.zeros_like(rows))
-        return last
+        return self.crown.descend(x.astype(np.float32), rows, np.zeros_like(rows))
 
     def ancestors(self, node: int) -> list[int]:
         """The crown nodes above ``node``, from the root down."""

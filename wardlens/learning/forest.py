@@ -36,8 +36,8 @@ TASKS_PER_CORE = 4
 WAVE_CROWN_NODES = 2_000_000
 WAVE_ROWS = 20_000_000_000
 
-# A task grows as many trees at once as keep its arrays within the processor's cache.
-ROWS_GROWN_TOGETHER = 40_000
+# A task grows several trees at once, up to this many rows times trees.
+ROWS_GROWN_TOGETHER = 500_000
 
 # Votes are summed as integers, so a score does not depend on the order of the sum.
 FULL_VOTE = 1 << 30
@@ -119,11 +119,10 @@ class Forest:
         size = 1 if needs_crowns else math.ceil(self.trees / _groves_per_fit(len(variants), cores))
 
         groves: list[Grove] = []
-        root, rows = leaves(np.zeros(1), np.zeros(1)), np.array([n_rows])
         for fit_no, (fit, rules) in enumerate(variants):
             for first in range(0, self.trees, size):
                 trees = range(first, min(first + size, self.trees))
-                groves.append(Grove(len(groves), fit_no, fit, rules, trees, root, rows))
+                groves.append(Grove.planted(len(groves), fit_no, fit, rules, trees, n_rows))
         if not needs_crowns:
             yield groves
             return
@@ -329,23 +328,23 @@ class _Tally:
 
     def __init__(self, grove: Grove, branch: int, block: Block, depths: Sequence[int] | None):
         self.fit_no, self.block = grove.fit_no, block
-        self.depths = np.array(depths or [np.iinfo(np.int32).max], np.int32)
+        self.depths = np.unique(depths or [np.iinfo(np.int32).max]).astype(np.int32)
         self.crown_votes = self._node_votes(grove.crown)[grove.ancestors(branch)]
         self.votes = np.zeros((len(self.depths), len(block.ids)))
         self.voters = np.zeros(len(block.ids), np.int64)
 
     def add(self, trees: Nodes, may_vote: np.ndarray) -> None:
         """Count the trees' votes where ``may_vote[tree, row]``. A tree without rows abstains."""
-        roots, rows = np.nonzero(may_vote & (trees.weight[: len(may_vote), None] > 0))
-        levels, node_votes = list(trees.descend(self.block.x, rows, roots)), self._node_votes(trees)
-        voters = np.bincount(rows, minlength=len(self.voters))
+        nodes, rows = np.nonzero(may_vote & (trees.weight[: len(may_vote), None] > 0))
+        voters, node_votes = np.bincount(rows, minlength=len(self.voters)), self._node_votes(trees)
         self.voters += voters
+        reached = len(self.crown_votes)
         for votes, depth in zip(self.votes, self.depths):
-            level = min(depth - len(self.crown_votes), len(levels) - 1)
-            if level < 0:
+            if depth < len(self.crown_votes):
                 votes += voters * self.crown_votes[depth]
             else:
-                votes += np.bincount(rows, node_votes[levels[level]], len(votes))
+                nodes, reached = trees.descend(self.block.x, rows, nodes, depth - reached), depth
+                votes += np.bincount(rows, node_votes[nodes], len(votes))
 
     def to_arrow(self) -> pa.Table:
         """The counts in ``VOTES_SCHEMA``."""

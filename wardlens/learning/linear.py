@@ -96,8 +96,8 @@ class Logistic:
         bases = [_RawFeatures(len(fit.features)) for fit in fits]
         weights = minimise(samples, fits, bases, LOGISTIC_LOSS, self.max_iterations, self.tolerance)
 
-        def probability(fit_no: int, x: np.ndarray) -> np.ndarray:
-            return _sigmoid(_design(bases[fit_no], x) @ weights[fit_no])
+        def probability(fit_no: int, rows: Block) -> np.ndarray:
+            return _sigmoid(_design(bases[fit_no], rows.x) @ weights[fit_no])
 
         return apply_models(samples, fits, probability, all_rows)
 
@@ -121,9 +121,9 @@ class KernelSvm:
         bases = self._bases(samples, fits)
         weights = minimise(samples, fits, bases, HINGE_LOSS, self.max_iterations, self.tolerance)
 
-        def margin(fit_no: int, x: np.ndarray) -> np.ndarray:
+        def margin(fit_no: int, rows: Block) -> np.ndarray:
             # Matrix products vary in the last digits with a row's place; equal rows must not.
-            return np.round(_design(bases[fit_no], x) @ weights[fit_no], 8)
+            return np.round(_design(bases[fit_no], rows.x) @ weights[fit_no], 8)
 
         return apply_models(samples, fits, margin, all_rows)
 

@@ -140,7 +140,7 @@ def blocks_of(batch: pa.RecordBatch) -> Callable[[Fit], Block]:
     """Decode a batch of sample rows once, for any number of fits to look at."""
     ids, labels = to_vector(batch["id"]), to_vector(batch["label"])
     x, held_out = to_matrix(batch["x"]), to_matrix(batch["held_out"])
-    return lambda fit: Block(ids, labels, x[:, list(fit.features)], held_out[:, fit.split])
+    return lambda fit: Block(ids, labels, x.take(np.array(fit.features, int), axis=1), held_out[:, fit.split])
 
 
 def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
@@ -193,15 +193,15 @@ def reduce_training_rows(
 def apply_models(
     samples: Samples,
     fits: Sequence[Fit],
-    predict: Callable[[int, np.ndarray], np.ndarray],
+    predict: Callable[[int, Block], np.ndarray],
     all_rows: bool,
 ) -> DataFrame:
-    """Score rows where they lie with small fitted models: ``predict(fit_no, x)``."""
+    """Score rows where they lie with small fitted models: ``predict(fit_no, rows)``."""
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for view in map(blocks_of, batches):
             for fit_no, block in enumerate(map(view, fits)):
                 wanted = block.where(block.held_out | all_rows)
-                yield wanted.scored(fit_no, predict(fit_no, wanted.x))
+                yield wanted.scored(fit_no, predict(fit_no, wanted))
 
     return samples.rows.mapInArrow(score_partition, SCORED_SCHEMA)

@@ -22,17 +22,22 @@ class CohortError(ValueError):
     """A cohort breaks one of its own rules."""
 
 
-def fill_from_own_visit(packed: DataFrame) -> DataFrame:
-    """Fill every gap from the visit's next value by ``row_no``, else from its previous one."""
+def fill_from_own_visit(sheet: DataFrame) -> DataFrame:
+    """Fill every gap from the visit's next value by ``row_no``, else from its previous one.
+
+    Like :func:`fill_with_carry`, this returns the rows with their measures packed.
+    """
+    packed = pack_measures(sheet, keep_nan=True)
     return fill_within_groups(packed, [*PATIENT_COLUMNS, PACKED], VISIT, ROW_NO, LATER_THEN_EARLIER)
 
 
-def fill_with_carry(packed: DataFrame) -> DataFrame:
+def fill_with_carry(sheet: DataFrame) -> DataFrame:
     """Fill measures from the visit's next value, then from the sheet's previous row of any visit.
 
     This completes more visits than :func:`fill_from_own_visit`, at the price of giving one patient
     another patient's values. Flags and the age band are left as they are.
     """
+    packed = pack_measures(sheet, keep_nan=True)
     from_later = fill_within_groups(packed, [PACKED], VISIT, ROW_NO, [Donor.LATER])
     return fill_down_table(from_later, [PACKED], ROW_NO, order_span(packed, ROW_NO))
 
@@ -99,12 +104,12 @@ def cohort_of(filled: DataFrame) -> DataFrame:
 
 def own_fill_cohort(sheet: DataFrame) -> DataFrame:
     """The cohort under :func:`fill_from_own_visit`, with named measures, ready for many passes."""
-    return checkpoint(unpack_measures(cohort_of(fill_from_own_visit(pack_measures(sheet)))))
+    return checkpoint(unpack_measures(cohort_of(fill_from_own_visit(sheet))))
 
 
 def carried_cohort(sheet: DataFrame) -> DataFrame:
     """The cohort under :func:`fill_with_carry`, with named measures, ready for many passes."""
-    return checkpoint(unpack_measures(cohort_of(fill_with_carry(pack_measures(sheet)))))
+    return checkpoint(unpack_measures(cohort_of(fill_with_carry(sheet))))
 
 
 def check_cohort(cohort: DataFrame, sheet: DataFrame) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.arrow import to_matrix
 from wardlens.functions.expressions import array_of, literal, lookup, snap_to_zero
 from wardlens.operators.reshape import for_every_column
+from wardlens.runtime import checkpoint
 
 NEGLIGIBLE_CORRELATION = 1e-9
 
@@ -31,11 +32,12 @@ MOMENTS_SCHEMA = (
 )
 
 
-def pearson_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pearson_pairs(df: DataFrame, columns: Sequence[str], cells: Column | None = None) -> DataFrame:
     """One row per pair of columns: their places and names, ``n`` and ``pearson``.
 
     Each pair uses the rows in which both cells are neither null nor NaN. ``pearson`` is null if
-    either column is constant over those rows.
+    either column is constant over those rows. If the columns are packed, ``cells`` is the array
+    that holds them.
     """
     width = len(columns)
 
@@ -44,10 +46,10 @@ def pearson_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         total = reduce(_merge, (_moments(to_matrix(batch[0])) for batch in batches), nothing)
         yield _pair_rows(total)
 
-    cells = df.select(array_of(columns).alias("cells"))
+    rows = df.select((array_of(columns) if cells is None else cells).alias("cells"))
     # One row of gaps changes no figure but makes sure that an empty table still lists its pairs.
     gaps = df.sparkSession.range(0, 1, 1, 1).select(literal([None] * width, "array<double>"))
-    partials = cells.union(gaps).mapInArrow(partition_moments, MOMENTS_SCHEMA)
+    partials = rows.union(gaps).mapInArrow(partition_moments, MOMENTS_SCHEMA)
 
     pair, n = ["earlier_no", "later_no"], F.col("n")
     whole = Window.partitionBy(*pair)
@@ -92,16 +94,16 @@ def redundant_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
 
     It can if it has no strong partner after it, and so will not be dropped itself.
     """
-    strong = strong_pairs(pairs, threshold)
-    return strong.join(strong.select(F.col("earlier_no").alias("later_no")), "later_no", "anti")
+    return _with_lasting_partner(checkpoint(strong_pairs(pairs, threshold)))
 
 
 def earlier_column_verdicts(pairs: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """Per column: its later strong partners, and whether one of them replaces it."""
     name = F.col("earlier_column").alias("column_name")
-    partners = strong_pairs(pairs, threshold).groupBy(name).count()
+    strong = checkpoint(strong_pairs(pairs, threshold))
+    partners = strong.groupBy(name).count()
     replacements = (
-        redundant_pairs(pairs, threshold)
+        _with_lasting_partner(strong)
         .groupBy(name)
         .agg(
             F.min_by("later_column", "later_no").alias("kept_instead"),
@@ -139,6 +141,10 @@ def repeating_earlier(df: DataFrame, columns: Sequence[str], threshold: float) -
     return _names(strong_pairs(pearson_pairs(df, columns), threshold), "later_column")
 
 
+def _with_lasting_partner(strong: DataFrame) -> DataFrame:
+    return strong.join(strong.select(F.col("earlier_no").alias("later_no")), "later_no", "anti")
+
+
 def _names(pairs: DataFrame, side: str) -> set[str]:
     return {row[side] for row in pairs.select(side).distinct().collect()}
 

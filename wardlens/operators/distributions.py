@@ -22,10 +22,14 @@ WHISKER_REACH = 1.5
 TOLERANCE = 1e-9
 
 
+def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct value with its count ``n``."""
+    return values.groupBy(*by, "value").agg(F.count("*").alias("n"))
+
+
 def ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct value with its count ``n``, the count below it and the totals of its group."""
-    counts = values.groupBy(*by, "value").agg(F.count("*").alias("n"))
-    weighted = counts.withColumn("sum", F.col("value") * F.col("n"))
+    weighted = value_counts(values, by).withColumn("sum", F.col("value") * F.col("n"))
     return running_totals(weighted, by, ["value"], ["n", "sum"])
 
 
@@ -132,21 +136,15 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def approximate_quartiles(values: DataFrame, by: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """Exact count and extremes, and quartiles whose rank is off by at most ``1 / accuracy``."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return values.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.max("value").alias("max_value"),
-    )
+def distinct_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact ``n_distinct``."""
+    return value_counts(values, by).groupBy(*by).agg(F.count("*").alias("n_distinct"))
 
 
 def value_shares(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, share and frequency ``place`` of each category. Ties go to the lower value."""
     group = Window.partitionBy(*by)
-    counts = values.groupBy(*by, F.col("value").alias("category")).agg(F.count("*").alias("n"))
+    counts = value_counts(values, by).withColumnRenamed("value", "category")
     return counts.select(
         "*",
         (F.col("n") / F.sum("n").over(group)).alias("share"),

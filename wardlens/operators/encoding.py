@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import literal, quoted
 from wardlens.functions.names import storable_name
-from wardlens.operators.reshape import melt
+from wardlens.operators.distributions import value_counts
+from wardlens.operators.reshape import per_column
 from wardlens.runtime import collect_at_most
 
 # Every encoded row has one cell per level, so more levels than this mean a wrong column.
@@ -26,7 +27,7 @@ def ordinal_rank(category: Column, order: Sequence[str]) -> Column:
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> Levels:
     """The non-null values of each column as text, in code point order."""
-    distinct = melt(df, columns, value_type="string").dropna().distinct()
+    distinct = per_column(df, columns, value_counts, value_type="string")
     found = collect_at_most(distinct, MAX_LEVELS, "category levels")
     return {name: sorted(row.value for row in found if row.column_name == name) for name in columns}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import original_name
-from wardlens.operators.reshape import melt, melt_numbers, project
+from wardlens.operators.reshape import per_column, project
 from wardlens.runtime import small_table
 from wardlens.schema import LABEL, VISIT
 
@@ -53,14 +53,13 @@ class FeatureSets:
 
     def class_means(self) -> DataFrame:
         """Per ``feature_set`` and ``feature``: ``n_rows`` and the mean in each class."""
-        means = {
-            f"mean_{self.label}_{label}": F.avg(F.when(F.col(self.label) == label, F.col("value")))
-            for label in (0, 1)
-        }
-        figures = (
-            melt(self.table, self.all_features(), [self.label])
-            .groupBy("column_name")
-            .agg(F.count("*").alias("n_rows"), *(mean.alias(name) for name, mean in means.items()))
+        label, value = F.col(self.label), F.col("value")
+        means = [F.avg(F.when(label == k, value)).alias(f"mean_{self.label}_{k}") for k in (0, 1)]
+        figures = per_column(
+            self.table,
+            self.all_features(),
+            lambda values, by: values.groupBy(*by).agg(F.count("*").alias("n_rows"), *means),
+            keep=[self.label],
         )
         listed = self.listing().join(figures, "column_name", "left")
         return listed.drop("column_name").fillna({"n_rows": 0})
@@ -68,9 +67,9 @@ class FeatureSets:
 
 def constant_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:
     """The numeric columns with exactly one distinct value, found by their extremes."""
-    extremes = (
-        melt_numbers(df, columns)
-        .groupBy("column_name")
-        .agg((F.min("value") == F.max("value")).alias("is_constant"))
-    )
-    return {row.column_name for row in extremes.where("is_constant").collect()}
+
+    def constants(values: DataFrame, by: Sequence[str]) -> DataFrame:
+        is_constant = (F.min("value") == F.max("value")).alias("is_constant")
+        return values.groupBy(*by).agg(is_constant).where("is_constant")
+
+    return {row.column_name for row in per_column(df, columns, constants).collect()}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardlens.operators.cohort import LATER_THEN_EARLIER, in_first_window, is_eligible
+from wardlens.operators.distributions import value_counts
 from wardlens.operators.fill import fill_within_groups
 from wardlens.operators.presence import (
     WORDS,
@@ -22,7 +23,7 @@ from wardlens.operators.presence import (
     with_visit_presence,
 )
 from wardlens.operators.ranking import first_per_group
-from wardlens.operators.reshape import melt
+from wardlens.operators.reshape import per_column
 from wardlens.runtime import small_table
 from wardlens.schema import LABEL, ROW_NO, SHEET_COLUMNS, SHEET_FIELDS, VISIT, WINDOW
 
@@ -138,11 +139,8 @@ def listed_category_counts(
         ],
         f"{group} string, column_name string, category string, category_no int",
     )
-    counts = (
-        melt(df, list(categories), [group], "string")
-        .groupBy(group, "column_name", F.col("value").alias("category"))
-        .agg(F.count("*").alias("n"))
-    )
+    counts = per_column(df, list(categories), value_counts, [group], value_type="string")
+    counts = counts.withColumnRenamed("value", "category")
     return listing.join(counts, [group, "column_name", "category"], "left").fillna({"n": 0})
 
 

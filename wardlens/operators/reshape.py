@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,21 @@ from wardlens.functions.expressions import array_of, is_number, lookup, quoted
 from wardlens.runtime import small_table
 from wardlens.schema import MEASURES, PACKED
 
+COLUMN_NO = "column_no"
+
 
 def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep exactly the named columns, in that order, whatever characters their names hold."""
     return df.selectExpr(*map(quoted, columns))
 
 
-def pack_measures(df: DataFrame) -> DataFrame:
+def pack_measures(df: DataFrame, *, keep_nan: bool = False) -> DataFrame:
     """Replace the measure columns by one ``measures`` array in their place, with NaN as null.
 
     Rows are packed before they are shuffled: one array costs Spark far less to plan, compile and
-    move than two hundred columns.
+    move than two hundred columns. ``keep_nan`` saves time where the next step handles NaN anyway.
     """
-    cells = ", ".join(f"nanvl({name}, NULL)" for name in MEASURES)
+    cells = ", ".join(name if keep_nan else f"nanvl({name}, NULL)" for name in MEASURES)
     packed = f"array({cells}) AS {PACKED}"
     kept = (name for name in df.columns if name not in MEASURES[1:])
     return df.selectExpr(*(packed if name == MEASURES[0] else quoted(name) for name in kept))
@@ -40,17 +42,38 @@ def unpack_measures(df: DataFrame) -> DataFrame:
 def melt(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double"
 ) -> DataFrame:
-    """One row per cell: the ``keep`` columns, ``column_name`` and ``value``, nulls included.
+    """One row per cell, gaps included: ``keep``, the zero-based ``column_no`` and ``value``.
 
-    This explodes one array, where ``unpivot`` would compile one projection per column.
+    This explodes one array, where ``unpivot`` would compile one projection per column. Columns are
+    numbered because grouping by a number is several times faster than by a name.
     """
-    cells = df.select(*keep, F.posexplode(array_of(columns, value_type)).alias("_place", "value"))
-    return cells.select(*keep, lookup(columns, F.col("_place")).alias("column_name"), "value")
+    return df.select(*keep, F.posexplode(array_of(columns, value_type)).alias(COLUMN_NO, "value"))
+
+
+def name_columns(df: DataFrame, columns: Sequence[str], alias: str = "column_name") -> DataFrame:
+    """Replace ``column_no`` by the name that it stands for."""
+    named = df.withColumn(COLUMN_NO, lookup(columns, F.col(COLUMN_NO)))
+    return named.withColumnRenamed(COLUMN_NO, alias)
 
 
-def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`melt`, without the cells that are null or NaN."""
-    return melt(df, columns, keep).where(is_number(F.col("value")))
+def per_column(
+    df: DataFrame,
+    columns: Sequence[str],
+    summarise: Callable[[DataFrame, Sequence[str]], DataFrame],
+    by: Sequence[str] = (),
+    *,
+    keep: Sequence[str] = (),
+    value_type: str = "double",
+) -> DataFrame:
+    """Apply ``summarise(values, group_columns)`` to each column's cells that are not gaps.
+
+    The cells are grouped by their column and by ``by``, and carry ``keep`` along. The result
+    identifies the column by ``column_name``.
+    """
+    value = F.col("value")
+    cells = melt(df, columns, [*by, *keep], value_type)
+    present = cells.where(is_number(value) if value_type == "double" else value.isNotNull())
+    return name_columns(summarise(present, [COLUMN_NO, *by]), columns)
 
 
 def for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:

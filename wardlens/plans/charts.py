@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.names import containing
@@ -9,7 +12,7 @@ from wardlens.operators import distributions, normality, profile
 from wardlens.operators.cohort import carried_cohort, own_fill_cohort
 from wardlens.operators.presence import row_presence
 from wardlens.operators.ranking import random_rows
-from wardlens.operators.reshape import melt
+from wardlens.operators.reshape import per_column
 from wardlens.schema import (
     AGE_BAND,
     AGE_BANDS,
@@ -21,7 +24,6 @@ from wardlens.schema import (
 )
 from wardlens.sources.tables import read_sheet
 
-BY_COLUMN = ("column_name",)
 HISTOGRAM_BINS = 5
 TESTED_FOR_NORMALITY = tuple(containing(MEASURES, ("_median", "_mean", "_diff")))
 
@@ -58,20 +60,19 @@ def box_statistics_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_quartile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate how well each measure separates the outcomes, so box plots need not be sorted by eye."""
-    cells = melt(own_fill_cohort(read_sheet(spark, data_dir)), MEASURES, [LABEL])
-    return distributions.quartile_gaps(cells, BY_COLUMN, LABEL)
+    gaps = partial(distributions.quartile_gaps, label=LABEL)
+    return per_column(own_fill_cohort(read_sheet(spark, data_dir)), MEASURES, gaps, keep=[LABEL])
 
 
 def shapiro_wilk_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each varying median, mean and spread of the cohort for normality, on all its values."""
-    cells = melt(own_fill_cohort(read_sheet(spark, data_dir)), TESTED_FOR_NORMALITY, [VISIT])
-    return normality.shapiro_wilk(cells, BY_COLUMN, VISIT)
+    return shapiro_wilk_of(own_fill_cohort(read_sheet(spark, data_dir)), TESTED_FOR_NORMALITY)
 
 
 def jarque_bera_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the same measures for normality by skewness and kurtosis, which needs no sorting."""
-    cells = melt(own_fill_cohort(read_sheet(spark, data_dir)), TESTED_FOR_NORMALITY)
-    return normality.jarque_bera(cells, BY_COLUMN)
+    cohort = own_fill_cohort(read_sheet(spark, data_dir))
+    return per_column(cohort, TESTED_FOR_NORMALITY, normality.jarque_bera)
 
 
 def entry_comparison_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,23 +101,29 @@ def entry_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shares_of(cohort: DataFrame) -> DataFrame:
     """The category shares of a cohort."""
-    cells = melt(cohort, [*PATIENT_COLUMNS, LABEL], value_type="string")
-    return distributions.value_shares(cells, BY_COLUMN)
+    categorical = [*PATIENT_COLUMNS, LABEL]
+    return per_column(cohort, categorical, distributions.value_shares, value_type="string")
 
 
 def centers_of(cohort: DataFrame) -> DataFrame:
     """The means, medians and modes of a cohort."""
-    return distributions.centers(melt(cohort, MEASURES), BY_COLUMN)
+    return per_column(cohort, MEASURES, distributions.centers)
 
 
 def histograms_of(cohort: DataFrame) -> DataFrame:
     """The histograms of a cohort."""
-    return distributions.histograms(melt(cohort, MEASURES), BY_COLUMN, HISTOGRAM_BINS)
+    return per_column(cohort, MEASURES, partial(distributions.histograms, bins=HISTOGRAM_BINS))
 
 
 def outcome_boxes_of(cohort: DataFrame) -> DataFrame:
     """The box-plot figures of a cohort, by outcome."""
-    return distributions.box_figures(melt(cohort, MEASURES, [LABEL]), [*BY_COLUMN, LABEL])
+    return per_column(cohort, MEASURES, distributions.box_figures, [LABEL])
+
+
+def shapiro_wilk_of(cohort: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The Shapiro-Wilk tests of some measures of a cohort."""
+    test = partial(normality.shapiro_wilk, tie_breaker=VISIT)
+    return per_column(cohort, measures, test, keep=[VISIT])
 
 
 def entry_boxes_of(entries: DataFrame) -> DataFrame:

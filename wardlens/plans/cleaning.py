@@ -10,7 +10,6 @@ from wardlens.operators.cohort import fill_from_own_visit, fill_with_carry
 from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups, order_span
 from wardlens.operators.presence import absent_columns, has_all, row_presence, with_visit_presence
 from wardlens.operators.profile import missing_counts
-from wardlens.operators.reshape import pack_measures
 from wardlens.runtime import checkpoint
 from wardlens.schema import MEASURES, PATIENT_COLUMNS, ROW_NO, VISIT, WINDOW
 from wardlens.sources.tables import read_sheet
@@ -20,12 +19,12 @@ BLOOD_GAS = "p02_arterial_mean"
 
 def fill_within_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every gap from the same visit's next value, else its previous one. Keeps all rows."""
-    return fill_from_own_visit(pack_measures(read_sheet(spark, data_dir)))
+    return fill_from_own_visit(read_sheet(spark, data_dir))
 
 
 def fill_across_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill measures backward within a visit, then forward down the sheet and across visits."""
-    return fill_with_carry(pack_measures(read_sheet(spark, data_dir)))
+    return fill_with_carry(read_sheet(spark, data_dir))
 
 
 def fill_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

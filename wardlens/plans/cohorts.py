@@ -35,7 +35,7 @@ def first_window_cohort(
     sheet = read_sheet(spark, data_dir)
     stored = workspace.table(
         "cohort",
-        lambda: unpack_measures(cohort_of(fill_from_own_visit(pack_measures(sheet)))),
+        lambda: unpack_measures(cohort_of(fill_from_own_visit(sheet))),
         check=lambda written: check_cohort(pack_measures(written), sheet),
     )
     return pack_measures(stored)
@@ -43,7 +43,7 @@ def first_window_cohort(
 
 def carried_fill_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cohort of the reduced study, whose fill may carry values between visits."""
-    return cohort_of(fill_with_carry(pack_measures(read_sheet(spark, data_dir))))
+    return cohort_of(fill_with_carry(read_sheet(spark, data_dir)))
 
 
 def icu_anytime_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import array_of
 from wardlens.functions.names import without
 from wardlens.operators import correlation
 from wardlens.operators.cohort import (
@@ -15,9 +16,9 @@ from wardlens.operators.cohort import (
 )
 from wardlens.operators.distributions import box_figures
 from wardlens.operators.feature_sets import FeatureSets, constant_columns
-from wardlens.operators.reshape import melt, pack_measures, unpack_measures
+from wardlens.operators.reshape import per_column
 from wardlens.plans import recipes
-from wardlens.schema import NUMERIC_COLUMNS
+from wardlens.schema import FLAGS, LABEL, NUMERIC_COLUMNS, PACKED
 from wardlens.sources.tables import read_sheet
 
 PAIR = ("earlier_column", "later_column")
@@ -36,8 +37,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List near-duplicate columns of the filled sheet, each beside a later column that stays."""
-    filled = fill_from_own_visit(pack_measures(read_sheet(spark, data_dir)))
-    pairs = correlation.pearson_pairs(unpack_measures(filled.where(is_complete_row())), NUMERIC_COLUMNS)
+    filled = fill_from_own_visit(read_sheet(spark, data_dir)).where(is_complete_row())
+    cells = F.concat(array_of(FLAGS), PACKED, array_of([LABEL]))
+    pairs = correlation.pearson_pairs(filled, NUMERIC_COLUMNS, cells)
     return correlation.redundant_pairs(pairs, NEAR_DUPLICATE_THRESHOLD).select(*PAIR, "pearson")
 
 
@@ -67,7 +69,7 @@ def blood_count_review(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("column_name", "closest.partner", "closest.pearson")
     )
     return (
-        box_figures(melt(cohort, BLOOD_COUNTS), ["column_name"])
+        per_column(cohort, BLOOD_COUNTS, box_figures)
         .join(closest, "column_name", "left")
         .withColumn("dropped", F.col("column_name").isin(*recipes.REDUNDANT_BLOOD_COUNTS))
     )

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import array_of, literal
+from wardlens.functions.expressions import array_of, literal, lookup
 from wardlens.functions.names import original_name, without
 from wardlens.operators.cohort import (
     carried_cohort,
@@ -20,11 +20,20 @@ from wardlens.operators.cohort import (
     fill_with_carry,
     own_fill_cohort,
 )
+from wardlens.operators.distributions import distinct_counts
 from wardlens.operators.encoding import category_levels, one_hot_array, one_hot_names, ordinal_rank
 from wardlens.operators.feature_sets import FeatureSets
 from wardlens.operators.joins import column_membership, join_features, match_profiles
 from wardlens.operators.profile import stage_counts
-from wardlens.operators.reshape import for_every_column, melt, pack_measures, project, unpack_measures
+from wardlens.operators.reshape import (
+    COLUMN_NO,
+    for_every_column,
+    melt,
+    name_columns,
+    per_column,
+    project,
+    unpack_measures,
+)
 from wardlens.plans import recipes
 from wardlens.plans.correlations import stand_in_pairs_of
 from wardlens.runtime import checkpoint, concurrently, once, small_table
@@ -94,8 +103,8 @@ def reduced_feature_table(
             lambda: workspace.table("stages", lambda: reduction()[1]),
         ],
     )
-    cells = melt(reduced, without(reduced.columns, [VISIT]), [VISIT])
-    return cells.withColumnRenamed("column_name", "feature")
+    features = without(reduced.columns, [VISIT])
+    return name_columns(melt(reduced, features, [VISIT]), features, "feature")
 
 
 def reduction_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +129,12 @@ def combined_feature_table(
             return "right"
         return "both" if name in right.columns else "left"
 
-    about = literal(
-        {name: {"feature": original_name(name), "side": side(name)} for name in features},
-        "map<string, struct<feature: string, side: string>>",
+    return melt(combined, features, [VISIT]).select(
+        VISIT,
+        lookup([original_name(name) for name in features], F.col(COLUMN_NO)).alias("feature"),
+        lookup([side(name) for name in features], F.col(COLUMN_NO)).alias("side"),
+        "value",
     )
-    cells = melt(combined, features, [VISIT]).withColumn("about", about[F.col("column_name")])
-    return cells.select(VISIT, "about.*", "value")
 
 
 def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +142,7 @@ def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both groups of columns come from the same cohort row, so no join is needed to line them up.
     """
-    cohort = unpack_measures(cohort_of(fill_with_carry(pack_measures(read_sheet(spark, data_dir)))))
+    cohort = unpack_measures(cohort_of(fill_with_carry(read_sheet(spark, data_dir))))
     return recipes.reduction_candidates(cohort).select(
         VISIT,
         *PATIENT_COLUMNS,
@@ -145,7 +154,7 @@ def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cohort visit's clinical features, with arterial pressure and the white-cell ratio."""
-    cohort = unpack_measures(cohort_of(fill_from_own_visit(pack_measures(read_sheet(spark, data_dir)))))
+    cohort = unpack_measures(cohort_of(fill_from_own_visit(read_sheet(spark, data_dir))))
     after_history = recipes.CLINICAL_FEATURES.index("oxygen_saturation_min")
     return recipes.with_arterial_pressure(cohort).select(
         VISIT,
@@ -175,12 +184,9 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort column's distinct values and mark the columns that tell a model nothing."""
     cohort = own_fill_cohort(read_sheet(spark, data_dir))
-
-    def distinct_values(columns: Sequence[str], value_type: str) -> DataFrame:
-        cells = melt(cohort, columns, value_type=value_type)
-        return cells.distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
-
-    counts = distinct_values(NUMERIC_COLUMNS, "double").union(distinct_values([AGE_BAND], "string"))
+    counts = per_column(cohort, NUMERIC_COLUMNS, distinct_counts).union(
+        per_column(cohort, [AGE_BAND], distinct_counts, value_type="string")
+    )
     return (
         for_every_column(counts, [*NUMERIC_COLUMNS, AGE_BAND])
         .fillna({"n_distinct": 0})
@@ -210,9 +216,9 @@ def onehot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def natural_join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the two cohorts by the values of their shared features instead of by visit."""
-    packed = pack_measures(read_sheet(spark, data_dir))
+    sheet = read_sheet(spark, data_dir)
     left, right = (
-        unpack_measures(cohort_of(fill(packed))) for fill in (fill_from_own_visit, fill_with_carry)
+        unpack_measures(cohort_of(fill(sheet))) for fill in (fill_from_own_visit, fill_with_carry)
     )
     return match_profiles(left, right, VISIT, SHARED_PROFILE).selectExpr(
         *SHARED_PROFILE, "left_key AS left_visit", "right_key AS right_visit", "n_left", "n_right"
@@ -283,7 +289,7 @@ def _store_with_columns(workspace: Workspace, name: str, build: Callable[[], Dat
 
 def _reduce(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The reduced table, and its shape after each stage."""
-    visits = checkpoint(collapse_visits(fill_with_carry(pack_measures(sheet))))
+    visits = checkpoint(collapse_visits(fill_with_carry(sheet)))
     candidates = recipes.reduction_candidates(unpack_measures(cohort_rows(visits)))
     reduced = project(candidates, [VISIT, *recipes.reduced_columns(candidates)])
 

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import lookup
 from wardlens.operators import profile
 from wardlens.operators.cohort import fill_from_own_visit
-from wardlens.operators.distributions import approximate_quartiles, describe
+from wardlens.operators.distributions import describe
 from wardlens.operators.presence import row_presence
 from wardlens.operators.ranking import random_rows
-from wardlens.operators.reshape import for_every_column, melt_numbers, pack_measures
+from wardlens.operators.reshape import for_every_column, pack_measures, per_column
+from wardlens.operators.sketches import distinct_estimates, quartile_estimates
 from wardlens.runtime import checkpoint
 from wardlens.schema import LABEL, MEASURES, NUMERIC_COLUMNS, ROW_NO, SHEET_COLUMNS, VISIT, WINDOW
-from wardlens.sources.tables import read_sheet
-
-# 2^14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
-SKETCH_BITS = 14
+from wardlens.sources.tables import read_sheet, spread_if_small
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +37,7 @@ def random_row_sample(
     sheet = read_sheet(spark, data_dir)
     drawn = dict(random_rows(sheet.select(ROW_NO, VISIT), ROW_NO, n_rows, seed).collect())
     their_visits = sheet.where(F.col(VISIT).isin(list(drawn.values())))
-    return fill_from_own_visit(pack_measures(their_visits)).where(F.col(ROW_NO).isin(list(drawn)))
+    return fill_from_own_visit(their_visits).where(F.col(ROW_NO).isin(list(drawn)))
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,27 +57,17 @@ def window_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each numeric column by count, mean, deviation, extremes and exact quartiles."""
-    figures = describe(melt_numbers(read_sheet(spark, data_dir), NUMERIC_COLUMNS), ["column_name"])
+    figures = per_column(read_sheet(spark, data_dir), NUMERIC_COLUMNS, describe)
     return for_every_column(figures, NUMERIC_COLUMNS).fillna({"n": 0})
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each column's distinct values from sketches, in one scan that shuffles no rows."""
-
-    def figures(name: str) -> str:
-        value = f"nanvl({name}, NULL)" if name in MEASURES else name
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
-        return f"struct(count({value}) AS n_present, hll_sketch_estimate({sketch}) AS approx_distinct)"
-
-    return (
-        read_sheet(spark, data_dir)
-        .selectExpr(f"array({', '.join(map(figures, SHEET_COLUMNS))}) AS columns")
-        .select(F.posexplode("columns").alias("place", "figures"))
-        .select(lookup(SHEET_COLUMNS, F.col("place")).alias("column_name"), "figures.*")
-    )
+    """Estimate each column's number of distinct values, as a cheap first profile."""
+    sheet = spread_if_small(read_sheet(spark, data_dir), ROW_NO)
+    return distinct_estimates(sheet, SHEET_COLUMNS)
 
 
 def approx_quartiles_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each measure's quartiles per window and ICU state from sketches of the raw sheet."""
-    cells = melt_numbers(read_sheet(spark, data_dir), MEASURES, [WINDOW, LABEL])
-    return approximate_quartiles(cells, ["column_name", WINDOW, LABEL])
+    """Estimate each measure's quartiles per window and ICU state over the raw sheet."""
+    sheet = spread_if_small(read_sheet(spark, data_dir), ROW_NO)
+    return quartile_estimates(sheet, MEASURES, [WINDOW, LABEL])

@@ -11,7 +11,7 @@ from wardlens.functions.names import without
 from wardlens.operators import profile
 from wardlens.operators.cohort import carried_cohort, own_fill_cohort
 from wardlens.operators.presence import row_presence
-from wardlens.operators.reshape import melt
+from wardlens.operators.reshape import melt, name_columns
 from wardlens.plans import charts
 from wardlens.plans.correlations import heat_map_of
 from wardlens.runtime import checkpoint, concurrently, once
@@ -54,7 +54,7 @@ def exploratory_report(
         source, compute, keys = tables[chart]
         stored = workspace.table(chart, lambda: compute(source()))
         named = stored.withColumns({"chart": F.lit(chart), "subject": F.concat_ws(" / ", *keys)})
-        cells = melt(named, without(stored.columns, keys), ["chart", "subject"])
-        return cells.withColumnRenamed("column_name", "statistic")
+        statistics = without(stored.columns, keys)
+        return name_columns(melt(named, statistics, ["chart", "subject"]), statistics, "statistic")
 
     return reduce(DataFrame.union, concurrently(spark, (partial(figures, name) for name in tables)))

@@ -24,6 +24,16 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_windows")
 
 
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of a few small files to all cores, before work that costs more than a shuffle.
+
+    Such files may be single row groups that only one task can read. Larger input is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, key) if is_small else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream of its files, in micro-batches of bounded size."""
     # The file source refuses a plain file path but accepts a pattern, which matches both layouts.

@@ -36,7 +36,7 @@ def stream_first_window_cohort(
             # An early admission is final, so such a visit is not filled again however long it gets.
             undecided = touched.join(history.where(shows_early_admission()).select(VISIT).distinct(), VISIT, "anti")
             rows = history.join(undecided, VISIT, "semi")
-        cohort = cohort_of(fill_from_own_visit(pack_measures(rows)))
+        cohort = cohort_of(fill_from_own_visit(rows))
         revised = touched.join(cohort, VISIT, "left").select(*cohort.columns)
         return unpack_measures(revised.withColumn(REMOVED, F.col(ROW_NO).isNull()))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
 from wardlens.functions.names import ending_with
 from wardlens.operators.cohort import in_first_window
-from wardlens.operators.reshape import melt_numbers, pack_measures, unpack_measures
+from wardlens.operators.reshape import pack_measures, per_column, unpack_measures
 from wardlens.operators.versions import ROW_KEY, recency
 from wardlens.schema import (
     LABEL,
@@ -48,15 +50,15 @@ def stream_last_known_measures(
 ) -> DataFrame:
     """Keep each visit's most recently measured means. A gap never erases a known value."""
     workspace = Workspace.open(spark, "stream_last_known_measures", output_dir)
-    keys = [VISIT, "column_name"]
+
+    def newest(values: DataFrame, by: Sequence[str]) -> DataFrame:
+        latest = F.max(F.struct(RECORDED_AT, MESSAGE_ID, "value")).alias("latest")
+        return values.groupBy(*by).agg(latest).select(*by, "latest.*")
+
     feed = stream_table(spark, data_dir, "window_feed")
-    latest = (
-        melt_numbers(feed, MEANS, [VISIT, RECORDED_AT, MESSAGE_ID])
-        .groupBy(*keys)
-        .agg(F.max(F.struct(RECORDED_AT, MESSAGE_ID, "value")).alias("newest"))
-        .select(*keys, "newest.value", f"newest.{MESSAGE_ID}")
-    )
-    return keep_current(latest, workspace, "last_known", keys)
+    known = per_column(feed, MEANS, newest, [VISIT], keep=[RECORDED_AT, MESSAGE_ID])
+    keys = [VISIT, "column_name"]
+    return keep_current(known.select(*keys, "value", MESSAGE_ID), workspace, "last_known", keys)
 
 
 def stream_icu_entries(
