@@ -1,4 +1,4 @@
-"""Small tables with every kind of awkward row. All patients and values are made up for the tests."""
+"""Small tables with every kind of awkward row. Patients and values are made up for the tests."""
 
 from __future__ import annotations
 
@@ -33,13 +33,15 @@ ODD_AGE_BANDS = ("60TH", "above 90th", "não informado", "", "a.b `c` %41_max")
 START = datetime(2024, 3, 1, 22)
 
 
-def write_table(folder: Path, name: str, rows: Sequence[dict], files: int = 1, first: int = 0) -> None:
+def write_table(
+    folder: Path, name: str, rows: Sequence[dict], files: int = 1, first: int = 0
+) -> None:
     """Add rows to a table, dealt into files that are numbered from ``first``."""
     declared = TABLE_SCHEMAS[name]
-    schema = to_arrow_schema(StructType.fromDDL(declared) if isinstance(declared, str) else declared)
+    fields = StructType.fromDDL(declared) if isinstance(declared, str) else declared
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     for part in range(files):
-        table = pa.Table.from_pylist(rows[part::files], schema)
+        table = pa.Table.from_pylist(rows[part::files], to_arrow_schema(fields))
         pq.write_table(table, folder / f"{name}.parquet" / f"part-{first + part}.parquet")
 
 
@@ -50,7 +52,7 @@ def sheet_row(row_no: int, visit: int, window: str = "0-2", icu: int = 0, **cell
 
 
 def odd_sheet(n_visits: int = 70, seed: int = 1, first_visit: int = -3) -> list[dict]:
-    """A sheet with a third of its rows in one visit, late and repeated rows, and odd row numbers."""
+    """A sheet with a third of its rows in one visit, late and repeated rows, odd row numbers."""
     rng = random.Random(seed)
     rows = []
     for visit in range(first_visit, first_visit + n_visits):
@@ -59,7 +61,8 @@ def odd_sheet(n_visits: int = 70, seed: int = 1, first_visit: int = -3) -> list[
         admitted = rng.randrange(5) if severity + rng.gauss(0, 0.5) > 0 else 9
         for place, window in enumerate(WINDOWS):
             label = rng.choice(ODD_WINDOWS) if rng.random() < 0.04 else window
-            row = {VISIT: visit, "time_window": label, "icu": int(place >= admitted and rng.random() < 0.9)}
+            in_icu = place >= admitted and rng.random() < 0.9
+            row = {VISIT: visit, "time_window": label, "icu": int(in_icu)}
             cells = {**patient, **_measures(rng, severity)}
             row |= {name: None if name.startswith(never) else cell for name, cell in cells.items()}
             if rng.random() < 0.1:
@@ -101,18 +104,21 @@ def odd_export_lines() -> list[dict]:
         row = {**sheet_row(0, 17, albumin_mean=-0.25), **changes}
         return ",".join(str(row[name]) for name in SHEET_COLUMNS)
 
-    numbers = ("", " NA ", "nan", "+1.5E-3", "007", "1e999", "-1e999", "1e-999", "inf", ".5", "5.")
-    numbers += ("1d", "0x1p3", "1 2", "\t1", "1\n", "<0.1", "#DIV/0!", "１", '"1"', "1e", "--1", "9" * 400)
-    texts = [line(), line(), line() + ",", line()[:90], line().replace(",", ";"), None, "", "   ", "\t"]
+    numbers = ("", " NA ", "nan", "+1.5E-3", "007", "1e999", "-1e999", "1e-999", "9" * 400, "inf")
+    numbers += (".5", "5.", "1d", "0x1p3", "1 2", "\t1", "1\n", "<0.1", "#DIV/0!", "１", '"1"', "1e")
+    identifiers = ("", "NaN", "-1", "1.0", "9" * 18, "9" * 19, " 012 ", "1\n")
+    texts = [line(), line(), line() + ",", line()[:90], line().replace(",", ";")]
+    texts += [None, "", "   ", "\t", line(urea_min="--1")]
     texts += [",".join(SHEET_COLUMNS), " PATIENT_VISIT_IDENTIFIER ,x", "," * 230, "," * 20_000]
     texts += [line(temperature_diff_rel=text) for text in numbers]
-    texts += [line(**{VISIT: text}) for text in ("", "NaN", "-1", "1.0", "9" * 18, "9" * 19, " 012 ", "1\n")]
+    texts += [line(**{VISIT: text}) for text in identifiers]
     texts += [line(gender=text) for text in ("1.0", "0.0", "", "2", "1.00", "true")]
     texts += [line(icu=text) for text in ("1.0", "na", "2", "1\r")]
     texts += [line(time_window=text) for text in (" 4-Feb ", "NA", "")]
     texts += [line(age_percentil=" 60TH "), line(**dict.fromkeys(MEASURES, ""))]
+    files = ("a.csv", "A.csv", "b/c.csv")
     return [
-        {"line_id": 100 - number, "file_name": ("a.csv", "A.csv", "b/c.csv")[number % 3], "line_text": text}
+        {"line_id": 100 - number, "file_name": files[number % 3], "line_text": text}
         for number, text in enumerate(texts)
     ]
 
@@ -171,7 +177,8 @@ def odd_lists() -> list[dict]:
 
 
 def _grid_point(rng: random.Random) -> dict:
-    return {"max_depth": rng.choice([1, 2, 19, 25, None]), "max_features": rng.choice([1, 3, 3, None])}
+    depths, feature_counts = [1, 2, 19, 25, None], [1, 3, 3, None]
+    return {"max_depth": rng.choice(depths), "max_features": rng.choice(feature_counts)}
 
 
 def _patient(rng: random.Random) -> dict:
@@ -182,7 +189,8 @@ def _patient(rng: random.Random) -> dict:
 def _measures(rng: random.Random, severity: float) -> dict:
     cells = {}
     for analyte in (*LABS, *VITALS):
-        centre = round(rng.gauss(severity / 3 if analyte in ("pcr", "respiratory_rate") else 0, 0.2), 2)
+        effect = severity / 3 if analyte in ("pcr", "respiratory_rate") else 0
+        centre = round(rng.gauss(effect, 0.2), 2)
         if analyte == "hemoglobin":
             # This nearly repeats the hematocrite, gaps included, so that pruning has work to do.
             for name in LAB_STATISTICS:
@@ -191,8 +199,10 @@ def _measures(rng: random.Random, severity: float) -> dict:
             continue
         spread = round(rng.random() / 3, 3) if analyte in (*VITALS, "glucose") else 0.0
         values = {"median": centre, "mean": centre + spread / 9, "min": centre - spread}
-        values |= {"max": centre + spread, "diff": spread - 1, "diff_rel": -1.0 if spread < 0.3 else spread}
+        values |= {"max": centre + spread, "diff": spread - 1}
+        values["diff_rel"] = -1.0 if spread < 0.3 else spread
         gap = rng.choice([None, None, NAN]) if rng.random() < 0.3 else False
-        cells |= {f"{analyte}_{name}": value if gap is False else gap for name, value in values.items()}
+        for name, value in values.items():
+            cells[f"{analyte}_{name}"] = value if gap is False else gap
     cells["blast_diff"] = rng.choice([0.0, -0.0])
     return {name: cells[name] for name in MEASURES}

@@ -22,7 +22,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -14,7 +14,7 @@ from wardlens.operators.cohort import (
     fill_from_own_visit,
     fill_with_carry,
 )
-from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups, order_span
+from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
 from wardlens.operators.reshape import pack_measures
 from wardlens.sources.tables import read_sheet
 
@@ -89,10 +89,10 @@ def test_too_many_long_groups_to_list_are_all_cut_into_blocks(spark, gappy, monk
     assert_filled_like(filled, by_pandas(gappy, donors)[["text", "number"]])
 
 
-def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy):
-    rows = packed(spark, gappy)
-    span = order_span(rows, "place")
-    filled = fill_down_table(rows, ["text", "number", "pair"], "place", span, block_bits=6)
+@pytest.mark.parametrize("stretch", [1, 10**12])
+def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy, stretch):
+    rows = packed(spark, gappy.assign(place=gappy["place"] * stretch))
+    filled = fill_down_table(rows, ["text", "number", "pair"], "place", block_bits=6)
     assert_filled_like(filled, gappy[COLUMNS].ffill())
 
 

@@ -82,7 +82,7 @@ SQL_OF = {
     correlations.correlated_pairs_report: correlations_sql.CORRELATED_PAIRS_REPORT,
     correlations.median_set_correlated_pairs: correlations_sql.MEDIAN_SET_CORRELATED_PAIRS,
     correlations.candidate_correlation_heat_map: correlations_sql.CANDIDATE_CORRELATION_HEAT_MAP,
-    correlations.blood_count_review: correlations_sql.BLOOD_COUNT_REVIEW,
+    correlations.blood_count_comparison: correlations_sql.BLOOD_COUNT_COMPARISON,
     correlations.prune_earlier_correlated: correlations_sql.PRUNE_EARLIER_CORRELATED,
     correlations.prune_later_correlated: correlations_sql.PRUNE_LATER_CORRELATED,
     models.naive_bayes_fit: models_sql.NAIVE_BAYES_FIT,

@@ -101,10 +101,12 @@ def test_logistic_coefficients_reach_the_optimum_or_are_absent(spark, samples, d
     ("make_learner", "least_auc"),
     [
         (KernelSvm, 0.96),
+        # Without bins, boosted_probabilities reaches 0.9523 here, but takes a minute to.
+        (BoostedTrees, 0.95),
         (lambda: BoostedTrees(trees=4, max_depth=4, task_rows=100), 0.93),
         (lambda: EstimatorLearner(LinearSVC(maxIter=5), threshold=0.0), 0.65),
     ],
-    ids=["kernel machine", "boosted by MLlib", "any estimator"],
+    ids=["kernel machine", "boosted in tasks", "boosted by MLlib", "any estimator"],
 )
 def test_learners_find_the_ring_in_unseen_rows(samples, data, make_learner, least_auc):
     learner = make_learner()
@@ -122,15 +124,6 @@ def test_boosting_by_histograms_equals_trying_every_cut(spark, data):
     assert scored.score[trains].to_numpy() == pytest.approx(expected[trains])
 
 
-def test_binning_costs_boosting_no_accuracy_on_unseen_rows(samples, data):
-    x, labels, held_out = data
-    unseen = held_out[:, 1]
-    scored = scores_of(BoostedTrees().score(samples, [samples.fit(split=1)]))
-    unbinned = boosted_probabilities(x, labels, ~unseen, trees=100, max_depth=6)[unseen]
-    assert scored.id.tolist() == np.flatnonzero(unseen).tolist()
-    assert pairwise_auc(scored.label, scored.score) > pairwise_auc(scored.label, unbinned) - 0.005
-
-
 def test_naive_bayes_matches_its_definition(samples, data):
     x, labels, held_out = data
     unseen = held_out[:, 1]
@@ -161,8 +154,8 @@ def test_neighbours_vote_only_from_training_rows(samples, data):
     fits = [samples.fit(split=split) for split in (0, 1)]
     scored = scores_of(NearestNeighbours().score(samples, fits))
     assert len(scored) == held_out.sum()
-    expected = [labels[nearest(x, row.id, ~held_out[:, row.fit])].mean() for row in scored.itertuples()]
-    assert scored.score.tolist() == pytest.approx(expected)
+    voters = [nearest(x, row.id, ~held_out[:, row.fit]) for row in scored.itertuples()]
+    assert scored.score.to_numpy() == pytest.approx(labels[voters].mean(axis=1))
 
 
 def test_approximate_neighbours_keep_their_recall_without_any_clusters(spark):
@@ -179,7 +172,8 @@ def test_every_learner_copes_with_one_class_and_with_no_training_rows(spark):
     held_out = np.array([[True, True], [False, True], [False, True]])
     rows = samples_from(spark, np.arange(6.0).reshape(3, 2), np.ones(3, int), held_out)
     fits = [rows.fit(split=split) for split in (0, 1)]
-    learners = [Forest(), BoostedTrees(), Logistic(), KernelSvm(), NaiveBayes(), NearestNeighbours()]
+    kinds = (Forest, BoostedTrees, Logistic, KernelSvm, NaiveBayes, NearestNeighbours)
+    learners = [kind() for kind in kinds]
     jobs = [lambda learner=learner: scores_of(learner.score(rows, fits)) for learner in learners]
     for learner, scored in zip(learners, concurrently(spark, jobs)):
         assert (scored.score > learner.threshold).tolist() == [True, False, False, False], learner

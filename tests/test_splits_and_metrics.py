@@ -96,7 +96,8 @@ def test_exact_and_estimated_auc_of_a_hot_run_and_of_tied_scores(spark, uncoales
 
 
 def test_estimated_auc_of_small_and_one_class_runs(spark, odd_dir):
-    exact = {tuple(row.values())[:4]: row["auc"] for row in run_sql(EXACT_ROC_AUC, odd_dir).to_pylist()}
+    rows = run_sql(EXACT_ROC_AUC, odd_dir).to_pylist()
+    exact = {tuple(row.values())[:4]: row["auc"] for row in rows}
     rough = {row[:4]: row.approx_auc for row in run_logs.approx_roc_auc(spark, odd_dir).collect()}
     assert rough == pytest.approx(exact, abs=0.0035)
 

@@ -167,7 +167,8 @@ def test_sketches_of_the_sheet_ignore_gaps(spark, odd_dir):
 
     groups = dict(list(sheet.groupby(["time_window", "icu"])))
     quartiles = profiling.approx_quartiles_by_outcome(spark, odd_dir).collect()
-    assert len(quartiles) == sum(rows[list(MEASURES)].notna().any().sum() for rows in groups.values())
+    n_measured = (rows[list(MEASURES)].notna().any().sum() for rows in groups.values())
+    assert len(quartiles) == sum(n_measured)
     for row in quartiles:
         values = groups[row.time_window, row.icu][row.column_name].dropna()
         exact = np.quantile(values, [0, 0.25, 0.5, 0.75, 1], method="inverted_cdf")

@@ -106,7 +106,7 @@ def test_a_feed_can_be_merged_in_parts_and_twice(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "out/observations")) == 5
 
 
-def test_feature_tables_end_with_the_label_and_keep_levels_apart(spark, odd_dir, odd_cohort, tmp_path):
+def test_stored_sets_end_with_the_label_and_keep_all_levels(spark, odd_dir, odd_cohort, tmp_path):
     features.onehot_feature_sets(spark, odd_dir, tmp_path)
     stored = pd.read_parquet(tmp_path / "sets/median")
     assert (len(stored), stored.columns[0], stored.columns[-1]) == (len(odd_cohort), VISIT, "icu")

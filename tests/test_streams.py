@@ -91,12 +91,13 @@ def test_each_first_window_message_is_scored_once_by_the_saved_forest(spark, tmp
         return made_up.sheet_row(number, number, pcr_median=pcr, **cells)
 
     def arrive(part, patients):
-        messages = [{**row, "message_id": row[VISIT], "recorded_at": made_up.START} for row in patients]
+        messages = [dict(row, message_id=row[VISIT], recorded_at=made_up.START) for row in patients]
         made_up.write_table(tmp_path, "window_feed", messages, first=part)
         return predictions.stream_risk_scoring(spark, tmp_path, tmp_path / "out")
 
     admissions = [made_up.sheet_row(100 + n, n, "4-6", icu=1) for n in range(20, 40)]
-    made_up.write_table(tmp_path, "visit_windows", [patient(n, n / 40) for n in range(40)] + admissions)
+    arrivals = [patient(n, n / 40) for n in range(40)]
+    made_up.write_table(tmp_path, "visit_windows", arrivals + admissions)
     arrive(0, [patient(1, 0.1), patient(2, 0.9), patient(3, made_up.NAN), patient(4, 0.5, icu=1)])
     scores = arrive(1, [patient(2, 0.9), patient(5, 0.9), patient(6, 0.5, window="2-4")])
     assert sorted(scores.drop(VISIT).collect()) == [

@@ -13,7 +13,7 @@ from wardlens.learning import validation
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.cart import TreeRules
 from wardlens.learning.forest import Forest
-from wardlens.plans import experiments, report, studies
+from wardlens.plans import experiments, features, report, studies
 from wardlens.plans.settings import CLASSIFIERS, StudySettings
 from wardlens.runtime import concurrently
 
@@ -102,7 +102,7 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(
 
     for finished in ("cross_validate", "forest_grid"):
         monkeypatch.setattr(validation, finished, stop)
-    monkeypatch.setattr(studies, "own_fill_cohort", stop)
+    monkeypatch.setattr(features, "own_fill_cohort", stop)
     monkeypatch.setattr(Forest, "train", stop)
     scores = run().toArrow()
     assert scores.num_rows == 8
@@ -116,11 +116,11 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(
     assert_same_table(run(), scores)
 
 
-def test_the_exploratory_report_stores_the_tables_that_it_lists(spark, odd_dir, odd_cohort, tmp_path):
+def test_the_report_stores_the_tables_that_it_lists(spark, odd_dir, odd_cohort, tmp_path):
     figures = report.exploratory_report(spark, odd_dir, str(tmp_path)).toPandas()
     values = figures.set_index(["chart", "subject", "statistic"]).value
     assert values.index.is_unique
     assert set(figures.chart) == {path.name for path in tmp_path.glob("[a-z]*")}
     assert values["class_balance", "cohort / 1", "n"] == odd_cohort.icu.sum()
-    admitted = odd_cohort[odd_cohort.icu == 1]
-    assert values["outcome_boxes", "pcr_mean / 1", "median"] == pytest.approx(admitted.pcr_mean.median())
+    admitted = odd_cohort.pcr_mean[odd_cohort.icu == 1]
+    assert values["outcome_boxes", "pcr_mean / 1", "median"] == pytest.approx(admitted.median())

@@ -149,7 +149,8 @@ def test_a_deep_forest_cut_off_is_the_shallow_forest(samples, task_rows, monkeyp
 def test_scores_ignore_held_out_labels_and_storage(spark, samples, data):
     x, labels, held_out = data
     disguised = samples_from(spark, x, labels ^ held_out[:, 0], held_out, partitions=7)
-    first, second = (scores_of(Forest(8).score(rows, [rows.fit()])) for rows in (samples, disguised))
+    first = scores_of(Forest(8).score(samples, [samples.fit()]))
+    second = scores_of(Forest(8).score(disguised, [disguised.fit()]))
     assert first.score.tolist() == second.score.tolist()
 
 

@@ -1,4 +1,4 @@
-"""Choosing columns by name, and turning arbitrary text into names that are safe to store."""
+"""Choosing columns by type or name, and turning any text into a name that is safe to store."""
 
 from __future__ import annotations
 
@@ -6,6 +6,19 @@ import re
 from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StringType
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The columns that can be summarised, correlated or learnt from as they are."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """The columns that have to be encoded first."""
+    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+
 
 def containing(names: Iterable[str], tokens: Collection[str]) -> list[str]:
     """Names that hold any token. ``_diff`` matches both ``x_diff`` and ``x_diff_rel``."""

@@ -37,7 +37,11 @@ class NaiveBayes:
         """Fit every model from one aggregate and score rows where they lie."""
         figures = _figures_by_split(samples)
         models = [figures[fit.split][:3, :, None, list(fit.features)] for fit in fits]
-        return apply_models(samples, fits, lambda no, rows: _log_odds(rows.x, *models[no]), all_rows)
+
+        def predict(fit_no: int, rows: Block) -> np.ndarray:
+            return _log_odds(rows.x, *models[fit_no])
+
+        return apply_models(samples, fits, predict, all_rows)
 
 
 def class_parameters(samples: Samples) -> DataFrame:

@@ -20,6 +20,7 @@ from wardlens.learning.estimators import EstimatorLearner
 from wardlens.learning.samples import (
     BLOCK_SCHEMA,
     SCORED_SCHEMA,
+    TASK_ROWS,
     Block,
     Fit,
     Samples,
@@ -39,7 +40,7 @@ class BoostedTrees:
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
-    task_rows: int = 100_000
+    task_rows: int = TASK_ROWS
     threshold: float = 0.5
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
@@ -56,10 +57,10 @@ class BoostedTrees:
                 yield from (view(fit).encode(task=fit_no) for fit_no, fit in enumerate(fits))
 
         def boost(rows: pa.Table) -> pa.Table:
-            block = Block.decode(rows)
+            fit_no, block = rows["task"][0].as_py(), Block.decode(rows)
             probability = _boost(block, trees, max_depth, learning_rate)
             wanted = block.held_out | all_rows
-            return pa.table(block.where(wanted).scored(rows["task"][0].as_py(), probability[wanted]))
+            return pa.table(block.where(wanted).scored(fit_no, probability[wanted]))
 
         copies = samples.rows.mapInArrow(copy_per_fit, f"task int, {BLOCK_SCHEMA}")
         return dealt_groups(copies, len(fits)).applyInArrow(boost, SCORED_SCHEMA)

@@ -105,7 +105,8 @@ def bootstrap_weights(tree_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def feature_orders(n_features: int, seed: int) -> np.ndarray:
     """Random orders of the features. A node's key picks the order in which it tries them."""
-    return scramble(scramble(seed, np.arange(FEATURE_ORDERS))[:, None], np.arange(n_features)).argsort()
+    keys = scramble(seed, np.arange(FEATURE_ORDERS))
+    return scramble(keys[:, None], np.arange(n_features)).argsort()
 
 
 class _Open(NamedTuple):
@@ -226,7 +227,9 @@ class Splitter:
         left = (counts.take(at).astype(np.int64) for counts in (weight, positive))
         return _Cuts(best > 0, feature, below, threshold, place - starts + 1, *left)
 
-    def _sorted_keys(self, sizes: np.ndarray, features: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def _sorted_keys(
+        self, sizes: np.ndarray, features: np.ndarray, entries: np.ndarray
+    ) -> np.ndarray:
         """Per candidate, the entries' (node, value rank, label, weight) as sorted integers."""
         node_shift = self.rank_bits + PAYLOAD_BITS
         dtype = np.int32 if len(sizes) << node_shift < 1 << 31 else np.int64
@@ -287,9 +290,10 @@ def _running_counts(keys: np.ndarray, nodes: _Open, starts: np.ndarray) -> tuple
 def _gini_gain(
     weight: np.ndarray, positive: np.ndarray, nodes: _Open, starts: np.ndarray
 ) -> np.ndarray:
-    """For a cut after each key, ``(p - w * P / W)^2 / (w * (W - w))``, which orders cuts as Gini does.
+    """How much a cut after each key lowers its node's Gini impurity, up to a factor per node.
 
-    The gain is 0 after a node's last key and at least slightly positive everywhere else.
+    With weight w and positive weight p on the left, of W and P in the node, that is
+    ``(p - w P / W)^2 / (w (W - w))``. It is 0 after a node's last key and positive elsewhere.
     """
     gain = weight * np.repeat((nodes.positive / nodes.weight).astype(np.float32), nodes.size)
     gain -= positive

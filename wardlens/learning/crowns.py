@@ -93,7 +93,7 @@ class _Waiting(NamedTuple):
 
 def bin_edges(samples: Samples) -> list[np.ndarray]:
     """Per feature, the upper ends of at most ``BINS`` value ranges that hold about equal shares."""
-    cells = samples.rows.select(F.posexplode(F.col("x").cast("array<float>")).alias("place", "value"))
+    cells = samples.rows.selectExpr("posexplode(CAST(x AS array<float>)) AS (place, value)")
     middle = (F.col("n_before") + F.col("n") / 2) / F.col("n_total")
     edges = (
         ranked_values(cells, ["place"])
@@ -132,7 +132,7 @@ def _histograms(
     waiting: Mapping[int, Sequence[_Waiting]],
     edges: Sequence[np.ndarray],
 ) -> DataFrame:
-    plans = [(groves[number], _candidates(groves[number], nodes)) for number, nodes in waiting.items()]
+    plans = [(groves[no], _candidates(groves[no], nodes)) for no, nodes in waiting.items()]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for view in map(blocks_of, batches):
@@ -181,7 +181,7 @@ def _count_block(
 
 
 def _best_splits(histograms: DataFrame) -> DataFrame:
-    """Per node: its totals, and the cut that lowers Gini impurity most with the counts left of it."""
+    """Per node: its totals, the cut that lowers Gini impurity most, and the counts left of it."""
     feature = Window.partitionBy("grove", "node", "feature")
     cuts = histograms.select(
         "grove",

@@ -40,14 +40,15 @@ class EstimatorLearner:
             scored = model.transform(rows if all_rows else rows.where("held_out"))
             output = "probability" if "probability" in scored.columns else "rawPrediction"
             score = vector_to_array(F.col(output))[1].alias("score")
-            return checkpoint(scored.select(F.lit(fit_no).alias("fit"), "id", "label", "held_out", score))
+            number = F.lit(fit_no).alias("fit")
+            return checkpoint(scored.select(number, "id", "label", "held_out", score))
 
         jobs = [partial(score_fit, fit_no, fit) for fit_no, fit in enumerate(fits)]
         return reduce(DataFrame.union, concurrently(samples.rows.sparkSession, jobs))
 
 
 def feature_vectors(samples: Samples, fit: Fit) -> DataFrame:
-    """A fit's view of the samples in MLlib's form: ``id``, ``label``, ``held_out``, ``features``."""
+    """A fit's view of the samples, with its ``features`` as an MLlib vector."""
     return samples.rows.select(
         "id",
         "label",
@@ -70,6 +71,7 @@ def logistic_coefficients(samples: Samples, max_iterations: int = 2000) -> DataF
         model = LogisticRegression(
             maxIter=max_iterations, regParam=1 / n_rows, standardization=False, tol=1e-10
         ).fit(rows)
-        weights = [*zip(samples.features, model.coefficients.toArray()), (INTERCEPT, model.intercept)]
+        values = [*model.coefficients.toArray(), model.intercept]
+        weights = list(zip([*samples.features, INTERCEPT], values))
     table = small_table(rows.sparkSession, weights, "feature string, coefficient double")
     return table.withColumn("odds_ratio", F.exp("coefficient"))

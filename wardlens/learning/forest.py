@@ -20,16 +20,23 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from wardlens.learning.cart import LEAF, Nodes, Splitter, TreeRules, leaves, scramble
 from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
-from wardlens.learning.samples import BLOCK_SCHEMA, Block, Fit, Samples, blocks_of, dealt_groups
+from wardlens.learning.samples import (
+    BLOCK_SCHEMA,
+    TASK_ROWS,
+    Block,
+    Fit,
+    Samples,
+    blocks_of,
+    dealt_groups,
+)
 from wardlens.runtime import checkpoint, small_table
 from wardlens.sources.workspace import Workspace
 
-TASK_ROWS = 200_000
 TASKS_PER_CORE = 4
 
 # Trees are grown in waves, which bounds the crown nodes sent to tasks and the rows of a shuffle.
@@ -43,8 +50,7 @@ ROWS_GROWN_TOGETHER = 500_000
 FULL_VOTE = 1 << 30
 
 CROWN = -1
-GROUP_KEYS = ("grove", "branch", "shard")
-ROUTED_SCHEMA = f"task int, grove int, branch int, shard int, {BLOCK_SCHEMA}"
+ROUTED_SCHEMA = f"grove int, branch int, shard int, {BLOCK_SCHEMA}"
 VOTES_SCHEMA = (
     "fit int, depth int, id bigint, label int, held_out boolean, votes bigint, voters bigint"
 )
@@ -192,28 +198,37 @@ class ForestModel:
     def _crowns(self) -> DataFrame:
         return self.trees.where(F.col("branch") == CROWN)
 
-    def _vote(self, samples: Samples, fit: Fit, wave: int) -> DataFrame:
+    def _groves(self, fit: Fit, wave: int) -> dict[int, Grove]:
         groves = {}
         for row in self._crowns().where(F.col("wave") == wave).toArrow().to_struct_array():
             number, crown = row["grove"].as_py(), _decode_nodes(row)
             no_rows = np.zeros(len(crown.left), np.int64)
             groves[number] = Grove(number, 0, fit, TreeRules(), range(0), crown, no_rows)
-
-        # New rows may crowd into any branch, so crowded ones are split and their subtrees copied.
-        crowded = []
-        if samples.n_rows > self.task_rows:
-            sizes = _route(samples, groves.values(), self.task_rows).groupBy("grove", "branch").count()
-            for number, branch, n_rows in sizes.where(F.col("count") > self.task_rows).collect():
-                groves[number].rows[branch] = n_rows
-                crowded.append((number, branch, math.ceil(n_rows / self.task_rows)))
-        shards = small_table(self.trees.sparkSession, crowded, "grove int, branch int, shards int")
-        subtrees = (
+        return groves
+
+    def _crowded_branches(self, samples: Samples, groves: Iterable[Grove]) -> list[Row]:
+        """Grove, branch and row count wherever more rows arrive than one task may have."""
+        if samples.n_rows <= self.task_rows:
+            return []
+        sizes = _route(samples, groves, self.task_rows).groupBy("grove", "branch").count()
+        return sizes.where(F.col("count") > self.task_rows).collect()
+
+    def _subtrees_per_shard(self, wave: int, crowded: Sequence[Row]) -> DataFrame:
+        """The subtrees of a wave, with a copy for each shard of a crowded branch."""
+        sizes = small_table(self.trees.sparkSession, crowded, "grove int, branch int, n bigint")
+        shards = F.ceil(F.coalesce("n", F.lit(1)) / self.task_rows).cast("int")
+        return (
             self.trees.where((F.col("wave") == wave) & (F.col("branch") != CROWN))
-            .join(shards, ["grove", "branch"], "left")
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)))
-            .withColumn("task", F.col("grove") + F.col("branch") + F.col("shard"))
+            .join(sizes, ["grove", "branch"], "left")
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         )
 
+    def _vote(self, samples: Samples, fit: Fit, wave: int) -> DataFrame:
+        groves = self._groves(fit, wave)
+        crowded = self._crowded_branches(samples, groves.values())
+        for number, branch, n_rows in crowded:
+            groves[number].rows[branch] = n_rows
+
         def vote(rows: pa.Table, stored: pa.Table) -> pa.Table:
             if not rows.num_rows:
                 return pa.table({})
@@ -227,9 +242,8 @@ class ForestModel:
 
         n_tasks = _task_count(samples, len(groves), self.task_rows)
         routed = _branch_groups(samples, list(groves.values()), self.task_rows)
-        return routed.cogroup(dealt_groups(subtrees, n_tasks, *GROUP_KEYS)).applyInArrow(
-            vote, VOTES_SCHEMA
-        )
+        subtrees = _by_branch(self._subtrees_per_shard(wave, crowded), n_tasks)
+        return routed.cogroup(subtrees).applyInArrow(vote, VOTES_SCHEMA)
 
 
 def _groves_per_fit(n_fits: int, cores: int) -> int:
@@ -253,15 +267,21 @@ def _route(samples: Samples, groves: Iterable[Grove], task_rows: int) -> DataFra
                 branch = grove.branches(block.x)
                 shards = np.maximum(np.ceil(grove.rows[branch] / task_rows), 1).astype(np.uint64)
                 shard = (scramble(block.ids) % shards).astype(np.int64)
-                task = grove.number + branch + shard
-                yield block.encode(task=task, grove=grove.number, branch=branch, shard=shard)
+                yield block.encode(grove=grove.number, branch=branch, shard=shard)
 
     return samples.rows.mapInArrow(route_partition, ROUTED_SCHEMA)
 
 
 def _branch_groups(samples: Samples, groves: Sequence[Grove], task_rows: int) -> GroupedData:
     n_tasks = _task_count(samples, len(groves), task_rows)
-    return dealt_groups(_route(samples, groves, task_rows), n_tasks, *GROUP_KEYS)
+    return _by_branch(_route(samples, groves, task_rows), n_tasks)
+
+
+def _by_branch(df: DataFrame, n_tasks: int) -> GroupedData:
+    """Groves with a single branch go to the tasks in turn; further branches are scattered."""
+    task = F.pmod(F.hash("branch", "shard").cast("bigint") + F.col("grove"), F.lit(n_tasks))
+    numbered = df.withColumn("task", task.cast("int"))
+    return dealt_groups(numbered, n_tasks, "grove", "branch", "shard")
 
 
 def _grow_and_vote(
@@ -297,9 +317,11 @@ def _grow(samples: Samples, groves: Sequence[Grove], task_rows: int) -> DataFram
             _encode_nodes(grove.number, branch, len(weights), trees) for trees, weights in grown
         )
 
-    crowns = pa.concat_tables(_encode_nodes(grove.number, CROWN, 1, grove.crown) for grove in groves)
+    crowns = samples.rows.sparkSession.createDataFrame(
+        pa.concat_tables(_encode_nodes(grove.number, CROWN, 1, grove.crown) for grove in groves)
+    )
     subtrees = _branch_groups(samples, groves, task_rows).applyInArrow(grow, TREES_SCHEMA)
-    return subtrees.union(samples.rows.sparkSession.createDataFrame(crowns).coalesce(1))
+    return subtrees.union(crowns.coalesce(1))
 
 
 def _subtrees(

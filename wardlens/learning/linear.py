@@ -173,7 +173,8 @@ def minimise(
             if objective > lowest[fit_no]:
                 steps[fit_no] = steps[fit_no] / BACKTRACK_FACTOR
             else:
-                weights[fit_no], steps[fit_no], lowest[fit_no] = trials[fit_no], result[2:], objective
+                weights[fit_no], steps[fit_no] = trials[fit_no], result[2:]
+                lowest[fit_no] = objective
                 if promise <= tolerance * max(objective, 1.0):
                     continue
             unfinished[fit_no] = fits[fit_no]
@@ -189,7 +190,7 @@ def _newton_steps(
     loss: SmoothLoss,
     trials: dict[int, np.ndarray],
 ) -> dict[int, np.ndarray]:
-    """Per fit: the objective at its trial weights, the decrease that the step promises, the step."""
+    """Per fit: the objective at its trial weights, the promised decrease, and the next step."""
 
     def derivatives(fit_no: int, block: Block) -> np.ndarray:
         design, sign = _design(bases[fit_no], block.x), 2.0 * block.labels - 1

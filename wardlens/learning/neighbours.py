@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
@@ -67,7 +67,7 @@ class NearestNeighbours:
                 .where(F.col("split").isin([split for _, split in numbers]))
                 .where(F.col("is_out") | all_rows)
             )
-            votes = index.exact(queries).groupBy("id", "split").agg(F.avg("neighbour_label").alias("score"))
+            votes = index.exact(queries).groupBy("id", "split").agg(mean_vote())
             return (
                 queries.join(votes, ["id", "split"], "left")
                 .join(small_table(spark, numbers, "fit int, split int"), "split")
@@ -79,6 +79,11 @@ class NearestNeighbours:
         return reduce(DataFrame.union, concurrently(spark, jobs))
 
 
+def mean_vote() -> Column:
+    """The ``score`` of a row from its group of neighbours."""
+    return F.avg("neighbour_label").alias("score")
+
+
 class CellIndex:
     """The sample rows, assigned to cells by the features of one fit.
 
@@ -99,7 +104,7 @@ class CellIndex:
         return self.points.withColumn("split", F.lit(NO_SPLIT))
 
     def exact(self, queries: DataFrame) -> DataFrame:
-        """The true k nearest neighbours of ``points`` rows, among the training rows of ``split``."""
+        """The k nearest training rows of each query, which is a point with a ``split``."""
         low, high = self.low, self.high
 
         def within_reach(x: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -111,7 +116,8 @@ class CellIndex:
             return chosen
 
         unlimited = F.lit(float("inf"))
-        at_home = checkpoint(self._search(queries.withColumns({"cells": F.array("cell"), "reach": unlimited})))
+        in_own_cell = queries.withColumns({"cells": F.array("cell"), "reach": unlimited})
+        at_home = checkpoint(self._search(in_own_cell))
         kth = at_home.where(F.col("neighbour_no") == self.k).select("id", "split", "distance")
         bounded = queries.join(kth, ["id", "split"], "left").withColumn(
             "reach", F.coalesce("distance", unlimited)
@@ -145,34 +151,37 @@ class CellIndex:
         return int(np.quantile(places, TARGET_RECALL, method="higher"))
 
     def _search(self, queries: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """Meet queries with the members of their ``cells``, in tiles of bounded size on both sides."""
-        probes = queries.select("id", "label", "split", "x", "reach", F.explode("cells").alias("cell"))
+        """Meet queries with the members of their ``cells``, in tiles bounded on both sides."""
+        probes = queries.selectExpr("id", "label", "split", "x", "reach", "explode(cells) AS cell")
         n_probes = np.zeros(len(self.sizes))
         for cell, count in probes.groupBy("cell").count().collect():
             n_probes[cell] = count
 
-        def tiles(counts: np.ndarray) -> Column:
-            per_cell = np.maximum(np.ceil(counts / self.tile_rows), 1).astype(int)
-            return lookup(per_cell.tolist(), F.col("cell"), "int")
+        def tile_count(rows_per_cell: np.ndarray) -> Column:
+            counts = np.maximum(np.ceil(rows_per_cell / self.tile_rows), 1).astype(int)
+            return lookup(counts.tolist(), F.col("cell"), "int")
+
+        tiles = {"query_tile": tile_count(n_probes), "member_tile": tile_count(self.sizes)}
 
-        def tiled(df: DataFrame, own: str, own_counts: np.ndarray, other: str, other_counts: np.ndarray):
+        def tiled(df: DataFrame, own: str, other: str) -> GroupedData:
             return (
-                df.withColumn(own, F.pmod(F.hash("id"), tiles(own_counts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), tiles(other_counts) - 1)))
-                .groupBy("cell", "query_tile", "member_tile")
+                df.withColumn(own, F.pmod(F.hash("id"), tiles[own]))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), tiles[other] - 1)))
+                .groupBy("cell", *tiles)
             )
 
-        k = self.k
-        members = self.members.toDF(*self.members.columns)
+        # Both sides stem from the same points, so one needs columns of its own.
+        k, members = self.k, self.members.toDF(*self.members.columns)
         matches = (
-            tiled(probes, "query_tile", n_probes, "member_tile", self.sizes)
-            .cogroup(tiled(members, "member_tile", self.sizes, "query_tile", n_probes))
+            tiled(probes, "query_tile", "member_tile")
+            .cogroup(tiled(members, "member_tile", "query_tile"))
             .applyInArrow(lambda asking, asked: _match_tile(asking, asked, k), MATCH_SCHEMA)
         )
         if known is not None:
             matches = matches.union(known.drop("neighbour_no"))
-        place = F.row_number().over(Window.partitionBy("id", "split").orderBy("distance", "neighbour"))
-        return matches.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= k)
+        nearest_first = Window.partitionBy("id", "split").orderBy("distance", "neighbour")
+        ranked = matches.withColumn("neighbour_no", F.row_number().over(nearest_first))
+        return ranked.where(F.col("neighbour_no") <= k)
 
 
 def _centres(rows: DataFrame, n_rows: int, width: int, seed: int) -> np.ndarray:
@@ -190,7 +199,8 @@ def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
         for batch in _in_slices(batches, len(centres)):
             x = to_matrix(batch["x"])
             cell = _squared_distances(x, centres).argmin(axis=1).astype(np.int32)
-            yield batch.drop_columns("x").append_column("x", to_blobs(x)).append_column("cell", cell)
+            others = batch.drop_columns("x")
+            yield others.append_column("x", to_blobs(x)).append_column("cell", cell)
 
     schema = "id bigint, label int, held_out array<boolean>, x binary, cell int"
     return rows.mapInArrow(assign_partition, schema)

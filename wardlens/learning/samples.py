@@ -21,6 +21,9 @@ from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
 from wardlens.functions.expressions import array_of, literal
 from wardlens.runtime import checkpoint
 
+# The most rows that a learner shuffles to one task.
+TASK_ROWS = 200_000
+
 SCORED_SCHEMA = "fit int, id bigint, label int, held_out boolean, score double"
 BLOCK_SCHEMA = "id bigint, label int, held_out boolean, x binary"
 
@@ -58,7 +61,7 @@ class Samples:
         features: Sequence[str],
         held_out: Column | None = None,
     ) -> Samples:
-        """Collect named columns into samples. By default there is one split, which trains on all."""
+        """Gather named columns into samples. By default one split trains on all rows."""
         rows = df.select(
             F.col(key).cast("bigint").alias("id"),
             F.col(label).cast("int").alias("label"),
@@ -140,7 +143,12 @@ def blocks_of(batch: pa.RecordBatch) -> Callable[[Fit], Block]:
     """Decode a batch of sample rows once, for any number of fits to look at."""
     ids, labels = to_vector(batch["id"]), to_vector(batch["label"])
     x, held_out = to_matrix(batch["x"]), to_matrix(batch["held_out"])
-    return lambda fit: Block(ids, labels, x.take(np.array(fit.features, int), axis=1), held_out[:, fit.split])
+
+    def view(fit: Fit) -> Block:
+        features = x.take(np.array(fit.features, int), axis=1)
+        return Block(ids, labels, features, held_out[:, fit.split])
+
+    return view
 
 
 def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
@@ -186,7 +194,8 @@ def reduce_training_rows(
         yield message(fit_no, finish(fit_no, total))
 
     schema = "fit int, vector binary"
-    results = samples.rows.mapInArrow(partial_sums, schema).groupBy("fit").applyInArrow(add_up, schema)
+    partials = samples.rows.mapInArrow(partial_sums, schema)
+    results = partials.groupBy("fit").applyInArrow(add_up, schema)
     return {row.fit: np.frombuffer(row.vector) for row in results.collect()}
 
 

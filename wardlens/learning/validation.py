@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
@@ -89,7 +89,7 @@ def forest_grid(
 ) -> DataFrame:
     """Cross-validated F1 of every ``max_depth`` and ``max_features``, on all features of ``sets``.
 
-    ``is_best`` marks the highest ``mean_f1``, ties going to the lower depth, then to fewer features.
+    ``is_best`` marks the highest ``mean_f1``; ties go to the lower depth, then to fewer features.
     Only the deepest forests are grown; the others are read off their upper levels.
     """
     fold = fold_number(sets.table, sets.key, folds, seed, stratify_by=sets.label)
@@ -100,8 +100,9 @@ def forest_grid(
         (samples.fit(split=fold_no, seed=seed), replace(deepest, max_features=count))
         for count, fold_no in runs
     ]
-    scored = with_prediction(forest.vote(samples, variants, Scope.HELD_OUT, depths), forest.threshold)
-    f1 = metrics.confusion_cells(scored, ["fit", "depth"]).select("fit", "depth", *metrics.rates("f1"))
+    scored = forest.vote(samples, variants, Scope.HELD_OUT, depths)
+    cells = metrics.confusion_cells(with_prediction(scored, forest.threshold), ["fit", "depth"])
+    f1 = cells.select("fit", "depth", *metrics.rates("f1"))
 
     planned = small_table(
         sets.table.sparkSession,
@@ -109,15 +110,16 @@ def forest_grid(
         "fit int, depth int, max_features int, fold int",
     )
     by_fold = F.sort_array(F.collect_list(F.struct("fold", "f1")))["f1"]
-    ranking = Window.partitionBy("n_train").orderBy(F.desc("mean_f1"), "max_depth", "max_features")
-    return (
+    grid = checkpoint(
         planned.join(f1, ["fit", "depth"], "left")
         .fillna({"f1": 0.0})
         .groupBy(F.col("depth").alias("max_depth"), "max_features")
         .agg(F.lit(samples.n_rows).cast("bigint").alias("n_train"), by_fold.alias("fold_f1"))
-        .withColumn("mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda total, f: total + f) / folds)
-        .withColumn("is_best", F.row_number().over(ranking) == 1)
+        .withColumn("mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda a, b: a + b) / folds)
     )
+    best = grid.orderBy(F.desc("mean_f1"), "max_depth", "max_features").first()
+    is_best = (F.col("max_depth") == best.max_depth) & (F.col("max_features") == best.max_features)
+    return grid.withColumn("is_best", is_best)
 
 
 def with_accuracy(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:

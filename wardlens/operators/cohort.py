@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import all_numbers
-from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups, order_span
+from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.runtime import checkpoint
 from wardlens.schema import FIRST_WINDOW, LABEL, PACKED, PATIENT_COLUMNS, ROW_NO, VISIT, WINDOW
@@ -39,7 +39,7 @@ def fill_with_carry(sheet: DataFrame) -> DataFrame:
     """
     packed = pack_measures(sheet, keep_nan=True)
     from_later = fill_within_groups(packed, [PACKED], VISIT, ROW_NO, [Donor.LATER])
-    return fill_down_table(from_later, [PACKED], ROW_NO, order_span(packed, ROW_NO))
+    return fill_down_table(from_later, [PACKED], ROW_NO, ordered_like=sheet)
 
 
 def in_first_window() -> Column:
@@ -59,7 +59,7 @@ def is_complete_row() -> Column:
 
 
 def outcome_aggregates() -> list[Column]:
-    """What a visit's rows say about it: ``n_rows``, ``icu_anytime``, ``is_early``, ``has_start``."""
+    """The aggregates that decide a visit's label and whether it belongs to the cohort."""
     return [
         F.count("*").alias("n_rows"),
         F.max(LABEL).alias("icu_anytime"),

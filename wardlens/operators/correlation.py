@@ -97,7 +97,9 @@ def redundant_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
     return _with_lasting_partner(checkpoint(strong_pairs(pairs, threshold)))
 
 
-def earlier_column_verdicts(pairs: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
+def earlier_column_verdicts(
+    pairs: DataFrame, columns: Sequence[str], threshold: float
+) -> DataFrame:
     """Per column: its later strong partners, and whether one of them replaces it."""
     name = F.col("earlier_column").alias("column_name")
     strong = checkpoint(strong_pairs(pairs, threshold))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import snap_to_zero
 from wardlens.operators.ranking import running_totals
+from wardlens.runtime import broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -75,7 +76,7 @@ def box_figures(values: DataFrame, by: Sequence[str]) -> DataFrame:
     is_outlier = (q1 - value > reach) | (value - q3 > reach)
     return (
         ranked.select(*by, "_group", "value", "n")
-        .join(boxes, "_group")
+        .join(broadcast_if_small(boxes), "_group")
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
@@ -115,24 +116,24 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     A bin holds its lower edge and the last one also its upper. A constant gets a range of width 1.
     ``values`` is read twice.
     """
-    grouped = values.select(F.struct(*by).alias("_group"), "value")
+    grouped = values.withColumn("_group", F.struct(*by))
     low, high = F.min("value"), F.max("value")
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    ranges = grouped.groupBy("_group").agg(
-        (low - margin).alias("range_min"), (high + margin).alias("range_max")
+    ranges = (
+        values.groupBy(*by)
+        .agg((low - margin).alias("range_min"), (high + margin).alias("range_max"))
+        .select(F.struct(*by).alias("_group"), "range_min", "range_max")
     )
     width = (F.col("range_max") - F.col("range_min")) / bins
     position = F.try_divide(F.col("value") - F.col("range_min") + TOLERANCE, width)
-    bin_no = F.floor(F.least(position, F.lit(bins - 1.0)))
-    counts = [F.sum(F.when(bin_no == k, F.col("count")).otherwise(0)) for k in range(bins)]
+    counts = [F.count_if(F.col("bin_no") == k) for k in range(bins)]
     return (
-        grouped.groupBy("_group", "value")
-        .count()
-        .join(ranges, "_group")
-        .groupBy("_group", "range_min", "range_max")
+        grouped.join(broadcast_if_small(ranges), "_group")
+        .withColumn("bin_no", F.floor(F.least(position, F.lit(bins - 1.0))))
+        .groupBy(*by, "range_min", "range_max")
         .agg(F.array(*counts).alias("counts"))
         .select("*", F.posexplode("counts").alias("bin_no", "n"))
-        .select("_group.*", "bin_no", "range_min", "range_max", "n")
+        .select(*by, "bin_no", "range_min", "range_max", "n")
     )
 
 

@@ -16,18 +16,22 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from wardlens.functions.arrow import contiguous, to_vector
-from wardlens.functions.expressions import quoted
+from wardlens.functions.expressions import literal, quoted
 
+# A block has at most 2^12 rows, and a group is cut into blocks above this many.
 BLOCK_BITS = 12
 LONG_GROUP_ROWS = 32_768
+
+SPARSE_SPAN_PER_ROW = 16
 MAX_LISTED_GROUPS = 10_000
 MAX_WINDOWED_COLUMNS = 24
 
@@ -55,38 +59,35 @@ def fill_within_groups(
 ) -> DataFrame:
     """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn."""
     fill = _Fill(tuple(columns), (key,), order, tuple(donors), block_bits)
-    long_groups = (
-        df.groupBy(key)
-        .agg(F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high"))
-        .where(F.col("n") > long_group_rows)
-        .take(MAX_LISTED_GROUPS + 1)
-    )
+    extents = df.groupBy(key).agg(*_extent(order))
+    long_groups = extents.where(F.col("n") > long_group_rows).take(MAX_LISTED_GROUPS + 1)
     if not long_groups:
         return _fill_short_groups(df, fill)
     if len(long_groups) > MAX_LISTED_GROUPS:
-        return _fill_in_blocks(df, fill, order_span(df, order))
+        return _fill_in_blocks(df, fill, _layout(df, fill, df.agg(*_extent(order)).collect()))
     is_long = F.col(key).isin([group[key] for group in long_groups])
-    span = max(group["high"] - group["low"] for group in long_groups)
+    long_rows = df.where(is_long)
     return _fill_short_groups(df.where(~is_long), fill).unionByName(
-        _fill_in_blocks(df.where(is_long), fill, span)
+        _fill_in_blocks(long_rows, fill, _layout(long_rows, fill, long_groups))
     )
 
 
 def fill_down_table(
-    df: DataFrame, columns: Sequence[str], order: str, span: int, *, block_bits: int = BLOCK_BITS
+    df: DataFrame,
+    columns: Sequence[str],
+    order: str,
+    *,
+    ordered_like: DataFrame | None = None,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from the nearest earlier row of the whole table.
 
-    ``span`` is the table's :func:`order_span`. It only decides how many levels of blocks there
-    are, and is an argument so that it can be taken from a table that is cheap to scan.
+    The ``order`` values are read once beforehand to size the blocks. If ``df`` is costly to
+    compute, pass a table with the same values as ``ordered_like``.
     """
-    return _fill_in_blocks(df, _Fill(tuple(columns), (), order, (Donor.EARLIER,), block_bits), span)
-
-
-def order_span(df: DataFrame, order: str) -> int:
-    """The distance between the least and the greatest ``order`` value."""
-    low, high = df.agg(F.min(order), F.max(order)).first()
-    return 0 if low is None else high - low
+    fill = _Fill(tuple(columns), (), order, (Donor.EARLIER,), block_bits)
+    places = df if ordered_like is None else ordered_like
+    return _fill_in_blocks(df, fill, _layout(places, fill, places.agg(*_extent(order)).collect()))
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,35 @@ class _Fill:
             raise ValueError("Blocks must be much longer than the reports that stand for them")
 
 
+class _Layout(NamedTuple):
+    """How far the ``order`` values of a group spread, and how many low bits a block leaves free."""
+
+    span: int
+    shift: int
+
+
+def _extent(order: str) -> list[Column]:
+    return [F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high")]
+
+
+def _layout(df: DataFrame, fill: _Fill, extents: Sequence[Row]) -> _Layout:
+    """Widen the blocks if ``order`` has large gaps, as far as none gets too many rows."""
+    span = max(group["high"] - group["low"] if group["n"] else 0 for group in extents)
+    wider = list(range(fill.block_bits + 1, min(span.bit_length() + 1, 64)))
+    if not wider or span <= SPARSE_SPAN_PER_ROW * max(group["n"] for group in extents):
+        return _Layout(span, fill.block_bits)
+    widest = (
+        df.groupBy(*fill.keys, F.shiftright(fill.order, fill.block_bits))
+        .agg(*_extent(fill.order))
+        .withColumn("shift", F.explode(literal(wider, "array<int>")))
+        .groupBy("shift", *fill.keys, F.expr("shiftright(low, shift)"))
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > 1 << fill.block_bits)
+        .agg(F.coalesce(F.min("shift") - 1, F.lit(wider[-1])))
+    )
+    return _Layout(span, widest.first()[0])
+
+
 def _fill_short_groups(df: DataFrame, fill: _Fill) -> DataFrame:
     has_array = any(isinstance(df.schema[name].dataType, ArrayType) for name in fill.columns)
     if fill.keys and not has_array and len(fill.columns) <= MAX_WINDOWED_COLUMNS:
@@ -125,19 +155,20 @@ def _fill_by_windows(df: DataFrame, fill: _Fill) -> DataFrame:
     for name in fill.columns:
         may_be_nan = isinstance(df.schema[name].dataType, FloatType | DoubleType)
         value = F.expr(f"nanvl({quoted(name)}, NULL)" if may_be_nan else quoted(name))
-        filled[name] = F.coalesce(*(F.last(value, ignorenulls=True).over(frame) for frame in frames))
+        filled[name] = F.coalesce(*map(F.last(value, ignorenulls=True).over, frames))
     return df.withColumns(filled)
 
 
-def _fill_in_blocks(df: DataFrame, fill: _Fill, span: int) -> DataFrame:
-    if span < 1 << fill.block_bits:
+def _fill_in_blocks(df: DataFrame, fill: _Fill, layout: _Layout) -> DataFrame:
+    span, shift = layout
+    if span < 1 << shift:
         return _fill_short_groups(df, fill)
     order, schema = F.col(fill.order), df.schema.toNullable()
     reported = [*fill.keys, fill.order, *fill.columns]
     report_schema = StructType([schema[name] for name in reported])
 
     def report(block: pa.Table) -> pa.Table:
-        return _report_block(block.select(reported).sort_by(fill.order), fill)
+        return _report_block(block.select(reported).sort_by(fill.order), fill, shift)
 
     def complete(block: pa.Table, edges: pa.Table) -> pa.Table:
         edges = edges.sort_by(fill.order)
@@ -145,23 +176,21 @@ def _fill_in_blocks(df: DataFrame, fill: _Fill, span: int) -> DataFrame:
         padded = pa.concat_tables(parts, promote_options="default").select(schema.names)
         return _fill_sorted(padded, fill).slice(1, block.num_rows)
 
-    blocks = df.withColumn("_block", F.shiftright(order, fill.block_bits)).groupBy(
-        *fill.keys, "_block"
-    )
-    report_span = ((span >> fill.block_bits) + 2) * REPORT_ROWS - 1
+    blocks = df.withColumn("_block", F.shiftright(order, shift)).groupBy(*fill.keys, "_block")
+    report_layout = _Layout(((span >> shift) + 2) * REPORT_ROWS - 1, fill.block_bits)
     edges = (
-        _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, report_span)
+        _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, report_layout)
         .where(F.pmod(order, F.lit(REPORT_ROWS)).isin(0, REPORT_ROWS - 1))
         .withColumn("_block", F.shiftright(order, REPORT_BITS))
     )
     return blocks.cogroup(edges.groupBy(*fill.keys, "_block")).applyInArrow(complete, schema)
 
 
-def _report_block(block: pa.Table, fill: _Fill) -> pa.Table:
+def _report_block(block: pa.Table, fill: _Fill, shift: int) -> pa.Table:
     first = _fill_sorted(block, replace(fill, donors=(Donor.LATER,))).slice(0, 1)
     last = _fill_sorted(block, replace(fill, donors=(Donor.EARLIER,))).slice(block.num_rows - 1)
     known = pa.concat_tables([first, last])
-    start = (block[fill.order][0].as_py() >> fill.block_bits) * REPORT_ROWS
+    start = (block[fill.order][0].as_py() >> shift) * REPORT_ROWS
     return pa.table(
         {
             **{name: known[name].take([0] * REPORT_ROWS) for name in fill.keys},

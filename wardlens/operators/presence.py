@@ -42,7 +42,7 @@ def row_presence(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def visit_presence(rows: DataFrame, by: Sequence[str] = (VISIT,)) -> DataFrame:
-    """One row per visit: its outcome, its first row and the mask of the columns that it ever has."""
+    """One row per visit: its outcome, its first row and the mask of the columns it ever has."""
     return rows.groupBy(*by).agg(
         *outcome_aggregates(),
         F.count_if(F.col(LABEL) == 1).alias("n_icu_rows"),
@@ -113,13 +113,14 @@ def complete_after_carry(rows: DataFrame) -> DataFrame:
     them has appeared.
     """
     first_place = SHEET_COLUMNS.index(MEASURES[0])
+    earliest = F.min("first_row_no").alias("first_row_no")
     n_known, start = (
-        by_column(visit_presence(rows))
+        by_column(visit_presence(rows).groupBy(*WORDS).agg(earliest))
         .where(F.col("is_present"))
         .where(F.col("place").between(first_place, first_place + len(MEASURES) - 1))
         .groupBy("place")
-        .agg(F.min("first_row_no").alias("known_from"))
-        .agg(F.count("*"), F.max("known_from"))
+        .agg(earliest)
+        .agg(F.count("*"), F.max("first_row_no"))
         .first()
     )
     measures_are_known = F.col(ROW_NO) >= start if n_known == len(MEASURES) else F.lit(False)

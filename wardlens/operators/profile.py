@@ -120,7 +120,7 @@ def entry_rows(sheet: DataFrame, presence: DataFrame, columns: Sequence[str]) ->
     group = F.when(F.col(LABEL) == 1, "icu").otherwise("no_icu")
     return (
         first_per_group(filled, [VISIT], [F.desc(LABEL), ROW_NO])
-        .join(visit_presence(presence).where(has_all()), VISIT, "semi")
+        .join(visit_presence(presence).where(has_all()), VISIT)
         .select(VISIT, group.alias("entry_group"), ROW_NO, *columns)
     )
 

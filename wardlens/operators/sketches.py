@@ -48,7 +48,8 @@ def _aggregate_each(
     types = dict(df.dtypes)
 
     def value(name: str) -> str:
-        return f"nanvl({quoted(name)}, NULL)" if types[name] in ("float", "double") else quoted(name)
+        may_be_nan = types[name] in ("float", "double")
+        return f"nanvl({quoted(name)}, NULL)" if may_be_nan else quoted(name)
 
     each = ", ".join(f"struct({figures.format(value(name))})" for name in columns)
     rows = (

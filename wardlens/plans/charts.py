@@ -30,7 +30,14 @@ TESTED_FOR_NORMALITY = tuple(containing(MEASURES, ("_median", "_mean", "_diff"))
 # What is compared between patients entering intensive care and all others entering the hospital.
 ENTRY_GROUPS = ("icu", "no_icu")
 ENTRY_MEASURE = "respiratory_rate_median"
-ENTRY_COLUMNS = ("age_above65", AGE_BAND, "gender", "immunocompromised", ENTRY_MEASURE, *DISEASE_GROUPS)
+ENTRY_COLUMNS = (
+    "age_above65",
+    AGE_BAND,
+    "gender",
+    "immunocompromised",
+    ENTRY_MEASURE,
+    *DISEASE_GROUPS,
+)
 ENTRY_CATEGORIES = {
     name: AGE_BANDS if name == AGE_BAND else ("0", "1")
     for name in ENTRY_COLUMNS

@@ -12,6 +12,7 @@ from wardlens.plans.sheet_sql import (
 )
 from wardlens.schema import AGE_BANDS, DISEASE_GROUPS, MEASURES, PATIENT_COLUMNS, VISIT
 
+_GAPS = ("q1_gap", "median_gap", "q3_gap", "iqr")
 _ENTRY_FLAGS = ("age_above65", "gender", "immunocompromised", *DISEASE_GROUPS)
 _ENTRIES = f"""
     entries AS (
@@ -20,13 +21,15 @@ _ENTRIES = f"""
                {", ".join(DISEASE_GROUPS)}
         FROM filled_complete
         WINDOW visit AS (PARTITION BY {VISIT})
-        QUALIFY row_no = coalesce(min(row_no) FILTER (icu = 1) OVER visit, min(row_no) OVER visit))"""
+        QUALIFY row_no = coalesce(min(row_no) FILTER (icu = 1) OVER visit,
+                                  min(row_no) OVER visit))"""
 
 CATEGORY_SHARES = f"""
     WITH {SHEET}, {CARRIED_FILL},
     counts AS (
         SELECT column_name, value AS category, count(*) AS n
-        FROM {cells("carried_cohort", (*PATIENT_COLUMNS, "icu"), value_type="VARCHAR")} GROUP BY ALL)
+        FROM {cells("carried_cohort", (*PATIENT_COLUMNS, "icu"), value_type="VARCHAR")}
+        GROUP BY ALL)
     SELECT *, n / (SELECT count(*) FROM carried_cohort) AS share,
            (row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category))::INT AS place
     FROM counts"""
@@ -47,7 +50,9 @@ MEASURE_HISTOGRAMS = f"""
         SELECT column_name, min(value) - 0.5 * (min(value) = max(value))::INT AS range_min,
                max(value) + 0.5 * (min(value) = max(value))::INT AS range_max
         FROM points GROUP BY ALL),
-    bins AS (SELECT *, unnest([0, 1, 2, 3, 4]) AS bin_no, (range_max - range_min) / 5 AS width FROM ranges)
+    bins AS (
+        SELECT *, unnest([0, 1, 2, 3, 4]) AS bin_no, (range_max - range_min) / 5 AS width
+        FROM ranges)
     SELECT column_name, bin_no, range_min, range_max,
            count(*) FILTER (value > range_min + bin_no * width - 1e-9
                AND (bin_no = 4 OR value <= range_min + (bin_no + 1) * width - 1e-9)) AS n
@@ -67,7 +72,7 @@ OUTCOME_QUARTILE_GAPS = f"""
         FROM classes a JOIN classes b USING (column_name) JOIN pooled USING (column_name)
         WHERE a.icu = 1 AND b.icu = 0),
     snapped AS (
-        SELECT column_name, {each("if(abs({0}) < 1e-9, 0, {0}) AS {0}", ("q1_gap", "median_gap", "q3_gap", "iqr"))}
+        SELECT column_name, {each("if(abs({0}) < 1e-9, 0, {0}) AS {0}", _GAPS)}
         FROM gaps)
     SELECT *, greatest(abs(q1_gap), abs(median_gap), abs(q3_gap)) / nullif(iqr, 0) AS separation
     FROM snapped"""
@@ -95,7 +100,8 @@ ENTRY_CATEGORY_COUNTS = f"""
     categories AS (
         SELECT 'age_percentil' AS column_name, unnest([{each("'{0}'", AGE_BANDS)}]) AS value,
                unnest(range(10)) AS category_no
-        UNION ALL SELECT unnest([{each("'{0}'", _ENTRY_FLAGS)}]), range::VARCHAR, range FROM range(2)),
+        UNION ALL SELECT unnest([{each("'{0}'", _ENTRY_FLAGS)}]), range::VARCHAR, range
+        FROM range(2)),
     bars AS (SELECT unnest(['icu', 'no_icu']) AS entry_group, * FROM categories),
     points AS {cells("entries", ("age_percentil", *_ENTRY_FLAGS), "entry_group", "VARCHAR")}
     SELECT entry_group, column_name, value AS category, category_no::INT AS category_no,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
 from wardlens.operators.cohort import fill_from_own_visit, fill_with_carry
-from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups, order_span
+from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
 from wardlens.operators.presence import absent_columns, has_all, row_presence, with_visit_presence
 from wardlens.operators.profile import missing_counts
 from wardlens.runtime import checkpoint
@@ -39,7 +39,7 @@ def fill_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from_later = fill_within_groups(own, ["donors"], VISIT, ROW_NO, [Donor.LATER])
     marked = from_later.withColumn("held", F.col("donors").cast("array<boolean>"))
     sources = (
-        fill_down_table(marked, ["donors"], ROW_NO, order_span(sheet, ROW_NO))
+        fill_down_table(marked, ["donors"], ROW_NO, ordered_like=sheet)
         .select(VISIT, "held", F.posexplode("donors").alias("place", "donor"))
         .groupBy("place")
         .agg(
@@ -73,14 +73,14 @@ def incomplete_rows_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_missing_patient_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows without a flag or the age band, which the carried fill leaves and so loses."""
-    gaps = [F.when(F.col(name).isNull(), name) for name in PATIENT_COLUMNS]
+    gaps = F.array([F.when(F.col(name).isNull(), name) for name in PATIENT_COLUMNS])
     has_gap = " OR ".join(f"{name} IS NULL" for name in PATIENT_COLUMNS)
-    return _with_gap_list(read_sheet(spark, data_dir).where(has_gap), F.array_compact(F.array(gaps)))
+    return _with_gap_list(read_sheet(spark, data_dir).where(has_gap), F.array_compact(gaps))
 
 
 def blood_gas_measured_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each row whose visit has had arterial oxygen measured by then, with the last value."""
-    rows = read_sheet(spark, data_dir).select(ROW_NO, VISIT, WINDOW, F.col(BLOOD_GAS).alias("last_p02"))
+    rows = read_sheet(spark, data_dir).selectExpr(ROW_NO, VISIT, WINDOW, f"{BLOOD_GAS} last_p02")
     so_far = fill_within_groups(rows, ["last_p02"], VISIT, ROW_NO, [Donor.EARLIER])
     return so_far.withColumn("gaso", F.col("last_p02").isNotNull().cast("int"))
 

@@ -47,7 +47,7 @@ def carried_fill_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def icu_anytime_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop incomplete and early visits, and tell each other row whether its visit reached the ICU."""
+    """Drop incomplete and early visits, and mark the rows of those that ever reached the ICU."""
     return labelled_rows(checkpoint(row_presence(read_sheet(spark, data_dir))))
 
 
@@ -69,13 +69,17 @@ def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return visits.withColumn("split", split_name(holdout_flags(visits, VISIT, LABEL, [seed])[0]))
 
 
-def shuffled_folds(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 10) -> DataFrame:
+def shuffled_folds(
+    spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 10
+) -> DataFrame:
     """Deal the cohort at random into folds of equal size, whatever the outcomes."""
     visits = _cohort_outcomes(spark, data_dir)
     return visits.withColumn("fold", fold_number(visits, VISIT, folds, seed))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5
+) -> DataFrame:
     """Deal the cohort into folds that each have its balance of outcomes."""
     visits = _cohort_outcomes(spark, data_dir)
     return visits.withColumn("fold", fold_number(visits, VISIT, folds, seed, stratify_by=LABEL))

@@ -51,7 +51,7 @@ def feature_list_extracts(
     )
 
     def summary(entry: Row) -> tuple:
-        counts = _store_extract(workspace, sheet, entry.list_name, entry.known) if entry.known else (0, 0)
+        counts = _store_extract(workspace, sheet, entry.list_name, entry.known)
         return entry.list_name, ",".join(entry.known), entry.n_unknown, *counts
 
     entries = collect_at_most(lists, MAX_EXTRACTS, "column lists")
@@ -73,6 +73,8 @@ def _store_extract(
     workspace: Workspace, sheet: DataFrame, list_name: str, columns: Sequence[str]
 ) -> tuple[int, int]:
     """Store one extract and return its number of rows with and without repeats."""
+    if not columns:
+        return 0, 0
     complete = project(sheet, columns).dropna()
     stored = workspace.table(extract_name(list_name), complete.distinct)
     return complete.count(), stored.count()

@@ -5,13 +5,15 @@ from wardlens.schema import SHEET_COLUMNS
 
 FEATURE_LIST_OVERLAP = """
     WITH lists AS (
-        SELECT list_name, list_distinct(list(column_name)) AS names FROM feature_lists GROUP BY ALL),
+        SELECT list_name, list_distinct(list(column_name)) AS names
+        FROM feature_lists GROUP BY ALL),
     pairs AS (
         SELECT a.list_name AS left_list, b.list_name AS right_list, a.names AS left_names,
                b.names AS right_names, unnest(list_distinct(a.names || b.names)) AS column_name
         FROM lists a JOIN lists b ON a.list_name < b.list_name),
     flagged AS (
-        SELECT left_list, right_list, column_name, list_contains(left_names, column_name) AS in_left,
+        SELECT left_list, right_list, column_name,
+               list_contains(left_names, column_name) AS in_left,
                list_contains(right_names, column_name) AS in_right
         FROM pairs)
     SELECT *, count(*) FILTER (in_left <> in_right) OVER (PARTITION BY left_list, right_list)
@@ -21,7 +23,8 @@ FEATURE_LIST_OVERLAP = """
 FEATURE_LIST_EXTRACTS = f"""
     WITH {SHEET}, {SHEET_CELLS},
     entries AS (
-        SELECT DISTINCT * FROM feature_lists LEFT JOIN {listing(SHEET_COLUMNS)} USING (column_name)),
+        SELECT DISTINCT * FROM feature_lists
+        LEFT JOIN {listing(SHEET_COLUMNS)} USING (column_name)),
     lists AS (
         SELECT list_name,
                coalesce(string_agg(column_name, ',' ORDER BY column_name)

@@ -54,11 +54,12 @@ def candidate_correlation_heat_map(spark: SparkSession, data_dir: str) -> DataFr
     return heat_map_of(carried_cohort(read_sheet(spark, data_dir)))
 
 
-def blood_count_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot figures and the closest partner of four blood counts, two of which are dropped."""
+def blood_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give box-plot figures and closest partners of the blood counts that are pruned by hand."""
     cohort = carried_cohort(read_sheet(spark, data_dir))
     both_ways = F.array(
-        *(F.struct(F.col(a).alias("column_name"), F.col(b).alias("partner")) for a, b in (PAIR, PAIR[::-1]))
+        F.struct(F.col(PAIR[0]).alias("column_name"), F.col(PAIR[1]).alias("partner")),
+        F.struct(F.col(PAIR[1]).alias("column_name"), F.col(PAIR[0]).alias("partner")),
     )
     closest = (
         correlation.pearson_pairs(cohort, BLOOD_COUNTS)
@@ -103,6 +104,6 @@ def heat_map_of(cohort: DataFrame) -> DataFrame:
 
 
 def stand_in_pairs_of(sets: FeatureSets, name: str) -> DataFrame:
-    """The pairs of one feature set and its label in which the later column could replace the other."""
+    """The pairs in a feature set and its label whose later column could replace the other."""
     pairs = correlation.pearson_pairs(sets.table, [*sets[name], sets.label])
     return correlation.redundant_pairs(pairs, recipes.STAND_IN_THRESHOLD).select(*PAIR, "pearson")

@@ -47,13 +47,15 @@ MEDIAN_SET_CORRELATED_PAIRS = f"""
 CANDIDATE_CORRELATION_HEAT_MAP = f"""
     WITH {SHEET}, {CARRIED_FILL}, {REDUCTION} {_triangle("candidate_pairs", REDUCED_CANDIDATES)}"""
 
-BLOOD_COUNT_REVIEW = f"""
+BLOOD_COUNT_COMPARISON = f"""
     WITH {SHEET}, {CARRIED_FILL}, points AS {cells("carried_cohort", BLOOD_COUNTS)},
     pairs AS (SELECT * FROM {pearson_of("points", VISIT)} WHERE pearson IS NOT NULL),
+    both_ways AS (
+        SELECT earlier_column AS column_name, later_column AS partner, pearson FROM pairs
+        UNION ALL SELECT later_column, earlier_column, pearson FROM pairs),
     closest AS (
-        SELECT * FROM (SELECT earlier_column AS column_name, later_column AS partner, pearson FROM pairs
-                       UNION ALL SELECT later_column, earlier_column, pearson FROM pairs)
-        QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY abs(pearson) DESC, partner DESC) = 1)
+        SELECT DISTINCT ON (column_name) * FROM both_ways
+        ORDER BY column_name, abs(pearson) DESC, partner DESC)
     SELECT *, column_name IN ('hematocrite_mean', 'leukocytes_mean') AS dropped
     FROM {boxes_of("points", "column_name")} LEFT JOIN closest USING (column_name)"""
 

@@ -8,7 +8,8 @@ _WITH_ACCURACY = "SELECT *, avg((prediction = icu)::INT) OVER () AS accuracy FRO
 LEAVE_ONE_OUT_NEIGHBOURS = f"""
     WITH {SHEET}, {OWN_FILL}, {MEDIAN_SET_CELLS},
     vectors AS (
-        SELECT {VISIT} AS id, icu, list(value ORDER BY column_no) AS x FROM median_set GROUP BY ALL),
+        SELECT {VISIT} AS id, icu, list(value ORDER BY column_no) AS x
+        FROM median_set GROUP BY ALL),
     nearest AS (
         SELECT a.id, a.icu, b.icu AS vote FROM vectors a JOIN vectors b ON a.id <> b.id
         QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY list_distance(a.x, b.x), b.id) <= 5),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import array_of, literal, lookup
-from wardlens.functions.names import original_name, without
+from wardlens.functions.names import numeric_columns, original_name, text_columns, without
 from wardlens.operators.cohort import (
     carried_cohort,
     cohort_of,
@@ -42,7 +42,6 @@ from wardlens.schema import (
     AGE_BANDS,
     HISTORY_FLAGS,
     LABEL,
-    NUMERIC_COLUMNS,
     PACKED,
     PATIENT_COLUMNS,
     ROW_NO,
@@ -68,7 +67,7 @@ def five_feature_sets(
     Stores one table per set under ``sets``, and ``median_correlated_pairs``.
     """
     workspace = Workspace.open(spark, "five_feature_sets", output_dir).tied_to(data_dir)
-    sets = _prepare(workspace, data_dir, recipes.full_study_sets, recipes.FIVE_SETS)
+    sets = prepared_sets(workspace, data_dir, recipes.full_study_sets, recipes.FIVE_SETS)
     workspace.table("median_correlated_pairs", lambda: stand_in_pairs_of(sets, "median"))
     return sets.class_means()
 
@@ -78,13 +77,17 @@ def onehot_feature_sets(
 ) -> DataFrame:
     """Prepare the one-hot study's three feature tables and give each feature's mean per outcome."""
     workspace = Workspace.open(spark, "onehot_feature_sets", output_dir).tied_to(data_dir)
-    return _prepare(workspace, data_dir, recipes.one_hot_sets, recipes.THREE_SETS).class_means()
+    sets = prepared_sets(workspace, data_dir, recipes.one_hot_sets, recipes.THREE_SETS)
+    return sets.class_means()
 
 
-def curated_cut_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def curated_cut_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the two hand-picked cuts of the median set and give each feature's mean per outcome."""
     workspace = Workspace.open(spark, "curated_cut_sets", output_dir).tied_to(data_dir)
-    return _prepare(workspace, data_dir, recipes.full_study_sets, recipes.CURATED_CUTS).class_means()
+    cuts = prepared_sets(workspace, data_dir, recipes.full_study_sets, recipes.CURATED_CUTS)
+    return cuts.class_means()
 
 
 def reduced_feature_table(
@@ -153,7 +156,7 @@ def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cohort visit's clinical features, with arterial pressure and the white-cell ratio."""
+    """Give each visit's clinical features, with arterial pressure and the white-cell ratio."""
     cohort = unpack_measures(cohort_of(fill_from_own_visit(read_sheet(spark, data_dir))))
     after_history = recipes.CLINICAL_FEATURES.index("oxygen_saturation_min")
     return recipes.with_arterial_pressure(cohort).select(
@@ -184,11 +187,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort column's distinct values and mark the columns that tell a model nothing."""
     cohort = own_fill_cohort(read_sheet(spark, data_dir))
-    counts = per_column(cohort, NUMERIC_COLUMNS, distinct_counts).union(
-        per_column(cohort, [AGE_BAND], distinct_counts, value_type="string")
+    numbers, texts = without(numeric_columns(cohort), [ROW_NO, VISIT]), text_columns(cohort)
+    counts = per_column(cohort, numbers, distinct_counts).union(
+        per_column(cohort, texts, distinct_counts, value_type="string")
     )
     return (
-        for_every_column(counts, [*NUMERIC_COLUMNS, AGE_BAND])
+        for_every_column(counts, [*numbers, *texts])
         .fillna({"n_distinct": 0})
         .withColumn("is_constant", F.col("n_distinct") == 1)
     )
@@ -226,7 +230,7 @@ def natural_join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_column_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which final feature tables keep each column, to spot one that was dropped by accident."""
+    """Show which final feature tables keep each column, to spot one dropped by accident."""
     sheet = read_sheet(spark, data_dir)
     sets, reduced = concurrently(
         spark,
@@ -249,11 +253,14 @@ def stored_sets(
         columns = {name: without(frame.columns, [VISIT, LABEL]) for name, frame in frames.items()}
         return FeatureSets(reduce(partial(join_features, key=VISIT), frames.values()), columns)
     sets = build()
-    concurrently(folder.spark, (partial(folder.table, name, partial(sets.frame, name)) for name in names))
+    writes = (partial(folder.table, name, partial(sets.frame, name)) for name in names)
+    concurrently(folder.spark, writes)
     return sets
 
 
-def stored_combination(workspace: Workspace, sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def stored_combination(
+    workspace: Workspace, sheet: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Store and return the one-hot study's final table, the reduced table and their join."""
 
     def one_hot_side() -> DataFrame:
@@ -263,27 +270,30 @@ def stored_combination(workspace: Workspace, sheet: DataFrame) -> tuple[DataFram
         candidates = recipes.reduction_candidates(carried_cohort(sheet))
         return project(candidates, [VISIT, *recipes.reduced_columns(candidates)])
 
-    left, right = concurrently(
-        workspace.spark,
-        [lambda: workspace.table("left", one_hot_side), lambda: workspace.table("right", reduced_side)],
-    )
-    return left, right, _store_with_columns(workspace, "combined", lambda: join_features(left, right, VISIT))
+    sides = (("left", one_hot_side), ("right", reduced_side))
+    left, right = concurrently(workspace.spark, (partial(workspace.table, *side) for side in sides))
+    combined = _store_with_columns(workspace, "combined", lambda: join_features(left, right, VISIT))
+    return left, right, combined
 
 
-def _prepare(
+def prepared_sets(
     workspace: Workspace,
     data_dir: str,
     recipe: Callable[[DataFrame, Sequence[str]], FeatureSets],
     names: Sequence[str],
 ) -> FeatureSets:
+    """The stored feature sets that a recipe derives from the sheet's own-fill cohort."""
     sheet = read_sheet(workspace.spark, data_dir)
     return stored_sets(workspace, names, lambda: recipe(own_fill_cohort(sheet), names))
 
 
-def _store_with_columns(workspace: Workspace, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+def _store_with_columns(
+    workspace: Workspace, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
     table = workspace.table(name, build)
     names = sorted(map(original_name, without(table.columns, [VISIT])))
-    workspace.text("columns", lambda: small_table(workspace.spark, zip(names), "name string").coalesce(1))
+    listing = small_table(workspace.spark, zip(names), "name string")
+    workspace.text("columns", lambda: listing.coalesce(1))
     return table
 
 

@@ -26,6 +26,7 @@ _MEANS = [
     for name in MEASURES
     if name.endswith(("_mean", "_diff_rel")) and name not in ("hematocrite_mean", "leukocytes_mean")
 ]
+_ENCODED = ("gender", "age_percentil", "age_above65")
 _PROFILE = f"{', '.join(HISTORY_FLAGS)}, {each('{0}_diff_rel', VITALS)}, icu"
 
 
@@ -93,7 +94,8 @@ CONSTANT_COLUMNS = f"""
     WITH {SHEET}, {OWN_FILL},
     counts AS (
         SELECT column_name, count(DISTINCT value) AS n_distinct
-        FROM {listing(NUMERIC_COLUMNS)} LEFT JOIN {cells("cohort", NUMERIC_COLUMNS)} USING (column_name)
+        FROM {listing(NUMERIC_COLUMNS)}
+        LEFT JOIN {cells("cohort", NUMERIC_COLUMNS)} USING (column_name)
         GROUP BY ALL
         UNION ALL SELECT 'age_percentil', count(DISTINCT age_percentil) FROM cohort)
     SELECT *, n_distinct = 1 AS is_constant FROM counts"""
@@ -105,7 +107,7 @@ ORDINAL_AGE_ENCODING = f"""
     FROM visit_windows"""
 
 ONEHOT_ENCODING = f"""
-    WITH points AS {cells("visit_windows", ("gender", "age_percentil", "age_above65"), "row_no", "VARCHAR")},
+    WITH points AS {cells("visit_windows", _ENCODED, "row_no", "VARCHAR")},
     levels AS (SELECT DISTINCT column_no, value AS level FROM points WHERE value IS NOT NULL)
     SELECT row_no,
            list((value IS NOT DISTINCT FROM level)::INT ORDER BY column_no, level) AS indicators,

@@ -69,7 +69,7 @@ def merge_feed_into_observations(
 
     The first run into a folder starts ``observations`` from the sheet. Every run then stores only
     the messages that are newer than the stored row, so a feed can be applied again safely.
-    ``merge_action`` tells whether the feed ``updated`` a sheet row, ``inserted`` one or ``kept`` it.
+    ``merge_action`` is ``updated``, ``inserted`` or ``kept``, compared with the sheet.
     """
     workspace = Workspace.open(spark, "merge_feed_into_observations", output_dir).tied_to(data_dir)
     table = UpsertTable(workspace, "observations", ROW_KEY)

@@ -39,7 +39,8 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Gaussian naive Bayes on the whole cohort and give its priors, means and variances."""
-    return class_parameters(samples_of(cohort_sets(spark, data_dir))).withColumnsRenamed(SHEET_NAMES)
+    samples = samples_of(cohort_sets(spark, data_dir))
+    return class_parameters(samples).withColumnsRenamed(SHEET_NAMES)
 
 
 def decision_tree_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -76,7 +77,8 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0
 def approx_nearest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five similar visits for every cohort visit, searching only the most promising cells."""
     samples = samples_of(cohort_sets(spark, data_dir))
-    return CellIndex(samples, samples.fit(), NEIGHBOURS).approximate().selectExpr(
+    neighbours = CellIndex(samples, samples.fit(), NEIGHBOURS).approximate()
+    return neighbours.selectExpr(
         f"id AS {VISIT}",
         "neighbour_no",
         "neighbour AS neighbour_visit",
@@ -85,7 +87,9 @@ def approx_nearest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_new_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the feed's visits that the sheet does not have, with a forest of the sheet's cohort.
 
     The new visits are prepared by the same rules as the cohort. Stores ``model`` and ``scores``,
@@ -94,11 +98,14 @@ def score_new_visits(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace.open(spark, "score_new_visits", output_dir)
     workspace.tied_to(data_dir, ["visit_windows", "window_feed"])
 
+    def training() -> Samples:
+        return samples_of(cohort_sets(spark, data_dir))
+
     def scores() -> DataFrame:
         model, arrivals = concurrently(
             spark,
             [
-                lambda: saved_forest(workspace, DEFAULT_FOREST, lambda: samples_of(cohort_sets(spark, data_dir))),
+                lambda: saved_forest(workspace, DEFAULT_FOREST, training),
                 lambda: own_fill_cohort(_new_visit_rows(spark, data_dir)),
             ],
         )
@@ -108,7 +115,9 @@ def score_new_visits(spark: SparkSession, data_dir: str, output_dir: str | None
     return workspace.table("scores", scores)
 
 
-def cohort_sets(spark: SparkSession, data_dir: str, names: Sequence[str] = ("median",)) -> FeatureSets:
+def cohort_sets(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("median",)
+) -> FeatureSets:
     """Feature sets of the full study, straight from the sheet."""
     return recipes.full_study_sets(own_fill_cohort(read_sheet(spark, data_dir)), names)
 
@@ -142,9 +151,15 @@ def _train_and_score(sets: FeatureSets, learner: Learner, seed: int) -> DataFram
 
 
 def _new_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current feed rows of unknown visits, numbered within their visit as they were recorded."""
-    known = read_sheet(spark, data_dir).select(VISIT).distinct()
-    current = newest_messages(read_table(spark, data_dir, "window_feed")).join(known, VISIT, "anti")
+    """The current feed rows of unknown visits, numbered within their visit by time."""
+    known = read_sheet(spark, data_dir).groupBy(VISIT).count()
+    # Spark would move an anti join before the reduction to current rows, where a visit can be hot.
+    current = (
+        newest_messages(read_table(spark, data_dir, "window_feed"))
+        .join(known, VISIT, "left")
+        .where(F.col("count").isNull())
+        .drop("count")
+    )
     # A visit has one current row per window, so this window is short even for a hot visit.
     in_time = Window.partitionBy(VISIT).orderBy(RECORDED_AT, MESSAGE_ID)
     return current.withColumn(ROW_NO, F.row_number().over(in_time)).drop(RECORDED_AT, MESSAGE_ID)

@@ -23,8 +23,13 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_rows_preview(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
-    """Show the top of the sheet."""
-    return pack_measures(read_sheet(spark, data_dir).orderBy(ROW_NO).limit(n_rows))
+    """Show the top of the sheet.
+
+    The row numbers are found first, so the wide scan can skip the row groups that lack them.
+    """
+    sheet = read_sheet(spark, data_dir)
+    top = [row[ROW_NO] for row in sheet.select(ROW_NO).orderBy(ROW_NO).take(n_rows)]
+    return pack_measures(sheet.where(F.col(ROW_NO).isin(top)))
 
 
 def random_row_sample(

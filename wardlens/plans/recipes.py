@@ -1,8 +1,8 @@
 """Which features each study uses, and how they are derived from a cohort.
 
-The *full* study compares five feature sets of the own-fill cohort. The *one-hot* study repeats three
-of them with gender and age encoded. The *reduced* study keeps the means of the carried-fill cohort
-and prunes them by correlation. The *combined* study joins the last two.
+The *full* study compares five feature sets of the own-fill cohort. The *one-hot* study repeats
+three of them with gender and age encoded. The *reduced* study keeps the means of the carried-fill
+cohort and prunes them by correlation. The *combined* study joins the last two.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from wardlens.schema import (
     FLAGS,
     HISTORY_FLAGS,
     LABEL,
+    LABS,
     MEASURES,
     PATIENT_COLUMNS,
     VISIT,
-    VITALS,
 )
 
 FIVE_SETS = ("uncorrelated", "median", "clinical", "mean_diff", "mean")
@@ -94,7 +94,7 @@ SEPARATING_MEDIANS = (
 )
 
 MEDIANS_AND_SPREADS = tuple(containing(MEASURES, ("_median", "_diff")))
-LAB_SPREADS = tuple(name for name in ending_with(MEASURES, ["_diff"]) if not name.startswith(VITALS))
+LAB_SPREADS = tuple(f"{lab}_diff" for lab in LABS)
 
 # The measures of each set that is chosen by name. Flags belong to all of these sets.
 MEASURES_BY_SET = {
@@ -107,14 +107,16 @@ MEASURES_BY_SET = {
 
 # Blood counts that nearly repeat hemoglobin and neutrophils, and are dropped by hand.
 REDUNDANT_BLOOD_COUNTS = ("hematocrite_mean", "leukocytes_mean")
-REDUCED_MEASURES = tuple(without(ending_with(MEASURES, ("_mean", "_diff_rel")), REDUNDANT_BLOOD_COUNTS))
+REDUCED_MEASURES = tuple(
+    without(ending_with(MEASURES, ("_mean", "_diff_rel")), REDUNDANT_BLOOD_COUNTS)
+)
 ADDED_CLINICAL = tuple(without(CLINICAL_FEATURES, (*PATIENT_COLUMNS, *REDUCED_MEASURES)))
 REDUCED_CANDIDATES = (*PATIENT_COLUMNS, *REDUCED_MEASURES, LABEL, *ADDED_CLINICAL)
 
 
 def with_arterial_pressure(cohort: DataFrame) -> DataFrame:
     """Add mean arterial pressure, in which diastole counts twice because it lasts twice as long."""
-    pressure = (F.col("bloodpressure_sistolic_mean") + 2 * F.col("bloodpressure_diastolic_mean")) / 3
+    pressure = F.expr("(bloodpressure_sistolic_mean + 2 * bloodpressure_diastolic_mean) / 3")
     return cohort.withColumn(ARTERIAL_PRESSURE, pressure)
 
 

@@ -21,7 +21,8 @@ def _sets_of(candidates: str) -> str:
         QUALIFY count(DISTINCT value) OVER (PARTITION BY column_no) > 1),
     strong AS (SELECT * FROM {pearson_of("base", VISIT)} WHERE abs(pearson) > 0.90),
     median_set AS (
-        SELECT * FROM base WHERE NOT (is_measure AND regexp_matches(column_name, '_max|_min|_mean'))),
+        SELECT * FROM base
+        WHERE NOT (is_measure AND regexp_matches(column_name, '_max|_min|_mean'))),
     median_cut AS (
         SELECT * FROM median_set WHERE column_name NOT IN ({each("'{0}'", INDISTINCT_MEDIANS)})),
     set_cells AS (
@@ -38,7 +39,8 @@ def _sets_of(candidates: str) -> str:
             WHERE column_name NOT IN (
                 SELECT earlier_column FROM strong
                 WHERE later_column NOT IN (SELECT earlier_column FROM strong))
-        UNION ALL SELECT 'clinical', *, NULL FROM {cells("cohort", CLINICAL_FEATURES, _LABELLED)})"""
+        UNION ALL SELECT 'clinical', *, NULL
+            FROM {cells("cohort", CLINICAL_FEATURES, _LABELLED)})"""
 
 
 FULL_STUDY_SETS = _sets_of(cells("cohort", NUMERIC_COLUMNS, _LABELLED))
@@ -46,18 +48,21 @@ FULL_STUDY_SETS = _sets_of(cells("cohort", NUMERIC_COLUMNS, _LABELLED))
 ONE_HOT_SETS = f"""
     categories AS {cells("cohort", ONE_HOT_COLUMNS, _LABELLED, "VARCHAR")},
     levels AS (
-        SELECT column_name, value AS level, row_number() OVER (ORDER BY column_no, value) AS level_no
+        SELECT column_name, value AS level,
+               row_number() OVER (ORDER BY column_no, value) AS level_no
         FROM categories GROUP BY column_name, column_no, value),
     encoded AS (
         SELECT * FROM {cells("cohort", (*HISTORY_FLAGS, *MEASURES), _LABELLED)}
-        UNION ALL SELECT {_LABELLED}, column_name || '_' || level, 1000 + level_no, (value = level)::INT
+        UNION ALL SELECT {_LABELLED}, column_name || '_' || level, 1000 + level_no,
+                         (value = level)::INT
             FROM categories JOIN levels USING (column_name)
         UNION ALL SELECT {_LABELLED}, 'icu', 1000000, icu FROM cohort),
     {_sets_of("encoded")}"""
 
 REDUCTION = f"""
     ranked AS (
-        SELECT * REPLACE (list_position([{each("'{0}'", AGE_BANDS)}], age_percentil) - 1 AS age_percentil)
+        SELECT * REPLACE (
+            list_position([{each("'{0}'", AGE_BANDS)}], age_percentil) - 1 AS age_percentil)
         FROM carried_cohort),
     candidates AS MATERIALIZED {cells("ranked", REDUCED_CANDIDATES)},
     candidate_pairs AS {pearson_of("candidates", VISIT)},

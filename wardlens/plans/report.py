@@ -44,7 +44,11 @@ def exploratory_report(
         "class_balance": (presence, profile.class_balance, ["population", LABEL]),
         "window_crosstab": (presence, profile.window_crosstab, [WINDOW]),
         "entry_boxes": (entries, charts.entry_boxes_of, ["entry_group"]),
-        "entry_counts": (entries, charts.entry_counts_of, ["entry_group", "column_name", "category"]),
+        "entry_counts": (
+            entries,
+            charts.entry_counts_of,
+            ["entry_group", "column_name", "category"],
+        ),
         "shares": (carried, charts.shares_of, ["column_name", "category"]),
         "histograms": (carried, charts.histograms_of, ["column_name", "bin_no"]),
         "correlations": (carried, heat_map_of, ["earlier_column", "later_column"]),

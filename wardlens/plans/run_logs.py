@@ -34,7 +34,7 @@ def has_score() -> Column:
 def confusion_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four confusion cells of every run and split as rows, empty cells included."""
     cells = (
-        F.struct(F.lit(label).alias("label"), F.lit(prediction).alias("prediction"), F.col(cell).alias("n"))
+        F.expr(f"struct({label} AS label, {prediction} AS prediction, {cell} AS n)")
         for cell, (label, prediction) in metrics.CELLS.items()
     )
     counts = metrics.confusion_cells(_predictions(spark, data_dir, has_prediction()), RUN_SPLIT)
@@ -53,7 +53,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cells, the AUC and all rates of every run and split, with its model and features."""
-    cards = metrics.scorecard(_predictions(spark, data_dir, has_prediction() & has_score()), RUN_SPLIT)
+    rows = _predictions(spark, data_dir, has_prediction() & has_score())
+    cards = metrics.scorecard(rows, RUN_SPLIT)
     return cards.join(read_table(spark, data_dir, "model_runs"), "run_id", "left").select(
         *RUN_SPLIT, "model", "feature_set", *metrics.CELLS, *metrics.SCORES, "specificity"
     )
@@ -110,12 +111,12 @@ def _runs(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
 
 def _test_scorecards(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     runs = _runs(spark, data_dir, scheme).select("run_id", *EXPERIMENT)
-    rows = _predictions(spark, data_dir, has_prediction() & has_score() & (F.col("split") == "test"))
+    rows = _predictions(spark, data_dir, has_prediction() & has_score()).where("split = 'test'")
     return metrics.scorecard(rows.join(runs, "run_id", "semi"), ["run_id"]).join(runs, "run_id")
 
 
 def _grid_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _runs(spark, data_dir, "grid").select("run_id", "study", "params.*").dropna()
-    rows = _predictions(spark, data_dir, has_prediction() & (F.col("split") == "test"))
+    rows = _predictions(spark, data_dir, has_prediction()).where("split = 'test'")
     cells = metrics.confusion_cells(rows, ["run_id"])
     return cells.select("run_id", *metrics.rates("f1")).join(runs, "run_id")

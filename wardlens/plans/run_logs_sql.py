@@ -40,7 +40,8 @@ _GRID_RUNS = f"""
         FROM (SELECT run_id, {CELLS}, {_F1} FROM run_predictions
               WHERE {HAS_PREDICTION} AND split = 'test' GROUP BY run_id)
         JOIN model_runs USING (run_id)
-        WHERE scheme = 'grid' AND params.max_depth IS NOT NULL AND params.max_features IS NOT NULL)"""
+        WHERE scheme = 'grid'
+          AND params.max_depth IS NOT NULL AND params.max_features IS NOT NULL)"""
 
 CONFUSION_MATRIX_CELLS = f"""
     SELECT run_id, split, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS prediction,

@@ -62,8 +62,9 @@ def boxes_of(points: str, by: str) -> str:
 def _cohort_steps(filled: str, cohort: str) -> str:
     return f"""
     {filled}_complete AS (
-        SELECT * FROM {filled} WHERE list_count([{each("{0}::VARCHAR", PATIENT_COLUMNS)}]) = {len(PATIENT_COLUMNS)}
-                                 AND list_count({MEASURE_LIST}) = {len(MEASURES)}),
+        SELECT * FROM {filled}
+        WHERE {each("{0} IS NOT NULL", PATIENT_COLUMNS, " AND ")}
+          AND list_count({MEASURE_LIST}) = {len(MEASURES)}),
     {filled}_not_early AS (
         SELECT *, max(icu) OVER (PARTITION BY {VISIT}) AS icu_anytime
         FROM {filled}_complete
@@ -88,16 +89,18 @@ PACKED_COHORT_ROW = f"row_no, {VISIT}, {PATIENT}, {MEASURE_LIST} AS measures, ic
 
 _NEXT = "first_value({0} IGNORE NULLS) OVER later"
 _PREVIOUS = "last_value({0} IGNORE NULLS) OVER earlier"
-_LATER = f"later AS (PARTITION BY {VISIT} ORDER BY row_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+_EITHER = f"coalesce({_NEXT}, {_PREVIOUS})"
+_IN_VISIT = f"PARTITION BY {VISIT} ORDER BY row_no"
+_LATER = f"later AS ({_IN_VISIT} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
 
 SHEET = f"sheet AS (SELECT * REPLACE ({NAN_AS_NULL}) FROM visit_windows)"
 FEED = f"feed AS (SELECT DISTINCT ON (message_id) * REPLACE ({NAN_AS_NULL}) FROM window_feed)"
 
 OWN_FILL = f"""
     filled AS MATERIALIZED (
-        SELECT * REPLACE ({each(f"coalesce({_NEXT}, {_PREVIOUS}) AS {{0}}", (*PATIENT_COLUMNS, *MEASURES))})
+        SELECT * REPLACE ({each(_EITHER + " AS {0}", (*PATIENT_COLUMNS, *MEASURES))})
         FROM sheet
-        WINDOW {_LATER}, earlier AS (PARTITION BY {VISIT} ORDER BY row_no)),
+        WINDOW {_LATER}, earlier AS ({_IN_VISIT})),
     {_cohort_steps("filled", "cohort")}"""
 
 CARRIED_FILL = f"""

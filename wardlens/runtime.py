@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
+BROADCAST_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -68,6 +69,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a join side with narrow rows, and mark it for broadcast if it has few of them.
+
+    Spark cannot foresee the size of an aggregate. It would shuffle the other side by the join key,
+    and could not split a hot key there, which it can against a checkpointed table.
+    """
+    side = checkpoint(df)
+    return side.hint("broadcast") if side.count() <= BROADCAST_ROWS else side
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is expected to be small, and fail rather than truncate if it is not."""
     rows = df.limit(limit + 1).collect()
@@ -77,7 +88,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """Make a lookup table that lives in the plan, so Spark knows its size and runs no task for it."""
+    """Make a lookup table that lives in the plan, so that Spark knows its size."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.cohort import cohort_of, fill_from_own_visit, shows_early_admission
 from wardlens.operators.reshape import pack_measures, unpack_measures
+from wardlens.runtime import broadcast_if_small, checkpoint
 from wardlens.schema import ROW_NO, VISIT
 from wardlens.sources.tables import stream_table
 from wardlens.sources.upserts import REMOVED
@@ -29,12 +30,13 @@ def stream_first_window_cohort(
 
     def revised_visits(batch: DataFrame, version: int) -> DataFrame:
         rows = arrived.table(f"batch-{version:012d}", lambda: batch)
-        touched = rows.select(VISIT).distinct()
+        touched = checkpoint(rows.select(VISIT).distinct())
         batches = arrived.names("batch-")
         if len(batches) > 1:
             history = arrived.read(*batches)
-            # An early admission is final, so such a visit is not filled again however long it gets.
-            undecided = touched.join(history.where(shows_early_admission()).select(VISIT).distinct(), VISIT, "anti")
+            # An early admission is final, so that visit is not filled again however long it gets.
+            early = history.where(shows_early_admission()).select(VISIT).distinct()
+            undecided = broadcast_if_small(touched.join(early, VISIT, "anti"))
             rows = history.join(undecided, VISIT, "semi")
         cohort = cohort_of(fill_from_own_visit(rows))
         revised = touched.join(cohort, VISIT, "left").select(*cohort.columns)

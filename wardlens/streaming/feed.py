@@ -64,7 +64,7 @@ def stream_last_known_measures(
 def stream_icu_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each visit's earliest intensive-care message, and mark admissions too early to predict."""
+    """Keep each visit's earliest intensive-care message, and mark those too early to predict."""
     workspace = Workspace.open(spark, "stream_icu_entries", output_dir)
     entries = (
         stream_table(spark, data_dir, "window_feed")
@@ -91,7 +91,7 @@ def stream_daily_missing_counts(
         .dropDuplicates([MESSAGE_ID])
         .select("recorded_on", F.posexplode("cells").alias("place", "cell"))
         .groupBy("recorded_on", "place")
-        .agg(F.count("*").alias("n_messages"), F.count_if(F.col("cell").isNull()).alias("n_missing"))
+        .agg(F.count("*").alias("n_messages"), F.count_if(F.isnull("cell")).alias("n_missing"))
         .select(
             "recorded_on",
             lookup(MEASURES, F.col("place")).alias("column_name"),
