@@ -92,7 +92,8 @@ def test_too_many_long_groups_to_list_are_all_cut_into_blocks(spark, gappy, monk
 @pytest.mark.parametrize("stretch", [1, 10**12])
 def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy, stretch):
     rows = packed(spark, gappy.assign(place=gappy["place"] * stretch))
-    filled = fill_down_table(rows, ["text", "number", "pair"], "place", block_bits=6)
+    sizes = {"long_group_rows": 50, "block_bits": 6}
+    filled = fill_down_table(rows, ["text", "number", "pair"], "place", **sizes)
     assert_filled_like(filled, gappy[COLUMNS].ffill())
 
 

@@ -10,9 +10,9 @@ from wardlens.plans import cleaning, cohorts, features, profiling, run_logs
 
 
 @pytest.fixture
-def final_plan(spark, odd_dir, capsys):
+def final_plan(spark, medium_dir, capsys):
     def explain(job) -> str:
-        result = job(spark, odd_dir)
+        result = job(spark, medium_dir)
         result.collect()
         capsys.readouterr()
         result.explain()

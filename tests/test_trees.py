@@ -124,7 +124,7 @@ def test_a_forest_generalises_and_scores_the_same_once_saved(spark, samples, tmp
 def test_crowns_count_their_rows_and_leave_only_copies_oversized(samples, data):
     x, labels, held_out = data
     rules = TreeRules(max_features=ALL_FEATURES, bootstrap=False)
-    seedling = Grove.planted(0, 0, samples.fit(), rules, range(1), N_ROWS)
+    seedling = Grove.planted(0, samples.fit(), rules, range(1), N_ROWS)
     (grove,) = grow_crowns(samples, [seedling], bin_edges(samples), task_rows=400)
     branches = grove.branches(x)
     for branch in np.unique(branches):

@@ -25,8 +25,8 @@ from wardlens.learning.samples import (
     Fit,
     Samples,
     blocks_of,
-    dealt_groups,
 )
+from wardlens.operators.tasks import TASK, dealt_groups, map_batches
 
 BINS = 32
 LEAF_PENALTY = 1.0
@@ -52,17 +52,17 @@ class BoostedTrees:
             )
             return EstimatorLearner(estimator).score(samples, fits, all_rows=all_rows)
 
-        def copy_per_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for view in map(blocks_of, batches):
-                yield from (view(fit).encode(task=fit_no) for fit_no, fit in enumerate(fits))
+        def copy_per_fit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for fit_no, block in enumerate(map(blocks_of(batch), fits)):
+                yield block.encode(**{TASK: fit_no})
 
         def boost(rows: pa.Table) -> pa.Table:
-            fit_no, block = rows["task"][0].as_py(), Block.decode(rows)
+            fit_no, block = rows[TASK][0].as_py(), Block.decode(rows)
             probability = _boost(block, trees, max_depth, learning_rate)
             wanted = block.held_out | all_rows
             return pa.table(block.where(wanted).scored(fit_no, probability[wanted]))
 
-        copies = samples.rows.mapInArrow(copy_per_fit, f"task int, {BLOCK_SCHEMA}")
+        copies = map_batches(samples.rows, copy_per_fit, f"{TASK} int, {BLOCK_SCHEMA}")
         return dealt_groups(copies, len(fits)).applyInArrow(boost, SCORED_SCHEMA)
 
 

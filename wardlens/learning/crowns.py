@@ -29,6 +29,7 @@ from wardlens.learning.cart import (
 from wardlens.learning.samples import Block, Fit, Samples, blocks_of
 from wardlens.operators.distributions import ranked_values
 from wardlens.operators.ranking import first_per_group
+from wardlens.operators.tasks import map_batches
 
 BINS = 64
 COUNTS = ("n_rows", "weight", "positive")
@@ -44,7 +45,6 @@ class Grove:
     A grove of several trees has a crown of one node. ``rows`` counts the rows at each crown node.
     """
 
-    number: int
     fit_no: int
     fit: Fit
     rules: TreeRules
@@ -53,12 +53,10 @@ class Grove:
     rows: np.ndarray
 
     @classmethod
-    def planted(
-        cls, number: int, fit_no: int, fit: Fit, rules: TreeRules, trees: range, n_rows: int
-    ) -> Grove:
+    def planted(cls, fit_no: int, fit: Fit, rules: TreeRules, trees: range, n_rows: int) -> Grove:
         """A grove whose crown is still a single node that holds all rows."""
         root = leaves(np.zeros(1), np.zeros(1))
-        return cls(number, fit_no, fit, rules, trees, root, np.array([n_rows]))
+        return cls(fit_no, fit, rules, trees, root, np.array([n_rows]))
 
     def tree_keys(self) -> np.ndarray:
         """The random key of each tree."""
@@ -112,8 +110,8 @@ def grow_crowns(
 
     One pass over the samples serves one level of all the groves.
     """
-    growing = {grove.number: grove for grove in groves}
-    waiting = {grove.number: [_Waiting(0, 0, 0)] for grove in groves}
+    growing = dict(enumerate(groves))
+    waiting = {number: [_Waiting(0, 0, 0)] for number in growing}
     while waiting:
         decisions = defaultdict(list)
         for row in _best_splits(_histograms(samples, growing, waiting, edges)).collect():
@@ -132,18 +130,16 @@ def _histograms(
     waiting: Mapping[int, Sequence[_Waiting]],
     edges: Sequence[np.ndarray],
 ) -> DataFrame:
-    plans = [(groves[no], _candidates(groves[no], nodes)) for no, nodes in waiting.items()]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for view in map(blocks_of, batches):
-            x = view(Fit(tuple(range(len(edges))))).x.astype(np.float32)
-            bins = np.zeros(x.shape, np.int64)
-            for place, upper_ends in enumerate(edges):
-                bins[:, place] = np.searchsorted(upper_ends, x[:, place])
-            for grove, candidates in plans:
-                yield _count_block(grove, candidates, view(grove.fit), bins)
-
-    partial = samples.rows.mapInArrow(count_partition, HISTOGRAM_SCHEMA)
+    plans = [(no, groves[no], _candidates(groves[no], nodes)) for no, nodes in waiting.items()]
+
+    def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        view = blocks_of(batch)
+        x = view(Fit(tuple(range(len(edges))))).x.astype(np.float32)
+        bins = np.column_stack(list(map(np.searchsorted, edges, x.T)))
+        for number, grove, candidates in plans:
+            yield _count_block(number, grove, candidates, view(grove.fit), bins)
+
+    partial = map_batches(samples.rows, count_batch, HISTOGRAM_SCHEMA)
     totals = (F.sum(name).alias(name) for name in COUNTS)
     return partial.groupBy("grove", "node", "feature", "bin").agg(*totals)
 
@@ -161,7 +157,7 @@ def _candidates(grove: Grove, nodes: Sequence[_Waiting]) -> np.ndarray:
 
 
 def _count_block(
-    grove: Grove, candidates: np.ndarray, block: Block, bins: np.ndarray
+    number: int, grove: Grove, candidates: np.ndarray, block: Block, bins: np.ndarray
 ) -> pa.RecordBatch:
     nodes = grove.branches(block.x)
     row, slot = np.nonzero(candidates[nodes] >= 0)
@@ -172,7 +168,7 @@ def _count_block(
         np.ravel_multi_index((nodes[row], feature, bins[row, place]), shape), return_inverse=True
     )
     weight = grove.weights(block, grove.tree_keys())[0, row]
-    keys = (np.full(len(cells), grove.number), *np.unravel_index(cells, shape))
+    keys = (np.full(len(cells), number), *np.unravel_index(cells, shape))
     counts = (np.bincount(cell_of, amount) for amount in (None, weight, weight * block.labels[row]))
     return pa.record_batch(
         [*(key.astype(np.int32) for key in keys), *(count.astype(np.int64) for count in counts)],

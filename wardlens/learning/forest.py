@@ -16,28 +16,24 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import lookup
 from wardlens.learning.cart import LEAF, Nodes, Splitter, TreeRules, leaves, scramble
 from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
-from wardlens.learning.samples import (
-    BLOCK_SCHEMA,
-    TASK_ROWS,
-    Block,
-    Fit,
-    Samples,
-    blocks_of,
-    dealt_groups,
-)
+from wardlens.learning.samples import BLOCK_SCHEMA, TASK_ROWS, Block, Fit, Samples, blocks_of
+from wardlens.operators.tasks import TASK, dealt_groups, map_batches
 from wardlens.runtime import checkpoint, small_table
 from wardlens.sources.workspace import Workspace
 
+# Small branches share a task while there are this many tasks per core, up to this many cells.
 TASKS_PER_CORE = 4
+SHARED_TASK_CELLS = 3_000_000
 
 # Trees are grown in waves, which bounds the crown nodes sent to tasks and the rows of a shuffle.
 WAVE_CROWN_NODES = 2_000_000
@@ -128,7 +124,7 @@ class Forest:
         for fit_no, (fit, rules) in enumerate(variants):
             for first in range(0, self.trees, size):
                 trees = range(first, min(first + size, self.trees))
-                groves.append(Grove.planted(len(groves), fit_no, fit, rules, trees, n_rows))
+                groves.append(Grove.planted(fit_no, fit, rules, trees, n_rows))
         if not needs_crowns:
             yield groves
             return
@@ -198,15 +194,14 @@ class ForestModel:
     def _crowns(self) -> DataFrame:
         return self.trees.where(F.col("branch") == CROWN)
 
-    def _groves(self, fit: Fit, wave: int) -> dict[int, Grove]:
-        groves = {}
-        for row in self._crowns().where(F.col("wave") == wave).toArrow().to_struct_array():
-            number, crown = row["grove"].as_py(), _decode_nodes(row)
-            no_rows = np.zeros(len(crown.left), np.int64)
-            groves[number] = Grove(number, 0, fit, TreeRules(), range(0), crown, no_rows)
-        return groves
+    def _groves(self, fit: Fit, wave: int) -> list[Grove]:
+        stored = self._crowns().where(F.col("wave") == wave).toArrow().sort_by("grove")
+        return [
+            Grove(0, fit, TreeRules(), range(0), crown, np.zeros(len(crown.left), np.int64))
+            for crown in map(_decode_nodes, stored.to_struct_array())
+        ]
 
-    def _crowded_branches(self, samples: Samples, groves: Iterable[Grove]) -> list[Row]:
+    def _crowded_branches(self, samples: Samples, groves: Sequence[Grove]) -> list[Row]:
         """Grove, branch and row count wherever more rows arrive than one task may have."""
         if samples.n_rows <= self.task_rows:
             return []
@@ -225,7 +220,7 @@ class ForestModel:
 
     def _vote(self, samples: Samples, fit: Fit, wave: int) -> DataFrame:
         groves = self._groves(fit, wave)
-        crowded = self._crowded_branches(samples, groves.values())
+        crowded = self._crowded_branches(samples, groves)
         for number, branch, n_rows in crowded:
             groves[number].rows[branch] = n_rows
 
@@ -240,9 +235,8 @@ class ForestModel:
                 tally.add(_final_leaf(grove, branch), np.ones((1, len(rows)), bool))
             return tally.to_arrow()
 
-        n_tasks = _task_count(samples, len(groves), self.task_rows)
-        routed = _branch_groups(samples, list(groves.values()), self.task_rows)
-        subtrees = _by_branch(self._subtrees_per_shard(wave, crowded), n_tasks)
+        routed = _by_branch(_route(samples, groves, self.task_rows), groves, samples.n_rows)
+        subtrees = _by_branch(self._subtrees_per_shard(wave, crowded), groves, samples.n_rows)
         return routed.cogroup(subtrees).applyInArrow(vote, VOTES_SCHEMA)
 
 
@@ -251,37 +245,29 @@ def _groves_per_fit(n_fits: int, cores: int) -> int:
     return 1 if n_fits >= TASKS_PER_CORE * cores else cores // math.gcd(n_fits, cores)
 
 
-def _task_count(samples: Samples, n_groves: int, task_rows: int) -> int:
-    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(n_groves, TASKS_PER_CORE * cores), n_groves * samples.n_rows // task_rows)
-
-
-def _route(samples: Samples, groves: Iterable[Grove], task_rows: int) -> DataFrame:
+def _route(samples: Samples, groves: Sequence[Grove], task_rows: int) -> DataFrame:
     """A copy of each row per grove, tagged with its branch. Oversized branches are salted."""
-    groves = list(groves)
-
-    def route_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for view in map(blocks_of, batches):
-            for grove in groves:
-                block = view(grove.fit)
-                branch = grove.branches(block.x)
-                shards = np.maximum(np.ceil(grove.rows[branch] / task_rows), 1).astype(np.uint64)
-                shard = (scramble(block.ids) % shards).astype(np.int64)
-                yield block.encode(grove=grove.number, branch=branch, shard=shard)
 
-    return samples.rows.mapInArrow(route_partition, ROUTED_SCHEMA)
+    def route_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        view = blocks_of(batch)
+        for number, grove in enumerate(groves):
+            block = view(grove.fit)
+            branch = grove.branches(block.x)
+            shards = np.maximum(np.ceil(grove.rows[branch] / task_rows), 1).astype(np.uint64)
+            yield block.encode(grove=number, branch=branch, shard=scramble(block.ids) % shards)
 
+    return map_batches(samples.rows, route_batch, ROUTED_SCHEMA)
 
-def _branch_groups(samples: Samples, groves: Sequence[Grove], task_rows: int) -> GroupedData:
-    n_tasks = _task_count(samples, len(groves), task_rows)
-    return _by_branch(_route(samples, groves, task_rows), n_tasks)
 
-
-def _by_branch(df: DataFrame, n_tasks: int) -> GroupedData:
-    """Groves with a single branch go to the tasks in turn; further branches are scattered."""
-    task = F.pmod(F.hash("branch", "shard").cast("bigint") + F.col("grove"), F.lit(n_tasks))
-    numbered = df.withColumn("task", task.cast("int"))
-    return dealt_groups(numbered, n_tasks, "grove", "branch", "shard")
+def _by_branch(df: DataFrame, groves: Sequence[Grove], n_rows: int) -> GroupedData:
+    """Group by branch. Each has a task of its own, unless the branches are many and small."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    *first_nodes, n_nodes = accumulate((len(grove.rows) for grove in groves), initial=0)
+    n_cells = n_rows * sum(len(grove.fit.features) for grove in groves)
+    n_tasks = max(min(n_nodes, TASKS_PER_CORE * cores), n_cells // SHARED_TASK_CELLS)
+    node = lookup(first_nodes, F.col("grove"), "bigint") + F.col("branch")
+    task = (node + F.col("shard").cast("bigint") * n_nodes) % n_tasks
+    return dealt_groups(df.withColumn(TASK, task.cast("int")), n_tasks, "grove", "branch", "shard")
 
 
 def _grow_and_vote(
@@ -291,10 +277,8 @@ def _grow_and_vote(
     scope: Scope,
     depths: Sequence[int] | None,
 ) -> DataFrame:
-    by_number = {grove.number: grove for grove in groves}
-
     def grow_and_vote(rows: pa.Table) -> pa.Table:
-        grove, branch = by_number[rows["grove"][0].as_py()], rows["branch"][0].as_py()
+        grove, branch = groves[rows["grove"][0].as_py()], rows["branch"][0].as_py()
         block = Block.decode(rows)
         scored = block.held_out | (scope is not Scope.HELD_OUT)
         tally = _Tally(grove, branch, block.where(scored), depths)
@@ -302,26 +286,24 @@ def _grow_and_vote(
             tally.add(trees, (weights[:, scored] == 0) | (scope is not Scope.OUT_OF_BAG))
         return tally.to_arrow()
 
-    return _branch_groups(samples, groves, task_rows).applyInArrow(grow_and_vote, VOTES_SCHEMA)
+    branches = _by_branch(_route(samples, groves, task_rows), groves, samples.n_rows)
+    return branches.applyInArrow(grow_and_vote, VOTES_SCHEMA)
 
 
 def _grow(samples: Samples, groves: Sequence[Grove], task_rows: int) -> DataFrame:
-    by_number = {grove.number: grove for grove in groves}
-
     def grow(rows: pa.Table) -> pa.Table:
-        grove, branch = by_number[rows["grove"][0].as_py()], rows["branch"][0].as_py()
-        if grove.rows[branch] > task_rows:
+        number, branch = rows["grove"][0].as_py(), rows["branch"][0].as_py()
+        if groves[number].rows[branch] > task_rows:
             return pa.table({})
-        grown = _subtrees(grove, branch, Block.decode(rows), task_rows)
+        grown = _subtrees(groves[number], branch, Block.decode(rows), task_rows)
         return pa.concat_tables(
-            _encode_nodes(grove.number, branch, len(weights), trees) for trees, weights in grown
+            _encode_nodes(number, branch, len(weights), trees) for trees, weights in grown
         )
 
-    crowns = samples.rows.sparkSession.createDataFrame(
-        pa.concat_tables(_encode_nodes(grove.number, CROWN, 1, grove.crown) for grove in groves)
-    )
-    subtrees = _branch_groups(samples, groves, task_rows).applyInArrow(grow, TREES_SCHEMA)
-    return subtrees.union(crowns.coalesce(1))
+    crowns = (_encode_nodes(number, CROWN, 1, grove.crown) for number, grove in enumerate(groves))
+    crown_rows = samples.rows.sparkSession.createDataFrame(pa.concat_tables(crowns))
+    branches = _by_branch(_route(samples, groves, task_rows), groves, samples.n_rows)
+    return branches.applyInArrow(grow, TREES_SCHEMA).union(crown_rows.coalesce(1))
 
 
 def _subtrees(

@@ -26,10 +26,11 @@ from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
 from wardlens.functions.expressions import literal, lookup
 from wardlens.learning.samples import Fit, Samples
 from wardlens.operators.ranking import first_per_group, random_rows
+from wardlens.operators.tasks import map_batches
 from wardlens.runtime import checkpoint, concurrently, small_table
 
 # A task compares at most this many members of a cell with this many queries.
-TILE_ROWS = 20_000
+TILE_ROWS = 8_000
 MATRIX_CELLS = 1 << 20
 MAX_CENTRE_VALUES = 4_000_000
 KMEANS_ITERATIONS = 5
@@ -195,15 +196,15 @@ def _centres(rows: DataFrame, n_rows: int, width: int, seed: int) -> np.ndarray:
 
 
 def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    def assign_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_slices(batches, len(centres)):
+    def assign_batch(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices([whole], len(centres)):
             x = to_matrix(batch["x"])
             cell = _squared_distances(x, centres).argmin(axis=1).astype(np.int32)
             others = batch.drop_columns("x")
             yield others.append_column("x", to_blobs(x)).append_column("cell", cell)
 
     schema = "id bigint, label int, held_out array<boolean>, x binary, cell int"
-    return rows.mapInArrow(assign_partition, schema)
+    return map_batches(rows, assign_batch, schema)
 
 
 def _cell_extents(members: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
@@ -244,15 +245,15 @@ def _with_cells(queries: DataFrame, choose: CellChoice, n_cells: int) -> DataFra
     """Add ``cells``, the cells that ``choose`` marks for each query."""
     queries = queries.select("id", "label", "split", "x", "cell", "reach")
 
-    def choose_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_slices(batches, n_cells):
+    def choose_batch(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices([whole], n_cells):
             chosen = choose(from_blobs(batch["x"]), batch)
             offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
             cells = np.nonzero(chosen)[1].astype(np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
     schema = queries.withColumn("cells", literal([], "array<int>")).schema.toNullable()
-    return checkpoint(queries.mapInArrow(choose_partition, schema))
+    return checkpoint(map_batches(queries, choose_batch, schema))
 
 
 def _match_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
@@ -292,7 +293,7 @@ def _squared_distances(x: np.ndarray, others: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
+def _in_slices(batches: Sequence[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a matrix of their rows against ``partners`` stays small."""
     step = max(1, MATRIX_CELLS // partners)
     for batch in batches:

@@ -14,11 +14,12 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
 from wardlens.functions.expressions import array_of, literal
+from wardlens.operators.tasks import map_batches
 from wardlens.runtime import checkpoint
 
 # The most rows that a learner shuffles to one task.
@@ -151,15 +152,6 @@ def blocks_of(batch: pa.RecordBatch) -> Callable[[Fit], Block]:
     return view
 
 
-def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
-    """Group by ``task`` and ``keys``, dealing consecutive ``task`` numbers to different tasks.
-
-    These groups are few, small and costly to process. Hashing would leave some tasks idle, and
-    adaptive execution would merge the rest because of their size.
-    """
-    return df.repartitionById(n_tasks, "task").groupBy("task", *keys)
-
-
 def reduce_training_rows(
     samples: Samples,
     fits: Mapping[int, Fit],
@@ -207,10 +199,9 @@ def apply_models(
 ) -> DataFrame:
     """Score rows where they lie with small fitted models: ``predict(fit_no, rows)``."""
 
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for view in map(blocks_of, batches):
-            for fit_no, block in enumerate(map(view, fits)):
-                wanted = block.where(block.held_out | all_rows)
-                yield wanted.scored(fit_no, predict(fit_no, wanted))
+    def score_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for fit_no, block in enumerate(map(blocks_of(batch), fits)):
+            wanted = block.where(block.held_out | all_rows)
+            yield wanted.scored(fit_no, predict(fit_no, wanted))
 
-    return samples.rows.mapInArrow(score_partition, SCORED_SCHEMA)
+    return map_batches(samples.rows, score_batch, SCORED_SCHEMA)

@@ -1,10 +1,11 @@
 """Filling gaps from neighbouring rows, for groups of any length.
 
 A cell is a gap if it is null or NaN. A column may be an array of fixed length, whose positions are
-filled independently. ``order`` is a unique, non-null integer column.
+filled independently. ``order`` is a non-null integer column that is unique within a group.
 
-A few plain columns are filled by window functions. For arrays and wide tables, Spark sorts the rows
-and an Arrow step picks each cell's donor, which is several times faster than hundreds of windows.
+A few plain columns are filled by window functions. For arrays and wide tables, Spark shuffles the
+groups into bundles of bounded size and an Arrow step picks each cell's donor, which is several
+times faster than hundreds of windows.
 
 Groups too long for one task are cut into blocks of ``order`` values. Each block reports its first
 and last known values, the reports are filled like any other rows, and each block is then filled
@@ -13,31 +14,36 @@ between its two completed edges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from wardlens.functions.arrow import contiguous, to_vector
 from wardlens.functions.expressions import literal, quoted
+from wardlens.operators.tasks import TASK, dealt_groups
 
-# A block has at most 2^12 rows, and a group is cut into blocks above this many.
-BLOCK_BITS = 12
-LONG_GROUP_ROWS = 32_768
+# A group is cut into blocks above this many rows, and a block has at most 2^10.
+LONG_GROUP_ROWS = 16_384
+BLOCK_BITS = 10
+
+# A task gets about this many rows, or fewer to give every core some.
+BUNDLE_ROWS = 16_384
+SMALLEST_BUNDLE_ROWS = 1_000
 
-SPARSE_SPAN_PER_ROW = 16
 MAX_LISTED_GROUPS = 10_000
 MAX_WINDOWED_COLUMNS = 24
 
 # A block reports four rows: a gap before it, its first values, its last values, a gap after it.
 REPORT_BITS = 2
-REPORT_ROWS = 1 << REPORT_BITS
+BEFORE, FIRST, LAST, AFTER = REPORT_SLOTS = range(1 << REPORT_BITS)
 
 
 class Donor(Enum):
@@ -58,17 +64,24 @@ def fill_within_groups(
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn."""
-    fill = _Fill(tuple(columns), (key,), order, tuple(donors), block_bits)
-    extents = df.groupBy(key).agg(*_extent(order))
-    long_groups = extents.where(F.col("n") > long_group_rows).take(MAX_LISTED_GROUPS + 1)
+    fill = _Fill(tuple(columns), (key,), order, tuple(donors))
+    # Long groups are counted under their own key, and all short ones together under null.
+    sizes = (
+        df.groupBy(key)
+        .count()
+        .groupBy(F.when(F.col("count") > long_group_rows, F.col(key)))
+        .sum("count")
+    )
+    long_groups = dict(sizes.take(MAX_LISTED_GROUPS + 2))
+    n_short = long_groups.pop(None, 0)
     if not long_groups:
-        return _fill_short_groups(df, fill)
+        return _fill_whole_groups(df, fill, n_short)
     if len(long_groups) > MAX_LISTED_GROUPS:
-        return _fill_in_blocks(df, fill, _layout(df, fill, df.agg(*_extent(order)).collect()))
-    is_long = F.col(key).isin([group[key] for group in long_groups])
-    long_rows = df.where(is_long)
-    return _fill_short_groups(df.where(~is_long), fill).unionByName(
-        _fill_in_blocks(long_rows, fill, _layout(long_rows, fill, long_groups))
+        return _fill_in_blocks(df, fill, _levels(df, fill, long_group_rows, block_bits))
+    is_long = F.col(key).isin(list(long_groups))
+    levels = _levels(df.where(is_long), fill, long_group_rows, block_bits)
+    return _fill_whole_groups(df.where(~is_long), fill, n_short).unionByName(
+        _fill_in_blocks(df.where(is_long), fill, levels)
     )
 
 
@@ -78,6 +91,7 @@ def fill_down_table(
     order: str,
     *,
     ordered_like: DataFrame | None = None,
+    long_group_rows: int = SMALLEST_BUNDLE_ROWS,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from the nearest earlier row of the whole table.
@@ -85,9 +99,9 @@ def fill_down_table(
     The ``order`` values are read once beforehand to size the blocks. If ``df`` is costly to
     compute, pass a table with the same values as ``ordered_like``.
     """
-    fill = _Fill(tuple(columns), (), order, (Donor.EARLIER,), block_bits)
+    fill = _Fill(tuple(columns), (), order, (Donor.EARLIER,))
     places = df if ordered_like is None else ordered_like
-    return _fill_in_blocks(df, fill, _layout(places, fill, places.agg(*_extent(order)).collect()))
+    return _fill_in_blocks(df, fill, _levels(places, fill, long_group_rows, block_bits))
 
 
 @dataclass(frozen=True)
@@ -96,54 +110,61 @@ class _Fill:
     keys: tuple[str, ...]
     order: str
     donors: tuple[Donor, ...]
-    block_bits: int
-
-    def __post_init__(self) -> None:
-        if self.block_bits <= REPORT_BITS + 1:
-            raise ValueError("Blocks must be much longer than the reports that stand for them")
 
 
-class _Layout(NamedTuple):
-    """How far the ``order`` values of a group spread, and how many low bits a block leaves free."""
+class _Level(NamedTuple):
+    """A number of rows, and how many low bits of ``order`` vary within one of their blocks."""
 
-    span: int
+    n_rows: int
     shift: int
 
 
-def _extent(order: str) -> list[Column]:
-    return [F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high")]
+def _levels(df: DataFrame, fill: _Fill, long_group_rows: int, block_bits: int) -> list[_Level]:
+    """Size the rows, their reports, the reports on those and so on, until no group is long.
 
-
-def _layout(df: DataFrame, fill: _Fill, extents: Sequence[Row]) -> _Layout:
-    """Widen the blocks if ``order`` has large gaps, as far as none gets too many rows."""
-    span = max(group["high"] - group["low"] if group["n"] else 0 for group in extents)
-    wider = list(range(fill.block_bits + 1, min(span.bit_length() + 1, 64)))
-    if not wider or span <= SPARSE_SPAN_PER_ROW * max(group["n"] for group in extents):
-        return _Layout(span, fill.block_bits)
-    widest = (
-        df.groupBy(*fill.keys, F.shiftright(fill.order, fill.block_bits))
-        .agg(*_extent(fill.order))
-        .withColumn("shift", F.explode(literal(wider, "array<int>")))
-        .groupBy("shift", *fill.keys, F.expr("shiftright(low, shift)"))
+    Where ``order`` has large gaps, blocks are widened as far as none gets too many rows.
+    """
+    shifts = [*range(block_bits, 63, block_bits - REPORT_BITS), 63]
+    by_shift = (
+        df.groupBy(*fill.keys, F.shiftright(fill.order, block_bits))
+        .agg(F.count("*").alias("n"), F.min(fill.order).alias("low"))
+        .withColumn("shift", F.explode(literal(shifts, "array<int>")))
+        .groupBy("shift", *fill.keys, F.expr("shiftright(bigint(low), shift)"))
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1 << fill.block_bits)
-        .agg(F.coalesce(F.min("shift") - 1, F.lit(wider[-1])))
+        .groupBy("shift")
+        .agg(F.count("*").alias("blocks"), F.max("n").alias("largest"), F.sum("n").alias("n"))
     )
-    return _Layout(span, widest.first()[0])
-
-
-def _fill_short_groups(df: DataFrame, fill: _Fill) -> DataFrame:
+    cuts = sorted(by_shift.collect())
+    if not cuts or cuts[0].n <= long_group_rows:
+        return [_Level(cuts[0].n if cuts else 0, block_bits)]
+    widest = max(cut for cut in cuts if cut.largest <= 1 << block_bits)
+    levels = [_Level(widest.n, widest.shift)]
+    for cut in cuts[cuts.index(widest) :]:
+        levels.append(_Level(len(REPORT_SLOTS) * cut.blocks, block_bits))
+        # At the last shift a group has at most two blocks, which bounds what one can have here.
+        if len(REPORT_SLOTS) * (cut.blocks - cuts[-1].blocks + 2) <= long_group_rows:
+            break
+    return levels
+
+
+def _bundles(df: DataFrame, together: Sequence[str | Column], n_rows: int) -> GroupedData:
+    """Deal about ``n_rows`` rows into bundles, keeping those that agree in ``together``."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(n_rows / BUNDLE_ROWS), min(cores, n_rows // SMALLEST_BUNDLE_ROWS), 1)
+    bundle = F.pmod(F.xxhash64(F.lit(0), *together), F.lit(count)).cast("int")
+    return dealt_groups(df.withColumn(TASK, bundle), count)
+
+
+def _fill_whole_groups(df: DataFrame, fill: _Fill, n_rows: int) -> DataFrame:
     has_array = any(isinstance(df.schema[name].dataType, ArrayType) for name in fill.columns)
     if fill.keys and not has_array and len(fill.columns) <= MAX_WINDOWED_COLUMNS:
         return _fill_by_windows(df, fill)
 
-    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, fill.keys):
-            yield from _fill_sorted(rows, fill).to_batches()
+    def fill_bundle(bundle: pa.Table) -> pa.Table:
+        runs = _Runs(bundle.drop_columns(TASK), fill.keys, [fill.order])
+        return runs.filled(fill.columns, fill.donors, np.arange(len(bundle)))
 
-    placed = df.repartition(*fill.keys) if fill.keys else df.repartition(1)
-    ordered = placed.sortWithinPartitions(*fill.keys, fill.order)
-    return ordered.mapInArrow(fill_partition, df.schema.toNullable())
+    return _bundles(df, fill.keys, n_rows).applyInArrow(fill_bundle, df.schema.toNullable())
 
 
 def _fill_by_windows(df: DataFrame, fill: _Fill) -> DataFrame:
@@ -159,104 +180,101 @@ def _fill_by_windows(df: DataFrame, fill: _Fill) -> DataFrame:
     return df.withColumns(filled)
 
 
-def _fill_in_blocks(df: DataFrame, fill: _Fill, layout: _Layout) -> DataFrame:
-    span, shift = layout
-    if span < 1 << shift:
-        return _fill_short_groups(df, fill)
-    order, schema = F.col(fill.order), df.schema.toNullable()
-    reported = [*fill.keys, fill.order, *fill.columns]
-    report_schema = StructType([schema[name] for name in reported])
-
-    def report(block: pa.Table) -> pa.Table:
-        return _report_block(block.select(reported).sort_by(fill.order), fill, shift)
-
-    def complete(block: pa.Table, edges: pa.Table) -> pa.Table:
-        edges = edges.sort_by(fill.order)
-        parts = [edges.slice(0, 1), block.sort_by(fill.order), edges.slice(1)]
-        padded = pa.concat_tables(parts, promote_options="default").select(schema.names)
-        return _fill_sorted(padded, fill).slice(1, block.num_rows)
-
-    blocks = df.withColumn("_block", F.shiftright(order, shift)).groupBy(*fill.keys, "_block")
-    report_layout = _Layout(((span >> shift) + 2) * REPORT_ROWS - 1, fill.block_bits)
-    edges = (
-        _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, report_layout)
-        .where(F.pmod(order, F.lit(REPORT_ROWS)).isin(0, REPORT_ROWS - 1))
-        .withColumn("_block", F.shiftright(order, REPORT_BITS))
-    )
-    return blocks.cogroup(edges.groupBy(*fill.keys, "_block")).applyInArrow(complete, schema)
+def _fill_in_blocks(df: DataFrame, fill: _Fill, levels: Sequence[_Level]) -> DataFrame:
+    (n_rows, shift), *report_levels = levels
+    if not report_levels:
+        return _fill_whole_groups(df, fill, n_rows)
+    order, schema = F.col(fill.order).cast("bigint"), df.schema.toNullable()
+    report_schema = StructType([schema[name] for name in (*fill.keys, fill.order, *fill.columns)])
+
+    def report(bundle: pa.Table) -> pa.Table:
+        return _report_blocks(_with_block(bundle, fill.order, shift), fill)
 
+    def complete(bundle: pa.Table, edges: pa.Table) -> pa.Table:
+        return _fill_between_edges(bundle, edges, fill, shift).select(schema.names)
 
-def _report_block(block: pa.Table, fill: _Fill, shift: int) -> pa.Table:
-    first = _fill_sorted(block, replace(fill, donors=(Donor.LATER,))).slice(0, 1)
-    last = _fill_sorted(block, replace(fill, donors=(Donor.EARLIER,))).slice(block.num_rows - 1)
-    known = pa.concat_tables([first, last])
-    start = (block[fill.order][0].as_py() >> shift) * REPORT_ROWS
+    blocks = _bundles(df, [*fill.keys, F.shiftright(order, shift)], n_rows)
+    reports = _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, report_levels)
+    edges = reports.where(F.pmod(order, F.lit(len(REPORT_SLOTS))).isin(BEFORE, AFTER))
+    by_block = _bundles(edges, [*fill.keys, F.shiftright(order, REPORT_BITS)], n_rows)
+    return blocks.cogroup(by_block).applyInArrow(complete, schema)
+
+
+def _with_block(rows: pa.Table, order: str, shift: int) -> pa.Table:
+    return rows.append_column("_block", pa.array(to_vector(rows[order]) >> shift))
+
+
+def _report_blocks(rows: pa.Table, fill: _Fill) -> pa.Table:
+    blocks = _Runs(rows, [*fill.keys, "_block"], [fill.order])
+    first = blocks.filled(fill.columns, [Donor.LATER], blocks.starts)
+    known = pa.concat_tables([first, blocks.filled(fill.columns, [Donor.EARLIER], blocks.ends)])
+    block, slot = np.divmod(np.arange(len(REPORT_SLOTS) * len(first)), len(REPORT_SLOTS))
+    source = pa.array(block + (slot == LAST) * len(first), mask=np.isin(slot, (BEFORE, AFTER)))
+    order = (to_vector(first["_block"])[block] << REPORT_BITS) + slot
     return pa.table(
-        {
-            **{name: known[name].take([0] * REPORT_ROWS) for name in fill.keys},
-            fill.order: pa.array(range(start, start + REPORT_ROWS), block[fill.order].type),
-            **{name: known[name].take([None, 0, 1, None]) for name in fill.columns},
-        }
+        {name: first[name].take(block) for name in fill.keys}
+        | {fill.order: pa.array(order, rows[fill.order].type)}
+        | {name: known[name].take(source) for name in fill.columns}
     )
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Re-cut sorted batches so that no group is split between two of them."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*pending, batch])
-        last_start = int(_group_starts(rows, keys)[-1])
-        if last_start:
-            yield rows.slice(0, last_start)
-        pending = rows.slice(last_start).to_batches()
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    is_start = np.arange(rows.num_rows) == 0
-    for name in keys:
-        values = to_vector(rows[name])
-        is_start[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(is_start)
-
-
-def _fill_sorted(rows: pa.Table, fill: _Fill) -> pa.Table:
-    starts = _group_starts(rows, fill.keys)
-    sizes = np.diff(starts, append=rows.num_rows)
-    first_row = np.repeat(starts, sizes).astype(np.int32)[:, None]
-    last_row = np.repeat(starts + sizes - 1, sizes).astype(np.int32)[:, None]
-    filled = {
-        name: _fill_column(contiguous(rows[name]), first_row, last_row, fill.donors)
-        for name in fill.columns
-    }
-    return pa.table({name: filled.get(name, rows[name]) for name in rows.column_names})
-
-
-def _fill_column(
-    column: pa.Array, first_row: np.ndarray, last_row: np.ndarray, donors: Sequence[Donor]
-) -> pa.Array:
-    """Fill one column, given the first and last row of each row's group."""
-    n_rows, is_array = len(column), pa.types.is_list(column.type)
-    cells = _array_cells(column) if is_array else column
-    width = len(cells) // n_rows
-    is_gap = to_vector(cells.is_null(nan_is_null=True)).reshape(n_rows, width)
-
-    row = np.arange(n_rows, dtype=np.int32)[:, None]
-    source = np.full(is_gap.shape, -1, np.int32)
-    for donor in reversed(donors):
-        if donor is Donor.LATER:
-            nearest = np.minimum.accumulate(np.where(is_gap, n_rows, row)[::-1])[::-1]
-            np.copyto(source, nearest, where=nearest <= last_row)
-        else:
-            nearest = np.maximum.accumulate(np.where(is_gap, -1, row))
-            np.copyto(source, nearest, where=nearest >= first_row)
-
-    places = (source * width + np.arange(width, dtype=np.int32)).ravel()
-    taken = cells.take(pa.array(places, mask=places < 0))
-    if not is_array:
-        return taken
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, taken)
+def _fill_between_edges(rows: pa.Table, edges: pa.Table, fill: _Fill, shift: int) -> pa.Table:
+    parts = [_with_block(rows, fill.order, shift), _with_block(edges, fill.order, REPORT_BITS)]
+    slot = np.append(np.full(len(rows), FIRST), to_vector(edges[fill.order]) % len(REPORT_SLOTS))
+    padded = pa.concat_tables(parts, promote_options="default").append_column("_slot", [slot])
+    blocks = _Runs(padded, [*fill.keys, "_block"], ["_slot", fill.order])
+    return blocks.filled(fill.columns, fill.donors, np.flatnonzero(slot[blocks.rows] == FIRST))
+
+
+class _Runs:
+    """The rows of a bundle, seen as sorted runs that agree in ``keys``.
+
+    ``rows`` maps each place in that order to its row, so wide cells are moved only once.
+    """
+
+    def __init__(self, table: pa.Table, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.table = table
+        self.rows = np.lexsort([to_vector(table[name]) for name in reversed([*keys, *order])])
+        is_start = np.arange(len(table)) == 0
+        for name in keys:
+            values = to_vector(table[name])[self.rows]
+            is_start[1:] |= values[1:] != values[:-1]
+        self.starts, self.run_of = np.flatnonzero(is_start), np.cumsum(is_start) - 1
+        self.ends = np.append(self.starts[1:], len(table)) - 1
+
+    def filled(self, columns: Sequence[str], donors: Sequence[Donor], at: np.ndarray) -> pa.Table:
+        """The rows at some places, with the gaps of ``columns`` filled from their own run."""
+        return pa.table(
+            {
+                name: self._fill(contiguous(cells), donors, at)
+                if name in columns
+                else cells.take(self.rows[at])
+                for name, cells in zip(self.table.column_names, self.table.columns)
+            }
+        )
+
+    def _fill(self, column: pa.Array, donors: Sequence[Donor], at: np.ndarray) -> pa.Array:
+        n_rows, is_array = len(column), pa.types.is_list(column.type)
+        cells = _array_cells(column) if is_array else column
+        width = len(cells) // n_rows
+        is_gap = to_vector(cells.is_null(nan_is_null=True)).reshape(n_rows, width)[self.rows]
+
+        place, run = np.arange(n_rows, dtype=np.int32)[:, None], self.run_of[at, None]
+        source = np.full((len(at), width), -1, np.int32)
+        for donor in reversed(donors):
+            if donor is Donor.LATER:
+                nearest = np.minimum.accumulate(np.where(is_gap, n_rows, place)[::-1])[::-1][at]
+                np.copyto(source, nearest, where=nearest <= self.ends[run].astype(np.int32))
+            else:
+                nearest = np.maximum.accumulate(np.where(is_gap, -1, place))[at]
+                np.copyto(source, nearest, where=nearest >= self.starts[run].astype(np.int32))
+
+        cell_numbers = (self.rows * width).astype(np.int32)[source]
+        cell_numbers += np.arange(width, dtype=np.int32)
+        taken = cells.take(pa.array(cell_numbers.ravel(), mask=source.ravel() < 0))
+        if not is_array:
+            return taken
+        return pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * width, taken)
 
 
 def _array_cells(column: pa.ListArray) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import literal
-from wardlens.runtime import collect_at_most, small_table
+from wardlens.runtime import collect_at_most
 
 TEST_SHARE = 0.25
 MAX_CLASSES = 100
@@ -97,11 +97,7 @@ def _hashes_at_ranks(
     hashed: DataFrame, ranks: dict[str, list[int]], bucket_bits: int
 ) -> dict[tuple[int, str, int], int]:
     """Count rows per leading hash bits, then sort only the buckets that hold a wanted rank."""
-    wanted = small_table(
-        hashed.sparkSession,
-        [(name, rank) for name in ranks for rank in set(ranks[name])],
-        "stratum string, rank bigint",
-    )
+    wanted = F.try_element_at(literal(ranks, "map<string, array<bigint>>"), "stratum")
     bucket = ["seed", "stratum", "bucket"]
     bucketed = hashed.withColumn("bucket", F.shiftright("hash", 64 - bucket_bits))
     so_far = F.sum("count").over(Window.partitionBy("seed", "stratum").orderBy("bucket"))
@@ -109,7 +105,7 @@ def _hashes_at_ranks(
         bucketed.groupBy(*bucket)
         .count()
         .withColumn("before", so_far - F.col("count"))
-        .join(F.broadcast(wanted), "stratum")
+        .withColumn("rank", F.explode(F.array_distinct(wanted)))
         .withColumn("wanted_place", F.col("rank") - F.col("before"))
         .where(F.col("wanted_place").between(1, F.col("count")))
     )

@@ -50,7 +50,7 @@ def fill_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("column_name", lookup(MEASURES, F.col("place")))
     )
     return (
-        missing_counts(row_presence(sheet))
+        missing_counts(checkpoint(row_presence(sheet)))
         .where(F.col("column_name").isin(*MEASURES))
         .join(sources, "column_name", "left")
         .fillna(0)
