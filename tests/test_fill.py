@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from wardlens.operators import fill
@@ -97,6 +98,13 @@ def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy, st
     assert_filled_like(filled, gappy[COLUMNS].ffill())
 
 
+def test_a_later_filter_on_groups_gives_the_same_rows_when_it_is_applied_first(spark, gappy):
+    donors, options = [Donor.LATER], {"needed": F.max("key") != -1, "long_group_rows": 50}
+    columns = ["text", "number", "pair"]
+    filled = fill_within_groups(packed(spark, gappy), columns, "key", "place", donors, **options)
+    assert_filled_like(filled, by_pandas(gappy, donors)[gappy["key"] != -1])
+
+
 def test_only_the_carried_fill_borrows_from_another_visit(spark, tmp_path):
     values = [1.0, None, None, made_up.NAN, None, 5.0]
     rows = [made_up.sheet_row(no, no // 2, albumin_median=v) for no, v in enumerate(values)]

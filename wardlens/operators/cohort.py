@@ -22,13 +22,14 @@ class CohortError(ValueError):
     """A cohort breaks one of its own rules."""
 
 
-def fill_from_own_visit(sheet: DataFrame) -> DataFrame:
+def fill_from_own_visit(sheet: DataFrame, needed: Column | None = None) -> DataFrame:
     """Fill every gap from the visit's next value by ``row_no``, else from its previous one.
 
-    Like :func:`fill_with_carry`, this returns the rows with their measures packed.
+    Like :func:`fill_with_carry`, this returns the rows with their measures packed. ``needed`` is
+    as in :func:`wardlens.operators.fill.fill_within_groups`.
     """
-    packed = pack_measures(sheet, keep_nan=True)
-    return fill_within_groups(packed, [*PATIENT_COLUMNS, PACKED], VISIT, ROW_NO, LATER_THEN_EARLIER)
+    packed, columns = pack_measures(sheet, keep_nan=True), [*PATIENT_COLUMNS, PACKED]
+    return fill_within_groups(packed, columns, VISIT, ROW_NO, LATER_THEN_EARLIER, needed=needed)
 
 
 def fill_with_carry(sheet: DataFrame) -> DataFrame:
@@ -97,19 +98,25 @@ def cohort_rows(visits: DataFrame) -> DataFrame:
     )
 
 
-def cohort_of(filled: DataFrame) -> DataFrame:
-    """The packed cohort of a filled sheet."""
+def packed_own_fill_cohort(sheet: DataFrame) -> DataFrame:
+    """The cohort under :func:`fill_from_own_visit`, with its measures packed."""
+    filled = fill_from_own_visit(sheet, needed=~F.bool_or(shows_early_admission()))
     return cohort_rows(collapse_visits(filled))
 
 
+def packed_carried_cohort(sheet: DataFrame) -> DataFrame:
+    """The cohort under :func:`fill_with_carry`, with its measures packed."""
+    return cohort_rows(collapse_visits(fill_with_carry(sheet)))
+
+
 def own_fill_cohort(sheet: DataFrame) -> DataFrame:
-    """The cohort under :func:`fill_from_own_visit`, with named measures, ready for many passes."""
-    return checkpoint(unpack_measures(cohort_of(fill_from_own_visit(sheet))))
+    """The own-fill cohort with named measures, checkpointed for many passes."""
+    return checkpoint(unpack_measures(packed_own_fill_cohort(sheet)))
 
 
 def carried_cohort(sheet: DataFrame) -> DataFrame:
-    """The cohort under :func:`fill_with_carry`, with named measures, ready for many passes."""
-    return checkpoint(unpack_measures(cohort_of(fill_with_carry(sheet))))
+    """The carried-fill cohort with named measures, checkpointed for many passes."""
+    return checkpoint(unpack_measures(packed_carried_cohort(sheet)))
 
 
 def check_cohort(cohort: DataFrame, sheet: DataFrame) -> None:

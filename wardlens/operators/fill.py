@@ -60,29 +60,36 @@ def fill_within_groups(
     order: str,
     donors: Sequence[Donor],
     *,
+    needed: Column | None = None,
     long_group_rows: int = LONG_GROUP_ROWS,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn."""
+    """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn.
+
+    A caller that goes on to keep only the groups for which some aggregate is true can pass it as
+    ``needed``. That filter is then applied to long groups first, instead of filling them in vain.
+    """
     fill = _Fill(tuple(columns), (key,), order, tuple(donors))
-    # Long groups are counted under their own key, and all short ones together under null.
-    sizes = (
+    # Long groups are listed under their own key, and all short ones together under null.
+    listed = (
         df.groupBy(key)
-        .count()
-        .groupBy(F.when(F.col("count") > long_group_rows, F.col(key)))
-        .sum("count")
+        .agg(F.count("*").alias("n"), (F.lit(True) if needed is None else needed).alias("needed"))
+        .groupBy(F.when(F.col("n") > long_group_rows, F.col(key)).alias("key"))
+        .agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
+        .take(MAX_LISTED_GROUPS + 1)
     )
-    long_groups = dict(sizes.take(MAX_LISTED_GROUPS + 2))
-    n_short = long_groups.pop(None, 0)
-    if not long_groups:
-        return _fill_whole_groups(df, fill, n_short)
-    if len(long_groups) > MAX_LISTED_GROUPS:
+    if len(listed) > MAX_LISTED_GROUPS:
         return _fill_in_blocks(df, fill, _levels(df, fill, long_group_rows, block_bits))
-    is_long = F.col(key).isin(list(long_groups))
-    levels = _levels(df.where(is_long), fill, long_group_rows, block_bits)
-    return _fill_whole_groups(df.where(~is_long), fill, n_short).unionByName(
-        _fill_in_blocks(df.where(is_long), fill, levels)
-    )
+
+    long_groups = [group for group in listed if group.key is not None]
+    short_rows = df.where(~F.col(key).isin([group.key for group in long_groups]))
+    n_short = sum(group.n for group in listed if group.key is None)
+    filled = _fill_whole_groups(short_rows if long_groups else df, fill, n_short)
+    if not any(group.needed for group in long_groups):
+        return filled
+    long_rows = df.where(F.col(key).isin([group.key for group in long_groups if group.needed]))
+    levels = _levels(long_rows, fill, long_group_rows, block_bits)
+    return filled.unionByName(_fill_in_blocks(long_rows, fill, levels))
 
 
 def fill_down_table(

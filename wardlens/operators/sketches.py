@@ -17,8 +17,8 @@ from wardlens.operators.reshape import COLUMN_NO, name_columns
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
 DISTINCT_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misses a rank by about 0.05%, and knows count and extremes exactly.
+QUANTILE_SKETCH_SIZE = 2000
 FIVE_NUMBERS = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
 
 
@@ -31,10 +31,12 @@ def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quartile_estimates(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per column and group with a value: exact count and extremes, and estimated quartiles."""
-    levels = ", ".join(map(str, FIVE_NUMBERS.values()))
-    sketch = f"percentile_approx({{0}}, array({levels}), {QUANTILE_ACCURACY})"
+    levels = ", ".join(f"{level}D" for level in FIVE_NUMBERS.values())
+    sketch = f"kll_sketch_agg_double(double({{0}}), {QUANTILE_SKETCH_SIZE})"
+    count = f"kll_sketch_get_n_double({sketch})"
+    quantiles = f"if({count} > 0, kll_sketch_get_quantile_double({sketch}, array({levels})), NULL)"
     return (
-        _aggregate_each(df, columns, by, f"count({{0}}) AS n, {sketch} AS quantiles")
+        _aggregate_each(df, columns, by, f"{count} AS n, {quantiles} AS quantiles")
         .where(F.col("n") > 0)
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(FIVE_NUMBERS)})
         .drop("quantiles")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.cohort import (
     check_cohort,
-    cohort_of,
-    fill_from_own_visit,
-    fill_with_carry,
     is_eligible,
+    packed_carried_cohort,
+    packed_own_fill_cohort,
 )
 from wardlens.operators.presence import complete_after_carry, has_all, row_presence, visit_presence
 from wardlens.operators.profile import labelled_rows, stage_counts
@@ -35,7 +34,7 @@ def first_window_cohort(
     sheet = read_sheet(spark, data_dir)
     stored = workspace.table(
         "cohort",
-        lambda: unpack_measures(cohort_of(fill_from_own_visit(sheet))),
+        lambda: unpack_measures(packed_own_fill_cohort(sheet)),
         check=lambda written: check_cohort(pack_measures(written), sheet),
     )
     return pack_measures(stored)
@@ -43,7 +42,7 @@ def first_window_cohort(
 
 def carried_fill_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cohort of the reduced study, whose fill may carry values between visits."""
-    return cohort_of(fill_with_carry(read_sheet(spark, data_dir)))
+    return packed_carried_cohort(read_sheet(spark, data_dir))
 
 
 def icu_anytime_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from wardlens.functions.expressions import array_of, literal, lookup
 from wardlens.functions.names import numeric_columns, original_name, text_columns, without
 from wardlens.operators.cohort import (
     carried_cohort,
-    cohort_of,
     cohort_rows,
     collapse_visits,
-    fill_from_own_visit,
     fill_with_carry,
     own_fill_cohort,
+    packed_carried_cohort,
+    packed_own_fill_cohort,
 )
 from wardlens.operators.distributions import distinct_counts
 from wardlens.operators.encoding import category_levels, one_hot_array, one_hot_names, ordinal_rank
@@ -145,7 +145,7 @@ def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both groups of columns come from the same cohort row, so no join is needed to line them up.
     """
-    cohort = unpack_measures(cohort_of(fill_with_carry(read_sheet(spark, data_dir))))
+    cohort = unpack_measures(packed_carried_cohort(read_sheet(spark, data_dir)))
     return recipes.reduction_candidates(cohort).select(
         VISIT,
         *PATIENT_COLUMNS,
@@ -157,7 +157,7 @@ def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each visit's clinical features, with arterial pressure and the white-cell ratio."""
-    cohort = unpack_measures(cohort_of(fill_from_own_visit(read_sheet(spark, data_dir))))
+    cohort = unpack_measures(packed_own_fill_cohort(read_sheet(spark, data_dir)))
     after_history = recipes.CLINICAL_FEATURES.index("oxygen_saturation_min")
     return recipes.with_arterial_pressure(cohort).select(
         VISIT,
@@ -221,9 +221,8 @@ def onehot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def natural_join_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the two cohorts by the values of their shared features instead of by visit."""
     sheet = read_sheet(spark, data_dir)
-    left, right = (
-        unpack_measures(cohort_of(fill(sheet))) for fill in (fill_from_own_visit, fill_with_carry)
-    )
+    left = unpack_measures(packed_own_fill_cohort(sheet))
+    right = unpack_measures(packed_carried_cohort(sheet))
     return match_profiles(left, right, VISIT, SHARED_PROFILE).selectExpr(
         *SHARED_PROFILE, "left_key AS left_visit", "right_key AS right_visit", "n_left", "n_right"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.cohort import cohort_of, fill_from_own_visit, shows_early_admission
+from wardlens.operators.cohort import packed_own_fill_cohort, shows_early_admission
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.runtime import broadcast_if_small, checkpoint
 from wardlens.schema import ROW_NO, VISIT
@@ -38,7 +38,7 @@ def stream_first_window_cohort(
             early = history.where(shows_early_admission()).select(VISIT).distinct()
             undecided = broadcast_if_small(touched.join(early, VISIT, "anti"))
             rows = history.join(undecided, VISIT, "semi")
-        cohort = cohort_of(fill_from_own_visit(rows))
+        cohort = packed_own_fill_cohort(rows)
         revised = touched.join(cohort, VISIT, "left").select(*cohort.columns)
         return unpack_measures(revised.withColumn(REMOVED, F.col(ROW_NO).isNull()))
 
