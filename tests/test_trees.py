@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.support import pairwise_auc, samples_from, scores_of
 from wardlens.learning import forest as forests
+from wardlens.learning.branches import Scope
 from wardlens.learning.cart import (
     ALL_FEATURES,
     LEAF,
@@ -20,7 +21,7 @@ from wardlens.learning.cart import (
     scramble,
 )
 from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
-from wardlens.learning.forest import Forest, ForestModel, Scope
+from wardlens.learning.forest import Forest, ForestModel
 from wardlens.sources.workspace import Workspace
 
 N_ROWS = 1500

@@ -1,0 +1,239 @@
+"""The lower levels of trees: rows are shuffled by branch, and each task finishes its own.
+
+A row is routed through the crown of every grove (see :mod:`wardlens.learning.crowns`), so no task
+gets more than ``task_rows`` rows. The task grows the subtrees of its branch, or receives stored
+ones, and lets them vote on its rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from enum import Enum
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from wardlens.functions.expressions import lookup
+from wardlens.learning.cart import Nodes, Splitter, leaves, scramble
+from wardlens.learning.crowns import Grove
+from wardlens.learning.samples import BLOCK_SCHEMA, Block, Fit, Samples, blocks_of
+from wardlens.operators.tasks import TASK, dealt_groups, map_batches
+from wardlens.runtime import small_table
+
+# Small branches share a task while there are this many tasks per core, up to this many cells.
+TASKS_PER_CORE = 4
+SHARED_TASK_CELLS = 3_000_000
+
+# A task grows several trees at once, up to this many rows times trees.
+ROWS_GROWN_TOGETHER = 500_000
+
+# Votes are summed as integers, so a score does not depend on the order of the sum.
+FULL_VOTE = 1 << 30
+
+# The branch number under which a table of trees holds a crown.
+CROWN = -1
+
+ROUTED_SCHEMA = f"grove int, branch int, shard int, {BLOCK_SCHEMA}"
+VOTES_SCHEMA = (
+    "fit int, depth int, id bigint, label int, held_out boolean, votes bigint, voters bigint"
+)
+TREES_SCHEMA = (
+    "grove int, branch int, n_trees int, feature array<int>, threshold array<float>, "
+    "left array<int>, weight array<bigint>, positive array<bigint>"
+)
+
+
+class Scope(Enum):
+    """Which rows a tree votes on."""
+
+    HELD_OUT = "the held-out rows"
+    ALL = "all rows"
+    OUT_OF_BAG = "the rows that it did not train on"
+
+
+class Wave:
+    """Groves whose rows travel in one shuffle. A grove is known by its place among them."""
+
+    def __init__(self, samples: Samples, groves: Sequence[Grove], task_rows: int) -> None:
+        self.samples, self.groves, self.task_rows = samples, groves, task_rows
+        self.spark = samples.rows.sparkSession
+
+    def grow_and_vote(self, scope: Scope, depths: Sequence[int] | None) -> DataFrame:
+        """Grow the subtrees and count their votes, in ``VOTES_SCHEMA``, without keeping them."""
+        groves, task_rows = self.groves, self.task_rows
+
+        def grow_and_vote(rows: pa.Table) -> pa.Table:
+            number, branch = _branch_of(rows)
+            block = Block.decode(rows)
+            scored = block.held_out | (scope is not Scope.HELD_OUT)
+            tally = _Tally(groves[number], branch, block.where(scored), depths)
+            for trees, weights in _subtrees(groves[number], branch, block, task_rows):
+                tally.add(trees, (weights[:, scored] == 0) | (scope is not Scope.OUT_OF_BAG))
+            return tally.to_arrow()
+
+        return self._by_branch(self._routed()).applyInArrow(grow_and_vote, VOTES_SCHEMA)
+
+    def grow(self) -> DataFrame:
+        """The crowns and their grown subtrees, in ``TREES_SCHEMA``."""
+        groves, task_rows = self.groves, self.task_rows
+
+        def grow(rows: pa.Table) -> pa.Table:
+            number, branch = _branch_of(rows)
+            if groves[number].rows[branch] > task_rows:
+                return pa.table({})
+            grown = _subtrees(groves[number], branch, Block.decode(rows), task_rows)
+            return pa.concat_tables(
+                _encode_nodes(number, branch, len(weights), trees) for trees, weights in grown
+            )
+
+        crowns = (_encode_nodes(no, CROWN, 1, grove.crown) for no, grove in enumerate(groves))
+        subtrees = self._by_branch(self._routed()).applyInArrow(grow, TREES_SCHEMA)
+        return subtrees.union(self.spark.createDataFrame(pa.concat_tables(crowns)).coalesce(1))
+
+    @classmethod
+    def stored_votes(
+        cls, trees: DataFrame, samples: Samples, fit: Fit, task_rows: int
+    ) -> DataFrame:
+        """The votes of what :meth:`grow` returned, on any samples, in ``VOTES_SCHEMA``."""
+        crowns = trees.where(F.col("branch") == CROWN).toArrow().sort_by("grove")
+        groves = [Grove.stored(fit, _decode_nodes(crown)) for crown in crowns.to_struct_array()]
+        wave = cls(samples, groves, task_rows)
+        shards = F.ceil(F.coalesce("n", F.lit(1)) / task_rows).cast("int")
+        subtree_per_shard = (
+            trees.where(F.col("branch") != CROWN)
+            .join(wave._measure_crowded_branches(), ["grove", "branch"], "left")
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        )
+
+        def vote(rows: pa.Table, subtrees: pa.Table) -> pa.Table:
+            if not rows.num_rows:
+                return pa.table({})
+            number, branch = _branch_of(rows)
+            tally = _Tally(groves[number], branch, Block.decode(rows), depths=None)
+            for row in subtrees.to_struct_array():
+                tally.add(_decode_nodes(row), np.ones((row["n_trees"].as_py(), len(rows)), bool))
+            if not subtrees.num_rows:
+                tally.add(_final_leaf(groves[number], branch), np.ones((1, len(rows)), bool))
+            return tally.to_arrow()
+
+        meetings = wave._by_branch(wave._routed()).cogroup(wave._by_branch(subtree_per_shard))
+        return meetings.applyInArrow(vote, VOTES_SCHEMA)
+
+    def _measure_crowded_branches(self) -> DataFrame:
+        """Find where more rows arrive than a task may have, and note it for later routing."""
+        crowded = []
+        if self.samples.n_rows > self.task_rows:
+            sizes = self._routed().groupBy("grove", "branch").count()
+            crowded = sizes.where(F.col("count") > self.task_rows).collect()
+        for number, branch, n_rows in crowded:
+            self.groves[number].rows[branch] = n_rows
+        return small_table(self.spark, crowded, "grove int, branch int, n bigint")
+
+    def _routed(self) -> DataFrame:
+        """A copy of each row per grove, tagged with its branch. Oversized branches are salted."""
+        groves, task_rows = self.groves, self.task_rows
+
+        def route(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            view = blocks_of(batch)
+            for number, grove in enumerate(groves):
+                block = view(grove.fit)
+                branch = grove.branches(block.x)
+                shards = np.maximum(np.ceil(grove.rows[branch] / task_rows), 1).astype(np.uint64)
+                yield block.encode(grove=number, branch=branch, shard=scramble(block.ids) % shards)
+
+        return map_batches(self.samples.rows, route, ROUTED_SCHEMA)
+
+    def _by_branch(self, df: DataFrame) -> GroupedData:
+        """Group by branch. Each has a task of its own, unless the branches are many and small."""
+        cores = self.spark.sparkContext.defaultParallelism
+        *first_nodes, n_nodes = accumulate((len(grove.rows) for grove in self.groves), initial=0)
+        n_cells = self.samples.n_rows * sum(len(grove.fit.features) for grove in self.groves)
+        n_tasks = max(min(n_nodes, TASKS_PER_CORE * cores), n_cells // SHARED_TASK_CELLS)
+        node = lookup(first_nodes, F.col("grove"), "bigint") + F.col("branch")
+        task = (node + F.col("shard").cast("bigint") * n_nodes) % n_tasks
+        numbered = df.withColumn(TASK, task.cast("int"))
+        return dealt_groups(numbered, n_tasks, "grove", "branch", "shard")
+
+
+def _branch_of(rows: pa.Table) -> tuple[int, int]:
+    return rows["grove"][0].as_py(), rows["branch"][0].as_py()
+
+
+def _subtrees(
+    grove: Grove, branch: int, block: Block, task_rows: int
+) -> Iterator[tuple[Nodes, np.ndarray]]:
+    """The grove's trees below one branch, a few at a time, with their training weights."""
+    keys = grove.tree_keys()
+    if grove.rows[branch] > task_rows:
+        yield _final_leaf(grove, branch), grove.weights(block, keys)
+        return
+    splitter = Splitter(block.x, block.labels, grove.rules, grove.fit.seed)
+    depth = len(grove.ancestors(branch))
+    n_batches = min(len(keys), math.ceil(len(keys) * len(block.ids) / ROWS_GROWN_TOGETHER))
+    for some in np.array_split(keys, n_batches):
+        weights = grove.weights(block, some)
+        yield splitter.grow(weights, scramble(some, branch), depth), weights
+
+
+def _final_leaf(grove: Grove, branch: int) -> Nodes:
+    """A branch that stayed large could not be split, and is a leaf of the whole tree."""
+    return leaves(grove.crown.weight[[branch]], grove.crown.positive[[branch]])
+
+
+class _Tally:
+    """The votes of a grove on the rows of one branch, at each wanted depth or at the leaves."""
+
+    def __init__(self, grove: Grove, branch: int, block: Block, depths: Sequence[int] | None):
+        self.fit_no, self.block = grove.fit_no, block
+        self.depths = np.unique(depths or [np.iinfo(np.int32).max]).astype(np.int32)
+        self.crown_votes = self._node_votes(grove.crown)[grove.ancestors(branch)]
+        self.votes = np.zeros((len(self.depths), len(block.ids)))
+        self.voters = np.zeros(len(block.ids), np.int64)
+
+    def add(self, trees: Nodes, may_vote: np.ndarray) -> None:
+        """Count the trees' votes where ``may_vote[tree, row]``. A tree without rows abstains."""
+        nodes, rows = np.nonzero(may_vote & (trees.weight[: len(may_vote), None] > 0))
+        voters, node_votes = np.bincount(rows, minlength=len(self.voters)), self._node_votes(trees)
+        self.voters += voters
+        reached = len(self.crown_votes)
+        for votes, depth in zip(self.votes, self.depths):
+            if depth < len(self.crown_votes):
+                votes += voters * self.crown_votes[depth]
+            else:
+                nodes, reached = trees.descend(self.block.x, rows, nodes, depth - reached), depth
+                votes += np.bincount(rows, node_votes[nodes], len(votes))
+
+    def to_arrow(self) -> pa.Table:
+        """The counts in ``VOTES_SCHEMA``."""
+        times = len(self.depths)
+        return pa.table(
+            {
+                "fit": np.full(self.votes.size, self.fit_no, np.int32),
+                "depth": np.repeat(self.depths, len(self.voters)),
+                "id": np.tile(self.block.ids, times),
+                "label": np.tile(self.block.labels, times),
+                "held_out": np.tile(self.block.held_out, times),
+                "votes": self.votes.ravel().astype(np.int64),
+                "voters": np.tile(self.voters, times),
+            }
+        )
+
+    @staticmethod
+    def _node_votes(trees: Nodes) -> np.ndarray:
+        return np.rint(trees.positive / np.maximum(trees.weight, 1) * FULL_VOTE)
+
+
+def _encode_nodes(grove: int, branch: int, n_trees: int, nodes: Nodes) -> pa.Table:
+    tags = {"grove": grove, "branch": branch, "n_trees": n_trees}
+    return pa.table(
+        {name: pa.array([tag], pa.int32()) for name, tag in tags.items()}
+        | {name: pa.array([part]) for name, part in nodes._asdict().items()}
+    )
+
+
+def _decode_nodes(row: pa.StructScalar) -> Nodes:
+    return Nodes(*(row[name].values.to_numpy() for name in Nodes._fields))

@@ -58,6 +58,11 @@ class Grove:
         root = leaves(np.zeros(1), np.zeros(1))
         return cls(fit_no, fit, rules, trees, root, np.array([n_rows]))
 
+    @classmethod
+    def stored(cls, fit: Fit, crown: Nodes) -> Grove:
+        """A grove that only routes rows, none of which have been counted yet."""
+        return cls(0, fit, TreeRules(), range(0), crown, np.zeros(len(crown.left), np.int64))
+
     def tree_keys(self) -> np.ndarray:
         """The random key of each tree."""
         return scramble(scramble(self.fit.seed), np.array(self.trees))

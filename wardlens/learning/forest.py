@@ -1,8 +1,8 @@
 """Random forests whose trees are grown, stored and applied as distributed pieces.
 
-Rows are routed through the crown of each tree (see :mod:`wardlens.learning.crowns`) and shuffled
-by branch, so no task gets more than ``task_rows`` rows. A task grows the subtrees of its branch
-and lets them vote on its rows; the votes are then summed per row.
+Nodes with many rows are split across the cluster (:mod:`wardlens.learning.crowns`), the subtrees
+below them are grown in tasks of bounded size (:mod:`wardlens.learning.branches`), and the votes of
+the trees are summed per row.
 
 MLlib's forest is not used because the studies need what it lacks: tens of thousands of fully grown
 trees in one job, votes by depth and out of bag, a minimum size for splitting a node, and a model
@@ -14,55 +14,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from enum import Enum
 from functools import reduce
-from itertools import accumulate, batched
+from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import lookup
-from wardlens.learning.cart import LEAF, Nodes, Splitter, TreeRules, leaves, scramble
+from wardlens.learning.branches import FULL_VOTE, TASKS_PER_CORE, Scope, Wave
+from wardlens.learning.cart import LEAF, TreeRules
 from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
-from wardlens.learning.samples import BLOCK_SCHEMA, TASK_ROWS, Block, Fit, Samples, blocks_of
-from wardlens.operators.tasks import TASK, dealt_groups, map_batches
+from wardlens.learning.samples import TASK_ROWS, Fit, Samples
 from wardlens.runtime import checkpoint, small_table
 from wardlens.sources.workspace import Workspace
 
-# Small branches share a task while there are this many tasks per core, up to this many cells.
-TASKS_PER_CORE = 4
-SHARED_TASK_CELLS = 3_000_000
-
 # Trees are grown in waves, which bounds the crown nodes sent to tasks and the rows of a shuffle.
 WAVE_CROWN_NODES = 2_000_000
 WAVE_ROWS = 20_000_000_000
 
-# A task grows several trees at once, up to this many rows times trees.
-ROWS_GROWN_TOGETHER = 500_000
-
-# Votes are summed as integers, so a score does not depend on the order of the sum.
-FULL_VOTE = 1 << 30
-
-CROWN = -1
-ROUTED_SCHEMA = f"grove int, branch int, shard int, {BLOCK_SCHEMA}"
-VOTES_SCHEMA = (
-    "fit int, depth int, id bigint, label int, held_out boolean, votes bigint, voters bigint"
-)
-TREES_SCHEMA = (
-    "grove int, branch int, n_trees int, feature array<int>, threshold array<float>, "
-    "left array<int>, weight array<bigint>, positive array<bigint>"
-)
-
-
-class Scope(Enum):
-    """Which rows a tree votes on."""
-
-    HELD_OUT = "the held-out rows"
-    ALL = "all rows"
-    OUT_OF_BAG = "the rows that it did not train on"
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -95,24 +63,16 @@ class Forest:
         A tree cut off at a depth is the tree that would have been grown to that depth, so one deep
         forest stands for all shallower ones.
         """
-        parts = (
-            _grow_and_vote(samples, groves, self.task_rows, scope, depths)
-            for groves in self._waves(samples, variants)
-        )
-        return _scores(parts)
+        return _scores(wave.grow_and_vote(scope, depths) for wave in self._waves(samples, variants))
 
     def train(self, samples: Samples, fit: Fit) -> ForestModel:
         """Grow one forest and keep its trees."""
-        parts = (
-            _grow(samples, groves, self.task_rows).withColumn("wave", F.lit(wave))
-            for wave, groves in enumerate(self._waves(samples, [(fit, self.rules)]))
-        )
+        waves = enumerate(self._waves(samples, [(fit, self.rules)]))
+        parts = (checkpoint(wave.grow()).withColumn("wave", F.lit(no)) for no, wave in waves)
         features = tuple(samples.features[place] for place in fit.features)
-        return ForestModel(_in_turn(parts), features, self.task_rows)
+        return ForestModel(reduce(DataFrame.union, parts), features, self.task_rows)
 
-    def _waves(
-        self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]
-    ) -> Iterator[Sequence[Grove]]:
+    def _waves(self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]) -> Iterator[Wave]:
         n_rows = samples.n_rows
         needs_crowns = n_rows > self.task_rows
         if needs_crowns and not all(fit.features for fit, _ in variants):
@@ -126,15 +86,15 @@ class Forest:
                 trees = range(first, min(first + size, self.trees))
                 groves.append(Grove.planted(fit_no, fit, rules, trees, n_rows))
         if not needs_crowns:
-            yield groves
+            yield Wave(samples, groves, self.task_rows)
             return
 
         # At each depth at most n_rows / task_rows nodes are large enough to be split.
         crown_bound = 2 * max(rules.max_depth for _, rules in variants) * n_rows // self.task_rows
         edges = bin_edges(samples)
         per_wave = max(1, min(WAVE_CROWN_NODES // (crown_bound + 1), WAVE_ROWS // n_rows))
-        for wave in batched(groves, per_wave):
-            yield grow_crowns(samples, wave, edges, self.task_rows)
+        for some in batched(groves, per_wave):
+            yield Wave(samples, grow_crowns(samples, some, edges, self.task_rows), self.task_rows)
 
 
 @dataclass(frozen=True)
@@ -164,9 +124,11 @@ class ForestModel:
 
     def score(self, samples: Samples, split: int = 0) -> DataFrame:
         """Score all sample rows, by meeting each subtree with the rows that reach it."""
-        waves = sorted(row.wave for row in self._crowns().select("wave").distinct().collect())
         fit = samples.fit(self.features, split)
-        return _scores(self._vote(samples, fit, wave) for wave in waves).drop("depth")
+        (last_wave,) = self.trees.agg(F.max("wave")).first()
+        waves = (self.trees.where(F.col("wave") == no) for no in range(last_wave + 1))
+        votes = (Wave.stored_votes(trees, samples, fit, self.task_rows) for trees in waves)
+        return _scores(votes).drop("depth")
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of the decrease in Gini impurity, and its ``place`` by that."""
@@ -191,193 +153,12 @@ class ForestModel:
             "feature string, importance double, place int",
         )
 
-    def _crowns(self) -> DataFrame:
-        return self.trees.where(F.col("branch") == CROWN)
-
-    def _groves(self, fit: Fit, wave: int) -> list[Grove]:
-        stored = self._crowns().where(F.col("wave") == wave).toArrow().sort_by("grove")
-        return [
-            Grove(0, fit, TreeRules(), range(0), crown, np.zeros(len(crown.left), np.int64))
-            for crown in map(_decode_nodes, stored.to_struct_array())
-        ]
-
-    def _crowded_branches(self, samples: Samples, groves: Sequence[Grove]) -> list[Row]:
-        """Grove, branch and row count wherever more rows arrive than one task may have."""
-        if samples.n_rows <= self.task_rows:
-            return []
-        sizes = _route(samples, groves, self.task_rows).groupBy("grove", "branch").count()
-        return sizes.where(F.col("count") > self.task_rows).collect()
-
-    def _subtrees_per_shard(self, wave: int, crowded: Sequence[Row]) -> DataFrame:
-        """The subtrees of a wave, with a copy for each shard of a crowded branch."""
-        sizes = small_table(self.trees.sparkSession, crowded, "grove int, branch int, n bigint")
-        shards = F.ceil(F.coalesce("n", F.lit(1)) / self.task_rows).cast("int")
-        return (
-            self.trees.where((F.col("wave") == wave) & (F.col("branch") != CROWN))
-            .join(sizes, ["grove", "branch"], "left")
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        )
-
-    def _vote(self, samples: Samples, fit: Fit, wave: int) -> DataFrame:
-        groves = self._groves(fit, wave)
-        crowded = self._crowded_branches(samples, groves)
-        for number, branch, n_rows in crowded:
-            groves[number].rows[branch] = n_rows
-
-        def vote(rows: pa.Table, stored: pa.Table) -> pa.Table:
-            if not rows.num_rows:
-                return pa.table({})
-            grove, branch = groves[rows["grove"][0].as_py()], rows["branch"][0].as_py()
-            tally = _Tally(grove, branch, Block.decode(rows), depths=None)
-            for row in stored.to_struct_array():
-                tally.add(_decode_nodes(row), np.ones((row["n_trees"].as_py(), len(rows)), bool))
-            if not stored.num_rows:
-                tally.add(_final_leaf(grove, branch), np.ones((1, len(rows)), bool))
-            return tally.to_arrow()
-
-        routed = _by_branch(_route(samples, groves, self.task_rows), groves, samples.n_rows)
-        subtrees = _by_branch(self._subtrees_per_shard(wave, crowded), groves, samples.n_rows)
-        return routed.cogroup(subtrees).applyInArrow(vote, VOTES_SCHEMA)
-
 
 def _groves_per_fit(n_fits: int, cores: int) -> int:
     """Enough groves to give every core the same number, unless the fits alone keep them busy."""
     return 1 if n_fits >= TASKS_PER_CORE * cores else cores // math.gcd(n_fits, cores)
 
 
-def _route(samples: Samples, groves: Sequence[Grove], task_rows: int) -> DataFrame:
-    """A copy of each row per grove, tagged with its branch. Oversized branches are salted."""
-
-    def route_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        view = blocks_of(batch)
-        for number, grove in enumerate(groves):
-            block = view(grove.fit)
-            branch = grove.branches(block.x)
-            shards = np.maximum(np.ceil(grove.rows[branch] / task_rows), 1).astype(np.uint64)
-            yield block.encode(grove=number, branch=branch, shard=scramble(block.ids) % shards)
-
-    return map_batches(samples.rows, route_batch, ROUTED_SCHEMA)
-
-
-def _by_branch(df: DataFrame, groves: Sequence[Grove], n_rows: int) -> GroupedData:
-    """Group by branch. Each has a task of its own, unless the branches are many and small."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    *first_nodes, n_nodes = accumulate((len(grove.rows) for grove in groves), initial=0)
-    n_cells = n_rows * sum(len(grove.fit.features) for grove in groves)
-    n_tasks = max(min(n_nodes, TASKS_PER_CORE * cores), n_cells // SHARED_TASK_CELLS)
-    node = lookup(first_nodes, F.col("grove"), "bigint") + F.col("branch")
-    task = (node + F.col("shard").cast("bigint") * n_nodes) % n_tasks
-    return dealt_groups(df.withColumn(TASK, task.cast("int")), n_tasks, "grove", "branch", "shard")
-
-
-def _grow_and_vote(
-    samples: Samples,
-    groves: Sequence[Grove],
-    task_rows: int,
-    scope: Scope,
-    depths: Sequence[int] | None,
-) -> DataFrame:
-    def grow_and_vote(rows: pa.Table) -> pa.Table:
-        grove, branch = groves[rows["grove"][0].as_py()], rows["branch"][0].as_py()
-        block = Block.decode(rows)
-        scored = block.held_out | (scope is not Scope.HELD_OUT)
-        tally = _Tally(grove, branch, block.where(scored), depths)
-        for trees, weights in _subtrees(grove, branch, block, task_rows):
-            tally.add(trees, (weights[:, scored] == 0) | (scope is not Scope.OUT_OF_BAG))
-        return tally.to_arrow()
-
-    branches = _by_branch(_route(samples, groves, task_rows), groves, samples.n_rows)
-    return branches.applyInArrow(grow_and_vote, VOTES_SCHEMA)
-
-
-def _grow(samples: Samples, groves: Sequence[Grove], task_rows: int) -> DataFrame:
-    def grow(rows: pa.Table) -> pa.Table:
-        number, branch = rows["grove"][0].as_py(), rows["branch"][0].as_py()
-        if groves[number].rows[branch] > task_rows:
-            return pa.table({})
-        grown = _subtrees(groves[number], branch, Block.decode(rows), task_rows)
-        return pa.concat_tables(
-            _encode_nodes(number, branch, len(weights), trees) for trees, weights in grown
-        )
-
-    crowns = (_encode_nodes(number, CROWN, 1, grove.crown) for number, grove in enumerate(groves))
-    crown_rows = samples.rows.sparkSession.createDataFrame(pa.concat_tables(crowns))
-    branches = _by_branch(_route(samples, groves, task_rows), groves, samples.n_rows)
-    return branches.applyInArrow(grow, TREES_SCHEMA).union(crown_rows.coalesce(1))
-
-
-def _subtrees(
-    grove: Grove, branch: int, block: Block, task_rows: int
-) -> Iterator[tuple[Nodes, np.ndarray]]:
-    """The grove's trees below one branch, a few at a time, with their training weights."""
-    keys = grove.tree_keys()
-    if grove.rows[branch] > task_rows:
-        yield _final_leaf(grove, branch), grove.weights(block, keys)
-        return
-    splitter = Splitter(block.x, block.labels, grove.rules, grove.fit.seed)
-    depth = len(grove.ancestors(branch))
-    n_batches = min(len(keys), math.ceil(len(keys) * len(block.ids) / ROWS_GROWN_TOGETHER))
-    for some in np.array_split(keys, n_batches):
-        weights = grove.weights(block, some)
-        yield splitter.grow(weights, scramble(some, branch), depth), weights
-
-
-def _final_leaf(grove: Grove, branch: int) -> Nodes:
-    """A branch that stayed large could not be split, and is a leaf of the whole tree."""
-    return leaves(grove.crown.weight[[branch]], grove.crown.positive[[branch]])
-
-
-class _Tally:
-    """The votes of a grove on the rows of one branch, at each wanted depth or at the leaves."""
-
-    def __init__(self, grove: Grove, branch: int, block: Block, depths: Sequence[int] | None):
-        self.fit_no, self.block = grove.fit_no, block
-        self.depths = np.unique(depths or [np.iinfo(np.int32).max]).astype(np.int32)
-        self.crown_votes = self._node_votes(grove.crown)[grove.ancestors(branch)]
-        self.votes = np.zeros((len(self.depths), len(block.ids)))
-        self.voters = np.zeros(len(block.ids), np.int64)
-
-    def add(self, trees: Nodes, may_vote: np.ndarray) -> None:
-        """Count the trees' votes where ``may_vote[tree, row]``. A tree without rows abstains."""
-        nodes, rows = np.nonzero(may_vote & (trees.weight[: len(may_vote), None] > 0))
-        voters, node_votes = np.bincount(rows, minlength=len(self.voters)), self._node_votes(trees)
-        self.voters += voters
-        reached = len(self.crown_votes)
-        for votes, depth in zip(self.votes, self.depths):
-            if depth < len(self.crown_votes):
-                votes += voters * self.crown_votes[depth]
-            else:
-                nodes, reached = trees.descend(self.block.x, rows, nodes, depth - reached), depth
-                votes += np.bincount(rows, node_votes[nodes], len(votes))
-
-    def to_arrow(self) -> pa.Table:
-        """The counts in ``VOTES_SCHEMA``."""
-        times = len(self.depths)
-        return pa.table(
-            {
-                "fit": np.full(self.votes.size, self.fit_no, np.int32),
-                "depth": np.repeat(self.depths, len(self.voters)),
-                "id": np.tile(self.block.ids, times),
-                "label": np.tile(self.block.labels, times),
-                "held_out": np.tile(self.block.held_out, times),
-                "votes": self.votes.ravel().astype(np.int64),
-                "voters": np.tile(self.voters, times),
-            }
-        )
-
-    @staticmethod
-    def _node_votes(trees: Nodes) -> np.ndarray:
-        return np.rint(trees.positive / np.maximum(trees.weight, 1) * FULL_VOTE)
-
-
-def _in_turn(parts: Iterable[DataFrame]) -> DataFrame:
-    """The union of the parts, each but the last finished before the next starts its shuffle."""
-    done: list[DataFrame] = []
-    for part in parts:
-        done[-1:] = [*map(checkpoint, done[-1:]), part]
-    return reduce(DataFrame.union, done)
-
-
 def _scores(parts: Iterable[DataFrame]) -> DataFrame:
     """Add up the votes wave by wave. A row that no tree could vote on scores 0."""
     sums = (F.sum("votes").alias("votes"), F.sum("voters").alias("voters"))
@@ -387,15 +168,3 @@ def _scores(parts: Iterable[DataFrame]) -> DataFrame:
         total = votes.groupBy("fit", "depth", "id", "label", "held_out").agg(*sums)
     score = F.coalesce(F.try_divide("votes", "voters") / FULL_VOTE, F.lit(0.0))
     return total.withColumn("score", score).drop("votes", "voters")
-
-
-def _encode_nodes(grove: int, branch: int, n_trees: int, nodes: Nodes) -> pa.Table:
-    tags = {"grove": grove, "branch": branch, "n_trees": n_trees}
-    return pa.table(
-        {name: pa.array([tag], pa.int32()) for name, tag in tags.items()}
-        | {name: pa.array([part]) for name, part in nodes._asdict().items()}
-    )
-
-
-def _decode_nodes(row: pa.StructScalar) -> Nodes:
-    return Nodes(*(row[name].values.to_numpy() for name in Nodes._fields))

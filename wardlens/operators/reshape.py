@@ -45,9 +45,13 @@ def melt(
     """One row per cell, gaps included: ``keep``, the zero-based ``column_no`` and ``value``.
 
     This explodes one array, where ``unpivot`` would compile one projection per column. Columns are
-    numbered because grouping by a number is several times faster than by a name.
+    numbered because grouping by a number is cheaper than by a name.
     """
-    return df.select(*keep, F.posexplode(array_of(columns, value_type)).alias(COLUMN_NO, "value"))
+    # Spark compiles an explosion only above a narrow row, and would build the array once more to
+    # test it for emptiness if the explosion were not outer.
+    packed = df.select(*keep, array_of(columns, value_type).alias("_cells"))
+    cells = packed.select(*keep, F.posexplode_outer("_cells").alias(COLUMN_NO, "value"))
+    return cells.where(F.col(COLUMN_NO).isNotNull())
 
 
 def name_columns(df: DataFrame, columns: Sequence[str], alias: str = "column_name") -> DataFrame:

@@ -29,18 +29,28 @@ def stream_first_window_cohort(
     arrived = workspace.folder("arrived")
 
     def revised_visits(batch: DataFrame, version: int) -> DataFrame:
-        rows = arrived.table(f"batch-{version:012d}", lambda: batch)
+        name = f"batch-{version:012d}"
+        rows = arrived.table(name, lambda: batch.withColumn("batch", F.lit(name)))
         touched = checkpoint(rows.select(VISIT).distinct())
-        batches = arrived.names("batch-")
-        if len(batches) > 1:
-            history = arrived.read(*batches)
-            # An early admission is final, so that visit is not filled again however long it gets.
-            early = history.where(shows_early_admission()).select(VISIT).distinct()
-            undecided = broadcast_if_small(touched.join(early, VISIT, "anti"))
-            rows = history.join(undecided, VISIT, "semi")
+        if len(arrived.names("batch-")) > 1:
+            rows = _all_rows_of(touched, arrived, name)
         cohort = packed_own_fill_cohort(rows)
         revised = touched.join(cohort, VISIT, "left").select(*cohort.columns)
         return unpack_measures(revised.withColumn(REMOVED, F.col(ROW_NO).isNull()))
 
     stream = stream_table(spark, data_dir, "visit_windows")
     return pack_measures(keep_current(stream, workspace, "cohort", [VISIT], revised_visits))
+
+
+def _all_rows_of(visits: DataFrame, arrived: Workspace, newest: str) -> DataFrame:
+    """Every row so far of the visits that can still be in the cohort.
+
+    Narrow scans find the batches that hold such rows, and only those are read in full. An early
+    admission is final, so that visit is not filled again however long it gets.
+    """
+    history = arrived.read(*arrived.names("batch-"))
+    early = history.where(shows_early_admission()).select(VISIT).distinct()
+    undecided = broadcast_if_small(visits.join(early, VISIT, "anti"))
+    holding = history.join(undecided, VISIT, "semi").select("batch").distinct().collect()
+    batches = sorted({newest, *(row.batch for row in holding)})
+    return arrived.read(*batches).join(undecided, VISIT, "semi")
