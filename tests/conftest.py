@@ -50,7 +50,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A data set with enough visits to judge a model by."""
+    """A data set with enough visits to rate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -101,12 +101,10 @@ def test_logistic_coefficients_reach_the_optimum_or_are_absent(spark, samples, d
     ("make_learner", "least_auc"),
     [
         (KernelSvm, 0.96),
-        # Without bins, boosted_probabilities reaches 0.9523 here, but takes a minute to.
-        (BoostedTrees, 0.95),
-        (lambda: BoostedTrees(trees=4, max_depth=4, task_rows=100), 0.93),
+        (lambda: BoostedTrees(trees=4, max_depth=4), 0.93),
         (lambda: EstimatorLearner(LinearSVC(maxIter=5), threshold=0.0), 0.65),
     ],
-    ids=["kernel machine", "boosted in tasks", "boosted by MLlib", "any estimator"],
+    ids=["kernel machine", "boosted by MLlib", "any estimator"],
 )
 def test_learners_find_the_ring_in_unseen_rows(samples, data, make_learner, least_auc):
     learner = make_learner()
@@ -118,10 +116,21 @@ def test_learners_find_the_ring_in_unseen_rows(samples, data, make_learner, leas
 
 def test_boosting_by_histograms_equals_trying_every_cut(spark, data):
     x, labels, held_out = (data[0] * 3).round(), data[1], data[2]
-    rows, trains = samples_from(spark, x, labels, held_out), ~held_out[:, 0]
-    scored = scores_of(BoostedTrees(trees=8, max_depth=4).score(rows, [rows.fit()], all_rows=True))
-    expected = boosted_probabilities(x, labels, trains, trees=8, max_depth=4)
-    assert scored.score[trains].to_numpy() == pytest.approx(expected[trains])
+    rows = samples_from(spark, x, labels, held_out)
+    fits = [rows.fit(split=split) for split in (0, 1)]
+    scored = scores_of(BoostedTrees(trees=8, max_depth=4).score(rows, fits, all_rows=True))
+    for scores, trains in zip(scored.score.to_numpy().reshape(2, -1), ~held_out.T):
+        expected = boosted_probabilities(x, labels, trains, trees=8, max_depth=4)
+        assert scores[trains] == pytest.approx(expected[trains])
+
+
+def test_boosting_in_tasks_finds_the_ring_in_unseen_rows(samples, data):
+    fits = [samples.fit(split=split) for split in (0, 1)]
+    scored = scores_of(BoostedTrees().score(samples, fits)).query("fit == 1")
+    assert scored.id.tolist() == np.flatnonzero(data[2][:, 1]).tolist()
+    # Without bins, boosted_probabilities reaches 0.9523 here, but needs a minute for it.
+    assert pairwise_auc(scored.label, scored.score) > 0.95
+    assert ((scored.score > 0.5) == scored.label).mean() > 0.85
 
 
 def test_naive_bayes_matches_its_definition(samples, data):

@@ -45,7 +45,7 @@ def test_a_folder_is_not_resumed_with_other_input(spark, odd_dir, small_dir, tmp
         workspace.tied_to(small_dir)
 
 
-def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path):
+def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch):
     table = UpsertTable(Workspace(spark, tmp_path), "table", ["key"])
 
     def upsert(rows, version=None):
@@ -59,6 +59,10 @@ def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path):
     table.compact()
     upsert([(2, "back", False), (3, None, True)])
     assert dict(table.current().collect()) == {1: "new", 2: "back"}
+    monkeypatch.setattr("wardlens.sources.upserts.MAX_PARTS", 2)
+    upsert([(1, None, True)])
+    assert len(list(tmp_path.glob("table/snapshot-*"))) == 2
+    assert dict(table.current().collect()) == {2: "back"}
 
 
 def test_unnamed_output_goes_to_the_shared_folder_which_a_cluster_must_name(spark):

@@ -1,7 +1,7 @@
 """Column expressions used throughout the library.
 
 Expressions that span hundreds of columns are written as one SQL string: building them from
-``Column`` objects takes seconds of round trips to the JVM.
+``Column`` objects takes seconds of calls into the JVM.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Gradient-boosted trees with logistic loss.
 
 Boosting is sequential: a hundred trees of depth six take six hundred passes that each wait for the
-last. On large samples MLlib spreads every pass over the cluster. Below a checked size the passes
-cost less than scheduling them, so Spark spreads the fits instead and each runs inside a task.
+last. MLlib spreads every pass over the cluster. Only for several fits on samples below a checked
+size, where a pass costs less than scheduling it, does Spark spread the fits over tasks instead.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class BoostedTrees:
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Boost one model per fit and score rows with it."""
         trees, max_depth, learning_rate = self.trees, self.max_depth, self.learning_rate
-        if samples.n_rows > self.task_rows:
+        if len(fits) == 1 or samples.n_rows > self.task_rows:
             estimator = GBTClassifier(
                 maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=BINS
             )

@@ -22,7 +22,7 @@ class EstimatorLearner:
     """Fits a copy of an MLlib classifier per fit, each spread over the whole cluster.
 
     The score is the probability of class 1, or the margin if the classifier gives no probability;
-    ``threshold`` should then be 0.
+    ``threshold`` should then be 0. With nothing to learn from, every score is 0.
     """
 
     estimator: Classifier
@@ -33,19 +33,24 @@ class EstimatorLearner:
 
         def score_fit(fit_no: int, fit: Fit) -> DataFrame:
             rows = feature_vectors(samples, fit)
-            estimator = self.estimator.copy()
-            if estimator.hasParam("seed"):
-                estimator.setSeed(fit.seed)
-            model = estimator.fit(rows.where(~F.col("held_out")))
-            scored = model.transform(rows if all_rows else rows.where("held_out"))
-            output = "probability" if "probability" in scored.columns else "rawPrediction"
-            score = vector_to_array(F.col(output))[1].alias("score")
+            wanted = rows if all_rows else rows.where("held_out")
+            scored = self._with_score(rows.where(~F.col("held_out")), wanted, fit)
             number = F.lit(fit_no).alias("fit")
-            return checkpoint(scored.select(number, "id", "label", "held_out", score))
+            return checkpoint(scored.select(number, "id", "label", "held_out", "score"))
 
         jobs = [partial(score_fit, fit_no, fit) for fit_no, fit in enumerate(fits)]
         return reduce(DataFrame.union, concurrently(samples.rows.sparkSession, jobs))
 
+    def _with_score(self, training: DataFrame, wanted: DataFrame, fit: Fit) -> DataFrame:
+        if not fit.features or training.isEmpty():
+            return wanted.withColumn("score", F.lit(0.0))
+        estimator = self.estimator.copy()
+        if estimator.hasParam("seed"):
+            estimator.setSeed(fit.seed)
+        scored = estimator.fit(training).transform(wanted)
+        output = "probability" if "probability" in scored.columns else "rawPrediction"
+        return scored.withColumn("score", vector_to_array(F.col(output))[1])
+
 
 def feature_vectors(samples: Samples, fit: Fit) -> DataFrame:
     """A fit's view of the samples, with its ``features`` as an MLlib vector."""

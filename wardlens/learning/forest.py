@@ -31,6 +31,10 @@ from wardlens.sources.workspace import Workspace
 WAVE_CROWN_NODES = 2_000_000
 WAVE_ROWS = 20_000_000_000
 
+# Even a lone tree is divided among this many tasks, unless it has hardly any rows.
+FEWEST_BRANCHES = 4
+SMALLEST_CROWN_NODE = 250
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -73,10 +77,13 @@ class Forest:
         return ForestModel(reduce(DataFrame.union, parts), features, self.task_rows)
 
     def _waves(self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]) -> Iterator[Wave]:
-        n_rows = samples.n_rows
-        needs_crowns = n_rows > self.task_rows
-        if needs_crowns and not all(fit.features for fit, _ in variants):
+        n_rows, task_rows = samples.n_rows, self.task_rows
+        if all(fit.features for fit, _ in variants):
+            fair_share = math.ceil(n_rows * self.trees * len(variants) / FEWEST_BRANCHES)
+            task_rows = min(task_rows, max(fair_share, SMALLEST_CROWN_NODE))
+        elif n_rows > task_rows:
             raise ValueError("A forest needs at least one feature")
+        needs_crowns = n_rows > task_rows
         cores = samples.rows.sparkSession.sparkContext.defaultParallelism
         size = 1 if needs_crowns else math.ceil(self.trees / _groves_per_fit(len(variants), cores))
 
@@ -86,15 +93,15 @@ class Forest:
                 trees = range(first, min(first + size, self.trees))
                 groves.append(Grove.planted(fit_no, fit, rules, trees, n_rows))
         if not needs_crowns:
-            yield Wave(samples, groves, self.task_rows)
+            yield Wave(samples, groves, task_rows)
             return
 
         # At each depth at most n_rows / task_rows nodes are large enough to be split.
-        crown_bound = 2 * max(rules.max_depth for _, rules in variants) * n_rows // self.task_rows
+        crown_bound = 2 * max(rules.max_depth for _, rules in variants) * n_rows // task_rows
         edges = bin_edges(samples)
         per_wave = max(1, min(WAVE_CROWN_NODES // (crown_bound + 1), WAVE_ROWS // n_rows))
         for some in batched(groves, per_wave):
-            yield Wave(samples, grow_crowns(samples, some, edges, self.task_rows), self.task_rows)
+            yield Wave(samples, grow_crowns(samples, some, edges, task_rows), task_rows)
 
 
 @dataclass(frozen=True)

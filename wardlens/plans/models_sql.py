@@ -1,6 +1,7 @@
-"""What the closed-form job of :mod:`wardlens.plans.models` returns, in plain SQL."""
+"""What plain SQL can state of the results of :mod:`wardlens.plans.models`."""
 
-from wardlens.plans.sheet_sql import MEDIAN_SET_CELLS, OWN_FILL, SHEET
+from wardlens.plans.sheet_sql import FEED, MEDIAN_SET_CELLS, OWN_FILL, SHEET
+from wardlens.schema import VISIT
 
 NAIVE_BAYES_FIT = f"""
     WITH {SHEET}, {OWN_FILL}, {MEDIAN_SET_CELLS},
@@ -9,3 +10,13 @@ NAIVE_BAYES_FIT = f"""
            count(*) / (SELECT count(*) FROM cohort) AS prior, avg(value) AS mean,
            var_pop(value) + 1e-9 * (SELECT max(variance) FROM spreads) AS variance
     FROM median_set GROUP BY column_name, icu"""
+
+NEW_VISIT_OUTCOMES = f"""
+    WITH {FEED},
+    newest AS (
+        SELECT DISTINCT ON ({VISIT}, time_window) *
+        FROM feed ANTI JOIN visit_windows USING ({VISIT})
+        ORDER BY recorded_at DESC, message_id DESC),
+    sheet AS (SELECT *, row_number() OVER (ORDER BY recorded_at, message_id) AS row_no FROM newest),
+    {OWN_FILL}
+    SELECT {VISIT}, icu FROM cohort"""
