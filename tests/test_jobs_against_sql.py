@@ -26,6 +26,8 @@ from wardlens.plans import (
     ingest_sql,
     models,
     models_sql,
+    preparation,
+    preparation_sql,
     profiling,
     profiling_sql,
     run_logs,
@@ -62,12 +64,12 @@ SQL_OF = {
     charts.entry_comparison_rows: charts_sql.ENTRY_COMPARISON_ROWS,
     charts.entry_respiratory_box: charts_sql.ENTRY_RESPIRATORY_BOX,
     charts.entry_category_counts: charts_sql.ENTRY_CATEGORY_COUNTS,
-    features.five_feature_sets: features_sql.FIVE_FEATURE_SETS,
-    features.onehot_feature_sets: features_sql.ONEHOT_FEATURE_SETS,
-    features.curated_cut_sets: features_sql.CURATED_CUT_SETS,
-    features.reduced_feature_table: features_sql.REDUCED_FEATURE_TABLE,
-    features.reduction_stage_shapes: features_sql.REDUCTION_STAGE_SHAPES,
-    features.combined_feature_table: features_sql.COMBINED_FEATURE_TABLE,
+    preparation.five_feature_sets: preparation_sql.FIVE_FEATURE_SETS,
+    preparation.onehot_feature_sets: preparation_sql.ONEHOT_FEATURE_SETS,
+    preparation.curated_cut_sets: preparation_sql.CURATED_CUT_SETS,
+    preparation.reduced_feature_table: preparation_sql.REDUCED_FEATURE_TABLE,
+    preparation.reduction_stage_shapes: preparation_sql.REDUCTION_STAGE_SHAPES,
+    preparation.combined_feature_table: preparation_sql.COMBINED_FEATURE_TABLE,
     features.joined_feature_table: features_sql.JOINED_FEATURE_TABLE,
     features.clinical_features: features_sql.CLINICAL_FEATURES,
     features.feature_vectors: features_sql.FEATURE_VECTORS,
@@ -108,7 +110,7 @@ ON_SAMPLE_DATA = (
     ingest.merge_feed_into_observations,
     cohorts.first_window_cohort,
     cohorts.carried_fill_cohort,
-    features.combined_feature_table,
+    preparation.combined_feature_table,
     experiments.leave_one_out_naive_bayes,
     run_logs.run_scorecard,
 )

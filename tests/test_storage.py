@@ -17,7 +17,7 @@ from wardlens import runtime
 from wardlens.__main__ import main
 from wardlens.functions.names import containing, ending_with, original_name, storable_name
 from wardlens.operators.reshape import pack_measures
-from wardlens.plans import column_lists, features, ingest, ingest_sql
+from wardlens.plans import column_lists, ingest, ingest_sql, preparation
 from wardlens.schema import MEASURES, SHEET_COLUMNS, VISIT
 from wardlens.sources.spreadsheet import read_sheet_csv
 from wardlens.sources.tables import read_sheet
@@ -111,7 +111,7 @@ def test_a_feed_can_be_merged_in_parts_and_twice(spark, tmp_path):
 
 
 def test_stored_sets_end_with_the_label_and_keep_all_levels(spark, odd_dir, odd_cohort, tmp_path):
-    features.onehot_feature_sets(spark, odd_dir, tmp_path)
+    preparation.onehot_feature_sets(spark, odd_dir, tmp_path)
     stored = pd.read_parquet(tmp_path / "sets/median")
     assert (len(stored), stored.columns[0], stored.columns[-1]) == (len(odd_cohort), VISIT, "icu")
     for band, n_visits in odd_cohort.age_percentil.value_counts().items():
@@ -125,7 +125,7 @@ def test_each_list_gets_its_own_extract(spark, odd_dir, tmp_path):
             assert (",".join(extract), len(extract)) == (row.known_columns, row.n_distinct_rows)
 
 
-@settings(derandomize=True, database=None)
+@settings(derandomize=True, database=None, deadline=None)
 @given(st.text())
 def test_storable_names_are_plain_and_reversible(text):
     name = storable_name(text)

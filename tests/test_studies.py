@@ -13,7 +13,7 @@ from wardlens.learning import validation
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.cart import TreeRules
 from wardlens.learning.forest import Forest
-from wardlens.plans import experiments, features, report, studies
+from wardlens.plans import experiments, preparation, report, studies
 from wardlens.plans.settings import CLASSIFIERS, StudySettings
 from wardlens.runtime import concurrently
 
@@ -102,7 +102,7 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(
 
     for finished in ("cross_validate", "forest_grid"):
         monkeypatch.setattr(validation, finished, stop)
-    monkeypatch.setattr(features, "own_fill_cohort", stop)
+    monkeypatch.setattr(preparation, "own_fill_cohort", stop)
     monkeypatch.setattr(Forest, "train", stop)
     scores = run().toArrow()
     assert scores.num_rows == 8

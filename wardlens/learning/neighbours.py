@@ -71,7 +71,7 @@ class NearestNeighbours:
             votes = index.exact(queries).groupBy("id", "split").agg(mean_vote())
             return (
                 queries.join(votes, ["id", "split"], "left")
-                .join(small_table(spark, numbers, "fit int, split int"), "split")
+                .join(F.broadcast(small_table(spark, numbers, "fit int, split int")), "split")
                 .select("fit", "id", "label", F.col("is_out").alias("held_out"), "score")
                 .fillna({"score": 0.0})
             )
@@ -141,15 +141,19 @@ class CellIndex:
         return self._search(_with_cells(queries, nearest_cells, len(centres)))
 
     def _probes_needed(self) -> int:
+        """How many of their nearest cells held most true neighbours of some random rows."""
+        centres = self.centres
+
+        def place_of_cell(whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for batch in _in_slices([whole], len(centres)):
+                distances = _squared_distances(from_blobs(batch["x"]), centres)
+                own = np.take_along_axis(distances, to_vector(batch["cell"])[:, None], axis=1)
+                yield pa.record_batch({"place": (distances <= own).sum(axis=1)})
+
         trial = checkpoint(random_rows(self.everyone(), "id", TRIAL_QUERIES))
-        found = self.exact(trial).select("id", "cell").join(trial.select("id", "x"), "id").toArrow()
-        if not found.num_rows:
-            return 1
-        places = []
-        for x, cell in zip(from_blobs(found["x"]), to_vector(found["cell"])):
-            distances = _squared_distances(x[None], self.centres)[0]
-            places.append((distances <= distances[cell]).sum())
-        return int(np.quantile(places, TARGET_RECALL, method="higher"))
+        found = self.exact(trial).select("id", "cell").join(trial.select("id", "x"), "id")
+        places = map_batches(found, place_of_cell, "place bigint")
+        return places.agg(F.percentile_approx("place", TARGET_RECALL)).first()[0] or 1
 
     def _search(self, queries: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Meet queries with the members of their ``cells``, in tiles bounded on both sides."""

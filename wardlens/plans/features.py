@@ -1,42 +1,26 @@
-"""Model-ready feature tables of the studies, and the encodings that go into them."""
+"""Derived and encoded features, and comparisons between the columns of the studies."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import array_of, literal, lookup
+from wardlens.functions.expressions import array_of, literal
 from wardlens.functions.names import numeric_columns, original_name, text_columns, without
 from wardlens.operators.cohort import (
     carried_cohort,
-    cohort_rows,
-    collapse_visits,
-    fill_with_carry,
     own_fill_cohort,
     packed_carried_cohort,
     packed_own_fill_cohort,
 )
 from wardlens.operators.distributions import distinct_counts
 from wardlens.operators.encoding import category_levels, one_hot_array, one_hot_names, ordinal_rank
-from wardlens.operators.feature_sets import FeatureSets
-from wardlens.operators.joins import column_membership, join_features, match_profiles
-from wardlens.operators.profile import stage_counts
-from wardlens.operators.reshape import (
-    COLUMN_NO,
-    for_every_column,
-    melt,
-    name_columns,
-    per_column,
-    project,
-    unpack_measures,
-)
+from wardlens.operators.joins import column_membership, match_profiles
+from wardlens.operators.reshape import for_every_column, per_column, unpack_measures
 from wardlens.plans import recipes
-from wardlens.plans.correlations import stand_in_pairs_of
-from wardlens.runtime import checkpoint, concurrently, once, small_table
+from wardlens.runtime import concurrently
 from wardlens.schema import (
     AGE_BAND,
     AGE_BANDS,
@@ -45,13 +29,10 @@ from wardlens.schema import (
     PACKED,
     PATIENT_COLUMNS,
     ROW_NO,
-    SHEET_COLUMNS,
     VISIT,
     VITALS,
-    WINDOW,
 )
 from wardlens.sources.tables import read_sheet
-from wardlens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -59,87 +40,6 @@ log = logging.getLogger(__name__)
 SHARED_PROFILE = (*HISTORY_FLAGS, *(f"{vital}_diff_rel" for vital in VITALS), LABEL)
 
 
-def five_feature_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Prepare the full study's five feature tables and give each feature's mean per outcome.
-
-    Stores one table per set under ``sets``, and ``median_correlated_pairs``.
-    """
-    workspace = Workspace.open(spark, "five_feature_sets", output_dir).tied_to(data_dir)
-    sets = prepared_sets(workspace, data_dir, recipes.full_study_sets, recipes.FIVE_SETS)
-    workspace.table("median_correlated_pairs", lambda: stand_in_pairs_of(sets, "median"))
-    return sets.class_means()
-
-
-def onehot_feature_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Prepare the one-hot study's three feature tables and give each feature's mean per outcome."""
-    workspace = Workspace.open(spark, "onehot_feature_sets", output_dir).tied_to(data_dir)
-    sets = prepared_sets(workspace, data_dir, recipes.one_hot_sets, recipes.THREE_SETS)
-    return sets.class_means()
-
-
-def curated_cut_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the two hand-picked cuts of the median set and give each feature's mean per outcome."""
-    workspace = Workspace.open(spark, "curated_cut_sets", output_dir).tied_to(data_dir)
-    cuts = prepared_sets(workspace, data_dir, recipes.full_study_sets, recipes.CURATED_CUTS)
-    return cuts.class_means()
-
-
-def reduced_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Prepare the reduced study's table and return it with one row per visit and feature.
-
-    Stores ``reduced``, its sorted ``columns``, and ``stages`` with the shape after each step.
-    """
-    workspace = Workspace.open(spark, "reduced_feature_table", output_dir).tied_to(data_dir)
-    reduction = once(lambda: _reduce(read_sheet(spark, data_dir)))
-    reduced, _ = concurrently(
-        spark,
-        [
-            lambda: _store_with_columns(workspace, "reduced", lambda: reduction()[0]),
-            lambda: workspace.table("stages", lambda: reduction()[1]),
-        ],
-    )
-    features = without(reduced.columns, [VISIT])
-    return name_columns(melt(reduced, features, [VISIT]), features, "feature")
-
-
-def reduction_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give rows and columns after each step of the reduced study, and how many columns changed."""
-    return _reduce(read_sheet(spark, data_dir))[1]
-
-
-def combined_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Join the one-hot study's final features (left) with the reduced study's (right) by visit.
-
-    A feature of both sides takes the left value. Stores ``left``, ``right``, ``combined`` and its
-    sorted ``columns``, and returns one row per visit and feature with the ``side`` it occurs on.
-    """
-    workspace = Workspace.open(spark, "combined_feature_table", output_dir).tied_to(data_dir)
-    left, right, combined = stored_combination(workspace, read_sheet(spark, data_dir))
-    features = without(combined.columns, [VISIT])
-
-    def side(name: str) -> str:
-        if name not in left.columns:
-            return "right"
-        return "both" if name in right.columns else "left"
-
-    return melt(combined, features, [VISIT]).select(
-        VISIT,
-        lookup([original_name(name) for name in features], F.col(COLUMN_NO)).alias("feature"),
-        lookup([side(name) for name in features], F.col(COLUMN_NO)).alias("side"),
-        "value",
-    )
-
-
 def joined_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the reduced study's means and clinical features per visit, before any pruning.
 
@@ -240,87 +140,3 @@ def final_column_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kept = {name: [*sets[name], LABEL] for name in sets.names()}
     return column_membership(spark, {**kept, "reduced": reduced})
-
-
-def stored_sets(
-    workspace: Workspace, names: Sequence[str], build: Callable[[], FeatureSets]
-) -> FeatureSets:
-    """Build feature sets and store a table for each under ``sets``, or read them back if stored."""
-    folder = workspace.folder("sets")
-    if all(map(folder.has, names)):
-        frames = {name: folder.read(name) for name in names}
-        columns = {name: without(frame.columns, [VISIT, LABEL]) for name, frame in frames.items()}
-        return FeatureSets(reduce(partial(join_features, key=VISIT), frames.values()), columns)
-    sets = build()
-    writes = (partial(folder.table, name, partial(sets.frame, name)) for name in names)
-    concurrently(folder.spark, writes)
-    return sets
-
-
-def stored_combination(
-    workspace: Workspace, sheet: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store and return the one-hot study's final table, the reduced table and their join."""
-
-    def one_hot_side() -> DataFrame:
-        return recipes.one_hot_sets(own_fill_cohort(sheet), ["median_cut"]).frame("median_cut")
-
-    def reduced_side() -> DataFrame:
-        candidates = recipes.reduction_candidates(carried_cohort(sheet))
-        return project(candidates, [VISIT, *recipes.reduced_columns(candidates)])
-
-    sides = (("left", one_hot_side), ("right", reduced_side))
-    left, right = concurrently(workspace.spark, (partial(workspace.table, *side) for side in sides))
-    combined = _store_with_columns(workspace, "combined", lambda: join_features(left, right, VISIT))
-    return left, right, combined
-
-
-def prepared_sets(
-    workspace: Workspace,
-    data_dir: str,
-    recipe: Callable[[DataFrame, Sequence[str]], FeatureSets],
-    names: Sequence[str],
-) -> FeatureSets:
-    """The stored feature sets that a recipe derives from the sheet's own-fill cohort."""
-    sheet = read_sheet(workspace.spark, data_dir)
-    return stored_sets(workspace, names, lambda: recipe(own_fill_cohort(sheet), names))
-
-
-def _store_with_columns(
-    workspace: Workspace, name: str, build: Callable[[], DataFrame]
-) -> DataFrame:
-    table = workspace.table(name, build)
-    names = sorted(map(original_name, without(table.columns, [VISIT])))
-    listing = small_table(workspace.spark, zip(names), "name string")
-    workspace.text("columns", lambda: listing.coalesce(1))
-    return table
-
-
-def _reduce(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The reduced table, and its shape after each stage."""
-    visits = checkpoint(collapse_visits(fill_with_carry(sheet)))
-    candidates = recipes.reduction_candidates(unpack_measures(cohort_rows(visits)))
-    reduced = project(candidates, [VISIT, *recipes.reduced_columns(candidates)])
-
-    # Per stage: the stage whose rows it has, and its columns.
-    stages = {
-        "raw": ("raw", SHEET_COLUMNS),
-        "complete": ("complete", SHEET_COLUMNS),
-        "not_early": ("not_early", SHEET_COLUMNS),
-        "cohort": ("cohort", without(SHEET_COLUMNS, [WINDOW])),
-        "candidates": ("cohort", candidates.columns),
-        "reduced": ("cohort", reduced.columns),
-    }
-    shapes, before = [], set(SHEET_COLUMNS)
-    for stage, (rows_of, columns) in stages.items():
-        shapes.append((len(shapes), stage, rows_of, len(columns), len(before ^ set(columns))))
-        before = set(columns)
-    row_counts = (
-        stage_counts(visits, F.lit(True))
-        .where(F.col("stage") != "raw")
-        .select(F.col("stage").alias("rows_of"), "n_rows")
-        .union(sheet.agg(F.lit("raw"), F.count("*")))
-    )
-    schema = "stage_no int, stage string, rows_of string, n_columns int, n_changed_columns int"
-    report = small_table(sheet.sparkSession, shapes, schema).join(row_counts, "rows_of")
-    return reduced, report.select("stage_no", "stage", "n_rows", "n_columns", "n_changed_columns")

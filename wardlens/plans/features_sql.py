@@ -1,6 +1,6 @@
-"""What the jobs of :mod:`wardlens.plans.features` return for a cohort with visits, in plain SQL."""
+"""What the jobs of :mod:`wardlens.plans.features` return, given both outcomes, in plain SQL."""
 
-from wardlens.plans.recipes_sql import FULL_STUDY_SETS, ONE_HOT_SETS, REDUCTION
+from wardlens.plans.recipes_sql import FULL_STUDY_SETS, REDUCTION
 from wardlens.plans.sheet_sql import (
     CARRIED_FILL,
     MEDIAN_SET_CELLS,
@@ -29,48 +29,6 @@ _MEANS = [
 _ENCODED = ("gender", "age_percentil", "age_above65")
 _PROFILE = f"{', '.join(HISTORY_FLAGS)}, {each('{0}_diff_rel', VITALS)}, icu"
 
-
-def _class_means(sets: str, *names: str) -> str:
-    return f"""
-    WITH {SHEET}, {OWN_FILL}, {sets}
-    SELECT feature_set, column_name AS feature, count(*) AS n_rows,
-           avg(value) FILTER (icu = 0) AS mean_icu_0, avg(value) FILTER (icu = 1) AS mean_icu_1
-    FROM set_cells WHERE column_name <> 'icu' AND feature_set IN ({each("'{0}'", names)})
-    GROUP BY ALL"""
-
-
-FIVE_FEATURE_SETS = _class_means(
-    FULL_STUDY_SETS, "uncorrelated", "median", "clinical", "mean_diff", "mean"
-)
-
-ONEHOT_FEATURE_SETS = _class_means(ONE_HOT_SETS, "uncorrelated", "median", "clinical")
-
-CURATED_CUT_SETS = _class_means(FULL_STUDY_SETS, "median_cut", "separating")
-
-REDUCED_FEATURE_TABLE = f"""
-    WITH {SHEET}, {CARRIED_FILL}, {REDUCTION}
-    SELECT {VISIT}, column_name AS feature, value FROM reduced"""
-
-REDUCTION_STAGE_SHAPES = f"""
-    WITH {SHEET}, {CARRIED_FILL}, {REDUCTION}
-    SELECT 0 AS stage_no, 'raw' AS stage, count(*) AS n_rows, 231 AS n_columns,
-           0 AS n_changed_columns FROM sheet
-    UNION ALL SELECT 1, 'complete', count(*), 231, 0 FROM carried_complete
-    UNION ALL SELECT 2, 'not_early', count(*), 231, 0 FROM carried_not_early
-    UNION ALL SELECT 3, 'cohort', count(*), 230, 1 FROM carried_cohort
-    UNION ALL SELECT 4, 'candidates', count(*), 64, 168 FROM carried_cohort
-    UNION ALL SELECT 5, 'reduced', (SELECT count(*) FROM carried_cohort), 1 + count(*)::INT,
-                     63 - count(*)::INT FROM kept"""
-
-COMBINED_FEATURE_TABLE = f"""
-    WITH {SHEET}, {OWN_FILL}, {CARRIED_FILL}, {ONE_HOT_SETS}, {REDUCTION}
-    SELECT {VISIT}, column_name AS feature,
-           CASE WHEN r.column_no IS NULL THEN 'left' WHEN l.column_no IS NULL THEN 'right'
-                ELSE 'both' END AS side,
-           coalesce(l.value, r.value) AS value
-    FROM median_cut l FULL JOIN reduced r USING ({VISIT}, column_name)
-    WHERE {VISIT} IN (SELECT {VISIT} FROM cohort INTERSECT SELECT {VISIT} FROM carried_cohort)"""
-
 JOINED_FEATURE_TABLE = f"""
     WITH {SHEET}, {CARRIED_FILL}, {REDUCTION}
     SELECT {VISIT}, {PATIENT}, [{", ".join(_MEANS)}] AS measures, icu, bloodpressure_arterial_mean,
