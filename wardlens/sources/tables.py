@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.schema import TABLE_SCHEMAS
 
 BYTES_PER_MICRO_BATCH = 16 << 30
+MAX_SPREAD = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,13 +26,15 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of a few small files to all cores, before work that costs more than a shuffle.
+    """Deal a scan of a few small files to more cores, before work that costs more than a shuffle.
 
     Such files may be single row groups that only one task can read. Larger input is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, key) if is_small else scan
+    partitions = scan.rdd.getNumPartitions()
+    if len(scan.inputFiles()) >= cores or not 0 < partitions <= cores:
+        return scan
+    return scan.repartition(min(cores, MAX_SPREAD * partitions), key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

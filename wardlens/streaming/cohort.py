@@ -9,7 +9,7 @@ from wardlens.operators.cohort import packed_own_fill_cohort, shows_early_admiss
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.runtime import broadcast_if_small, checkpoint
 from wardlens.schema import ROW_NO, VISIT
-from wardlens.sources.tables import stream_table
+from wardlens.sources.tables import spread_if_small, stream_table
 from wardlens.sources.upserts import REMOVED
 from wardlens.sources.workspace import Workspace
 from wardlens.streaming.runner import keep_current
@@ -30,7 +30,8 @@ def stream_first_window_cohort(
 
     def revised_visits(batch: DataFrame, version: int) -> DataFrame:
         name = f"batch-{version:012d}"
-        rows = arrived.table(name, lambda: batch.withColumn("batch", F.lit(name)))
+        named = spread_if_small(batch, ROW_NO).withColumn("batch", F.lit(name))
+        rows = arrived.table(name, lambda: named)
         touched = checkpoint(rows.select(VISIT).distinct())
         if len(arrived.names("batch-")) > 1:
             rows = _all_rows_of(touched, arrived, name)
