@@ -91,3 +91,10 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
     parts = format_conversations(turns, turns_per_part=10).select("part", parsed).collect()
     texts = list(map(str, range(25)))
     assert dict(parts) == {0: texts[:10], 1: texts[10:20], 2: texts[20:]}
+
+
+def test_the_loss_mask_of_a_long_conversation_covers_each_answer_once(spark):
+    texts = [f"😀é### {at}" * (at % 40) for at in range(3000)]
+    rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)]
+    formatted = format_conversations(table(spark, rows, TURNS))
+    assert formatted.select(text_under_loss()).first()[0] == "".join(texts[1::2])

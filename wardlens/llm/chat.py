@@ -14,9 +14,10 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.columns import text_or_empty
+from wardlens.llm.columns import let, text_or_empty
 
 ESCAPE = "\\"
+BLOCK_CHARS = 1024
 
 
 class Escaping(IntEnum):
@@ -170,12 +171,16 @@ def format_conversations(
 def text_under_loss(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """What an example's ``loss_spans`` cover in ``formatted``, unescaped and joined."""
 
-    def covered(span: Column) -> Column:
-        length = (span["end"] - span["start"]).cast("int")
-        written = F.col("formatted").substr((span["start"] + 1).cast("int"), length)
-        return template.text.unescape(written)
+    def covered(blocks: Column, span: Column) -> Column:
+        start, end = span["start"].cast("int"), span["end"].cast("int")
+        first, last = ((at / BLOCK_CHARS).cast("int") for at in (start, end))
+        nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return template.text.unescape(nearby.substr(start % BLOCK_CHARS + 1, end - start))
 
-    return F.array_join(F.transform("loss_spans", covered), "")
+    # A code point is found by counting from the start, so each span starts from its own block.
+    blocks = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+    texts = let(blocks, lambda cut: F.transform("loss_spans", lambda span: covered(cut, span)))
+    return F.array_join(texts, "")
 
 
 def _in_order(value: Column) -> Column:
