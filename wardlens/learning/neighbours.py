@@ -2,8 +2,11 @@
 
 k-means divides the rows into cells. A row is sent only to the cells that can hold its neighbours,
 and each cell answers with at most k of them. The exact search looks in the row's own cell first and
-then in every cell whose bounding box is nearer than the k-th neighbour so far. The approximate
-search looks in the few cells with the nearest centres.
+then in every cell whose bounding box and border are nearer than the k-th neighbour so far. The
+approximate search looks in the few cells with the nearest centres.
+
+Small cells prune best, but each would cost a copy of the query. So neighbouring cells form a
+region, and a query travels once per region with the list of its cells there.
 
 Equal distances go to the lower ``id``. A row is never its own neighbour.
 """
@@ -22,17 +25,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
+from wardlens.functions.arrow import contiguous, from_blobs, to_blobs, to_matrix, to_vector
 from wardlens.functions.expressions import literal, lookup
 from wardlens.learning.samples import Fit, Samples
 from wardlens.operators.ranking import first_per_group, random_rows
 from wardlens.operators.tasks import map_batches
 from wardlens.runtime import checkpoint, concurrently, small_table
 
-# A task compares at most this many members of a cell with this many queries.
+# A task compares at most this many members of a region with this many queries.
 TILE_ROWS = 8_000
+CELLS_PER_REGION = 16
 MATRIX_CELLS = 1 << 20
-MAX_CENTRE_VALUES = 4_000_000
 KMEANS_ITERATIONS = 5
 
 # The approximate search probes as many cells as give this recall on a trial of exact searches.
@@ -89,10 +92,11 @@ class CellIndex:
     """The sample rows, assigned to cells by the features of one fit.
 
     Searches return ``MATCH_SCHEMA`` and ``neighbour_no``, which counts from 1 by distance.
+    ``pairs_compared`` adds up the distances that they compute.
     """
 
     def __init__(self, samples: Samples, fit: Fit, k: int, tile_rows: int = TILE_ROWS) -> None:
-        self.k, self.tile_rows = k, tile_rows
+        self.k, self.tile_rows, self.pairs_compared = k, tile_rows, 0
         rows = samples.rows.withColumn("x", fit.values())
         self.centres = _centres(rows, samples.n_rows, len(fit.features), fit.seed)
         self.points = checkpoint(_assign(rows, self.centres))
@@ -106,14 +110,22 @@ class CellIndex:
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The k nearest training rows of each query, which is a point with a ``split``."""
-        low, high = self.low, self.high
+        centres, low, high = self.centres, self.low, self.high
+        # Room for the rounding of squared distances, by which the cells were assigned too.
+        slack = 1e-9 * (1 + (np.maximum(-low, high).max(axis=0, initial=0) ** 2).sum())
 
         def within_reach(x: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
             gaps = np.zeros((len(x), len(low)))
             for values, lows, highs in zip(x.T[:, :, None], low.T, high.T):
                 gaps += np.maximum(np.maximum(lows - values, values - highs), 0) ** 2
-            chosen = np.sqrt(gaps) * (1 - 1e-9) <= to_vector(batch["reach"])[:, None]
-            chosen[np.arange(len(x)), to_vector(batch["cell"])] = False
+            reach, own = to_vector(batch["reach"])[:, None], to_vector(batch["cell"])
+            chosen = np.sqrt(gaps) * (1 - 1e-9) <= reach
+            # A cell lies wholly behind the plane halfway between its centre and the query's own.
+            to_centres = _squared_distances(x, centres)
+            lead = to_centres - np.take_along_axis(to_centres, own[:, None], axis=1)
+            apart = np.sqrt(_squared_distances(centres[own], centres) + slack)
+            chosen &= lead - slack <= 2 * apart * reach
+            chosen[np.arange(len(x)), own] = False
             return chosen
 
         unlimited = F.lit(float("inf"))
@@ -157,14 +169,18 @@ class CellIndex:
 
     def _search(self, queries: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Meet queries with the members of their ``cells``, in tiles bounded on both sides."""
-        probes = queries.selectExpr("id", "label", "split", "x", "reach", "explode(cells) AS cell")
-        n_probes = np.zeros(len(self.sizes))
-        for cell, count in probes.groupBy("cell").count().collect():
+        n_probes = np.zeros(len(self.sizes), np.int64)
+        for cell, count in queries.select(F.explode("cells")).groupBy("col").count().collect():
             n_probes[cell] = count
+        self.pairs_compared += int(n_probes @ self.sizes.astype(float))
+
+        def region(cell: Column) -> Column:
+            return (cell / CELLS_PER_REGION).cast("int")
 
         def tile_count(rows_per_cell: np.ndarray) -> Column:
-            counts = np.maximum(np.ceil(rows_per_cell / self.tile_rows), 1).astype(int)
-            return lookup(counts.tolist(), F.col("cell"), "int")
+            rows = np.add.reduceat(rows_per_cell, range(0, len(rows_per_cell), CELLS_PER_REGION))
+            counts = np.maximum(np.ceil(rows / self.tile_rows), 1).astype(int)
+            return lookup(counts.tolist(), F.col("region"), "int")
 
         tiles = {"query_tile": tile_count(n_probes), "member_tile": tile_count(self.sizes)}
 
@@ -172,11 +188,17 @@ class CellIndex:
             return (
                 df.withColumn(own, F.pmod(F.hash("id"), tiles[own]))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), tiles[other] - 1)))
-                .groupBy("cell", *tiles)
+                .groupBy("region", *tiles)
             )
 
+        probes = (
+            queries.select("id", "label", "split", "x", "reach", "cells")
+            .withColumn("region", F.explode(F.array_distinct(F.transform("cells", region))))
+            .withColumn("cells", F.filter("cells", lambda cell: region(cell) == F.col("region")))
+        )
         # Both sides stem from the same points, so one needs columns of its own.
         k, members = self.k, self.members.toDF(*self.members.columns)
+        members = members.withColumn("region", region(F.col("cell")))
         matches = (
             tiled(probes, "query_tile", "member_tile")
             .cogroup(tiled(members, "member_tile", "query_tile"))
@@ -190,13 +212,22 @@ class CellIndex:
 
 
 def _centres(rows: DataFrame, n_rows: int, width: int, seed: int) -> np.ndarray:
-    """About a quarter of the square root of ``n_rows`` cell centres, within a fixed size bound."""
-    n_cells = min(math.isqrt(n_rows) // 4, MAX_CENTRE_VALUES // max(width, 1))
+    """About twice the square root of ``n_rows`` cell centres, near ones next to each other."""
+    n_cells = min(2 * math.isqrt(n_rows), n_rows)
     if n_cells < 2 or not width:
         return np.zeros((1, width))
     kmeans = KMeans(k=n_cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed)
     vectors = rows.select(array_to_vector(F.col("x")).alias("features"))
-    return np.array(kmeans.fit(vectors).clusterCenters())
+    return _in_regions(np.array(kmeans.fit(vectors).clusterCenters()))
+
+
+def _in_regions(centres: np.ndarray) -> np.ndarray:
+    """Order centres by halving them along their widest feature, down to single regions."""
+    if len(centres) <= CELLS_PER_REGION:
+        return centres
+    ordered = centres[centres[:, centres.var(axis=0).argmax()].argsort()]
+    half = math.ceil(len(centres) / (2 * CELLS_PER_REGION)) * CELLS_PER_REGION
+    return np.concatenate([_in_regions(ordered[:half]), _in_regions(ordered[half:])])
 
 
 def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -261,9 +292,20 @@ def _with_cells(queries: DataFrame, choose: CellChoice, n_cells: int) -> DataFra
 
 
 def _match_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each query's k nearest admissible members that lie within its reach."""
+    """The matches of a region's queries, cell by cell."""
     if not queries.num_rows or not members.num_rows:
         return pa.table({})
+    lists, homes = contiguous(queries["cells"]), to_vector(members["cell"])
+    cells, askers = to_vector(lists.flatten()), to_vector(lists.value_parent_indices())
+    found = [
+        _match_cell(queries.take(askers[cells == cell]), members.filter(homes == cell), k)
+        for cell in np.intersect1d(cells, homes)
+    ]
+    return pa.concat_tables(found) if found else pa.table({})
+
+
+def _match_cell(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each query's k nearest admissible members that lie within its reach."""
     ids, points = to_vector(members["id"]), from_blobs(members["x"])
     # One more row, of no member being held out, is the one that NO_SPLIT selects.
     held_out = np.pad(to_matrix(members["held_out"]).T, ((0, 1), (0, 0)))
