@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -13,6 +15,7 @@ from wardlens.learning.estimators import INTERCEPT, EstimatorLearner, logistic_c
 from wardlens.learning.forest import Forest
 from wardlens.learning.linear import KernelSvm, Logistic
 from wardlens.learning.neighbours import CellIndex, NearestNeighbours
+from wardlens.plans.settings import CLASSIFIERS
 from wardlens.runtime import concurrently
 
 N_ROWS = 600
@@ -78,7 +81,9 @@ def nearest(x, row, allowed, k=5) -> list[int]:
     return sorted((i for i in np.flatnonzero(allowed) if i != row), key=distances.__getitem__)[:k]
 
 
-def test_batched_logistic_fits_reach_their_own_optima(samples, data):
+@pytest.mark.parametrize("merged_together", [64, 2], ids=["one merge", "two levels"])
+def test_batched_logistic_fits_reach_their_own_optima(samples, data, monkeypatch, merged_together):
+    monkeypatch.setattr("wardlens.learning.samples.MERGED_TOGETHER", merged_together)
     x, labels, held_out = data
     fits = [samples.fit(), samples.fit(["x2", "x0"], split=1)]
     scored = scores_of(Logistic().score(samples, fits))
@@ -102,9 +107,9 @@ def test_logistic_coefficients_reach_the_optimum_or_are_absent(spark, samples, d
     [
         (KernelSvm, 0.96),
         (lambda: BoostedTrees(trees=4, max_depth=4), 0.93),
-        (lambda: EstimatorLearner(LinearSVC(maxIter=5), threshold=0.0), 0.65),
+        (lambda: EstimatorLearner(partial(LinearSVC, maxIter=5), threshold=0.0), 0.65),
     ],
-    ids=["kernel machine", "boosted by MLlib", "any estimator"],
+    ids=["kernel machine", "boosted trees", "any estimator"],
 )
 def test_learners_find_the_ring_in_unseen_rows(samples, data, make_learner, least_auc):
     learner = make_learner()
@@ -124,7 +129,7 @@ def test_boosting_by_histograms_equals_trying_every_cut(spark, data):
         assert scores[trains] == pytest.approx(expected[trains])
 
 
-def test_boosting_in_tasks_finds_the_ring_in_unseen_rows(samples, data):
+def test_a_hundred_boosted_trees_find_the_ring_in_unseen_rows(samples, data):
     fits = [samples.fit(split=split) for split in (0, 1)]
     scored = scores_of(BoostedTrees().score(samples, fits)).query("fit == 1")
     assert scored.id.tolist() == np.flatnonzero(data[2][:, 1]).tolist()
@@ -158,6 +163,16 @@ def test_exact_neighbours_break_ties_by_id_among_many_copies(spark):
     assert got.neighbour.to_numpy().reshape(450, 5).tolist() == expected
 
 
+def test_the_share_of_pairs_compared_falls_as_rows_grow(spark):
+    x, shares = np.random.default_rng(10).normal(size=(4000, 6)), []
+    for n_rows in (400, 4000):
+        rows = samples_from(spark, x[:n_rows], np.zeros(n_rows, int))
+        index = CellIndex(rows, rows.fit(), k=5)
+        index.exact(index.everyone())
+        shares.append(index.pairs_compared / n_rows**2)
+    assert shares[1] < min(0.6 * shares[0], 0.3)
+
+
 def test_neighbours_vote_only_from_training_rows(samples, data):
     x, labels, held_out = data
     fits = [samples.fit(split=split) for split in (0, 1)]
@@ -186,3 +201,21 @@ def test_every_learner_copes_with_one_class_and_with_no_training_rows(spark):
     jobs = [lambda learner=learner: scores_of(learner.score(rows, fits)) for learner in learners]
     for learner, scored in zip(learners, concurrently(spark, jobs)):
         assert (scored.score > learner.threshold).tolist() == [True, False, False, False], learner
+
+
+def test_no_learner_learns_from_held_out_rows(spark, samples, data):
+    x, labels, held_out = data
+    altered = held_out[:, 0] & (np.arange(N_ROWS) % 2 == 0)
+    disguised = samples_from(spark, x + 9 * altered[:, None], labels ^ altered, held_out)
+    learners = {**CLASSIFIERS, "logistic": Logistic()}
+
+    def untouched_scores(learner, rows) -> np.ndarray:
+        scored = scores_of(learner.score(rows, [rows.fit()]))
+        return scored.score[~altered[scored.id]].to_numpy()
+
+    before, after = (
+        concurrently(spark, [partial(untouched_scores, each, rows) for each in learners.values()])
+        for rows in (samples, disguised)
+    )
+    for name, first, second in zip(learners, before, after):
+        assert first == pytest.approx(second, abs=1e-7), name

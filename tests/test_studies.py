@@ -8,18 +8,19 @@ from functools import partial
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_table, pairwise_auc
+from tests.support import assert_same_table, pairwise_auc, scores_of
 from wardlens.learning import validation
 from wardlens.learning.boosting import BoostedTrees
-from wardlens.learning.cart import TreeRules
-from wardlens.learning.forest import Forest
-from wardlens.plans import experiments, preparation, report, studies
+from wardlens.learning.forest import Forest, ForestModel
+from wardlens.learning.trees import TreeRules
+from wardlens.plans import experiments, models, preparation, report, studies
 from wardlens.plans.settings import CLASSIFIERS, StudySettings
 from wardlens.runtime import concurrently
+from wardlens.sources.workspace import Workspace
 
 TRIAL = StudySettings(
     classifiers={
-        **{name: CLASSIFIERS[name] for name in ("tree", "bayes", "svm")},
+        **{name: CLASSIFIERS[name] for name in ("tree", "neighbours", "bayes", "svm")},
         "forest": Forest(20),
         "boosted": BoostedTrees(trees=10),
     },
@@ -67,7 +68,8 @@ def test_holdouts_rate_every_set_on_a_quarter_and_add_the_medians(results, job):
 def test_cross_validation_rates_every_classifier_on_every_set(results):
     scores = results[experiments.kfold_classifier_comparison]
     auc = scores.pivot(index="feature_set", columns="model", values="auc_median")
-    assert auc.shape == (5, len(TRIAL.classifiers))
+    assert auc.shape == (5, 6) and scores.notna().all(axis=None)
+    assert auc.pop("neighbours").between(0.55, 0.97).all()
     assert auc.pop("tree").between(0.55, 0.8).all()
     assert auc.stack().between(0.7, 0.97).all()
 
@@ -78,6 +80,18 @@ def test_the_grid_surface_has_a_row_per_feature_count(results):
     assert surface.depth_2[1] < surface.depth_5[8]
 
 
+def test_the_grid_search_stores_its_best_point_refitted(spark, odd_dir, tmp_path):
+    grid = experiments.forest_grid_search(spark, odd_dir, tmp_path, TRIAL)
+    best = grid.where("is_best").first()
+    sets = models.cohort_sets(spark, odd_dir, ["median_cut"])
+    everyone = validation.holdout_samples(sets)
+    forest = Forest(TRIAL.forest.trees, TreeRules(best.max_depth, best.max_features))
+    expected = scores_of(forest.score(everyone, [everyone.fit()], all_rows=True))
+    stored = ForestModel.load(Workspace(spark, tmp_path / "model"))
+    assert scores_of(stored.score(everyone)).equals(expected)
+    assert (~expected.held_out).sum() == best.n_train
+
+
 @pytest.mark.parametrize("job", STUDIES)
 def test_studies_report_consistent_scores(results, job):
     scores = results[job]

@@ -1,4 +1,4 @@
-"""The splitter against brute force, and forests at sizes below and above that of one task."""
+"""Tree growing against brute force, and ensembles however their work is spread."""
 
 from __future__ import annotations
 
@@ -10,18 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import pairwise_auc, samples_from, scores_of
-from wardlens.learning import forest as forests
-from wardlens.learning.branches import Scope
-from wardlens.learning.cart import (
-    ALL_FEATURES,
-    LEAF,
-    Splitter,
-    TreeRules,
-    bootstrap_weights,
-    scramble,
-)
-from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
+from wardlens.learning import ensembles
+from wardlens.learning.boosting import BoostedTrees
+from wardlens.learning.ensembles import Scope
+from wardlens.learning.estimators import RiskForest
 from wardlens.learning.forest import Forest, ForestModel
+from wardlens.learning.trees import BinnedRows, TreeRules, bootstrap_weights, tree_keys
 from wardlens.sources.workspace import Workspace
 
 N_ROWS = 1500
@@ -32,60 +26,50 @@ def impurity(labels, weights) -> float:
     return positive * (total - positive) / total
 
 
-def check_node(tree, node, x, labels, weights, rules, depth=0) -> None:
+def check_node(nodes, at, x, labels, weights, rules, depth=0) -> None:
     """Every split is the best there is, and every leaf has a reason to be one."""
-    assert (tree.weight[node], tree.positive[node]) == (weights.sum(), weights @ labels)
+    feature, threshold, step, value = nodes[at]
+    assert value == pytest.approx(weights @ labels / max(weights.sum(), 1), abs=1e-6)
 
     def after(side):
         return impurity(labels[side], weights[side]) + impurity(labels[~side], weights[~side])
 
     options = [after(column <= value) for column in x.T for value in np.unique(column)[:-1]]
-    may_split = rules.may_split(len(x), weights.sum(), weights @ labels, depth) and bool(options)
-    assert (tree.feature[node] != LEAF) == may_split
-    if may_split:
-        left = x[:, tree.feature[node]] <= tree.threshold[node]
-        if rules.max_features == ALL_FEATURES:
-            assert after(left) == pytest.approx(min(options), rel=1e-5, abs=1e-4)
-        for child, side in enumerate((left, ~left), start=tree.left[node]):
-            check_node(tree, child, x[side], labels[side], weights[side], rules, depth + 1)
+    may_split = len(set(labels)) == 2 and len(x) >= rules.min_split and depth < rules.max_depth
+    assert (step > 0) == (may_split and bool(options))
+    if step:
+        left = x[:, feature] <= threshold
+        if rules.max_features == x.shape[1]:
+            assert after(left) == pytest.approx(min(options))
+        for child, side in enumerate((left, ~left), start=at + step):
+            check_node(nodes, child, x[side], labels[side], weights[side], rules, depth + 1)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 10_000),
-    n_rows=st.integers(1, 60),
+    n_rows=st.integers(0, 60),
     levels=st.integers(1, 12),
     rules=st.builds(
         TreeRules,
         max_depth=st.integers(1, 30),
-        max_features=st.sampled_from([1, 3, ALL_FEATURES]),
+        max_features=st.sampled_from([1, 3, 4]),
         min_split=st.integers(2, 6),
     ),
 )
-def test_the_splitter_finds_the_best_cuts(seed, n_rows, levels, rules):
+def test_trees_make_the_best_cuts(seed, n_rows, levels, rules):
     rng = np.random.default_rng(seed)
     x = rng.integers(0, [1, 2, levels, levels], (n_rows, 4)).astype(np.float32)
-    labels, keys = rng.integers(0, 2, n_rows), scramble(seed, np.arange(3))
+    labels, keys = rng.integers(0, 2, n_rows), tree_keys(seed, range(3))
     weights = bootstrap_weights(keys, np.arange(n_rows))
-    trees = Splitter(x, labels, rules, seed).grow(weights, keys, 0)
+    nodes = BinnedRows(x, 12).grow(rules, keys, weights * labels, weights)
     for root, weight in enumerate(weights):
         drawn = weight > 0
-        check_node(trees, root, x[drawn], labels[drawn], weight[drawn], rules)
-
-
-def test_the_splitter_copes_with_counts_and_ranks_beyond_sixteen_bits():
-    rng, n = np.random.default_rng(0), 70_000
-    x = np.column_stack([rng.permutation(n), rng.permutation(n)]).astype(np.float32)
-    labels = ((x[:, 1] > 66_000) ^ (rng.random(n) < 0.05)).astype(np.int32)
-    rules = TreeRules(max_depth=200, max_features=ALL_FEATURES)
-    tree = Splitter(x, labels, rules, 0).grow(np.ones((1, n), np.int64), scramble(0), 0)
-    leaf = tree.descend(x, np.arange(n), np.zeros(n, int))
-    assert (tree.feature[0], tree.threshold[0]) == (1, pytest.approx(66_000, abs=10))
-    assert (tree.positive[leaf] / tree.weight[leaf] == labels).all()
+        check_node(nodes, root, x[drawn], labels[drawn], weight[drawn], rules)
 
 
 def test_bootstrap_weights_are_poisson_with_mean_one():
-    weights = bootstrap_weights(scramble(1, np.arange(20)), np.arange(-5000, 5000))
+    weights = bootstrap_weights(tree_keys(1, range(20)), np.arange(-5000, 5000))
     figures = (weights.mean(), weights.var(), (weights == 0).mean())
     assert figures == pytest.approx((1, 1, np.exp(-1)), abs=0.01)
 
@@ -97,7 +81,7 @@ def data():
     x = rng.normal(size=(N_ROWS, 6)).round(2)
     x[::3] = 0.25
     labels = (x[:, 1] - x[:, 4] + rng.normal(0, 0.3, N_ROWS) > 0).astype(int)
-    return x, labels, rng.random((N_ROWS, 1)) < 0.25
+    return x, labels, rng.random((N_ROWS, 2)) < 0.25
 
 
 @pytest.fixture(scope="module")
@@ -105,9 +89,8 @@ def samples(spark, data):
     return samples_from(spark, *data)
 
 
-@pytest.mark.parametrize("task_rows", [N_ROWS, 400], ids=["one branch", "crowns"])
-def test_a_forest_generalises_and_scores_the_same_once_saved(spark, samples, tmp_path, task_rows):
-    forest, fit = Forest(12, TreeRules(max_features=4), task_rows), samples.fit()
+def test_a_forest_generalises_and_scores_the_same_once_saved(spark, samples, tmp_path):
+    forest, fit = Forest(12, TreeRules(max_features=4)), samples.fit()
     direct = scores_of(forest.score(samples, [fit], all_rows=True))
     unseen = direct[direct.held_out]
     assert len(direct) == N_ROWS
@@ -115,46 +98,48 @@ def test_a_forest_generalises_and_scores_the_same_once_saved(spark, samples, tmp
     assert direct.score[::3].nunique() == 1
 
     forest.train(samples, fit).save(Workspace(spark, tmp_path))
-    model = replace(ForestModel.load(Workspace(spark, tmp_path)), task_rows=300)
-    assert scores_of(model.score(samples)).equals(direct)
-    ranking = model.importances().orderBy("place").collect()
-    assert {row.feature for row in ranking[:2]} == {"x1", "x4"}
-    assert sum(row.importance for row in ranking) == pytest.approx(1)
+    assert scores_of(ForestModel.load(Workspace(spark, tmp_path)).score(samples)).equals(direct)
+
+
+@pytest.mark.parametrize("learner", [Forest(35), BoostedTrees(8)], ids=["forest", "boosted"])
+def test_scores_depend_neither_on_task_sizes_nor_on_other_fits(samples, learner, monkeypatch):
+    fit = samples.fit(seed=3)
+    alone = scores_of(learner.score(samples, [fit]))
+    for name, size in {"TASK_ENTRIES": 10_000, "ARRAY_ENTRIES": 500, "WAVE_BYTES": 200_000}.items():
+        monkeypatch.setattr(ensembles, name, size)
+    others = [samples.fit(["x1", "x0"], split=1), samples.fit(seed=4)]
+    among_others = scores_of(learner.score(samples, [*others, fit])).query("fit == 2")
+    assert among_others.score.tolist() == alone.score.tolist()
+
 
+def test_rows_are_scored_in_place_and_not_copied_per_tree(spark, samples, capsys):
+    Forest(12).score(samples, [samples.fit()]).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    groves = Forest(1000).train(samples, samples.fit()).groves
+    assert groves.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
-def test_crowns_count_their_rows_and_leave_only_copies_oversized(samples, data):
+
+def test_the_training_bound_limits_the_rows_learnt_from_but_not_those_scored(spark, samples, data):
     x, labels, held_out = data
-    rules = TreeRules(max_features=ALL_FEATURES, bootstrap=False)
-    seedling = Grove.planted(0, samples.fit(), rules, range(1), N_ROWS)
-    (grove,) = grow_crowns(samples, [seedling], bin_edges(samples), task_rows=400)
-    branches = grove.branches(x)
-    for branch in np.unique(branches):
-        inside = branches == branch
-        assert grove.rows[branch] == inside.sum()
-        assert grove.crown.positive[branch] == labels[inside & ~held_out[:, 0]].sum()
-        assert inside.sum() <= 400 or len(np.unique(x[inside & ~held_out[:, 0]], axis=0)) == 1
-
-
-@pytest.mark.parametrize("task_rows", [N_ROWS, 700], ids=["one branch", "crowns"])
-def test_a_deep_forest_cut_off_is_the_shallow_forest(samples, task_rows, monkeypatch):
-    deep, fit = Forest(4, TreeRules(max_depth=3), task_rows), samples.fit()
+    drawn = np.isin(np.arange(N_ROWS), samples.at_most(500).toPandas().id)
+    assert 450 < drawn.sum() < 550
+    relabelled = samples_from(spark, x, labels ^ ~drawn, held_out)
+    first, second = (
+        scores_of(Forest(12, training_rows=500).score(rows, [rows.fit()], all_rows=True))
+        for rows in (samples, relabelled)
+    )
+    assert len(first) == N_ROWS and first.score.tolist() == second.score.tolist()
+
+
+def test_a_deep_forest_cut_off_is_the_shallow_forest(samples):
+    deep, fit = Forest(4, TreeRules(max_depth=3)), samples.fit()
     by_depth = scores_of(deep.vote(samples, [(fit, deep.rules)], Scope.HELD_OUT, [1, 2, 3]))
-    # Growing the shallow forests in two waves must make no difference either.
-    monkeypatch.setattr(forests, "WAVE_ROWS", 2 * N_ROWS)
     for depth in (1, 2):
         shallow = scores_of(replace(deep, rules=TreeRules(max_depth=depth)).score(samples, [fit]))
         assert shallow.held_out.all()
         assert by_depth[by_depth.depth == depth].score.tolist() == shallow.score.tolist()
 
 
-def test_scores_ignore_held_out_labels_and_storage(spark, samples, data):
-    x, labels, held_out = data
-    disguised = samples_from(spark, x, labels ^ held_out[:, 0], held_out, partitions=7)
-    first = scores_of(Forest(8).score(samples, [samples.fit()]))
-    second = scores_of(Forest(8).score(disguised, [disguised.fit()]))
-    assert first.score.tolist() == second.score.tolist()
-
-
 def test_a_rows_own_label_does_not_reach_its_out_of_bag_score(spark, data):
     x, labels, _ = data
     both = (samples_from(spark, x, given) for given in (labels, labels ^ (np.arange(N_ROWS) == 1)))
@@ -162,3 +147,12 @@ def test_a_rows_own_label_does_not_reach_its_out_of_bag_score(spark, data):
     assert first.score[1] == second.score[1]
     assert (first.score != second.score).any()
     assert 0.85 < pairwise_auc(first.label, first.score) < 0.97
+
+
+@pytest.mark.parametrize("n_rows", [0, 3], ids=["no rows", "one class"])
+def test_a_risk_forest_without_admissions_scores_zero(spark, data, n_rows, tmp_path):
+    training = samples_from(spark, data[0][:n_rows], np.zeros(n_rows, int))
+    model = RiskForest.saved(Workspace(spark, tmp_path), lambda: training)
+    rows = spark.range(2).selectExpr("id", "array_repeat(nullif(double(id), 1), 6) AS x")
+    assert dict(model.with_score(rows).collect()) == {0: 0.0, 1: None}
+    assert {row.importance for row in model.importances(spark).collect()} == {0.0}

@@ -1,136 +1,62 @@
-"""Gradient-boosted trees with logistic loss.
+"""Gradient-boosted trees with logistic loss, by Newton steps (Friedman, Hastie and Tibshirani).
 
-Boosting is sequential: a hundred trees of depth six take six hundred passes that each wait for the
-last. MLlib spreads every pass over the cluster. Only for several fits on samples below a checked
-size, where a pass costs less than scheduling it, does Spark spread the fits over tasks instead.
+A hundred trees of depth six take six hundred passes that each wait for the last, which is too many
+Spark jobs for the fifty fits of a comparison. So the fits are spread over the cluster, each on a
+bounded sample; see :mod:`wardlens.learning.ensembles`. To boost one model on all rows, give MLlib's
+``GBTClassifier`` to :class:`wardlens.learning.estimators.EstimatorLearner`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlens.learning.estimators import EstimatorLearner
-from wardlens.learning.samples import (
-    BLOCK_SCHEMA,
-    SCORED_SCHEMA,
-    TASK_ROWS,
-    Block,
-    Fit,
-    Samples,
-    blocks_of,
-)
-from wardlens.operators.tasks import TASK, dealt_groups, map_batches
+from wardlens.learning.ensembles import Planting, Scope, count_votes, grow_groves
+from wardlens.learning.samples import TRAINING_ROWS, Block, Fit, Samples
+from wardlens.learning.trees import BinnedRows, TreeRules, descend, tree_keys
+from wardlens.runtime import checkpoint
 
-BINS = 32
+BINS = 256
 LEAF_PENALTY = 1.0
-MIN_LEAF_CURVATURE = 1.0
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosted trees. The score is the probability of class 1."""
+    """Boosted trees. The score is the probability of class 1.
+
+    ``training_rows`` bounds the labelled rows that they are fitted on; every row is scored.
+    """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
-    task_rows: int = TASK_ROWS
+    training_rows: int = TRAINING_ROWS
     threshold: float = 0.5
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Boost one model per fit and score rows with it."""
-        trees, max_depth, learning_rate = self.trees, self.max_depth, self.learning_rate
-        if len(fits) == 1 or samples.n_rows > self.task_rows:
-            estimator = GBTClassifier(
-                maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, maxBins=BINS
-            )
-            return EstimatorLearner(estimator).score(samples, fits, all_rows=all_rows)
-
-        def copy_per_fit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for fit_no, block in enumerate(map(blocks_of(batch), fits)):
-                yield block.encode(**{TASK: fit_no})
-
-        def boost(rows: pa.Table) -> pa.Table:
-            fit_no, block = rows[TASK][0].as_py(), Block.decode(rows)
-            probability = _boost(block, trees, max_depth, learning_rate)
-            wanted = block.held_out | all_rows
-            return pa.table(block.where(wanted).scored(fit_no, probability[wanted]))
-
-        copies = map_batches(samples.rows, copy_per_fit, f"{TASK} int, {BLOCK_SCHEMA}")
-        return dealt_groups(copies, len(fits)).applyInArrow(boost, SCORED_SCHEMA)
-
-
-def _boost(block: Block, trees: int, max_depth: int, learning_rate: float) -> np.ndarray:
-    """Newton boosting (Friedman, Hastie and Tibshirani, 2000). Held-out rows only ride along."""
-    trains = ~block.held_out
-    cells = _histogram_cells(block.x, trains)
-    margin = np.zeros(len(cells))
-    for _ in range(trees):
-        probability = (1 + np.tanh(margin / 2)) / 2
-        slopes = np.stack([block.labels - probability, probability * (1 - probability)]) * trains
-        leaf = _grow_leaves(cells, slopes, trains, max_depth)
-        residual, curvature = (np.bincount(leaf, slope) for slope in slopes)
-        margin += learning_rate * (residual / (curvature + LEAF_PENALTY))[leaf]
-    return (1 + np.tanh(margin / 2)) / 2
-
-
-def _histogram_cells(x: np.ndarray, trains: np.ndarray) -> np.ndarray:
-    """Each value as ``feature * BINS + bin``, binned by the training rows' values or quantiles."""
-    cells = np.zeros((len(x), max(x.shape[1], 1)), np.int64)
-    for feature, column in enumerate(x.T):
-        edges = np.unique(column[trains])
-        if len(edges) >= BINS:
-            edges = np.quantile(column[trains], np.arange(BINS - 1) / (BINS - 1), method="lower")
-        cells[:, feature] = feature * BINS + np.searchsorted(edges, column)
-    return cells
-
-
-def _grow_leaves(
-    cells: np.ndarray, slopes: np.ndarray, trains: np.ndarray, max_depth: int
-) -> np.ndarray:
-    """Grow one tree level by level and return the leaf of every row."""
-    row_starts, node = np.arange(len(cells)) * cells.shape[1], np.zeros(len(cells), np.int64)
-    below = _cumulative_histograms(cells, slopes, node, trains, 1)
-    for depth in range(1, max_depth + 1):
-        cut, splits = _best_cuts(below)
-        goes_right = splits[node] & (cells.take(row_starts + (cut // BINS)[node]) > cut[node])
-        if depth < max_depth:
-            # Only the smaller child is counted; the other is what remains of its parent.
-            right_is_smaller = np.bincount(node, goes_right - 0.5, len(cut)) < 0
-            goes_right = goes_right == right_is_smaller[node]
-            smaller = _cumulative_histograms(cells, slopes, node, goes_right & trains, len(cut))
-            below = np.concatenate([below - smaller, smaller], axis=1)
-        node += goes_right * len(cut)
-    return node
-
-
-def _cumulative_histograms(
-    cells: np.ndarray, slopes: np.ndarray, node: np.ndarray, counted: np.ndarray, n_nodes: int
-) -> np.ndarray:
-    """Residual and curvature up to each bin, indexed by [slope, node, feature, bin]."""
-    shape = (n_nodes, cells.shape[1], BINS)
-    places = cells.compress(counted, axis=0)
-    places += node[counted, None] * (shape[1] * BINS)
-    amounts = slopes.compress(counted, axis=1).repeat(shape[1], axis=1)
-    sums = [np.bincount(places.ravel(), amount, math.prod(shape)) for amount in amounts]
-    return np.array(sums, np.float64).reshape(-1, *shape).cumsum(axis=-1)
-
-
-def _best_cuts(below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the last cell of the best left side and whether that split gains anything."""
-
-    def quality(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + LEAF_PENALTY)
-
-    whole = below[..., -1:]
-    above = whole - below
-    gain = quality(below) + quality(above) - quality(whole)
-    gain *= np.minimum(below[1], above[1]) >= MIN_LEAF_CURVATURE
-    gain = gain.reshape(len(gain), -1)
-    return gain.argmax(axis=1), gain.max(axis=1) > 1e-9
+        boost = partial(_boost, self.max_depth, self.learning_rate)
+        plantings = [Planting(no, fit, range(self.trees), boost) for no, fit in enumerate(fits)]
+        groves = checkpoint(grow_groves(samples, plantings, self.training_rows))
+        votes = count_votes(groves, samples, fits, Scope.ALL if all_rows else Scope.HELD_OUT)
+        probability = (1 + F.tanh(self.learning_rate * F.col("votes")[0] / 2)) / 2
+        return votes.select("fit", "id", "label", "held_out", probability.alias("score"))
+
+
+def _boost(
+    max_depth: int, learning_rate: float, block: Block, rounds: range
+) -> Iterator[tuple[np.ndarray, int]]:
+    rules = TreeRules(max_depth, max_features=block.x.shape[1], leaf_penalty=LEAF_PENALTY)
+    rows, margin = BinnedRows(block.x, BINS), np.zeros((1, len(block.x)))
+    for key in tree_keys(0, rounds)[:, None]:
+        chance = (1 + np.tanh(margin / 2)) / 2
+        nodes = rows.grow(rules, key, block.labels - chance, chance * (1 - chance))
+        leaf = np.zeros(margin.shape, int)
+        descend(nodes, block.x, leaf)
+        margin += learning_rate * nodes["value"][leaf].astype(np.float64)
+        yield nodes, 1

@@ -1,31 +1,44 @@
-"""Running any MLlib classifier through the same experiments as the built-in learners."""
+"""MLlib's classifiers: in the same experiments as the other learners, and as a saved forest."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.classification import Classifier, LogisticRegression
+from pyspark.ml.classification import (
+    Classifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.learning.samples import Fit, Samples
+from wardlens.functions.expressions import all_numbers
+from wardlens.learning.samples import TRAINING_ROWS, Fit, Samples
 from wardlens.runtime import checkpoint, concurrently, small_table
+from wardlens.sources.workspace import Workspace
 
 INTERCEPT = "(intercept)"
+DEEPEST_TREE = 30
+FOREST_PARTITION_ROWS = 5_000
+# Without this, MLlib would count the classes, and find one in a cohort without admissions.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class EstimatorLearner:
-    """Fits a copy of an MLlib classifier per fit, each spread over the whole cluster.
+    """Fits an MLlib classifier per fit, on all training rows and spread over the cluster.
 
+    ``make`` gives a new classifier, which MLlib allows only once a session is running.
     The score is the probability of class 1, or the margin if the classifier gives no probability;
     ``threshold`` should then be 0. With nothing to learn from, every score is 0.
     """
 
-    estimator: Classifier
+    make: Callable[[], Classifier]
     threshold: float = 0.5
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
@@ -44,7 +57,7 @@ class EstimatorLearner:
     def _with_score(self, training: DataFrame, wanted: DataFrame, fit: Fit) -> DataFrame:
         if not fit.features or training.isEmpty():
             return wanted.withColumn("score", F.lit(0.0))
-        estimator = self.estimator.copy()
+        estimator = self.make()
         if estimator.hasParam("seed"):
             estimator.setSeed(fit.seed)
         scored = estimator.fit(training).transform(wanted)
@@ -52,11 +65,71 @@ class EstimatorLearner:
         return scored.withColumn("score", vector_to_array(F.col(output))[1])
 
 
+@dataclass(frozen=True)
+class RiskForest:
+    """MLlib's forest of fully grown trees, for explaining and deploying one model of the cohort.
+
+    ``model`` is absent if there was nothing to learn from. Every score is then 0.
+    """
+
+    model: RandomForestClassificationModel | None
+    features: tuple[str, ...]
+    threshold: float = 0.5
+
+    @classmethod
+    def train(
+        cls, samples: Samples, trees: int = 100, seed: int = 0, training_rows: int = TRAINING_ROWS
+    ) -> RiskForest:
+        """Fit the forest on all features, and on a sample of at most ``training_rows``."""
+        if not samples.n_rows or not samples.features:
+            return cls(None, samples.features)
+        bounded = Samples(samples.at_most(training_rows), samples.features)
+        # MLlib draws its bootstrap per partition, so a fixed layout makes the forest repeatable.
+        partitions = math.ceil(min(samples.n_rows, training_rows) / FOREST_PARTITION_ROWS)
+        rows = feature_vectors(bounded, samples.fit()).repartition(partitions, "id")
+        forest = RandomForestClassifier(
+            numTrees=trees, maxDepth=DEEPEST_TREE, seed=seed, cacheNodeIds=True
+        )
+        return cls(forest.fit(rows.sortWithinPartitions("id")), samples.features)
+
+    @classmethod
+    def saved(cls, folder: Workspace, samples: Callable[[], Samples]) -> RiskForest:
+        """Read a folder's forest back, after training and saving it if it is not there."""
+        if not folder.has("features"):
+            trained = cls.train(samples())
+            if trained.model:
+                folder.files("trees", trained.model.save)
+            folder.store_list("features", trained.features)
+        load = RandomForestClassificationModel.load
+        model = load(folder.path("trees")) if folder.has("trees") else None
+        return cls(model, folder.read_list("features"))
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``x`` by its ``score``, null unless it is whole. Works on a stream."""
+        is_whole = all_numbers(F.col("x"))
+        score, kept = F.lit(0.0), rows.drop("x").columns
+        if self.model:
+            stand_in = F.array_repeat(F.lit(0.0), len(self.features))
+            whole = F.when(is_whole, F.col("x")).otherwise(stand_in)
+            rows = self.model.transform(rows.withColumn("features", array_to_vector(whole)))
+            score = vector_to_array(F.col("probability"))[1]
+        return rows.select(*kept, F.when(is_whole, score).alias("score"))
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature``'s share of the decrease in Gini impurity, and its ``place`` by that."""
+        shares = dict.fromkeys(self.features, 0.0)
+        if self.model:
+            shares.update(zip(self.features, self.model.featureImportances.toArray()))
+        ranking = sorted(shares, key=lambda name: (-shares[name], name))
+        rows = [(name, shares[name], place) for place, name in enumerate(ranking, start=1)]
+        return small_table(spark, rows, "feature string, importance double, place int")
+
+
 def feature_vectors(samples: Samples, fit: Fit) -> DataFrame:
     """A fit's view of the samples, with its ``features`` as an MLlib vector."""
     return samples.rows.select(
         "id",
-        "label",
+        F.col("label").alias("label", metadata=TWO_CLASSES),
         F.col("held_out")[fit.split].alias("held_out"),
         array_to_vector(fit.values()).alias("features"),
     )
@@ -74,7 +147,7 @@ def logistic_coefficients(samples: Samples, max_iterations: int = 2000) -> DataF
     if 0 < n_positive < n_rows:
         # MLlib averages the loss, so the penalty has to shrink with the number of rows.
         model = LogisticRegression(
-            maxIter=max_iterations, regParam=1 / n_rows, standardization=False, tol=1e-10
+            maxIter=max_iterations, regParam=1 / n_rows, standardization=False, tol=1e-9
         ).fit(rows)
         values = [*model.coefficients.toArray(), model.intercept]
         weights = list(zip([*samples.features, INTERCEPT], values))

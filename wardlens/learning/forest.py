@@ -1,52 +1,55 @@
-"""Random forests whose trees are grown, stored and applied as distributed pieces.
+"""The random forest of the experiments and studies.
 
-Nodes with many rows are split across the cluster (:mod:`wardlens.learning.crowns`), the subtrees
-below them are grown in tasks of bounded size (:mod:`wardlens.learning.branches`), and the votes of
-the trees are summed per row.
-
-MLlib's forest is not used because the studies need what it lacks: tens of thousands of fully grown
-trees in one job, votes by depth and out of bag, a minimum size for splitting a node, and a model
-that never has to fit into one process although it grows with the data.
+They need what MLlib's forest lacks: hundreds of fits in one job, votes by depth and out of bag, a
+minimum size for splitting a node, and scores that do not depend on how the rows are partitioned.
+See :mod:`wardlens.learning.ensembles` for how the work is spread.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.learning.branches import FULL_VOTE, TASKS_PER_CORE, Scope, Wave
-from wardlens.learning.cart import LEAF, TreeRules
-from wardlens.learning.crowns import Grove, bin_edges, grow_crowns
-from wardlens.learning.samples import TASK_ROWS, Fit, Samples
-from wardlens.runtime import checkpoint, small_table
+from wardlens.functions.expressions import lookup, rate
+from wardlens.learning.ensembles import (
+    LEAVES,
+    Planting,
+    Scope,
+    count_votes,
+    grow_groves,
+    task_count,
+    trees_per_array,
+)
+from wardlens.learning.samples import TRAINING_ROWS, Block, Fit, Samples
+from wardlens.learning.trees import BinnedRows, TreeRules, bootstrap_weights, tree_keys
+from wardlens.runtime import checkpoint
 from wardlens.sources.workspace import Workspace
 
-# Trees are grown in waves, which bounds the crown nodes sent to tasks and the rows of a shuffle.
-WAVE_CROWN_NODES = 2_000_000
-WAVE_ROWS = 20_000_000_000
-
-# Even a lone tree is divided among this many tasks, unless it has hardly any rows.
-FEWEST_BRANCHES = 4
-SMALLEST_CROWN_NODE = 250
+# As in MLlib's forest. Most nodes of a full tree are tiny, and more bins would mostly be empty.
+BINS = 32
+FEWEST_TREES_PER_TASK = 10
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. The score is the mean share of class 1 in the leaves that a row reaches."""
+    """A random forest. The score is the mean share of class 1 in the leaves that a row reaches.
+
+    ``training_rows`` bounds the labelled rows that it is fitted on; every row is scored.
+    """
 
     trees: int = 100
     rules: TreeRules = TreeRules()
-    task_rows: int = TASK_ROWS
+    training_rows: int = TRAINING_ROWS
     threshold: float = 0.5
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
-        """Grow a forest per fit and score rows with it, without keeping the trees."""
+        """Grow a forest per fit and score rows with it."""
         scope = Scope.ALL if all_rows else Scope.HELD_OUT
         return self.vote(samples, [(fit, self.rules) for fit in fits], scope).drop("depth")
 
@@ -60,63 +63,45 @@ class Forest:
         samples: Samples,
         variants: Sequence[tuple[Fit, TreeRules]],
         scope: Scope,
-        depths: Sequence[int] | None = None,
+        depths: Sequence[int] = LEAVES,
     ) -> DataFrame:
         """Score with one forest per variant, cut off at each of ``depths``.
 
         A tree cut off at a depth is the tree that would have been grown to that depth, so one deep
         forest stands for all shallower ones.
         """
-        return _scores(wave.grow_and_vote(scope, depths) for wave in self._waves(samples, variants))
+        groves, depths = checkpoint(self._groves(samples, variants)), sorted(set(depths))
+        fits = [fit for fit, _ in variants]
+        return _mean_votes(count_votes(groves, samples, fits, scope, depths), depths)
 
     def train(self, samples: Samples, fit: Fit) -> ForestModel:
-        """Grow one forest and keep its trees."""
-        waves = enumerate(self._waves(samples, [(fit, self.rules)]))
-        parts = (checkpoint(wave.grow()).withColumn("wave", F.lit(no)) for no, wave in waves)
-        features = tuple(samples.features[place] for place in fit.features)
-        return ForestModel(reduce(DataFrame.union, parts), features, self.task_rows)
-
-    def _waves(self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]) -> Iterator[Wave]:
-        n_rows, task_rows = samples.n_rows, self.task_rows
-        if all(fit.features for fit, _ in variants):
-            fair_share = math.ceil(n_rows * self.trees * len(variants) / FEWEST_BRANCHES)
-            task_rows = min(task_rows, max(fair_share, SMALLEST_CROWN_NODE))
-        elif n_rows > task_rows:
-            raise ValueError("A forest needs at least one feature")
-        needs_crowns = n_rows > task_rows
-        cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-        size = 1 if needs_crowns else math.ceil(self.trees / _groves_per_fit(len(variants), cores))
-
-        groves: list[Grove] = []
-        for fit_no, (fit, rules) in enumerate(variants):
-            for first in range(0, self.trees, size):
-                trees = range(first, min(first + size, self.trees))
-                groves.append(Grove.planted(fit_no, fit, rules, trees, n_rows))
-        if not needs_crowns:
-            yield Wave(samples, groves, task_rows)
-            return
-
-        # At each depth at most n_rows / task_rows nodes are large enough to be split.
-        crown_bound = 2 * max(rules.max_depth for _, rules in variants) * n_rows // task_rows
-        edges = bin_edges(samples)
-        per_wave = max(1, min(WAVE_CROWN_NODES // (crown_bound + 1), WAVE_ROWS // n_rows))
-        for some in batched(groves, per_wave):
-            yield Wave(samples, grow_crowns(samples, some, edges, task_rows), task_rows)
+        """One forest, to be saved. Its trees are grown when they are first read."""
+        return ForestModel(self._groves(samples, [(fit, self.rules)]), samples.names_of(fit))
+
+    def _groves(self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]) -> DataFrame:
+        n_tasks = task_count(samples, self.training_rows, self.trees * len(variants))
+        # Few fits are cut into parts, so that every task gets the same number.
+        parts = 1 if len(variants) >= 4 * n_tasks else n_tasks // math.gcd(n_tasks, len(variants))
+        size = max(math.ceil(self.trees / parts), FEWEST_TREES_PER_TASK)
+        plantings = [
+            Planting(no, fit, range(self.trees)[first : first + size], partial(_grow, fit, rules))
+            for no, (fit, rules) in enumerate(variants)
+            for first in range(0, self.trees, size)
+        ]
+        return grow_groves(samples, plantings, self.training_rows)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A trained forest: a table of crowns and subtrees, and the names of its features."""
+    """A trained forest: a table of groves, and the names of its features."""
 
-    trees: DataFrame
+    groves: DataFrame
     features: tuple[str, ...]
-    task_rows: int = TASK_ROWS
 
     def save(self, folder: Workspace) -> None:
         """Store the feature list and the trees as two tables."""
-        listing = small_table(folder.spark, enumerate(self.features), "place int, feature string")
-        folder.table("features", lambda: listing.coalesce(1))
-        folder.table("trees", lambda: self.trees)
+        folder.store_list("features", self.features)
+        folder.table("trees", lambda: self.groves)
 
     @classmethod
     def is_saved(cls, folder: Workspace) -> bool:
@@ -126,52 +111,31 @@ class ForestModel:
     @classmethod
     def load(cls, folder: Workspace) -> ForestModel:
         """The forest that :meth:`save` stored."""
-        features = tuple(row.feature for row in sorted(folder.read("features").collect()))
-        return cls(folder.read("trees"), features)
+        return cls(folder.read("trees"), folder.read_list("features"))
 
     def score(self, samples: Samples, split: int = 0) -> DataFrame:
-        """Score all sample rows, by meeting each subtree with the rows that reach it."""
-        fit = samples.fit(self.features, split)
-        (last_wave,) = self.trees.agg(F.max("wave")).first()
-        waves = (self.trees.where(F.col("wave") == no) for no in range(last_wave + 1))
-        votes = (Wave.stored_votes(trees, samples, fit, self.task_rows) for trees in waves)
-        return _scores(votes).drop("depth")
-
-    def importances(self) -> DataFrame:
-        """Each ``feature``'s share of the decrease in Gini impurity, and its ``place`` by that."""
-
-        def impurity(node: Column) -> Column:
-            weight, positive = F.col("weight")[node].cast("double"), F.col("positive")[node]
-            return 2 * positive * (weight - positive) / weight
-
-        def split_at(feature: Column, node: Column) -> Column:
-            left = F.col("left")[node]
-            decrease = F.greatest(impurity(node) - impurity(left) - impurity(left + 1), F.lit(0.0))
-            return F.when(feature != LEAF, F.struct(feature.alias("place"), decrease.alias("drop")))
-
-        splits = self.trees.select(F.inline(F.array_compact(F.transform("feature", split_at))))
-        drops = dict(splits.groupBy("place").sum("drop").collect())
-        total = sum(drops.values()) or 1.0
-        shares = {name: drops.get(place, 0.0) / total for place, name in enumerate(self.features)}
-        ranking = sorted(shares, key=lambda name: (-shares[name], name))
-        return small_table(
-            self.trees.sparkSession,
-            [(name, shares[name], place) for place, name in enumerate(ranking, start=1)],
-            "feature string, importance double, place int",
-        )
-
-
-def _groves_per_fit(n_fits: int, cores: int) -> int:
-    """Enough groves to give every core the same number, unless the fits alone keep them busy."""
-    return 1 if n_fits >= TASKS_PER_CORE * cores else cores // math.gcd(n_fits, cores)
-
-
-def _scores(parts: Iterable[DataFrame]) -> DataFrame:
-    """Add up the votes wave by wave. A row that no tree could vote on scores 0."""
-    sums = (F.sum("votes").alias("votes"), F.sum("voters").alias("voters"))
-    total = None
-    for part in parts:
-        votes = part if total is None else part.union(checkpoint(total))
-        total = votes.groupBy("fit", "depth", "id", "label", "held_out").agg(*sums)
-    score = F.coalesce(F.try_divide("votes", "voters") / FULL_VOTE, F.lit(0.0))
-    return total.withColumn("score", score).drop("votes", "voters")
+        """Score all sample rows."""
+        votes = count_votes(self.groves, samples, [samples.fit(self.features, split)], Scope.ALL)
+        return _mean_votes(votes, LEAVES).drop("depth")
+
+
+def _grow(
+    fit: Fit, rules: TreeRules, block: Block, trees: range
+) -> Iterator[tuple[np.ndarray, int]]:
+    rows, together = BinnedRows(block.x, BINS), trees_per_array(len(block.x))
+    for first in range(0, len(trees), together):
+        keys = tree_keys(fit.seed, trees[first : first + together])
+        weights = bootstrap_weights(keys, block.ids)
+        yield rows.grow(rules, keys, weights * block.labels, weights), len(keys)
+
+
+def _mean_votes(votes: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """One score per row and depth. A row that no tree could vote on scores 0."""
+    return votes.select("*", F.posexplode("votes").alias("place", "vote")).select(
+        "fit",
+        lookup(depths, F.col("place"), "int").alias("depth"),
+        "id",
+        "label",
+        "held_out",
+        rate(F.col("vote"), F.col("voters")).alias("score"),
+    )

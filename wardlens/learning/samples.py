@@ -14,19 +14,21 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrow import from_blobs, to_blobs, to_matrix, to_vector
+from wardlens.functions.arrow import to_matrix, to_vector
 from wardlens.functions.expressions import array_of, literal
 from wardlens.operators.tasks import map_batches
 from wardlens.runtime import checkpoint
 
-# The most rows that a learner shuffles to one task.
-TASK_ROWS = 200_000
+# The default bound on the labelled rows that a forest or a booster is fitted on.
+TRAINING_ROWS = 100_000
+# The partial sums of this many partitions meet in one task.
+MERGED_TOGETHER = 64
 
 SCORED_SCHEMA = "fit int, id bigint, label int, held_out boolean, score double"
-BLOCK_SCHEMA = "id bigint, label int, held_out boolean, x binary"
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,18 @@ class Samples:
         names = self.features if features is None else features
         return Fit(tuple(map(self.features.index, names)), split, seed)
 
+    def names_of(self, fit: Fit) -> tuple[str, ...]:
+        """The names of a fit's features, in its order."""
+        return tuple(self.features[place] for place in fit.features)
+
+    def at_most(self, n_rows: int) -> DataFrame:
+        """A random sample that is expected to have ``n_rows``, or all rows if there are no more.
+
+        A hash of ``id`` decides, so the sample depends neither on values nor on partitions.
+        """
+        draw = F.pmod(F.xxhash64(F.lit("training sample"), "id"), F.lit(max(self.n_rows, 1)))
+        return self.rows.where(draw < n_rows)
+
 
 class Learner(Protocol):
     """A kind of classifier with its settings."""
@@ -112,35 +126,19 @@ class Block(NamedTuple):
         """The rows that a mask keeps."""
         return self._make(part[keep] for part in self)
 
-    def encode(self, **tags: np.ndarray | int) -> pa.RecordBatch:
-        """These rows for a shuffle: integer ``tags``, then ``BLOCK_SCHEMA`` in single precision."""
-        columns = {name: np.full(len(self.ids), tag, np.int32) for name, tag in tags.items()}
-        x = to_blobs(self.x.astype(np.float32, copy=False))
-        return pa.record_batch(
-            {**columns, "id": self.ids, "label": self.labels, "held_out": self.held_out, "x": x}
-        )
-
-    @classmethod
-    def decode(cls, rows: pa.Table) -> Block:
-        """The rows that :meth:`encode` sent, by ``id``, whatever order they arrived in."""
-        rows = rows.sort_by("id")
-        x = from_blobs(rows["x"], np.float32)
-        return cls(to_vector(rows["id"]), to_vector(rows["label"]), x, to_vector(rows["held_out"]))
-
     def scored(self, fit_no: int, scores: np.ndarray) -> pa.RecordBatch:
         """These rows with their scores, in ``SCORED_SCHEMA``."""
+        return self.described(fit_no, score=scores.astype(np.float64))
+
+    def described(self, fit_no: int, **results: np.ndarray | pa.Array) -> pa.RecordBatch:
+        """``fit``, ``id``, ``label`` and ``held_out`` of these rows, followed by ``results``."""
+        fit = np.full(len(self.ids), fit_no, np.int32)
         return pa.record_batch(
-            {
-                "fit": np.full(len(self.ids), fit_no, np.int32),
-                "id": self.ids,
-                "label": self.labels,
-                "held_out": self.held_out,
-                "score": scores.astype(np.float64),
-            }
+            {"fit": fit, "id": self.ids, "label": self.labels, "held_out": self.held_out, **results}
         )
 
 
-def blocks_of(batch: pa.RecordBatch) -> Callable[[Fit], Block]:
+def blocks_of(batch: pa.RecordBatch | pa.Table) -> Callable[[Fit], Block]:
     """Decode a batch of sample rows once, for any number of fits to look at."""
     ids, labels = to_vector(batch["id"]), to_vector(batch["label"])
     x, held_out = to_matrix(batch["x"]), to_matrix(batch["held_out"])
@@ -160,15 +158,14 @@ def reduce_training_rows(
 ) -> dict[int, np.ndarray]:
     """Per numbered fit, ``finish`` the sum of ``summarise`` over all blocks of its training rows.
 
-    Each partition sends one partial sum per fit to an executor, which adds them up as they arrive.
-    Only the finished vectors, whose size does not depend on the rows, are collected. A table
-    without rows gives no entries.
+    Each partition sends one partial sum per fit. These are added up in a tree, so no task gets more
+    than ``MERGED_TOGETHER`` per fit. Only the finished vectors, whose size does not depend on the
+    rows, are collected. A table without rows gives no entries.
     """
 
-    def message(fit_no: int, vector: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"fit": pa.array([fit_no], pa.int32()), "vector": [vector.astype(np.float64).tobytes()]}
-        )
+    def message(fit_no: int, part: int, vector: np.ndarray) -> pa.RecordBatch:
+        row = {"fit": fit_no, "part": part, "vector": vector.astype(np.float64).tobytes()}
+        return pa.RecordBatch.from_pylist([row])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -176,19 +173,23 @@ def reduce_training_rows(
             for fit_no, fit in fits.items():
                 block = view(fit)
                 sums[fit_no] = sums.get(fit_no, 0) + summarise(fit_no, block.where(~block.held_out))
-        yield from (message(fit_no, total) for fit_no, total in sums.items())
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            total = sum(map(np.frombuffer, to_vector(batch["vector"])), total)
-            fit_no = batch["fit"][0].as_py()
-        yield message(fit_no, finish(fit_no, total))
-
-    schema = "fit int, vector binary"
-    partials = samples.rows.mapInArrow(partial_sums, schema)
-    results = partials.groupBy("fit").applyInArrow(add_up, schema)
-    return {row.fit: np.frombuffer(row.vector) for row in results.collect()}
+        part = TaskContext.get().partitionId()
+        yield from (message(fit_no, part, total) for fit_no, total in sums.items())
+
+    def merged(sums: DataFrame, then: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+        def add_up(parts: pa.Table) -> pa.Table:
+            fit_no, part = parts["fit"][0].as_py(), parts["part"][0].as_py()
+            total = sum(map(np.frombuffer, to_vector(parts["vector"])))
+            return pa.table(message(fit_no, part, then(fit_no, total)))
+
+        neighbours = sums.withColumn("part", F.floor(F.col("part") / MERGED_TOGETHER))
+        return neighbours.groupBy("fit", "part").applyInArrow(add_up, sums.schema)
+
+    sums = samples.rows.mapInArrow(partial_sums, "fit long, part long, vector binary")
+    n_parts = samples.rows.rdd.getNumPartitions()
+    while n_parts > MERGED_TOGETHER:
+        sums, n_parts = merged(sums, lambda _, total: total), n_parts / MERGED_TOGETHER
+    return {row.fit: np.frombuffer(row.vector) for row in merged(sums, finish).collect()}
 
 
 def apply_models(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
-from wardlens.learning.branches import Scope
+from wardlens.learning.ensembles import Scope
 from wardlens.learning.forest import Forest
 from wardlens.learning.samples import Learner, Samples, with_prediction
 from wardlens.operators import metrics

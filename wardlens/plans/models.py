@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import array_of
 from wardlens.learning.bayes import class_parameters
-from wardlens.learning.estimators import logistic_coefficients
+from wardlens.learning.estimators import RiskForest, logistic_coefficients
 from wardlens.learning.forest import Forest, ForestModel
 from wardlens.learning.neighbours import CellIndex
 from wardlens.learning.samples import Learner, Samples, with_prediction
@@ -23,7 +24,7 @@ from wardlens.operators.feature_sets import FeatureSets
 from wardlens.operators.splits import split_name
 from wardlens.operators.versions import newest_messages
 from wardlens.plans import recipes
-from wardlens.plans.settings import CLASSIFIERS, DEFAULT_FOREST, NEIGHBOURS, PRESET_FOREST
+from wardlens.plans.settings import CLASSIFIERS, NEIGHBOURS, PRESET_FOREST
 from wardlens.runtime import concurrently
 from wardlens.schema import LABEL, MESSAGE_ID, RECORDED_AT, ROW_NO, VISIT
 from wardlens.sources.tables import read_sheet, read_table
@@ -70,8 +71,7 @@ def preset_forest_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> D
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Rank the features by their share of the impurity that a forest of the cohort removes."""
-    samples = samples_of(cohort_sets(spark, data_dir))
-    return DEFAULT_FOREST.train(samples, samples.fit(seed=seed)).importances()
+    return RiskForest.train(samples_of(cohort_sets(spark, data_dir)), seed=seed).importances(spark)
 
 
 def approx_nearest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +105,12 @@ def score_new_visits(
         model, arrivals = concurrently(
             spark,
             [
-                lambda: saved_forest(workspace, DEFAULT_FOREST, training),
+                lambda: RiskForest.saved(workspace.folder("model"), training),
                 lambda: own_fill_cohort(_new_visit_rows(spark, data_dir)),
             ],
         )
-        scored = model.score(Samples.of(arrivals, VISIT, LABEL, model.features))
-        return visit_scores(scored, DEFAULT_FOREST).drop("split")
+        rows = arrivals.select(VISIT, LABEL, array_of(model.features).alias("x"))
+        return with_prediction(model.with_score(rows), model.threshold)
 
     return workspace.table("scores", scores)
 

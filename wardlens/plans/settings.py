@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from wardlens.learning.bayes import NaiveBayes
 from wardlens.learning.boosting import BoostedTrees
-from wardlens.learning.cart import ALL_FEATURES, TreeRules
+from wardlens.learning.estimators import DEEPEST_TREE, EstimatorLearner
 from wardlens.learning.forest import Forest
 from wardlens.learning.linear import KernelSvm
 from wardlens.learning.neighbours import NearestNeighbours
 from wardlens.learning.samples import Learner
+from wardlens.learning.trees import TreeRules
 
 DEFAULT_FOREST = Forest(trees=100)
 PRESET_FOREST = Forest(trees=1000, rules=TreeRules(max_depth=20, max_features=11, min_split=5))
@@ -21,7 +25,7 @@ OUT_OF_BAG_FOREST = Forest(trees=272)
 
 NEIGHBOURS = 5
 CLASSIFIERS: Mapping[str, Learner] = {
-    "tree": Forest(trees=1, rules=TreeRules(max_features=ALL_FEATURES, bootstrap=False)),
+    "tree": EstimatorLearner(partial(DecisionTreeClassifier, maxDepth=DEEPEST_TREE)),
     "neighbours": NearestNeighbours(NEIGHBOURS),
     "bayes": NaiveBayes(),
     "svm": KernelSvm(),

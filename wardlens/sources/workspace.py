@@ -5,12 +5,12 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlens.runtime import shared_folder
+from wardlens.runtime import shared_folder, small_table
 from wardlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,13 @@ class Workspace:
 
     def tied_to(self, data_dir: str, tables: Sequence[str] = ("visit_windows",)) -> Workspace:
         """Refuse to resume if the stored results were computed from other input files."""
+        return self.tied_to_paths({name: table_path(data_dir, name) for name in tables})
+
+    def tied_to_paths(self, inputs: Mapping[str, str]) -> Workspace:
+        """The same for named files or folders that are not tables of a data folder."""
         facts = []
-        for name in tables:
-            path = self._hadoop_path(table_path(data_dir, name))
+        for name, location in inputs.items():
+            path = self._hadoop_path(str(location))
             files = path.getFileSystem(self._files.getConf())
             size = files.getContentSummary(path).getLength()
             facts.append((name, size, files.getFileStatus(path).getModificationTime()))
@@ -101,11 +105,24 @@ class Workspace:
 
     def text(self, name: str, build: Callable[[], DataFrame]) -> None:
         """Store a one-column table as plain text lines, unless it is there already."""
+        self.files(name, lambda path: build().write.text(path))
+
+    def files(self, name: str, write: Callable[[str], None]) -> None:
+        """Store what ``write`` puts at the new path it is given, unless it is there already."""
         if not self.has(name):
             staging = self._staging()
-            build().write.text(staging)
+            write(staging)
             self._publish(staging, name)
 
+    def store_list(self, name: str, entries: Sequence[str]) -> None:
+        """Store a short list of names as a table, unless it is there already."""
+        listing = small_table(self.spark, enumerate(entries), "place int, name string")
+        self.table(name, lambda: listing.coalesce(1))
+
+    def read_list(self, name: str) -> tuple[str, ...]:
+        """The list that :meth:`store_list` stored."""
+        return tuple(entry for _, entry in sorted(self.read(name).collect()))
+
     def _staging(self) -> str:
         return self.path(f"_staging/{uuid.uuid4().hex}")
 
