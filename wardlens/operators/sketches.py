@@ -2,17 +2,22 @@
 
 Each column gets an aggregate of its own. Melting first would make every column a group, and Spark
 falls back to sorting all cells when a task holds more than a few sketch groups.
+
+The sketches are merged in two levels: first those of a few partitions, then per column and group.
+No task gets all columns of all partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import quoted
-from wardlens.operators.reshape import COLUMN_NO, name_columns
+from wardlens.operators.reshape import COLUMN_NO, for_every_column, name_columns
+
+MERGED_TOGETHER = 64
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
 DISTINCT_SKETCH_BITS = 14
@@ -25,28 +30,35 @@ FIVE_NUMBERS = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_valu
 def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact ``n_present`` and the estimate ``approx_distinct``."""
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {DISTINCT_SKETCH_BITS})"
-    figures = f"count({{0}}) AS n_present, hll_sketch_estimate({sketch}) AS approx_distinct"
-    return _aggregate_each(df, columns, [], figures)
+    merged = _partial_sketches(df, columns, [], f"count({{0}}) AS n, {sketch} AS sketch").agg(
+        F.sum("n").alias("n_present"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
+    return for_every_column(name_columns(merged, columns), columns).fillna(0)
 
 
 def quartile_estimates(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per column and group with a value: exact count and extremes, and estimated quartiles."""
-    levels = ", ".join(f"{level}D" for level in FIVE_NUMBERS.values())
-    sketch = f"kll_sketch_agg_double(double({{0}}), {QUANTILE_SKETCH_SIZE})"
-    count = f"kll_sketch_get_n_double({sketch})"
-    quantiles = f"if({count} > 0, kll_sketch_get_quantile_double({sketch}, array({levels})), NULL)"
+    sketch = f"kll_sketch_agg_double(double({{0}}), {QUANTILE_SKETCH_SIZE}) AS sketch"
+    merged = _partial_sketches(df, columns, by, sketch).agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    n = F.kll_sketch_get_n_double("sketch")
+    levels = F.lit(list(map(float, FIVE_NUMBERS.values())))
+    quantiles = F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", levels))
     return (
-        _aggregate_each(df, columns, by, f"{count} AS n, {quantiles} AS quantiles")
+        name_columns(merged, columns)
+        .withColumns({"n": n, "quantiles": quantiles})
         .where(F.col("n") > 0)
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(FIVE_NUMBERS)})
-        .drop("quantiles")
+        .drop("sketch", "quantiles")
     )
 
 
-def _aggregate_each(
+def _partial_sketches(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], figures: str
-) -> DataFrame:
-    """One row per group and column of the SQL ``figures``, in which ``{0}`` is the column."""
+) -> GroupedData:
+    """The SQL ``figures``, in which ``{0}`` is the column, grouped for their final merge."""
     types = dict(df.dtypes)
 
     def value(name: str) -> str:
@@ -54,10 +66,11 @@ def _aggregate_each(
         return f"nanvl({quoted(name)}, NULL)" if may_be_nan else quoted(name)
 
     each = ", ".join(f"struct({figures.format(value(name))})" for name in columns)
-    rows = (
-        df.groupBy(*by)
+    return (
+        df.withColumn("_part", F.floor(F.spark_partition_id() / MERGED_TOGETHER))
+        .groupBy(*by, "_part")
         .agg(F.expr(f"array({each})").alias("columns"))
         .select(F.posexplode("columns").alias(COLUMN_NO, "figures"), *by)
         .select(COLUMN_NO, *by, "figures.*")
+        .groupBy(COLUMN_NO, *by)
     )
-    return name_columns(rows, columns)
