@@ -25,10 +25,10 @@ def ordinal_rank(category: Column, order: Sequence[str]) -> Column:
     return F.try_element_at(ranks, category)
 
 
-def category_levels(df: DataFrame, columns: Sequence[str]) -> Levels:
-    """The non-null values of each column as text, in code point order."""
+def category_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Levels:
+    """The non-null values of each column as text, in code point order. Too many raise."""
     distinct = per_column(df, columns, value_counts, value_type="string")
-    found = collect_at_most(distinct, MAX_LEVELS, "category levels")
+    found = collect_at_most(distinct, max_levels, "category levels")
     return {name: sorted(row.value for row in found if row.column_name == name) for name in columns}
 
 

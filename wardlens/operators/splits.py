@@ -23,17 +23,27 @@ MAX_BUCKET_BITS = 16
 
 
 def holdout_flags(
-    df: DataFrame, key: str, label: str, seeds: Sequence[int], test_share: float = TEST_SHARE
+    df: DataFrame,
+    key: str,
+    label: str,
+    seeds: Sequence[int],
+    test_share: float = TEST_SHARE,
+    max_classes: int = MAX_CLASSES,
 ) -> Column:
     """Per seed, whether a row of ``df`` is held out: ``test_share`` of each class, rounded up."""
     if not 0 < test_share <= 1:
         raise ValueError("test_share must lie above 0 and at most at 1")
-    parts = _deal(df, key, F.col(label), seeds, lambda n: [math.ceil(n * test_share)])
+    parts = _deal(df, key, F.col(label), seeds, lambda n: [math.ceil(n * test_share)], max_classes)
     return F.transform(parts, lambda part: part == 0)
 
 
 def fold_number(
-    df: DataFrame, key: str, folds: int, seed: int, stratify_by: str | None = None
+    df: DataFrame,
+    key: str,
+    folds: int,
+    seed: int,
+    stratify_by: str | None = None,
+    max_classes: int = MAX_CLASSES,
 ) -> Column:
     """The zero-based fold of a row of ``df``. Of unequal folds, the first are one row larger.
 
@@ -47,7 +57,7 @@ def fold_number(
         return [fold * size + min(fold, larger) for fold in range(1, folds)]
 
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
-    return F.get(_deal(df, key, stratum, [seed], fold_ends), 0)
+    return F.get(_deal(df, key, stratum, [seed], fold_ends, max_classes), 0)
 
 
 def fold_flags(fold: Column, folds: int) -> Column:
@@ -67,11 +77,12 @@ def _deal(
     stratum: Column,
     seeds: Sequence[int],
     part_ends: Callable[[int], list[int]],
+    max_classes: int,
 ) -> Column:
     """Per seed, a row's part. ``part_ends(n)`` are the ranks at which all but the last part end."""
     stratum = stratum.cast("string")
     rows = df.select(stratum.alias("stratum"), key)
-    sizes = dict(collect_at_most(rows.groupBy("stratum").count(), MAX_CLASSES, "classes"))
+    sizes = dict(collect_at_most(rows.groupBy("stratum").count(), max_classes, "classes"))
     if None in sizes:
         raise ValueError("Rows without a class cannot be stratified")
     ends = {name: part_ends(size) for name, size in sizes.items()}

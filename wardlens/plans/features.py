@@ -16,7 +16,13 @@ from wardlens.operators.cohort import (
     packed_own_fill_cohort,
 )
 from wardlens.operators.distributions import distinct_counts
-from wardlens.operators.encoding import category_levels, one_hot_array, one_hot_names, ordinal_rank
+from wardlens.operators.encoding import (
+    MAX_LEVELS,
+    category_levels,
+    one_hot_array,
+    one_hot_names,
+    ordinal_rank,
+)
 from wardlens.operators.joins import column_membership, match_profiles
 from wardlens.operators.reshape import for_every_column, per_column, unpack_measures
 from wardlens.plans import recipes
@@ -108,10 +114,10 @@ def ordinal_age_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def onehot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def onehot_encoding(spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Encode each row's gender, age band and over-65 flag by the levels found in the sheet."""
     sheet = read_sheet(spark, data_dir)
-    levels = category_levels(sheet, recipes.ONE_HOT_COLUMNS)
+    levels = category_levels(sheet, recipes.ONE_HOT_COLUMNS, max_levels)
     names = literal([original_name(name) for name in one_hot_names(levels)], "array<string>")
     active = F.filter(names, lambda _, place: F.col("indicators")[place] == 1)
     encoded = sheet.select(ROW_NO, one_hot_array(levels).alias("indicators"))
