@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
+from tests.support import assert_same_table, run_sql
 from wardlens.operators import fill
 from wardlens.operators.cohort import (
     CohortError,
     check_cohort,
+    cohort_of_packed,
     fill_from_own_visit,
     fill_with_carry,
 )
-from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
+from wardlens.operators.fill import Donor, Summary, fill_down_table, fill_within_groups
 from wardlens.operators.reshape import pack_measures
+from wardlens.plans.cohorts_sql import FIRST_WINDOW_COHORT
 from wardlens.sources.tables import read_sheet
 
 COLUMNS = ["text", "number", "first", "second"]
@@ -99,8 +102,13 @@ def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy, st
 
 
 def test_a_later_filter_on_groups_gives_the_same_rows_when_it_is_applied_first(spark, gappy):
-    donors, options = [Donor.LATER], {"needed": F.max("key") != -1, "long_group_rows": 50}
-    columns = ["text", "number", "pair"]
+    donors, columns = [Donor.LATER], ["text", "number", "pair"]
+    every_row = Summary(
+        needed=F.max("key") != -1,
+        of_rows=lambda filled: filled,
+        of_runs=lambda runs: runs.filled(columns, donors, np.arange(len(runs.rows))),
+    )
+    options = {"summary": every_row, "long_group_rows": 50}
     filled = fill_within_groups(packed(spark, gappy), columns, "key", "place", donors, **options)
     assert_filled_like(filled, by_pandas(gappy, donors)[gappy["key"] != -1])
 
@@ -124,3 +132,8 @@ def test_the_cohort_check_finds_gaps_and_early_visits(spark, tmp_path):
     sheet = read_sheet(spark, tmp_path)
     with pytest.raises(CohortError, match="2 incomplete and 1 early"):
         check_cohort(pack_measures(sheet), sheet)
+
+
+def test_long_and_short_visits_reach_the_same_cohort(spark, odd_dir):
+    cohort = cohort_of_packed(pack_measures(read_sheet(spark, odd_dir)), long_visit_rows=50)
+    assert_same_table(cohort, run_sql(FIRST_WINDOW_COHORT, odd_dir))

@@ -51,3 +51,17 @@ def test_gap_questions_reduce_to_masks_before_any_shuffle(final_plan):
     plan = final_plan(profiling.outcome_balance)
     assert len(scanned_columns(plan)) == 1
     assert plan.rindex("Exchange") < plan.index("partial_bit_or")
+
+
+@pytest.mark.parametrize(
+    "job", [profiling.approx_distinct_counts, profiling.approx_quartiles_by_outcome]
+)
+def test_sketches_are_merged_by_part_and_then_by_column(final_plan, job):
+    plan = final_plan(job)
+    assert "SinglePartition" not in plan
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "column_no" in keys[0] and "_part" in keys[1]
+
+
+def test_short_visits_reach_the_cohort_with_one_shuffle(final_plan):
+    assert final_plan(features.clinical_features).count("Exchange") == 1

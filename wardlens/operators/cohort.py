@@ -6,30 +6,41 @@ in intensive care then (an *early* visit) has nothing left to predict and is exc
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.arrow import to_vector
 from wardlens.functions.expressions import all_numbers
-from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
+from wardlens.operators.fill import (
+    LONG_GROUP_ROWS,
+    Donor,
+    Runs,
+    Summary,
+    fill_down_table,
+    fill_within_groups,
+)
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.runtime import checkpoint
 from wardlens.schema import FIRST_WINDOW, LABEL, PACKED, PATIENT_COLUMNS, ROW_NO, VISIT, WINDOW
 
 LATER_THEN_EARLIER = (Donor.LATER, Donor.EARLIER)
+FILLED_COLUMNS = (*PATIENT_COLUMNS, PACKED)
 
 
 class CohortError(ValueError):
     """A cohort breaks one of its own rules."""
 
 
-def fill_from_own_visit(sheet: DataFrame, needed: Column | None = None) -> DataFrame:
+def fill_from_own_visit(sheet: DataFrame) -> DataFrame:
     """Fill every gap from the visit's next value by ``row_no``, else from its previous one.
 
-    Like :func:`fill_with_carry`, this returns the rows with their measures packed. ``needed`` is
-    as in :func:`wardlens.operators.fill.fill_within_groups`.
+    Like :func:`fill_with_carry`, this returns the rows with their measures packed.
     """
-    packed, columns = pack_measures(sheet, keep_nan=True), [*PATIENT_COLUMNS, PACKED]
-    return fill_within_groups(packed, columns, VISIT, ROW_NO, LATER_THEN_EARLIER, needed=needed)
+    packed = pack_measures(sheet, keep_nan=True)
+    return fill_within_groups(packed, FILLED_COLUMNS, VISIT, ROW_NO, LATER_THEN_EARLIER)
 
 
 def fill_with_carry(sheet: DataFrame) -> DataFrame:
@@ -100,8 +111,28 @@ def cohort_rows(visits: DataFrame) -> DataFrame:
 
 def packed_own_fill_cohort(sheet: DataFrame) -> DataFrame:
     """The cohort under :func:`fill_from_own_visit`, with its measures packed."""
-    filled = fill_from_own_visit(sheet, needed=~F.bool_or(shows_early_admission()))
-    return cohort_rows(collapse_visits(filled))
+    return cohort_of_packed(pack_measures(sheet, keep_nan=True))
+
+
+def cohort_of_packed(packed: DataFrame, long_visit_rows: int = LONG_GROUP_ROWS) -> DataFrame:
+    """The own-fill cohort of rows that are packed already, with arrays of any fixed length.
+
+    A visit that fits in a task is collapsed there, so its rows are shuffled once and only the row
+    that stays is filled.
+    """
+    return fill_within_groups(
+        packed,
+        FILLED_COLUMNS,
+        VISIT,
+        ROW_NO,
+        LATER_THEN_EARLIER,
+        summary=Summary(
+            needed=~F.bool_or(shows_early_admission()),
+            of_rows=lambda filled: cohort_rows(collapse_visits(filled)),
+            of_runs=_eligible_starts,
+        ),
+        long_group_rows=long_visit_rows,
+    ).where(is_complete_row())
 
 
 def packed_carried_cohort(sheet: DataFrame) -> DataFrame:
@@ -130,3 +161,15 @@ def check_cohort(cohort: DataFrame, sheet: DataFrame) -> None:
     )
     if n_incomplete or n_early:
         raise CohortError(f"The cohort has {n_incomplete} incomplete and {n_early} early visits")
+
+
+def _eligible_starts(visits: Runs) -> pa.Table:
+    """The first first-window row of each eligible visit, filled and labelled by its outcome."""
+    n_rows = len(visits.rows)
+    label = to_vector(visits.table[LABEL])[visits.rows]
+    is_first = to_vector(pc.equal(visits.table[WINDOW], FIRST_WINDOW))[visits.rows]
+    start = np.minimum.reduceat(np.where(is_first, np.arange(n_rows), n_rows), visits.starts)
+    eligible = (start < n_rows) & ~np.logical_or.reduceat(is_first & (label == 1), visits.starts)
+    outcome = np.maximum.reduceat(label, visits.starts)[eligible]
+    starts = visits.filled(FILLED_COLUMNS, LATER_THEN_EARLIER, start[eligible])
+    return starts.drop_columns(LABEL).append_column(LABEL, pa.array(outcome))

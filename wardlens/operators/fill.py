@@ -15,7 +15,7 @@ between its two completed edges.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -53,6 +53,18 @@ class Donor(Enum):
     EARLIER = "the nearest earlier row"
 
 
+class Summary(NamedTuple):
+    """What a caller keeps of the filled groups, so that cells are not filled and moved in vain.
+
+    ``needed`` is an aggregate that is false for groups of which nothing is kept. ``of_rows``
+    reduces filled rows. ``of_runs`` gives the same result for a bundle of whole, unfilled groups.
+    """
+
+    needed: Column
+    of_rows: Callable[[DataFrame], DataFrame]
+    of_runs: Callable[[Runs], pa.Table]
+
+
 def fill_within_groups(
     df: DataFrame,
     columns: Sequence[str],
@@ -60,36 +72,39 @@ def fill_within_groups(
     order: str,
     donors: Sequence[Donor],
     *,
-    needed: Column | None = None,
+    summary: Summary | None = None,
     long_group_rows: int = LONG_GROUP_ROWS,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn.
 
-    A caller that goes on to keep only the groups for which some aggregate is true can pass it as
-    ``needed``. That filter is then applied to long groups first, instead of filling them in vain.
+    With a ``summary``, that is returned instead of the filled rows.
     """
     fill = _Fill(tuple(columns), (key,), order, tuple(donors))
     # Long groups are listed under their own key, and all short ones together under null.
     listed = (
         df.groupBy(key)
-        .agg(F.count("*").alias("n"), (F.lit(True) if needed is None else needed).alias("needed"))
+        .agg(F.count("*").alias("n"), (summary.needed if summary else F.lit(True)).alias("needed"))
         .groupBy(F.when(F.col("n") > long_group_rows, F.col(key)).alias("key"))
         .agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
         .take(MAX_LISTED_GROUPS + 1)
     )
-    if len(listed) > MAX_LISTED_GROUPS:
-        return _fill_in_blocks(df, fill, _levels(df, fill, long_group_rows, block_bits))
 
-    long_groups = [group for group in listed if group.key is not None]
-    short_rows = df.where(~F.col(key).isin([group.key for group in long_groups]))
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        filled = _fill_in_blocks(rows, fill, _levels(rows, fill, long_group_rows, block_bits))
+        return summary.of_rows(filled) if summary else filled
+
+    if len(listed) > MAX_LISTED_GROUPS:
+        return in_blocks(df)
+    long_keys = [group.key for group in listed if group.key is not None]
+    short_rows = df.where(~F.col(key).isin(long_keys)) if long_keys else df
     n_short = sum(group.n for group in listed if group.key is None)
-    filled = _fill_whole_groups(short_rows if long_groups else df, fill, n_short)
-    if not any(group.needed for group in long_groups):
-        return filled
-    long_rows = df.where(F.col(key).isin([group.key for group in long_groups if group.needed]))
-    levels = _levels(long_rows, fill, long_group_rows, block_bits)
-    return filled.unionByName(_fill_in_blocks(long_rows, fill, levels))
+    if summary:
+        short = _summarise_whole_groups(short_rows, fill, n_short, summary)
+    else:
+        short = _fill_whole_groups(short_rows, fill, n_short)
+    needed = [group.key for group in listed if group.key is not None and group.needed]
+    return short.unionByName(in_blocks(df.where(F.col(key).isin(needed)))) if needed else short
 
 
 def fill_down_table(
@@ -168,12 +183,22 @@ def _fill_whole_groups(df: DataFrame, fill: _Fill, n_rows: int) -> DataFrame:
         return _fill_by_windows(df, fill)
 
     def fill_bundle(bundle: pa.Table) -> pa.Table:
-        runs = _Runs(bundle.drop_columns(TASK), fill.keys, [fill.order])
+        runs = Runs(bundle.drop_columns(TASK), fill.keys, [fill.order])
         return runs.filled(fill.columns, fill.donors, np.arange(len(bundle)))
 
     return _bundles(df, fill.keys, n_rows).applyInArrow(fill_bundle, df.schema.toNullable())
 
 
+def _summarise_whole_groups(df: DataFrame, fill: _Fill, n_rows: int, summary: Summary) -> DataFrame:
+    schema, of_runs = summary.of_rows(df).schema.toNullable(), summary.of_runs
+
+    def summarise(bundle: pa.Table) -> pa.Table:
+        runs = Runs(bundle.drop_columns(TASK), fill.keys, [fill.order])
+        return of_runs(runs).select(schema.names)
+
+    return _bundles(df, fill.keys, n_rows).applyInArrow(summarise, schema)
+
+
 def _fill_by_windows(df: DataFrame, fill: _Fill) -> DataFrame:
     # Looking back in reversed order is linear in a group's length; looking ahead is quadratic.
     orders = {Donor.LATER: F.desc(fill.order), Donor.EARLIER: F.asc(fill.order)}
@@ -212,7 +237,7 @@ def _with_block(rows: pa.Table, order: str, shift: int) -> pa.Table:
 
 
 def _report_blocks(rows: pa.Table, fill: _Fill) -> pa.Table:
-    blocks = _Runs(rows, [*fill.keys, "_block"], [fill.order])
+    blocks = Runs(rows, [*fill.keys, "_block"], [fill.order])
     first = blocks.filled(fill.columns, [Donor.LATER], blocks.starts)
     known = pa.concat_tables([first, blocks.filled(fill.columns, [Donor.EARLIER], blocks.ends)])
     block, slot = np.divmod(np.arange(len(REPORT_SLOTS) * len(first)), len(REPORT_SLOTS))
@@ -229,11 +254,11 @@ def _fill_between_edges(rows: pa.Table, edges: pa.Table, fill: _Fill, shift: int
     parts = [_with_block(rows, fill.order, shift), _with_block(edges, fill.order, REPORT_BITS)]
     slot = np.append(np.full(len(rows), FIRST), to_vector(edges[fill.order]) % len(REPORT_SLOTS))
     padded = pa.concat_tables(parts, promote_options="default").append_column("_slot", [slot])
-    blocks = _Runs(padded, [*fill.keys, "_block"], ["_slot", fill.order])
+    blocks = Runs(padded, [*fill.keys, "_block"], ["_slot", fill.order])
     return blocks.filled(fill.columns, fill.donors, np.flatnonzero(slot[blocks.rows] == FIRST))
 
 
-class _Runs:
+class Runs:
     """The rows of a bundle, seen as sorted runs that agree in ``keys``.
 
     ``rows`` maps each place in that order to its row, so wide cells are moved only once.
