@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.support import assert_same_table, run_sql
+from wardlens.plans.cohorts_sql import FIRST_WINDOW_COHORT
 from wardlens.runtime import concurrently
 from wardlens.schema import VISIT
 from wardlens.sources.upserts import UpsertTable
@@ -86,6 +87,25 @@ def test_later_rows_complete_revise_and_withdraw_cohort_visits(spark, tmp_path):
     assert arrive(1, second) == {2: (20, 2, 1), 3: (30, 5, 0), 4: (41, 4, 0), 5: (50, 0, 0)}
 
 
+def test_a_hot_visit_keeps_little_history_and_others_are_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohort, "LONG_VISIT_ROWS", 20)
+    run = partial(cohort.stream_first_window_cohort, spark, tmp_path, tmp_path / "out")
+    sheet, loner = made_up.odd_sheet(), made_up.sheet_row(-(10**12), 5000)
+    made_up.write_table(tmp_path, "visit_windows", [loner])
+    run()
+    # No later batch touches that visit, so damaging its history on purpose must go unnoticed.
+    for part in (tmp_path / "out/arrived").rglob("*.parquet"):
+        part.write_bytes(b"")
+    for number in range(4):
+        made_up.write_table(tmp_path, "visit_windows", sheet[3 - number :: 4], first=1 + number)
+        current = run()
+    assert_same_table(current, run_sql(FIRST_WINDOW_COHORT, tmp_path))
+    assert current.where(f"{VISIT} = {made_up.HOT_VISIT}").count() == 1
+    kept = pd.read_parquet(max((tmp_path / "out/arrived").glob("batch-*")))[VISIT]
+    n_hot = sum(row[VISIT] == made_up.HOT_VISIT for row in sheet)
+    assert (kept == made_up.HOT_VISIT).sum() < 0.4 * n_hot
+
+
 def test_each_first_window_message_is_scored_once_by_the_saved_forest(spark, tmp_path):
     def patient(number, pcr, **cells):
         return made_up.sheet_row(number, number, pcr_median=pcr, **cells)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.cohort import packed_own_fill_cohort, shows_early_admission
+from wardlens.operators.cohort import in_first_window, packed_own_fill_cohort, shows_early_admission
+from wardlens.operators.presence import WORDS, by_column, row_presence
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.runtime import broadcast_if_small, checkpoint
-from wardlens.schema import ROW_NO, VISIT
+from wardlens.schema import LABEL, ROW_NO, VISIT
 from wardlens.sources.tables import spread_if_small, stream_table
-from wardlens.sources.upserts import REMOVED
+from wardlens.sources.upserts import REMOVED, UpsertTable
 from wardlens.sources.workspace import Workspace
 from wardlens.streaming.runner import keep_current
 
+BUCKETS = 4096
+# Shorter visits are not worth thinning out.
+LONG_VISIT_ROWS = 1_000
+
 
 def stream_first_window_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -21,37 +26,91 @@ def stream_first_window_cohort(
     """Keep the cohort current: a new row can add its visit, revise it or withdraw it.
 
     A late row may fall between any two earlier ones and change which value fills a gap, so a
-    visit's state is its rows. They are kept in the table ``arrived`` rather than in stream state,
-    where a very long visit would have to fit one task. Each micro-batch rebuilds only the visits
-    that it touches and upserts them into ``cohort``.
+    visit's state is its rows. They are kept in tables rather than in stream state, where a very
+    long visit would have to fit one task. Each micro-batch reads and rebuilds only the visits that
+    it touches and upserts them into ``cohort``.
     """
     workspace = Workspace.open(spark, "stream_first_window_cohort", output_dir)
-    arrived = workspace.folder("arrived")
+    history = VisitHistory(workspace)
 
     def revised_visits(batch: DataFrame, version: int) -> DataFrame:
-        name = f"batch-{version:012d}"
-        named = spread_if_small(batch, ROW_NO).withColumn("batch", F.lit(name))
-        rows = arrived.table(name, lambda: named)
-        touched = checkpoint(rows.select(VISIT).distinct())
-        if len(arrived.names("batch-")) > 1:
-            rows = _all_rows_of(touched, arrived, name)
+        rows = history.extend(spread_if_small(batch, ROW_NO), version)
         cohort = packed_own_fill_cohort(rows)
-        revised = touched.join(cohort, VISIT, "left").select(*cohort.columns)
+        revised = rows.select(VISIT).distinct().join(cohort, VISIT, "left").select(*cohort.columns)
         return unpack_measures(revised.withColumn(REMOVED, F.col(ROW_NO).isNull()))
 
     stream = stream_table(spark, data_dir, "visit_windows")
     return pack_measures(keep_current(stream, workspace, "cohort", [VISIT], revised_visits))
 
 
-def _all_rows_of(visits: DataFrame, arrived: Workspace, newest: str) -> DataFrame:
-    """Every row so far of the visits that can still be in the cohort.
+class VisitHistory:
+    """The rows that can still decide a visit's place in the cohort, stored for lookup by visit.
+
+    A batch of ``arrived`` holds all such rows of the visits that it touched, sorted by a bucket of
+    the visit. The narrow table ``visits`` names each visit's latest batch. A lookup therefore opens
+    only the batches that it needs, and skips the pages of other buckets in them.
+    """
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._arrived = workspace.folder("arrived")
+        self._visits = UpsertTable(workspace, "visits", [VISIT])
+
+    def extend(self, new_rows: DataFrame, version: int) -> DataFrame:
+        """Store new rows beside the earlier rows of their visits, and return all of these."""
+        name = f"batch-{version:012d}"
+
+        def combined() -> DataFrame:
+            rows = new_rows
+            if (earlier := self._rows_of(new_rows.select(VISIT).distinct())) is not None:
+                rows = rows.unionByName(_deciding_rows(earlier))
+            placed = rows.withColumns({"batch": F.lit(name), "bucket": _bucket()})
+            return placed.sortWithinPartitions("bucket")
+
+        stored = self._arrived.table(name, combined)
+        self._visits.upsert(stored.select(VISIT, "batch").distinct(), version)
+        return stored.drop("batch", "bucket")
+
+    def _rows_of(self, visits: DataFrame) -> DataFrame | None:
+        """The stored rows of some visits, or nothing if all of them are new."""
+        if not self._visits.versions():
+            return None
+        known = self._visits.current().join(broadcast_if_small(visits), VISIT, "semi")
+        known = broadcast_if_small(known)
+        batches, buckets = known.agg(F.collect_set("batch"), F.collect_set(_bucket())).first()
+        if not batches:
+            return None
+        nearby = self._arrived.read(*batches).where(f"bucket IN ({', '.join(map(str, buckets))})")
+        return nearby.join(known, [VISIT, "batch"], "semi").drop("batch", "bucket")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(VISIT), F.lit(BUCKETS))
+
+
+def _deciding_rows(rows: DataFrame) -> DataFrame:
+    """Drop the rows of long visits that no later arrival can make matter.
 
-    Narrow scans find the batches that hold such rows, and only those are read in full. An early
-    admission is final, so that visit is not filled again however long it gets.
+    An early admission is final, so its row alone stays. Otherwise the visit's start can only move
+    up the sheet. Of the rows from the start on, only the first to have each column and the first
+    with each label can then be used: a few hundred at most, however long the visit gets.
     """
-    history = arrived.read(*arrived.names("batch-"))
-    early = history.where(shows_early_admission()).select(VISIT).distinct()
-    undecided = broadcast_if_small(visits.join(early, VISIT, "anti"))
-    holding = history.join(undecided, VISIT, "semi").select("batch").distinct().collect()
-    batches = sorted({newest, *(row.batch for row in holding)})
-    return arrived.read(*batches).join(undecided, VISIT, "semi")
+    earliest = F.min(ROW_NO).alias(ROW_NO)
+    long_visits = broadcast_if_small(
+        rows.groupBy(VISIT)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(F.when(in_first_window(), F.col(ROW_NO))).alias("start"),
+            F.min(F.when(shows_early_admission(), F.col(ROW_NO))).alias("early"),
+        )
+        .where(F.col("n_rows") > LONG_VISIT_ROWS)
+    )
+    if long_visits.isEmpty():
+        return rows
+    masks = row_presence(rows).join(long_visits, VISIT)
+    masks = checkpoint(masks.where(f"coalesce({ROW_NO} != early, {ROW_NO} >= start)"))
+    undecided = masks.where("early IS NULL")
+    present = by_column(undecided.groupBy(VISIT, *WORDS).agg(earliest)).where("is_present")
+    donors = present.groupBy(VISIT, "place").agg(earliest).select(ROW_NO)
+    outcomes = undecided.groupBy(VISIT, LABEL).agg(earliest).select(ROW_NO)
+    spent = masks.select(ROW_NO).join(donors.union(outcomes), ROW_NO, "anti")
+    return rows.join(broadcast_if_small(spent), ROW_NO, "anti")
