@@ -16,6 +16,12 @@ from wardlens.runtime import build_session
 from wardlens.schema import TABLE_SCHEMAS
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -24,6 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Small batches make groups straddle them, and a far time zone exposes any date shift.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -45,13 +52,13 @@ def uncoalesced(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A data set with enough visits to rate a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -38,10 +38,12 @@ from wardlens.streaming import cohort, feed, feed_sql, predictions, predictions_
 SQL_OF = {
     ingest.export_validation_report: ingest_sql.EXPORT_VALIDATION_REPORT,
     ingest.load_observation_export: ingest_sql.LOAD_OBSERVATION_EXPORT,
+    ingest.sheet_files_to_cohort: ingest_sql.SHEET_FILES_TO_COHORT,
     ingest.merge_feed_into_observations: ingest_sql.MERGE_FEED_INTO_OBSERVATIONS,
     cleaning.fill_within_visit: cleaning_sql.FILL_WITHIN_VISIT,
     cleaning.fill_across_visits: cleaning_sql.FILL_ACROSS_VISITS,
     cleaning.fill_source_audit: cleaning_sql.FILL_SOURCE_AUDIT,
+    cleaning.carried_fill_gaps: cleaning_sql.CARRIED_FILL_GAPS,
     cleaning.incomplete_rows_after_fill: cleaning_sql.INCOMPLETE_ROWS_AFTER_FILL,
     cleaning.rows_missing_patient_details: cleaning_sql.ROWS_MISSING_PATIENT_DETAILS,
     cleaning.blood_gas_measured_flag: cleaning_sql.BLOOD_GAS_MEASURED_FLAG,
@@ -49,6 +51,7 @@ SQL_OF = {
     cohorts.carried_fill_cohort: cohorts_sql.CARRIED_FILL_COHORT,
     cohorts.icu_anytime_label: cohorts_sql.ICU_ANYTIME_LABEL,
     cohorts.cohort_attrition: cohorts_sql.COHORT_ATTRITION,
+    cohorts.cohort_outcome_leak_audit: cohorts_sql.COHORT_OUTCOME_LEAK_AUDIT,
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
     profiling.first_rows_preview: profiling_sql.FIRST_ROWS_PREVIEW,
     profiling.missing_by_column: profiling_sql.MISSING_BY_COLUMN,
@@ -69,6 +72,7 @@ SQL_OF = {
     preparation.curated_cut_sets: preparation_sql.CURATED_CUT_SETS,
     preparation.reduced_feature_table: preparation_sql.REDUCED_FEATURE_TABLE,
     preparation.reduction_stage_shapes: preparation_sql.REDUCTION_STAGE_SHAPES,
+    preparation.reduction_column_changes: preparation_sql.REDUCTION_COLUMN_CHANGES,
     preparation.combined_feature_table: preparation_sql.COMBINED_FEATURE_TABLE,
     features.joined_feature_table: features_sql.JOINED_FEATURE_TABLE,
     features.clinical_features: features_sql.CLINICAL_FEATURES,
@@ -92,6 +96,7 @@ SQL_OF = {
     experiments.leave_one_out_naive_bayes: experiments_sql.LEAVE_ONE_OUT_NAIVE_BAYES,
     run_logs.confusion_matrix_cells: run_logs_sql.CONFUSION_MATRIX_CELLS,
     run_logs.exact_roc_auc: run_logs_sql.EXACT_ROC_AUC,
+    run_logs.roc_curve_points: run_logs_sql.ROC_CURVE_POINTS,
     run_logs.run_scorecard: run_logs_sql.RUN_SCORECARD,
     run_logs.holdout_median_scores: run_logs_sql.HOLDOUT_MEDIAN_SCORES,
     run_logs.kfold_score_table: run_logs_sql.KFOLD_SCORE_TABLE,
@@ -107,6 +112,7 @@ SQL_OF = {
 
 ON_SAMPLE_DATA = (
     ingest.load_observation_export,
+    ingest.sheet_files_to_cohort,
     ingest.merge_feed_into_observations,
     cohorts.first_window_cohort,
     cohorts.carried_fill_cohort,
@@ -117,6 +123,7 @@ ON_SAMPLE_DATA = (
 
 ON_EMPTY_TABLES = (
     cleaning.fill_source_audit,
+    cleaning.carried_fill_gaps,
     cohorts.first_window_cohort,
     cohorts.cohort_attrition,
     profiling.table_overview,

@@ -13,6 +13,9 @@ from wardlens.runtime import build_session
 # The options that a job offers if it has a parameter of that name.
 OPTIONS = {
     "output_dir": ("--output", str, "folder for the job's tables; name it again to resume"),
+    "files_dir": ("--files", str, "folder of comma-separated sheet files"),
+    "max_levels": ("--max-levels", int, "most category levels to encode"),
+    "max_lists": ("--max-lists", int, "most column lists to handle"),
     "seed": ("--seed", int, "seed of the random choices"),
     "folds": ("--folds", int, "number of folds"),
     "n_rows": ("--rows", int, "number of rows"),

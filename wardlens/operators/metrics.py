@@ -58,6 +58,25 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _ranked_scores(scored, by).groupBy(*by).agg(*_class_totals(), _auc().alias("auc"))
 
 
+def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One point per distinct score, highest first, for an alert at that ``threshold`` or above.
+
+    ``recall`` and ``false_positive_rate`` are null if their class is absent.
+    """
+    per_score = scored.groupBy(*by, "score").agg(*_class_counts(), F.lit(1).alias("points"))
+    falling = per_score.withColumn("falling", -F.col("score"))
+    return running_totals(falling, by, ["falling"], ["points", "positives", "negatives"]).select(
+        *by,
+        (F.col("points_before") + 1).alias("point_no"),
+        F.col("score").alias("threshold"),
+        (tp := F.col("positives_before") + F.col("positives")).alias("tp"),
+        (fp := F.col("negatives_before") + F.col("negatives")).alias("fp"),
+        F.try_divide(tp, "positives_total").alias("recall"),
+        F.try_divide(fp, "negatives_total").alias("false_positive_rate"),
+        (tp / (tp + fp)).alias("precision"),
+    )
+
+
 def scorecard(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Row and class counts, confusion cells, exact AUC and all rates, from one pass."""
     return (

@@ -7,7 +7,7 @@ shuffled, and a very long visit is reduced where its rows lie.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,13 +71,26 @@ def with_visit_presence(rows: DataFrame) -> DataFrame:
 
 def has_all(columns: Collection[str] = SHEET_COLUMNS) -> Column:
     """True if the mask has every one of ``columns``."""
-    tests = []
-    for word, names in WORDS.items():
-        wanted = sum(1 << place for place, name in enumerate(names) if name in columns)
-        tests.append(f"({word} & {wanted}L) = {wanted}L")
+    tests = (f"({word} & {wanted}L) = {wanted}L" for word, wanted in _mask_of(columns).items())
     return F.expr(" AND ".join(tests))
 
 
+def complete_row_counts(rows: DataFrame, lists: Sequence[Collection[str]]) -> list[int]:
+    """Per list of columns, the number of rows that have all of them, from one pass."""
+    fields = ", ".join(f"{word}: bigint" for word in WORDS)
+    masks = literal([_mask_of(columns) for columns in lists], f"array<struct<{fields}>>")
+    counts = (
+        rows.groupBy(*WORDS)
+        .count()
+        .select("*", F.posexplode(masks).alias("list_no", "wanted"))
+        .where(" AND ".join(f"({word} & wanted.{word}) = wanted.{word}" for word in WORDS))
+        .groupBy("list_no")
+        .sum("count")
+    )
+    found = dict(counts.collect())
+    return [found.get(list_no, 0) for list_no in range(len(lists))]
+
+
 def absent_columns() -> Column:
     """The names of the sheet columns that the mask lacks, in sheet order."""
 
@@ -105,23 +118,43 @@ def gap_counts(masks: DataFrame, weights: Sequence[str]) -> DataFrame:
     return by_column(patterns).where(~F.col("is_present")).groupBy("place").agg(*totals)
 
 
-def complete_after_carry(rows: DataFrame) -> DataFrame:
-    """The rows that the carried fill would complete, found without filling anything.
+def carry_starts(rows: DataFrame) -> dict[str, int]:
+    """Per measure that occurs at all, the ``row_no`` from which the carried fill knows it.
 
     The first step of that fill moves a visit's value up to its first row, and the second carries
-    it down the rest of the sheet. So all measures are known from the row on where the last of
-    them has appeared.
+    it down the rest of the sheet. So its effect follows without filling anything.
     """
-    first_place = SHEET_COLUMNS.index(MEASURES[0])
     earliest = F.min("first_row_no").alias("first_row_no")
-    n_known, start = (
+    starts = (
         by_column(visit_presence(rows).groupBy(*WORDS).agg(earliest))
         .where(F.col("is_present"))
-        .where(F.col("place").between(first_place, first_place + len(MEASURES) - 1))
         .groupBy("place")
         .agg(earliest)
-        .agg(F.count("*"), F.max("first_row_no"))
-        .first()
     )
-    measures_are_known = F.col(ROW_NO) >= start if n_known == len(MEASURES) else F.lit(False)
-    return rows.where(measures_are_known & has_all(PATIENT_COLUMNS))
+    found = {SHEET_COLUMNS[place]: start for place, start in starts.collect()}
+    return {name: found[name] for name in MEASURES if name in found}
+
+
+def after_carry(rows: DataFrame, starts: Mapping[str, int]) -> DataFrame:
+    """The rows with the masks that the carried fill would leave, given its :func:`carry_starts`."""
+
+    def filled(word: str) -> Column:
+        known = ((place, starts[name]) for place, name in enumerate(WORDS[word]) if name in starts)
+        bits = (f"if({ROW_NO} >= {start}L, {1 << place}L, 0L)" for place, start in known)
+        return F.expr(" | ".join([word, *bits]))
+
+    return rows.withColumns({word: filled(word) for word in WORDS})
+
+
+def is_complete_after_carry(starts: Mapping[str, int]) -> Column:
+    """True for a row that the carried fill would complete, given its :func:`carry_starts`."""
+    if len(starts) < len(MEASURES):
+        return F.lit(False)
+    return (F.col(ROW_NO) >= max(starts.values())) & has_all(PATIENT_COLUMNS)
+
+
+def _mask_of(columns: Collection[str]) -> dict[str, int]:
+    return {
+        word: sum(1 << place for place, name in enumerate(names) if name in columns)
+        for word, names in WORDS.items()
+    }

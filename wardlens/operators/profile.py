@@ -12,19 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wardlens.operators.cohort import LATER_THEN_EARLIER, in_first_window, is_eligible
+from wardlens.operators.cohort import LATER_THEN_EARLIER, CohortError, in_first_window, is_eligible
 from wardlens.operators.distributions import value_counts
 from wardlens.operators.fill import fill_within_groups
 from wardlens.operators.presence import (
     WORDS,
+    after_carry,
+    carry_starts,
     gap_counts,
     has_all,
+    is_complete_after_carry,
     visit_presence,
     with_visit_presence,
 )
 from wardlens.operators.ranking import first_per_group
 from wardlens.operators.reshape import per_column
-from wardlens.runtime import small_table
+from wardlens.runtime import checkpoint, small_table
 from wardlens.schema import LABEL, ROW_NO, SHEET_COLUMNS, SHEET_FIELDS, VISIT, WINDOW
 
 
@@ -60,6 +63,36 @@ def missing_counts(presence: DataFrame) -> DataFrame:
     return listing.join(gaps, "place", "left").drop("place").fillna(0, counts)
 
 
+def carried_gaps(presence: DataFrame) -> DataFrame:
+    """Per sheet column: the first-window gaps that the carried fill repairs and those it leaves.
+
+    Raises if a row that counts as complete, and so would be kept, still has a gap.
+    """
+    starts = carry_starts(presence)
+    rows = presence.where(in_first_window())
+    rows = rows.withColumn("kept", is_complete_after_carry(starts).cast("int"))
+    n_rows, n_complete = rows.agg(F.count("*"), F.count_if(F.col("kept") == 1)).first()
+    counts = ["before", "after", "in_kept_rows"]
+    before = rows.select(*WORDS, F.lit(1), F.lit(0), F.lit(0))
+    after = after_carry(rows, starts).select(*WORDS, F.lit(0), F.lit(1), "kept")
+    gaps = checkpoint(gap_counts(before.union(after).toDF(*WORDS, *counts), counts))
+    if not gaps.where("in_kept_rows > 0").isEmpty():
+        raise CohortError("Gaps are left after dropping the incomplete rows")
+    listing = small_table(presence.sparkSession, enumerate(SHEET_COLUMNS), "place int, name string")
+    return (
+        listing.join(gaps, "place", "left")
+        .fillna(0, counts)
+        .selectExpr(
+            "name AS column_name",
+            "place + 1 AS column_no",
+            "before - after AS n_filled",
+            "after AS n_still_missing",
+            f"{n_rows}L AS n_first_window_rows",
+            f"{n_complete}L AS n_complete_rows",
+        )
+    )
+
+
 def class_balance(presence: DataFrame) -> DataFrame:
     """Count and share of each class among raw rows, complete visits and the cohort."""
     outcome, icu_rows = F.col("icu_anytime"), F.col("n_icu_rows")

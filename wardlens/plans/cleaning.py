@@ -9,7 +9,7 @@ from wardlens.functions.expressions import lookup
 from wardlens.operators.cohort import fill_from_own_visit, fill_with_carry
 from wardlens.operators.fill import Donor, fill_down_table, fill_within_groups
 from wardlens.operators.presence import absent_columns, has_all, row_presence, with_visit_presence
-from wardlens.operators.profile import missing_counts
+from wardlens.operators.profile import carried_gaps, missing_counts
 from wardlens.runtime import checkpoint
 from wardlens.schema import MEASURES, PATIENT_COLUMNS, ROW_NO, VISIT, WINDOW
 from wardlens.sources.tables import read_sheet
@@ -65,6 +65,14 @@ def fill_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carried_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the first-window gaps that the carried fill repairs and those it leaves.
+
+    Every row also tells how many first-window rows there are and how many end up complete.
+    """
+    return carried_gaps(checkpoint(row_presence(read_sheet(spark, data_dir))))
+
+
 def incomplete_rows_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that their own visit cannot complete, with the columns it never has."""
     presence = checkpoint(row_presence(read_sheet(spark, data_dir)))

@@ -10,7 +10,7 @@ from wardlens.plans.sheet_sql import (
     each,
     listing,
 )
-from wardlens.schema import MEASURES, PATIENT_COLUMNS, VISIT
+from wardlens.schema import MEASURES, PATIENT_COLUMNS, SHEET_COLUMNS, VISIT
 
 _GAP_LIST = f"""
     SELECT row_no, {VISIT}, time_window, count(*)::INT AS n_missing,
@@ -42,6 +42,21 @@ FILL_SOURCE_AUDIT = f"""
            count(*) FILTER (donor <> {VISIT}) AS n_borrowed
     FROM {listing(MEASURES)} LEFT JOIN donors USING (column_name) GROUP BY ALL"""
 
+CARRIED_FILL_GAPS = f"""
+    WITH {SHEET}, {CARRIED_FILL},
+    counts AS (
+        SELECT column_name,
+               count(*) FILTER (raw.value IS NULL AND done.value IS NOT NULL) AS n_filled,
+               count(*) FILTER (done.value IS NULL) AS n_still_missing
+        FROM {cells("sheet", SHEET_COLUMNS, "row_no, time_window", "VARCHAR")} raw
+        JOIN {cells("carried", SHEET_COLUMNS, "row_no", "VARCHAR")} done USING (row_no, column_name)
+        WHERE time_window = '0-2' GROUP BY ALL)
+    SELECT column_name, column_no, coalesce(n_filled, 0) AS n_filled,
+           coalesce(n_still_missing, 0) AS n_still_missing,
+           (SELECT count(*) FROM sheet WHERE time_window = '0-2') AS n_first_window_rows,
+           (SELECT count(*) FROM carried_complete WHERE time_window = '0-2') AS n_complete_rows
+    FROM {listing(SHEET_COLUMNS)} LEFT JOIN counts USING (column_name)"""
+
 INCOMPLETE_ROWS_AFTER_FILL = f"""
     WITH {SHEET}, {SHEET_CELLS} {_GAP_LIST} WHERE never_measured GROUP BY ALL"""
 

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import is_number, snap_to_zero
 from wardlens.operators.cohort import (
     check_cohort,
+    cohort_of_packed,
+    in_first_window,
     is_eligible,
     packed_carried_cohort,
     packed_own_fill_cohort,
 )
-from wardlens.operators.presence import complete_after_carry, has_all, row_presence, visit_presence
+from wardlens.operators.distributions import TOLERANCE
+from wardlens.operators.presence import (
+    carry_starts,
+    has_all,
+    is_complete_after_carry,
+    row_presence,
+    visit_presence,
+)
 from wardlens.operators.profile import labelled_rows, stage_counts
-from wardlens.operators.reshape import pack_measures, unpack_measures
+from wardlens.operators.reshape import COLUMN_NO, name_columns, pack_measures, unpack_measures
 from wardlens.operators.splits import fold_number, holdout_flags, split_name
 from wardlens.runtime import checkpoint
-from wardlens.schema import LABEL, VISIT
+from wardlens.schema import LABEL, MEASURES, PACKED, VISIT
 from wardlens.sources.tables import read_sheet
 from wardlens.sources.workspace import Workspace
 
+# The kinds of row that a cohort value can come from.
+FROM_FIRST_WINDOW, FROM_OTHER_WINDOW, FROM_ICU = 0.0, 1.0, 2.0
+
 
 def first_window_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -31,13 +44,7 @@ def first_window_cohort(
     passed its checks, and is returned with the measures packed.
     """
     workspace = Workspace.open(spark, "first_window_cohort", output_dir).tied_to(data_dir)
-    sheet = read_sheet(spark, data_dir)
-    stored = workspace.table(
-        "cohort",
-        lambda: unpack_measures(packed_own_fill_cohort(sheet)),
-        check=lambda written: check_cohort(pack_measures(written), sheet),
-    )
-    return pack_measures(stored)
+    return stored_cohort(workspace, read_sheet(spark, data_dir))
 
 
 def carried_fill_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +63,47 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     is_raw = F.col("stage") == "raw"
     rules = F.when(is_raw, F.lit(["within", "carried"])).otherwise(F.lit(["within"]))
     within = stage_counts(visit_presence(presence), has_all())
-    carried = stage_counts(visit_presence(complete_after_carry(presence)), F.lit(True))
+    completed = presence.where(is_complete_after_carry(carry_starts(presence)))
+    carried = stage_counts(visit_presence(completed), F.lit(True))
     return within.select(F.explode(rules).alias("fill_rule"), "*").union(
         carried.where(~is_raw).select(F.lit("carried"), "*")
     )
 
 
+def cohort_outcome_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per measure and outcome the cohort values that were really taken in intensive care.
+
+    The own fill prefers later rows, so a first-window value may stem from after the admission that
+    the models are to predict. Each cell is filled together with the kind of its source row. The
+    means show how far the leaked values lie from the others.
+    """
+    in_icu = F.when(F.col(LABEL) == 1, FROM_ICU)
+    kind = in_icu.when(in_first_window(), FROM_FIRST_WINDOW).otherwise(FROM_OTHER_WINDOW)
+    sources = F.transform(PACKED, lambda value: F.when(is_number(value), F.col("kind")))
+    packed = pack_measures(read_sheet(spark, data_dir), keep_nan=True).withColumn("kind", kind)
+    cohort = cohort_of_packed(packed.withColumn(PACKED, F.concat(PACKED, sources)).drop("kind"))
+
+    width, source = len(MEASURES), F.col("sources")[F.col(COLUMN_NO)]
+
+    def mean(condition: Column) -> Column:
+        return snap_to_zero(F.avg(F.when(condition, F.col("value"))), TOLERANCE)
+
+    figures = (
+        cohort.withColumn("sources", F.slice(PACKED, width + 1, width))
+        .select(LABEL, "sources", F.posexplode(F.slice(PACKED, 1, width)).alias(COLUMN_NO, "value"))
+        .groupBy(COLUMN_NO, LABEL)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(source == FROM_FIRST_WINDOW).alias("n_first_window"),
+            F.count_if(source == FROM_OTHER_WINDOW).alias("n_other_window"),
+            F.count_if(source == FROM_ICU).alias("n_in_icu"),
+            mean(source == FROM_ICU).alias("mean_in_icu"),
+            mean(source != FROM_ICU).alias("mean_outside_icu"),
+        )
+    )
+    return name_columns(figures, MEASURES)
+
+
 def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Mark a random quarter of each outcome class, rounded up, as ``test``."""
     visits = _cohort_outcomes(spark, data_dir)
@@ -84,6 +126,16 @@ def stratified_folds(
     return visits.withColumn("fold", fold_number(visits, VISIT, folds, seed, stratify_by=LABEL))
 
 
+def stored_cohort(workspace: Workspace, sheet: DataFrame) -> DataFrame:
+    """Store a sheet's own-fill ``cohort`` if it passes its checks, and return it packed."""
+    stored = workspace.table(
+        "cohort",
+        lambda: unpack_measures(packed_own_fill_cohort(sheet)),
+        check=lambda written: check_cohort(pack_measures(written), sheet),
+    )
+    return pack_measures(stored)
+
+
 def _cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of the cohort and their labels, for which nothing has to be filled."""
     visits = visit_presence(row_presence(read_sheet(spark, data_dir)))

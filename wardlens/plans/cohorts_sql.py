@@ -1,7 +1,7 @@
 """What the jobs of :mod:`wardlens.plans.cohorts` return, in plain SQL."""
 
-from wardlens.plans.sheet_sql import CARRIED_FILL, OWN_FILL, PACKED_COHORT_ROW, SHEET
-from wardlens.schema import VISIT
+from wardlens.plans.sheet_sql import CARRIED_FILL, OWN_FILL, PACKED_COHORT_ROW, SHEET, cells
+from wardlens.schema import MEASURES, VISIT
 
 _STAGE_TABLES = {
     ("within", "raw"): "sheet",
@@ -30,3 +30,24 @@ COHORT_ATTRITION = f"WITH {SHEET}, {OWN_FILL}, {CARRIED_FILL}" + " UNION ALL ".j
     FROM {table}"""
     for (rule, stage), table in _STAGE_TABLES.items()
 )
+
+COHORT_OUTCOME_LEAK_AUDIT = f"""
+    WITH {SHEET}, {OWN_FILL},
+    sources AS (
+        SELECT column_name, value, cohort.icu, raw.icu = 1 AS in_icu, time_window
+        FROM {cells("sheet", MEASURES, f"row_no, {VISIT}, time_window, icu")} raw
+        JOIN cohort USING ({VISIT})
+        WHERE value IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY {VISIT}, column_no
+            ORDER BY raw.row_no < cohort.row_no, abs(raw.row_no::HUGEINT - cohort.row_no)) = 1),
+    figures AS (
+        SELECT column_name, icu, count(*) AS n,
+               count(*) FILTER (time_window = '0-2') AS n_first_window,
+               count(*) FILTER (time_window <> '0-2' AND NOT in_icu) AS n_other_window,
+               count(*) FILTER (in_icu) AS n_in_icu,
+               avg(value) FILTER (in_icu) AS inside, avg(value) FILTER (NOT in_icu) AS outside
+        FROM sources GROUP BY ALL)
+    SELECT * EXCLUDE (inside, outside), if(abs(inside) < 1e-9, 0, inside) AS mean_in_icu,
+           if(abs(outside) < 1e-9, 0, outside) AS mean_outside_icu
+    FROM figures"""

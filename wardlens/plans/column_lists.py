@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import literal
 from wardlens.functions.names import storable_name
-from wardlens.operators.joins import list_overlap
+from wardlens.operators.joins import MAX_COMPARED_LISTS, list_overlap
+from wardlens.operators.presence import complete_row_counts, row_presence
 from wardlens.operators.reshape import project
 from wardlens.runtime import collect_at_most, concurrently, small_table
 from wardlens.schema import SHEET_COLUMNS
@@ -22,13 +22,15 @@ MAX_EXTRACTS = 10_000
 READABLE_NAME_LENGTH = 100
 
 
-def feature_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_list_overlap(
+    spark: SparkSession, data_dir: str, max_lists: int = MAX_COMPARED_LISTS
+) -> DataFrame:
     """Compare every two lists: which names are on the left only, the right only, or both."""
-    return list_overlap(read_table(spark, data_dir, "feature_lists"))
+    return list_overlap(read_table(spark, data_dir, "feature_lists"), max_lists)
 
 
 def feature_list_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lists: int = MAX_EXTRACTS
 ) -> DataFrame:
     """Store, per list, the sheet's complete and distinct rows in that list's known columns.
 
@@ -50,14 +52,18 @@ def feature_list_extracts(
         )
     )
 
-    def summary(entry: Row) -> tuple:
-        counts = _store_extract(workspace, sheet, entry.list_name, entry.known)
+    def summary(entry: Row, n_complete: int) -> tuple:
+        counts = (0, 0)
+        if entry.known:
+            extract = project(sheet, entry.known).dropna().distinct
+            counts = n_complete, workspace.table(extract_name(entry.list_name), extract).count()
         return entry.list_name, ",".join(entry.known), entry.n_unknown, *counts
 
-    entries = collect_at_most(lists, MAX_EXTRACTS, "column lists")
+    entries = collect_at_most(lists, max_lists, "column lists")
+    n_complete = complete_row_counts(row_presence(sheet), [entry.known for entry in entries])
     return small_table(
         spark,
-        concurrently(spark, (partial(summary, entry) for entry in entries)),
+        concurrently(spark, (partial(summary, *each) for each in zip(entries, n_complete))),
         "list_name string, known_columns string, n_unknown bigint, n_complete_rows bigint, "
         "n_distinct_rows bigint",
     )
@@ -67,14 +73,3 @@ def extract_name(list_name: str) -> str:
     """The table that holds a list's extract. The digest keeps long or empty names apart."""
     digest = hashlib.sha256(list_name.encode()).hexdigest()[:12]
     return f"extracts/list-{storable_name(list_name)[:READABLE_NAME_LENGTH]}-{digest}"
-
-
-def _store_extract(
-    workspace: Workspace, sheet: DataFrame, list_name: str, columns: Sequence[str]
-) -> tuple[int, int]:
-    """Store one extract and return its number of rows with and without repeats."""
-    if not columns:
-        return 0, 0
-    complete = project(sheet, columns).dropna()
-    stored = workspace.table(extract_name(list_name), complete.distinct)
-    return complete.count(), stored.count()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.ranking import first_per_group
+from wardlens.operators.ranking import first_per_group, running_totals
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.operators.versions import ROW_KEY, newest_messages, recency
-from wardlens.runtime import concurrently
+from wardlens.plans.cohorts import stored_cohort
+from wardlens.runtime import concurrently, once
 from wardlens.schema import (
     LABEL,
     MESSAGE_ID,
@@ -19,7 +20,7 @@ from wardlens.schema import (
     VISIT,
     WINDOW,
 )
-from wardlens.sources.exports import classify_lines, rejected_lines, typed_rows
+from wardlens.sources.exports import classify_lines, read_export_files, sort_out
 from wardlens.sources.tables import read_sheet, read_table
 from wardlens.sources.upserts import UpsertTable
 from wardlens.sources.workspace import Workspace
@@ -45,7 +46,7 @@ def load_observation_export(
     new. Returns the observations with their measures packed.
     """
     workspace = Workspace.open(spark, "load_observation_export", output_dir)
-    lines = classify_lines(read_table(spark, data_dir, "export_lines"))
+    accepted, rejected = sort_out(read_table(spark, data_dir, "export_lines"))
 
     def append_new(name: str, rows: DataFrame) -> DataFrame:
         table = UpsertTable(workspace, name, ["line_id"])
@@ -55,13 +56,47 @@ def load_observation_export(
     observations, _ = concurrently(
         spark,
         [
-            lambda: append_new("observations", unpack_measures(typed_rows(lines))),
-            lambda: append_new("quarantine", rejected_lines(lines)),
+            lambda: append_new("observations", unpack_measures(accepted.drop("file_name"))),
+            lambda: append_new("quarantine", rejected),
         ],
     )
     return pack_measures(observations)
 
 
+def sheet_files_to_cohort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Turn many comma-separated sheet files into one numbered sheet and its modelling cohort.
+
+    The files are those below ``files_dir`` or, without it, those in the table ``export_lines``.
+    Their valid lines are numbered from 1 by file name and line, and a visit may span files.
+
+    Stores ``quarantine``, ``row_sources`` (the file and line of each row), ``cohort`` and the sheet
+    as ``visit_windows.parquet``, so the output folder is a data folder for every other sheet job.
+    Returns the packed cohort with the file of each row.
+    """
+    workspace = Workspace.open(spark, "sheet_files_to_cohort", output_dir)
+    if files_dir:
+        workspace.tied_to_paths({"files": files_dir})
+        lines = once(lambda: sort_out(read_export_files(spark, files_dir)))
+    else:
+        workspace.tied_to(data_dir, ["export_lines"])
+        lines = once(lambda: sort_out(read_table(spark, data_dir, "export_lines")))
+    place = ["file_name", "line_id"]
+
+    def numbered() -> DataFrame:
+        ranked = running_totals(lines().accepted.selectExpr(*place, "1 AS n"), [], place, ["n"])
+        return ranked.select((F.col("n_before") + 1).alias(ROW_NO), *place)
+
+    def sheet() -> DataFrame:
+        return unpack_measures(lines().accepted.join(sources, place).select(ROW_NO, *PACKED_ROW))
+
+    workspace.table("quarantine", lambda: lines().rejected)
+    sources = workspace.table("row_sources", numbered)
+    cohort = stored_cohort(workspace, workspace.table("visit_windows.parquet", sheet))
+    return sources.select(ROW_NO, "file_name").join(cohort, ROW_NO)
+
+
 def merge_feed_into_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

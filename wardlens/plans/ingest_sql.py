@@ -1,7 +1,7 @@
 """What the jobs of :mod:`wardlens.plans.ingest` return, in plain SQL."""
 
-from wardlens.plans.sheet_sql import FEED, PACKED_ROW, SHEET
-from wardlens.schema import AGE_BAND, PATIENT_COLUMNS, VISIT
+from wardlens.plans.sheet_sql import FEED, MEASURE_LIST, OWN_FILL, PACKED_ROW, PATIENT, SHEET
+from wardlens.schema import AGE_BAND, MEASURES, PATIENT_COLUMNS, VISIT
 
 _CLASSIFIED_LINES = rf"""
     split_lines AS (
@@ -30,6 +30,10 @@ _PATIENT_FIELDS = ", ".join(
     for place, name in enumerate(PATIENT_COLUMNS, start=2)
 )
 
+_MEASURE_FIELDS = ", ".join(
+    f"fields[{place}]::DOUBLE AS {name}" for place, name in enumerate(MEASURES, start=14)
+)
+
 EXPORT_VALIDATION_REPORT = f"""
     WITH {_CLASSIFIED_LINES}
     SELECT file_name, status, count(*) AS n_lines, min(line_id) AS first_line_id
@@ -42,6 +46,16 @@ LOAD_OBSERVATION_EXPORT = f"""
            fields[231]::DOUBLE::INT AS icu
     FROM classified WHERE status = 'accepted'"""
 
+SHEET_FILES_TO_COHORT = f"""
+    WITH {_CLASSIFIED_LINES},
+    sheet AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY file_name, line_id) AS row_no, file_name,
+               fields[1]::BIGINT AS {VISIT}, {_PATIENT_FIELDS}, {_MEASURE_FIELDS},
+               fields[230] AS time_window, fields[231]::DOUBLE::INT AS icu
+        FROM classified WHERE status = 'accepted'),
+    {OWN_FILL}
+    SELECT row_no, file_name, {VISIT}, {PATIENT}, {MEASURE_LIST} AS measures, icu FROM cohort"""
+
 MERGE_FEED_INTO_OBSERVATIONS = f"""
     WITH {SHEET}, {FEED},
     versions AS (SELECT * FROM sheet UNION ALL BY NAME SELECT * FROM feed)

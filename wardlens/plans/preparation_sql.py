@@ -1,8 +1,8 @@
 """What the jobs of :mod:`wardlens.plans.preparation` return, given both outcomes, in plain SQL."""
 
 from wardlens.plans.recipes_sql import FULL_STUDY_SETS, ONE_HOT_SETS, REDUCTION
-from wardlens.plans.sheet_sql import CARRIED_FILL, OWN_FILL, SHEET, each
-from wardlens.schema import VISIT
+from wardlens.plans.sheet_sql import CARRIED_FILL, OWN_FILL, SHEET, each, listing
+from wardlens.schema import DISEASE_GROUPS, MEASURES, VISIT
 
 
 def _class_means(sets: str, *names: str) -> str:
@@ -28,15 +28,35 @@ REDUCED_FEATURE_TABLE = f"""
 
 REDUCTION_STAGE_SHAPES = f"""
     WITH {SHEET}, {CARRIED_FILL}, {REDUCTION}
-    SELECT 0 AS stage_no, 'raw' AS stage, count(*) AS n_rows, 231 AS n_columns,
-           0 AS n_changed_columns FROM sheet
+    SELECT 0 AS stage_no, 'raw' AS stage, count(*) AS n_rows, 231 AS n_columns, 0 AS n_changed
+    FROM sheet
     UNION ALL SELECT 1, 'complete', count(*), 231, 0 FROM carried_complete
     UNION ALL SELECT 2, 'not_early', count(*), 231, 0 FROM carried_not_early
-    UNION ALL SELECT 3, 'cohort', count(*), 230, 1 FROM carried_cohort
-    UNION ALL SELECT 4, 'candidates', count(*), 64, 168 FROM carried_cohort
-    UNION ALL SELECT 5, 'reduced', (SELECT count(*) FROM carried_cohort), 1 + count(*)::INT,
+    UNION ALL SELECT 3, 'cohort', count(*), 231, 0 FROM carried_cohort
+    UNION ALL SELECT 4, 'mean_only', count(*), 63, 168 FROM carried_cohort
+    UNION ALL SELECT 5, 'clinical', count(*), 19, 216 FROM carried_cohort
+    UNION ALL SELECT 6, 'joined', count(*), 68, 5 FROM carried_cohort
+    UNION ALL SELECT 7, 'trimmed', count(*), 66, 2 FROM carried_cohort
+    UNION ALL SELECT 8, 'candidates', count(*), 63, 3 FROM carried_cohort
+    UNION ALL SELECT 9, 'reduced', (SELECT count(*) FROM carried_cohort), count(*)::INT,
                      63 - count(*)::INT FROM kept"""
 
+REDUCTION_COLUMN_CHANGES = f"""
+    WITH {SHEET}, {CARRIED_FILL}, {REDUCTION}
+    SELECT 4 AS stage_no, 'mean_only' AS stage, column_name, 'dropped' AS change
+    FROM {listing(MEASURES)} WHERE regexp_matches(column_name, '_(min|max|median|diff)$')
+    UNION ALL SELECT 6, 'joined', unnest([
+        'bloodpressure_arterial_mean', 'respiratory_rate_max', 'gaso', 'oxygen_saturation_min',
+        'heart_rate_max']), 'added'
+    UNION ALL SELECT 6, 'joined', unnest([
+        'icu', 'time_window', 'age_above65', 'gender', 'htn', {each("'{0}'", DISEASE_GROUPS)},
+        'pcr_mean', 'creatinin_mean']), 'repeated'
+    UNION ALL SELECT 7, 'trimmed', unnest(['time_window', 'gaso']), 'dropped'
+    UNION ALL SELECT 8, 'candidates', unnest(['{VISIT}', 'hematocrite_mean', 'leukocytes_mean']),
+                     'dropped'
+    UNION ALL SELECT 9, 'reduced', column_name, 'dropped'
+              FROM strongest WHERE max_abs_pearson > 0.81"""
+
 COMBINED_FEATURE_TABLE = f"""
     WITH {SHEET}, {OWN_FILL}, {CARRIED_FILL}, {ONE_HOT_SETS}, {REDUCTION}
     SELECT {VISIT}, column_name AS feature,

@@ -8,6 +8,7 @@ cohort and prunes them by correlation. The *combined* study joins the last two.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ from wardlens.schema import (
     LABS,
     MEASURES,
     PATIENT_COLUMNS,
+    SHEET_COLUMNS,
     VISIT,
+    WINDOW,
 )
 
 FIVE_SETS = ("uncorrelated", "median", "clinical", "mean_diff", "mean")
@@ -114,6 +117,13 @@ ADDED_CLINICAL = tuple(without(CLINICAL_FEATURES, (*PATIENT_COLUMNS, *REDUCED_ME
 REDUCED_CANDIDATES = (*PATIENT_COLUMNS, *REDUCED_MEASURES, LABEL, *ADDED_CLINICAL)
 
 
+class Step(NamedTuple):
+    """A step of a study: the step that it starts from, and the columns that it leaves."""
+
+    source: str
+    columns: Sequence[str]
+
+
 def with_arterial_pressure(cohort: DataFrame) -> DataFrame:
     """Add mean arterial pressure, in which diastole counts twice because it lasts twice as long."""
     pressure = F.expr("(bloodpressure_sistolic_mean + 2 * bloodpressure_diastolic_mean) / 3")
@@ -144,6 +154,31 @@ def reduced_columns(candidates: DataFrame) -> list[str]:
     return without(REDUCED_CANDIDATES, dropped)
 
 
+def reduction_steps(reduced: Sequence[str]) -> dict[str, Step]:
+    """The steps of the reduced study in order, given the columns that its pruning keeps.
+
+    ``joined`` adds ``clinical`` to its source. The visit counts as a column until it becomes the
+    key of the candidates.
+    """
+    other_statistics = ending_with(MEASURES, ("_min", "_max", "_median", "_diff"))
+    means = without(SHEET_COLUMNS, other_statistics)
+    # Here the oxygen value gives way to the flag that it was measured.
+    clinical = [VISIT, WINDOW, LABEL, *without(CLINICAL_FEATURES, ["p02_arterial_mean"]), "gaso"]
+    joined = means + without(clinical, means)
+    return {
+        "raw": Step("raw", SHEET_COLUMNS),
+        "complete": Step("raw", SHEET_COLUMNS),
+        "not_early": Step("complete", SHEET_COLUMNS),
+        "cohort": Step("not_early", SHEET_COLUMNS),
+        "mean_only": Step("cohort", means),
+        "clinical": Step("cohort", clinical),
+        "joined": Step("mean_only", joined),
+        "trimmed": Step("joined", without(joined, [WINDOW, "gaso"])),
+        "candidates": Step("trimmed", REDUCED_CANDIDATES),
+        "reduced": Step("candidates", reduced),
+    }
+
+
 def _choose_sets(table: DataFrame, candidates: Sequence[str], names: Sequence[str]) -> FeatureSets:
     varying = without(candidates, constant_columns(table, candidates))
 

@@ -46,6 +46,11 @@ def exact_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(_predictions(spark, data_dir, has_score()), RUN_SPLIT)
 
 
+def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every point of each run's ROC curve with its precision, to choose an alert threshold."""
+    return metrics.roc_points(_predictions(spark, data_dir, has_score()), RUN_SPLIT)
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the same areas from quantile sketches, for runs too large to rank."""
     return metrics.approximate_roc_auc(_predictions(spark, data_dir, has_score()), RUN_SPLIT)

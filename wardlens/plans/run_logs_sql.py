@@ -85,3 +85,13 @@ BEST_GRID_POINT = f"""
         FROM grid_runs GROUP BY study, max_depth, max_features
         QUALIFY max(avg(f1)) OVER (PARTITION BY study) - avg(f1) <= 1e-9)
     SELECT DISTINCT ON (study) * FROM leaders ORDER BY study, max_depth, max_features"""
+
+ROC_CURVE_POINTS = f"""
+    WITH points AS (
+        SELECT DISTINCT run_id, split, dense_rank() OVER falling AS point_no, score AS threshold,
+               (sum(label) OVER falling)::BIGINT AS tp, (sum(1 - label) OVER falling)::BIGINT AS fp
+        FROM run_predictions WHERE {_HAS_SCORE}
+        WINDOW falling AS (PARTITION BY run_id, split ORDER BY score DESC))
+    SELECT *, tp / nullif(max(tp) OVER curve, 0) AS recall,
+           fp / nullif(max(fp) OVER curve, 0) AS false_positive_rate, tp / (tp + fp) AS precision
+    FROM points WINDOW curve AS (PARTITION BY run_id, split)"""

@@ -6,9 +6,12 @@ cannot say why it rejected a line. These expressions can, and no line affects an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.runtime import broadcast_if_small, checkpoint
 from wardlens.schema import (
     AGE_BAND,
     FLAGS,
@@ -31,6 +34,13 @@ NUMBER_PATTERN = r"[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 NUMBER_LIST_PATTERN = rf"\A(?:{NUMBER_PATTERN}(?:,|\z))*+\z"
 
 
+class SortedLines(NamedTuple):
+    """The outcome of :func:`sort_out`."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the trimmed ``fields`` of ``line_text`` and the line's ``status``.
 
@@ -55,28 +65,53 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(fields))).withColumn("status", status)
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """``line_id`` and the typed sheet columns of the accepted lines, with measures packed."""
+def sort_out(lines: DataFrame) -> SortedLines:
+    """The accepted lines, typed and packed, and the lines to quarantine with their ``reason``.
+
+    Both keep ``line_id`` and ``file_name``. The lines are parsed once, into a checkpoint.
+    """
 
     def typed(name: str) -> Column:
         field = _field(name)
         return (field if name == AGE_BAND else field.startswith("1").cast("int")).alias(name)
 
-    return classified.where(F.col("status") == ACCEPTED).select(
-        "line_id",
+    row = F.struct(
         _field(VISIT).try_cast("bigint").alias(VISIT),
         *map(typed, PATIENT_COLUMNS),
         _measure_values().alias(PACKED),
         _field(WINDOW).alias(WINDOW),
         typed(LABEL),
     )
+    accepted, rejected = F.col("status") == ACCEPTED, F.col("status").isin(*REJECTED)
+    kept = {"row": F.when(accepted, row), "line_text": F.when(rejected, F.col("line_text"))}
+    parsed = checkpoint(classify_lines(lines).withColumns(kept).drop("fields"))
+    return SortedLines(
+        parsed.where(accepted).select("line_id", "file_name", "row.*"),
+        parsed.where(rejected).selectExpr("line_id", "file_name", "status AS reason", "line_text"),
+    )
+
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below a folder, however many and however large they are.
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The lines to quarantine, each with its file and the reason."""
-    return classified.where(F.col("status").isin(*REJECTED)).select(
-        "line_id", "file_name", F.col("status").alias("reason"), "line_text"
+    ``file_name`` is the file's path, and ``line_id`` counts its lines from 1.
+    """
+    lines = checkpoint(
+        spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        )
+    )
+    so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
+        .select("file_name", "block", (so_far - F.col("last_serial")).alias("shift"))
     )
+    numbered = lines.join(broadcast_if_small(blocks), ["file_name", "block"])
+    return numbered.selectExpr("serial + shift AS line_id", "file_name", "line_text")
 
 
 def _field(name: str) -> Column:
