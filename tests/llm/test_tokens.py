@@ -54,7 +54,8 @@ def library_count(text: str | None) -> int:
 
 def assert_encodes_like(codec: Codec, library: tiktoken.Encoding, texts: list[str]) -> None:
     ids, bounds = codec.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == library.encode_ordinary_batch(texts)
+    expected = list(map(library.encode_ordinary, texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == expected
     assert codec.decode(ids, bounds).to_pylist() == [text.encode() for text in texts]
 
 
@@ -64,6 +65,12 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(texts):
     assert_encodes_like(*encoding()[1:], texts)
 
 
+def test_code_points_of_any_unicode_version_split_as_in_the_libraries():
+    texts = [f"{chr(point)}'s" for point in range(0, 0x40000, 37) if not 0xD800 <= point < 0xE000]
+    assert_encodes_like(*encoding()[1:], texts)
+    assert counting()[1].count(pa.array(texts))[1].to_pylist() == list(map(library_count, texts))
+
+
 def test_any_order_of_ranks_is_reproduced():
     rng = random.Random(3)
     for _ in range(10):

@@ -3,23 +3,29 @@
 Running the split pattern over every text would cost more than the encoding. So texts are first
 cut, with array operations, at places where the pattern always splits. Most of the resulting chunks
 are words that were seen before, and only new ones meet the pattern and the encoder.
+
+What counts as a letter changes with the Unicode version. The patterns therefore run on the regular
+expression engine of ``tokenizers``, whose tables are those that the public tokenizers go by.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from wardlens.llm.batches import pack, unpack
 from wardlens.llm.vocabulary import Memo
 
 # The split pattern of GPT-2 and its descendants.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-OTHER, SPACE, LETTER, NUMBER = range(4)
+UNSEEN, SPACE, LETTER, NUMBER, OTHER = range(5)
+KIND_PATTERNS = {SPACE: r"\s", LETTER: r"\p{L}", NUMBER: r"\p{N}"}
 MEMO_BYTES = 96 << 20
 ENTRY_BYTES = 120
 
@@ -29,13 +35,8 @@ class Chunker:
 
     def __init__(self, compute: Callable[[bytes], bytes]) -> None:
         self._results = Memo(compute, MEMO_BYTES, lambda chunk: ENTRY_BYTES + 5 * len(chunk))
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-        code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-        characters = code_points.decode("utf-32-le", "surrogatepass")
-        for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-            for run in regex.finditer(pattern, characters):
-                self._kinds[run.start() : run.end()] = kind
+        self._split = _finder(SPLIT_PATTERN)
+        self._kinds = np.full(sys.maxunicode + 1, UNSEEN, np.uint8)
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte offsets that bound the chunks of UTF-8 ``data``, ``bounds`` among them.
@@ -45,7 +46,7 @@ class Chunker:
         and it leaves white space only at the start of a chunk.
         """
         points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-        kinds = self._kinds[points]
+        kinds = self._kinds_of(points)
         before, after = kinds[:-1], kinds[1:]
         contraction = (points[:-1] == ord("'")) & (after == LETTER)
         at_character = np.ones(len(points), bool)
@@ -68,7 +69,29 @@ class Chunker:
             return [chunk.decode("latin-1")]
         return [piece.encode().decode("latin-1") for piece in self._split(chunk.decode())]
 
+    def leading_space(self, chunk: bytes) -> str:
+        """The white space that a chunk starts with, in the same form as its pieces."""
+        spaces = takewhile(lambda character: self._kinds[ord(character)] == SPACE, chunk.decode())
+        return "".join(spaces).encode().decode("latin-1")
+
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        """The kind of each code point. One is looked up when it is first seen."""
+        kinds = self._kinds[points]
+        if not len(unseen := np.unique(points[kinds == UNSEEN])):
+            return kinds
+        self._kinds[unseen] = OTHER
+        for kind, pattern in KIND_PATTERNS.items():
+            for character in _finder(pattern)("".join(map(chr, unseen))):
+                self._kinds[ord(character)] = kind
+        return self._kinds[points]
+
 
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which UTF-8 bytes are the first of a code point."""
     return (data & 0xC0) != 0x80
+
+
+def _finder(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives all matches of a pattern."""
+    matches = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    return lambda text: [match for match, _ in matches(text)]

@@ -14,7 +14,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,6 @@ class PrefixCounter:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._search = TokenSearch(vocabulary)
         self._chunker = Chunker(self._count_chunk)
-        self._leading_space = regex.compile(r"\s*").match
         specials = sorted((text.encode() for text in vocabulary.specials), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
 
@@ -99,7 +97,7 @@ class PrefixCounter:
                 counts[-2] = counts[-3] + 1
         if len(pieces) > 1:
             # White space gives up its last character to what follows, but not where the text ends.
-            space = self._leading_space(chunk.decode()).group().encode().decode("latin-1")
+            space = self._chunker.leading_space(chunk)
             counts[: len(space)] = self._count_piece(space, 0)
         return array("i", counts).tobytes()
 
