@@ -20,7 +20,7 @@ row = made_up.sheet_row
 
 
 def lines_in(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def measures_like(pattern: str) -> list[str]:
@@ -87,7 +87,9 @@ def test_the_fold_report_has_a_padded_line_per_experiment(spark, small_dir, tmp_
     report = lines_in(tmp_path / "report")
     assert len(report) == len(summary) > 0
     for entry in filter(lambda entry: entry.auc_median is not None, summary):
-        start = f"{entry.model:22}  auc {entry.auc_median + 1e-12:.3f} ({entry.auc_std + 1e-12:.2f})"
+        # The report rounds halves up.
+        median, deviation = entry.auc_median + 1e-12, entry.auc_std + 1e-12
+        start = f"{entry.model:22}  auc {median:.3f} ({deviation:.2f})"
         assert any(line.startswith(start) for line in report)
 
 
@@ -128,7 +130,8 @@ def test_gaps_and_leaks_of_a_sheet_worked_out_by_hand(spark, tmp_path):
     ]
     made_up.write_table(tmp_path, "visit_windows", sheet)
     gaps = {r.column_name: r[2:] for r in cleaning.carried_fill_gaps(spark, tmp_path).collect()}
-    assert (gaps["urea_min"], gaps["htn"], gaps["icu"]) == ((2, 1, 4, 2), (0, 1, 4, 2), (0, 0, 4, 2))
+    assert gaps["urea_min"] == (2, 1, 4, 2)
+    assert (gaps["htn"], gaps["icu"]) == ((0, 1, 4, 2), (0, 0, 4, 2))
     leaks = cohorts.cohort_outcome_leak_audit(spark, tmp_path).where("column_name = 'urea_min'")
     assert sorted(r[1:] for r in leaks.collect()) == [
         (0, 1, 1, 0, 0, None, 1.0),
