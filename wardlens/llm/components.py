@@ -1,29 +1,62 @@
-"""Connected components by alternating stars.
+"""Connected components by local contraction and alternating stars.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond". It never adds
-edges, and long chains shrink by a factor in each step.
+Each task first joins what its own block of edges connects. Whatever spans blocks is left to the
+method of Kiveris et al., "Connected Components in MapReduce and Beyond". It never adds edges, and
+long chains shrink by a factor in each step.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.groups import with_group_totals
 from wardlens.runtime import checkpoint
 
+BLOCK_EDGES = 1_000_000
+
 
 def star_forest(edges: DataFrame) -> DataFrame:
     """Rewire undirected ``(node, root)`` edges until each component is a star.
 
     Every node but the centre of its star then has exactly one row, which names that centre.
     """
-    edges = checkpoint(edges.where("node != root"))
+    edges = checkpoint(edges)
+    blocks = edges.coalesce(math.ceil((edges.count() + 1) / BLOCK_EDGES))
+    edges = checkpoint(blocks.mapInArrow(_contract_blocks, "node long, root long"))
     while not _is_star_forest(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges
 
 
+def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = []
+    for batch in batches:
+        block.append(batch)
+        if sum(map(len, block)) >= BLOCK_EDGES:
+            yield _contract(pa.concat_batches(block))
+            block = []
+    if block:
+        yield _contract(pa.concat_batches(block))
+
+
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """The stars of one block: hook the larger root of each edge to the smaller, then flatten."""
+    nodes, ends = np.unique(np.array(edges.columns), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[root[is_leaf]]})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
     both_ways = edges.union(edges.select("root", "node"))
