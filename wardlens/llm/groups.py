@@ -11,8 +11,6 @@ from pyspark.sql.types import AtomicType
 
 from wardlens.functions.expressions import quoted
 
-SALTS_PER_PARTITION = 4
-
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -31,7 +29,7 @@ def with_group_totals(
     ``keys`` must not be null. ``rows`` is read twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_PARTITION * partitions))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions))
     salted = rows.withColumn("_salt", salt.cast("int"))
     group = Window.partitionBy(*keys)
     figures = (
