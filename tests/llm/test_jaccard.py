@@ -78,8 +78,11 @@ def test_frequent_shingles_are_indexed_in_combinations_only():
     assert not unique
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (1, "0.6")])
-def test_links_and_clusters_equal_all_pairs(spark, monkeypatch, width, threshold):
+@pytest.mark.parametrize(
+    ("width", "threshold", "direct_counters"), [(3, "0.9", 4), (1, "0.6", 1000)], ids=str
+)
+def test_links_and_clusters_equal_all_pairs(spark, monkeypatch, width, threshold, direct_counters):
+    monkeypatch.setattr(shingles, "MAX_DIRECT_COUNTERS", direct_counters)
     monkeypatch.setattr(shingles, "PACK_BYTES", 15_000)
     monkeypatch.setattr(prefixes, "CLASS_GRADES", (2, 5))
     monkeypatch.setattr(jaccard, "TILE_SIDE", 16)
@@ -109,6 +112,20 @@ def test_links_and_clusters_equal_all_pairs(spark, monkeypatch, width, threshold
     assert dict(join.link_counts().drop("set_id").collect()) == {n: degree[n] for n in sets}
 
 
+@pytest.mark.parametrize("direct_counters", [1, 1000], ids=["relayed", "direct"])
+def test_grades_follow_the_number_of_documents(spark, monkeypatch, direct_counters):
+    monkeypatch.setattr(shingles, "MAX_DIRECT_COUNTERS", direct_counters)
+    texts = [f"the same {prose(n, n % 50, vocabulary=60)}" for n in range(300)]
+    sets = [shingle_set(text, 2) for text in texts]
+    documents = Counter(shingle for each in sets for shingle in each)
+    docs = table(spark, [(n, text, "en", "a") for n, text in enumerate(texts)], DOCUMENTS)
+    graded = shingles.describe_sets(docs, 2, lambda _, g: {"g": g.tolist()}, "g array<int>")
+    assert {row.row_key.doc_id: sorted(row.g) for row in graded.collect()} == {
+        n: sorted((documents[shingle] - 1).bit_length() for shingle in each)
+        for n, each in enumerate(sets)
+    }
+
+
 def test_awkward_rows_keep_one_row_per_cluster(awkward, no_documents):
     kept = JaccardJoin(awkward).representatives()
     assert kept.columns == awkward.columns
@@ -124,8 +141,10 @@ def test_the_job_equals_all_pairs(spark, medium_dir, given_documents):
     assert {row[0]: row[1:3] for row in clusters} == {n: (len(sets[n]), label[n]) for n in sets}
 
 
-def test_a_long_chain_becomes_one_star(spark):
+@pytest.mark.parametrize("block_edges", [10, 1000])
+def test_a_long_chain_becomes_one_star(spark, monkeypatch, block_edges):
+    monkeypatch.setattr("wardlens.llm.components.BLOCK_EDGES", block_edges)
     chain = random.Random(8).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), (200, 201), (201, 200), (300, 300)]
-    stars = star_forest(small_table(spark, edges, "node long, root long")).collect()
+    stars = star_forest(small_table(spark, edges, "node long, root long").repartition(7)).collect()
     assert sorted(map(tuple, stars)) == [*((n, 0) for n in range(1, 100)), (201, 200)]

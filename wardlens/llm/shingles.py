@@ -3,18 +3,19 @@
 One shuffled row per shingle would be many times the corpus. Instead the documents are dealt into
 packs of a few megabytes. A pack sends its distinct shingles, four bytes each, to the counters that
 own their hash ranges, and gets back one byte each. Packs and counters grow in number, not in size.
+Where there are so many counters that these messages would be tiny, relays bundle them first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,9 +27,13 @@ from wardlens.llm.groups import row_key
 from wardlens.operators.tasks import TASK, dealt_groups
 
 PACK_BYTES = 6 << 20
+MAX_DIRECT_COUNTERS = 16_384
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 MAX_COUNT = np.iinfo(np.uint16).max
 
+QUESTIONS = f"{TASK} int, sender int, hashes binary, counts binary"
+ANSWERS = f"{TASK} int, sender int, grades binary"
+
 
 def describe_sets(
     docs: DataFrame, width: int, describe: Callable[[np.ndarray, np.ndarray], dict], columns: str
@@ -47,31 +52,16 @@ def describe_sets(
     described = StructType.fromDDL(f"node long, {columns}")
     arrow_schema = to_arrow_schema(described)
 
-    def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        hashes, counts = np.unique(shingle_sets(rows["text"], width)[0], return_counts=True)
-        counters, firsts = np.unique((hashes >> 32) * np.uint64(n_packs) >> 32, return_index=True)
-        bounds = np.append(firsts, len(hashes))
-        return pa.table(
-            {
-                TASK: counters.astype(np.int32),
-                "pack": np.full(len(counters), key[0].as_py(), np.int32),
-                "hashes": pack(hashes.astype(np.uint32), 4 * bounds),
-                "counts": pack(np.minimum(counts, MAX_COUNT).astype(np.uint16), 2 * bounds),
-            }
-        )
-
     def combine(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = rows.sort_by("text")
-        found = (describe(*graded) for graded in _graded_sets(rows["text"], width, answers))
-        table = pa.Table.from_pylist(list(_numbered(found, key[0].as_py())), arrow_schema)
-        return table.add_column(0, "row_key", rows["row_key"])
-
-    questions = dealt_groups(texts, n_packs).applyInArrow(
-        ask, f"{TASK} int, pack int, hashes binary, counts binary"
-    )
-    answers = dealt_groups(questions, n_packs).applyInArrow(
-        _answer, f"{TASK} int, counter int, grades binary"
-    )
+        hashes, bounds = shingle_sets(rows["text"], width)
+        grades = _grades_in_order(answers)[np.unique(hashes, return_inverse=True)[1]]
+        found = [
+            {"node": node, **describe(hashes[start:end], grades[start:end])}
+            for node, (start, end) in enumerate(pairwise(bounds), key[0].as_py() << 32)
+        ]
+        return pa.Table.from_pylist(found, arrow_schema).add_column(0, "row_key", rows["row_key"])
+
+    answers = _grades_by_pack(texts, width, n_packs)
     return (
         dealt_groups(texts, n_packs)
         .cogroup(dealt_groups(answers, n_packs))
@@ -120,26 +110,71 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up one hash range. Shingles whose short hashes collide only look more frequent."""
-    hashes, offsets = unpack(questions["hashes"])
-    _, places = np.unique(hashes.view(np.uint32), return_inverse=True)
-    totals = np.bincount(places, unpack(questions["counts"])[0].view(np.uint16))
-    grades = np.ceil(np.log2(totals)).astype(np.uint8)[places]
+def _grades_by_pack(texts: DataFrame, width: int, n_packs: int) -> DataFrame:
+    """The answers to every pack, which in the order of their senders grade its distinct hashes."""
+    # A relay serves ``side`` packs and one of ``side`` hash ranges, so it is as large as a pack.
+    side = math.isqrt(n_packs) + 1
+
+    def ask_counters(key: tuple, rows: pa.Table) -> pa.Table:
+        found = np.unique(shingle_sets(rows["text"], width)[0], return_counts=True)
+        return _questions(key, *found, range(n_packs), np.uint32)
+
+    def ask_relays(key: tuple, rows: pa.Table) -> pa.Table:
+        found = np.unique(shingle_sets(rows["text"], width)[0], return_counts=True)
+        first = key[0].as_py() // side * side
+        return _questions(key, *found, range(first, first + side), np.uint64)
+
+    def pass_on(key: tuple, questions: pa.Table) -> pa.Table:
+        hashes, totals, _ = _merged(questions, np.uint64)
+        return _questions(key, hashes, totals, range(n_packs), np.uint32)
+
+    def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(questions, _grades_in_order(answers)[_merged(questions, np.uint64)[2]])
+
+    def count(questions: pa.Table) -> pa.Table:
+        # Shingles whose short hashes collide only look more frequent.
+        _, totals, places = _merged(questions, np.uint32)
+        return _answers(questions, np.ceil(np.log2(totals)).astype(np.uint8)[places])
+
+    def received(messages: DataFrame) -> GroupedData:
+        return dealt_groups(messages, n_packs)
+
+    if n_packs <= MAX_DIRECT_COUNTERS:
+        questions = received(texts).applyInArrow(ask_counters, QUESTIONS)
+        return received(questions).applyInArrow(count, ANSWERS)
+    relays = received(received(texts).applyInArrow(ask_relays, QUESTIONS))
+    counted = received(relays.applyInArrow(pass_on, QUESTIONS)).applyInArrow(count, ANSWERS)
+    return relays.cogroup(received(counted)).applyInArrow(pass_back, ANSWERS)
+
+
+def _questions(
+    sender: tuple, hashes: np.ndarray, counts: np.ndarray, owners: range, sent_as: type
+) -> pa.Table:
+    """Cut sorted hashes and their counts into one message for each owner of an equal range."""
+    ranges, firsts = np.unique((hashes >> 32) * np.uint64(len(owners)) >> 32, return_index=True)
+    bounds = np.append(firsts, len(hashes))
     return pa.table(
-        {TASK: questions["pack"], "counter": questions[TASK], "grades": pack(grades, offsets // 4)}
+        {
+            TASK: ranges.astype(np.int32) + owners.start,
+            "sender": pa.repeat(sender[0], len(ranges)),
+            "hashes": pack(hashes.astype(sent_as), np.dtype(sent_as).itemsize * bounds),
+            "counts": pack(np.minimum(counts, MAX_COUNT).astype(np.uint16), 2 * bounds),
+        }
     )
 
 
-def _graded_sets(
-    texts: ArrowColumn, width: int, answers: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    hashes, bounds = shingle_sets(texts, width)
-    _, places = np.unique(hashes, return_inverse=True)
-    in_order = b"".join(answers.sort_by("counter")["grades"].to_pylist())
-    grades = np.frombuffer(in_order, np.uint8)[places]
-    return ((hashes[start:end], grades[start:end]) for start, end in pairwise(bounds))
+def _merged(questions: pa.Table, sent_as: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes asked about, their total counts, and the place of each asked one."""
+    hashes, places = np.unique(unpack(questions["hashes"])[0].view(sent_as), return_inverse=True)
+    return hashes, np.bincount(places, unpack(questions["counts"])[0].view(np.uint16)), places
+
+
+def _answers(questions: pa.Table, grades: np.ndarray) -> pa.Table:
+    bounds = unpack(questions["counts"])[1] // 2
+    return pa.table(
+        {TASK: questions["sender"], "sender": questions[TASK], "grades": pack(grades, bounds)}
+    )
 
 
-def _numbered(rows: Iterable[dict], pack_number: int) -> Iterator[dict]:
-    return ({"node": node, **row} for node, row in enumerate(rows, pack_number << 32))
+def _grades_in_order(answers: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(answers.sort_by("sender")["grades"].to_pylist()), np.uint8)
