@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.columns import WORD, let, text_or_empty, words_of
@@ -151,7 +152,8 @@ def text_signals(text: Column) -> Column:
 
     ``word_chars`` are the code points in words. ``n_lines`` are the lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` are the words
-    inside any window of eight words that the text holds more than once.
+    inside any window of eight words that the text holds more than once; windows are compared by
+    64-bit hashes.
     """
 
     def signals(words: Column, lines: Column) -> Column:
@@ -171,10 +173,22 @@ def text_signals(text: Column) -> Column:
     return F.inline(F.zip_with(F.array(words_of(text)), F.array(lines), signals))
 
 
-def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window, from those of its two halves: three steps for eight words."""
+
+    def doubled(halves: Column, width: int) -> Column:
+        def joined(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, F.get(halves, at + width))
+
+        return F.transform(halves, joined)
 
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, width=1 << step))
+    return F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW + 1)
+
+
+def _repeated_words(words: Column) -> Column:
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
@@ -194,7 +208,7 @@ def _repeated_words(words: Column) -> Column:
         in_repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(found)) < F.size(found), in_repeats).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), count)).otherwise(0)
 
 
 def _measured(docs: DataFrame, strata: Sequence[str], carried: Column) -> DataFrame:
