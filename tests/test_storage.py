@@ -65,6 +65,18 @@ def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkey
     assert dict(table.current().collect()) == {2: "back"}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlens.sources.upserts.MAX_PARTS", 2)
+    table = UpsertTable(Workspace(spark, tmp_path), "table", ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "false AS is_removed"))
+    for key in range(3):
+        table.upsert(spark.range(key, key + 1, 1, 1).selectExpr("id", "true AS is_removed"))
+    assert table.current().count() == 49_997
+    assert not list(tmp_path.glob("table/snapshot-*"))
+    spent = [path.rpartition("/")[2].replace("0", "") for path in table.superseded()]
+    assert spent == ["changes-1", "changes-2", "merged-2"]
+
+
 def test_unnamed_output_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert Workspace.open(spark, "job", None).root.startswith(f"{shared}/job-")

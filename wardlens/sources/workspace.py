@@ -69,6 +69,10 @@ class Workspace:
         """Whether a result is finished."""
         return self._files.exists(self._hadoop_path(self.path(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a finished result."""
+        return self._files.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted entries whose names start with ``prefix``."""
         if not self.has(""):
