@@ -121,7 +121,7 @@ def test_rows_are_scored_in_place_and_not_copied_per_tree(spark, samples, capsys
 
 def test_the_training_bound_limits_the_rows_learnt_from_but_not_those_scored(spark, samples, data):
     x, labels, held_out = data
-    drawn = np.isin(np.arange(N_ROWS), samples.at_most(500).toPandas().id)
+    drawn = np.isin(np.arange(N_ROWS), samples.sampled(500).toPandas().id)
     assert 450 < drawn.sum() < 550
     relabelled = samples_from(spark, x, labels ^ ~drawn, held_out)
     first, second = (

@@ -84,7 +84,7 @@ def grow_groves(samples: Samples, plantings: Sequence[Planting], training_rows:
             yield pa.RecordBatch.from_pylist([grove])
 
     task = F.explode(literal(list(range(n_tasks)), "array<int>"))
-    copies = _single_precision(samples.at_most(training_rows)).withColumn(TASK, task)
+    copies = _single_precision(samples.sampled(training_rows)).withColumn(TASK, task)
     return dealt_groups(copies, n_tasks).applyInArrow(grow_share, GROVE_SCHEMA)
 
 

@@ -80,10 +80,10 @@ class RiskForest:
     def train(
         cls, samples: Samples, trees: int = 100, seed: int = 0, training_rows: int = TRAINING_ROWS
     ) -> RiskForest:
-        """Fit the forest on all features, and on a sample of at most ``training_rows``."""
+        """Fit the forest on all features, and on a sample bounded by ``training_rows``."""
         if not samples.n_rows or not samples.features:
             return cls(None, samples.features)
-        bounded = Samples(samples.at_most(training_rows), samples.features)
+        bounded = Samples(samples.sampled(training_rows), samples.features)
         # MLlib draws its bootstrap per partition, so a fixed layout makes the forest repeatable.
         partitions = math.ceil(min(samples.n_rows, training_rows) / FOREST_PARTITION_ROWS)
         rows = feature_vectors(bounded, samples.fit()).repartition(partitions, "id")

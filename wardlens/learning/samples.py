@@ -87,7 +87,7 @@ class Samples:
         """The names of a fit's features, in its order."""
         return tuple(self.features[place] for place in fit.features)
 
-    def at_most(self, n_rows: int) -> DataFrame:
+    def sampled(self, n_rows: int) -> DataFrame:
         """A random sample that is expected to have ``n_rows``, or all rows if there are no more.
 
         A hash of ``id`` decides, so the sample depends neither on values nor on partitions.
