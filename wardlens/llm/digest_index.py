@@ -85,7 +85,8 @@ class DigestIndex:
             )
         )
         for wave in _falling_ranges(rows, waves):
-            candidates = wave.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+            # Spark would otherwise move the anti join before the grouping, where a digest is hot.
+            candidates = checkpoint(wave.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
             self.unseen(candidates).withColumn("batch", F.lit(batch)).write.insertInto(self.table)
 
         grouped = with_group_totals(
