@@ -24,7 +24,8 @@ from wardlens.sources.workspace import Workspace
 
 INTERCEPT = "(intercept)"
 DEEPEST_TREE = 30
-FOREST_PARTITION_ROWS = 5_000
+# MLlib makes many passes, and in each a smaller partition costs more to schedule than to read.
+PARTITION_ROWS = 5_000
 # Without this, MLlib would count the classes, and find one in a cohort without admissions.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -43,9 +44,10 @@ class EstimatorLearner:
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Train and score the fits, a few at a time."""
+        partitions = samples.n_rows // PARTITION_ROWS + 1
 
         def score_fit(fit_no: int, fit: Fit) -> DataFrame:
-            rows = feature_vectors(samples, fit)
+            rows = feature_vectors(samples, fit).coalesce(partitions)
             wanted = rows if all_rows else rows.where("held_out")
             scored = self._with_score(rows.where(~F.col("held_out")), wanted, fit)
             number = F.lit(fit_no).alias("fit")
@@ -85,7 +87,7 @@ class RiskForest:
             return cls(None, samples.features)
         bounded = Samples(samples.sampled(training_rows), samples.features)
         # MLlib draws its bootstrap per partition, so a fixed layout makes the forest repeatable.
-        partitions = math.ceil(min(samples.n_rows, training_rows) / FOREST_PARTITION_ROWS)
+        partitions = math.ceil(min(samples.n_rows, training_rows) / PARTITION_ROWS)
         rows = feature_vectors(bounded, samples.fit()).repartition(partitions, "id")
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=DEEPEST_TREE, seed=seed, cacheNodeIds=True
