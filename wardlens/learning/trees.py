@@ -18,7 +18,7 @@ NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("step", "<i4"), ("va
 # Values are multiples of this, so their sums are exact in any order.
 VALUE_UNIT = 2.0**-20
 NO_CUT = -1.0
-CACHED_CELLS = 16_000
+CACHED_CELLS = 48_000
 
 
 @dataclass(frozen=True)
@@ -59,19 +59,20 @@ class BinnedRows:
     ) -> np.ndarray:
         """Grow one tree per key and row of ``weights``. The nodes lie by level, roots first."""
         node, row = np.nonzero(weights)
-        target, weight, levels = targets[node, row], weights[node, row], []
+        # Target and weight are the two parts of a complex amount, so one pass adds up both.
+        amount, levels = targets[node, row] + 1j * weights[node, row], []
         while n := len(keys):
-            size, total, mass = (np.bincount(node, amount, n) for amount in (None, target, weight))
-            impure = (rules.leaf_penalty > 0) | ((total > 0) & (total < mass))
+            size, sums = np.bincount(node, minlength=n), _sums(node, amount, n)
+            impure = (rules.leaf_penalty > 0) | ((sums.real > 0) & (sums.real < sums.imag))
             wanted = impure & (size >= rules.min_split) & (len(levels) < rules.max_depth)
-            node, row, target, weight = _within(wanted, node, row, target, weight)
-            feature, cut, gain = self._best_cuts(rules, keys[wanted], node, row, target, weight)
+            node, row, amount = _within(wanted, node, row, amount)
+            feature, cut, gain = self._best_cuts(rules, keys[wanted], node, row, amount)
             is_cut = gain >= (1e-9 if rules.leaf_penalty else 0)
-            node, row, target, weight = _within(is_cut, node, row, target, weight)
+            node, row, amount = _within(is_cut, node, row, amount)
             parents, feature, cut = np.flatnonzero(wanted)[is_cut], feature[is_cut], cut[is_cut]
 
             level = np.full(n, np.array((0, np.inf, 0, 0), NODE))
-            value = total / np.maximum(mass + rules.leaf_penalty, 1)
+            value = sums.real / np.maximum(sums.imag + rules.leaf_penalty, 1)
             level["value"] = np.rint(value / VALUE_UNIT) * VALUE_UNIT
             level["feature"][parents] = feature
             level["threshold"][parents] = self.edges[feature, cut]
@@ -85,7 +86,7 @@ class BinnedRows:
         """Per node, the feature, last left bin and gain. It draws on until some feature varies."""
         n_features = len(self.bins)
         n_drawn = max(rules.max_features or math.isqrt(n_features), 1)
-        draws = np.tile(np.arange(n_features), (len(keys), 1))
+        draws = np.broadcast_to(np.arange(n_features), (len(keys), n_features))
         if n_drawn < n_features:
             draws = scramble(keys[:, None], 2 + np.arange(n_features)).argsort()
         feature, cut, gain = (np.full(len(keys), start) for start in (0, 0, NO_CUT))
@@ -95,28 +96,24 @@ class BinnedRows:
             if not uncut.any():
                 break
             pending, entries = pending[uncut], _within(uncut, *entries)
-            drawn, each = draws[pending, first : first + n_drawn], np.arange(len(pending))
+            drawn, each = draws[pending, first : first + n_drawn].T, np.arange(len(pending))
             together = max(CACHED_CELLS // (len(pending) * self.n_bins), 1)
-            for tried in np.split(drawn, range(together, drawn.shape[1], together), axis=1):
-                gains = _gains(*self._running_sums(tried, *entries), rules.leaf_penalty)
-                slot, last = np.divmod(gains.reshape(len(each), -1).argmax(axis=1), self.n_bins)
-                found = tried[each, slot], last, gains[each, slot, last]
-                wins = np.flatnonzero(found[-1] > gain[pending])
-                for best, new in zip((feature, cut, gain), found):
-                    best[pending[wins]] = new[wins]
+            for tried in np.split(drawn, range(together, len(drawn), together)):
+                cuts, gains = _best_bins(self._histograms(tried, *entries), rules.leaf_penalty)
+                best = gains.argmax(axis=0), each
+                wins = np.flatnonzero(gains[best] > gain[pending])
+                for so_far, new in zip((feature, cut, gain), (tried, cuts, gains)):
+                    so_far[pending[wins]] = new[best][wins]
         return feature, cut, gain
 
-    def _running_sums(
-        self, tried: np.ndarray, node: np.ndarray, row: np.ndarray, *amounts: np.ndarray
+    def _histograms(
+        self, tried: np.ndarray, node: np.ndarray, row: np.ndarray, amount: np.ndarray
     ) -> np.ndarray:
-        """Each amount up to each bin, indexed by [amount, node, tried feature, bin]."""
-        width = self.n_bins
-        sums, first_cells = np.empty((len(amounts), *tried.shape, width)), node * width
-        for slot, features in enumerate(tried.T):
-            cells = first_cells + self._bins_at(features, node, row)
-            for total, amount in zip(sums, amounts):
-                total[:, slot] = np.bincount(cells, amount, len(tried) * width).reshape(-1, width)
-        return sums.cumsum(axis=-1, out=sums)
+        """The summed amounts, indexed by [tried feature, node, bin]."""
+        sums, first_cells = np.zeros((*tried.shape, self.n_bins), complex), node * self.n_bins
+        for cells, features in zip(sums.reshape(len(tried), -1), tried):
+            np.add.at(cells, first_cells + self._bins_at(features, node, row), amount)
+        return sums
 
     def _bins_at(self, features: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Each row's bin of the feature that its node looks at."""
@@ -166,13 +163,32 @@ def _within(chosen: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple
     return (np.cumsum(chosen) - 1).take(node.take(kept)), *(each.take(kept) for each in columns)
 
 
-def _gains(target: np.ndarray, weight: np.ndarray, penalty: float) -> np.ndarray:
-    """The gain of a cut after each bin, from running sums. Either side needs a weight of 1."""
+def _sums(node: np.ndarray, amount: np.ndarray, n_nodes: int) -> np.ndarray:
+    sums = np.zeros(n_nodes, amount.dtype)
+    np.add.at(sums, node, amount)
+    return sums
 
-    def quality(total: np.ndarray, mass: np.ndarray) -> np.ndarray:
-        return total * total / (mass + (penalty or sys.float_info.min))
 
-    total, mass = target[..., -1:], weight[..., -1:]
-    rest = mass - weight
-    gain = quality(target, weight) + quality(total - target, rest) - quality(total, mass)
-    return np.where((weight < 1) | (rest < 1), NO_CUT, np.maximum(gain, 0))
+def _best_bins(histograms: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per histogram, the first bin after which a cut gains most, and that gain.
+
+    Either side needs a weight of 1. Most bins of a small node are empty and are not looked at.
+    """
+
+    def quality(sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + (penalty or sys.float_info.min))
+
+    *shape, n_bins = histograms.shape
+    filled = np.flatnonzero(histograms.imag > 0)
+    bounds = np.searchsorted(filled, np.arange(0, histograms.size + 1, n_bins))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    running = np.append(0, histograms.take(filled)).cumsum()
+    totals = np.diff(running[bounds])
+    left = running[1:] - running[starts].repeat(lengths)
+    right = totals.repeat(lengths) - left
+    gains = np.maximum(quality(left) + quality(right) - quality(totals).repeat(lengths), 0)
+    gains[(left.imag < 1) | (right.imag < 1)] = NO_CUT
+    highest = np.maximum.reduceat(gains, starts)
+    winners = np.flatnonzero(gains == highest.repeat(lengths))
+    cuts = filled[winners[np.searchsorted(winners, starts)]] % n_bins
+    return cuts.reshape(shape), highest.reshape(shape)
