@@ -167,6 +167,6 @@ def test_a_spreadsheet_is_read_by_header_and_in_line_order(spark, small_dir, tmp
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardlens.__main__.build_session", lambda: spark)
+    monkeypatch.setattr("wardlens.command_line.build_session", lambda: spark)
     main(["first_rows_preview", "--data", small_dir, "--rows", "3", "--result", f"{tmp_path}/top"])
     assert len(pd.read_parquet(tmp_path / "top")) == 3

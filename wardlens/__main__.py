@@ -3,53 +3,30 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 
-from wardlens.catalog import all_jobs, summary
-from wardlens.runtime import build_session
+from wardlens.catalog import all_jobs
+from wardlens.command_line import OUTPUT, Option, job_parser, run_job
 
-# The options that a job offers if it has a parameter of that name.
 OPTIONS = {
-    "output_dir": ("--output", str, "folder for the job's tables; name it again to resume"),
-    "files_dir": ("--files", str, "folder of comma-separated sheet files"),
-    "max_levels": ("--max-levels", int, "most category levels to encode"),
-    "max_lists": ("--max-lists", int, "most column lists to handle"),
-    "seed": ("--seed", int, "seed of the random choices"),
-    "folds": ("--folds", int, "number of folds"),
-    "n_rows": ("--rows", int, "number of rows"),
+    "output_dir": OUTPUT,
+    "files_dir": Option("--files", str, "folder of comma-separated sheet files"),
+    "max_levels": Option("--max-levels", int, "most category levels to encode"),
+    "max_lists": Option("--max-lists", int, "most column lists to handle"),
+    "seed": Option("--seed", int, "seed of the random choices"),
+    "folds": Option("--folds", int, "number of folds"),
+    "n_rows": Option("--rows", int, "number of rows"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser(prog="wardlens", description="Run one job of the library.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
-        command.set_defaults(job=job)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of the tables")
-        command.add_argument("--result", help="new folder for the result, instead of showing it")
-        for parameter, (flag, kind, text) in OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
-                command.add_argument(
-                    flag, dest=parameter, type=kind, default=argparse.SUPPRESS, help=text
-                )
-    return parser
+    """The parser of all batch and streaming jobs on the observation sheet."""
+    return job_parser("wardlens", all_jobs(), OPTIONS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and store or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir = arguments.pop("job"), arguments.pop("result")
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("wardlens").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    """Run the job that the arguments name."""
+    run_job(build_parser().parse_args(argv))
 
 
 if __name__ == "__main__":
