@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.jobs import shard_manifest
 from wardlens.llm.sharding import assign_shards, capacities, ring_points, write_shards
+from wardlens.operators.ranking import running_totals
 
 
 @pytest.mark.parametrize("slack", [0.0, 0.1])
@@ -44,6 +45,18 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(before[key] != after[key] for key in before) < 0.15 * len(before)
 
 
+def test_places_are_found_without_moving_the_rows(awkward, monkeypatch):
+    ranked_types = set()
+
+    def recorded(rows, *arguments):
+        ranked_types.update(kind for _, kind in rows.dtypes)
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr("wardlens.llm.sharding.running_totals", recorded)
+    assign_shards(awkward, 3, key="text")
+    assert ranked_types == {"bigint", "int", "boolean"}
+
+
 def test_awkward_rows_are_all_written_in_slot_order(awkward, no_documents, tmp_path):
     write_shards(assign_shards(awkward, 3, key="text"), str(tmp_path / "shards"))
     shards = [pq.read_table(tmp_path / "shards" / f"shard={shard}") for shard in range(3)]

@@ -5,7 +5,8 @@ shard still has room (Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing wi
 
 That rule is sequential, but all rows of one arc between two points walk the same way. So the walk
 is done on the arcs' row counts, whose number only the settings decide, and a row needs nothing but
-its rank within its arc to find its shard and slot. Rows meet SQL functions only.
+its rank within its arc to find its shard and slot. The ranks are found on keys alone, so the rows
+themselves are shuffled once, however wide they are. Rows meet SQL functions only.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class Point(NamedTuple):
 def assign_shards(
     rows: DataFrame,
     n_shards: int,
-    key: str = "doc_id",
+    key: str | Column = "doc_id",
     slack: float = 0.0,
     virtual_nodes: int = VIRTUAL_NODES,
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def assign_shards(
     stay together unless such groups alone fill a shard. Then the bound wins and the rest of the
     group continues clockwise. Null is a key like any other. Ties are ordered by ``doc_id``, and
     repeated rows get a slot each. Columns named ``shard`` or ``slot`` are replaced and all others
-    kept; they travel with the rows, so drop wide ones that are not needed. No rows give no rows.
+    kept. No rows give no rows.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Shards and virtual nodes must be positive, and slack not negative")
@@ -64,8 +65,9 @@ def assign_shards(
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    queued = with_group_totals(hashed, ["position"], "serial", copies=(F.sum, F.lit(1))).select(
-        *hashed.columns,
+    keys = hashed.drop("row")
+    queued = with_group_totals(keys, ["position"], "serial", copies=(F.sum, F.lit(1))).select(
+        *keys.columns,
         (F.col("copies") == 1).alias("alone"),
         _arc(F.col("position"), ring).alias("arc"),
         F.lit(1).alias("n"),
@@ -82,13 +84,14 @@ def assign_shards(
     )
     rank = F.col("n_before")
     run = F.array_max(F.filter("runs", lambda each: each["first_rank"] <= rank))
-    others = rows.drop("shard", "slot").columns
     # There are at most two routes per point of the ring.
-    return ranked.join(F.broadcast(routes), ["alone", "arc"]).select(
-        *(F.col("row")[name].alias(name) for name in others),
+    places = ranked.join(F.broadcast(routes), ["alone", "arc"]).select(
+        "serial",
         run["shard"].alias("shard"),
         (run["first_slot"] + rank - run["first_rank"]).alias("slot"),
     )
+    others = (F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns)
+    return hashed.join(places, "serial").select(*others, "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
