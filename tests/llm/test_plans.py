@@ -8,11 +8,6 @@ import pytest
 
 from tests.llm.corpus import plan_of
 from wardlens.llm import jobs
-from wardlens.llm.chat import format_conversations
-
-
-def formatted_chats(spark, data_dir):
-    return format_conversations(jobs.read_corpus_table(spark, data_dir, "conversations"))
 
 
 @pytest.fixture
@@ -32,7 +27,7 @@ def all_plans(spark, small_dir, monkeypatch):
 @pytest.mark.parametrize(
     "job",
     [
-        formatted_chats,
+        jobs.chat_examples,
         jobs.shard_manifest,
         jobs.mix_usage,
         jobs.quality_verdicts,

@@ -7,18 +7,22 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.llm.bpe import encode_documents
+from wardlens.llm.chat import format_conversations
 from wardlens.llm.columns import text_or_empty
 from wardlens.llm.digest_index import DigestIndex
 from wardlens.llm.jaccard import JaccardJoin
 from wardlens.llm.mixing import Mix, cyclic_weights, mix_sources
 from wardlens.llm.quality import calibrate
 from wardlens.llm.secret_scan import SHAPES, scan_secrets
-from wardlens.llm.sharding import assign_shards
+from wardlens.llm.sharding import assign_shards, write_shards
 from wardlens.llm.token_counts import count_tokens, longest_prefix_within
+from wardlens.llm.url_lists import judge_captures
 from wardlens.llm.vocabulary import Vocabulary
 from wardlens.sources.tables import table_path
+from wardlens.sources.workspace import Workspace
 
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -44,6 +48,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, turns_per_part: int | None = None
+) -> DataFrame:
+    """Format every conversation as a training example, with the assistant's turns under loss."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, turns_per_part=turns_per_part)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the table ``captures`` by ``list_changes``, as the list stood at each fetch time."""
+    captures = read_corpus_table(spark, data_dir, "captures")
+    return judge_captures(captures, read_corpus_table(spark, data_dir, "list_changes"))
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = N_SHARDS
+) -> DataFrame:
+    """Store the documents in one folder per shard, placed as the manifest says, and read them."""
+    workspace = Workspace.open(spark, "sharded_documents", output_dir)
+    workspace.tied_to(data_dir, ["documents"])
+    docs, name = read_corpus_table(spark, data_dir), f"shards-{n_shards}"
+    text_hash = F.xxhash64(text_or_empty())
+    workspace.files(name, lambda path: write_shards(assign_shards(docs, n_shards, text_hash), path))
+    schema = StructType([*docs.drop("shard", "slot").schema]).add("slot", "long")
+    return spark.read.schema(schema.add("shard", "integer")).parquet(workspace.path(name))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Place every document in one of 24 equally full shards, equal texts together where they fit.
 
