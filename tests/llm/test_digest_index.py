@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 
-import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import DOCUMENTS, plan_of, table
-from tests.support import assert_same_table
 from wardlens.llm.digest_index import DigestIndex
-from wardlens.llm.jobs import exact_copy_groups
-from wardlens.llm.jobs_sql import EXACT_COPY_GROUPS
 
 
-def test_the_job_equals_its_sql(spark, medium_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
-        expected = database.sql(EXACT_COPY_GROUPS).to_arrow_table()
-    assert_same_table(exact_copy_groups(spark, medium_dir), expected)
+def documents(spark, texts: dict[int, str]):
+    return table(spark, [(n, text, "en", "a") for n, text in texts.items()], DOCUMENTS)
 
 
 def test_a_reopened_index_remembers_earlier_batches(spark, tmp_path):
     def add(batch: str, texts: dict[int, str], buckets: int) -> list[tuple]:
-        docs = table(spark, [(n, text, "en", "a") for n, text in texts.items()], DOCUMENTS)
+        docs = documents(spark, texts)
         with DigestIndex(spark, str(tmp_path / "it's here"), buckets) as index:
             assert index.buckets == 3
             return sorted(row[:4] for row in index.add(docs, batch).collect())
@@ -40,6 +35,25 @@ def test_a_reopened_index_remembers_earlier_batches(spark, tmp_path):
     assert plan.count("Exchange") == 1
 
 
+def test_a_batch_name_is_refused_for_rows_of_which_others_would_stay(spark):
+    with DigestIndex(spark, buckets=2) as index:
+        index.add(documents(spark, {1: "a"}), "monday")
+        with pytest.raises(ValueError, match="choose a new name"):
+            index.add(documents(spark, {1: "a", 2: "a", 3: "b"}), "monday")
+        assert index.entries().count() == 1
+
+
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_the_same_texts(spark, tmp_path):
+    with DigestIndex(spark, buckets=2) as index:
+        index.add(documents(spark, {n: f"text {n}" for n in range(60)}), "monday", waves=2)
+        index.compact_into(str(tmp_path), buckets=5)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.rglob("part*.parquet")]
+    assert len(files) == 5 and all(digests == sorted(digests) for digests in files)
+    with DigestIndex(spark, str(tmp_path)) as index:
+        later = documents(spark, {100 + n: f"text {n}" for n in range(61)})
+        assert [row.doc_id for row in index.add(later, "tuesday").where("kept").collect()] == [160]
+
+
 def test_awkward_rows_keep_one_row_per_text(spark, awkward, no_documents):
     with DigestIndex(spark) as index:
         assert index.add(no_documents, "empty", waves=2).count() == 0

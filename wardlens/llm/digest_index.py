@@ -71,7 +71,8 @@ class DigestIndex:
 
         A large batch can be entered in ``waves`` of falling ``doc_id``, each appended on its own.
         Adding a batch again under the same name, say after a failure, appends only what is missing
-        and gives the same result.
+        and gives the same result. If other rows would stay this time, the name is refused before
+        anything is appended, because those texts would then be left without any row.
 
         A null text is empty. A null ``doc_id`` ranks below all others. Of repeated rows exactly
         one is kept. Other columns are ignored, and an empty batch changes nothing.
@@ -84,9 +85,10 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("serial"),
             )
         )
+        self._check_resumable(rows, batch)
         for wave in _falling_ranges(rows, waves):
             # Spark would otherwise move the anti join before the grouping, where a digest is hot.
-            candidates = checkpoint(wave.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+            candidates = checkpoint(_keepers(wave))
             self.unseen(candidates).withColumn("batch", F.lit(batch)).write.insertInto(self.table)
 
         grouped = with_group_totals(
@@ -108,6 +110,24 @@ class DigestIndex:
         kept = self.add(docs, batch, waves).where("kept").select("row_key")
         return rows_for(docs, kept, row_key("text"))
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> None:
+        """Copy the index into a new one that has a single sorted file per bucket.
+
+        Every wave adds a file to each bucket, and the buckets grow with the corpus. A copy gathers
+        the files and may have more ``buckets``. This index stays as it is.
+        """
+        with DigestIndex(self.spark, folder, buckets or self.buckets) as copy:
+            copy.unseen(self.entries()).write.insertInto(copy.table)
+
+    def _check_resumable(self, rows: DataFrame, batch: str) -> None:
+        entered = self.entries().where(F.col("batch") == batch).drop("batch")
+        if not entered.isEmpty() and not entered.subtract(_keepers(rows)).isEmpty():
+            raise ValueError(f"The index holds other rows as batch {batch!r}; choose a new name")
+
+
+def _keepers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+
 
 def _falling_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
     """Cut rows into about equally large ranges of ``doc_id``: the highest first, nulls last."""
