@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.command_line import OUTPUT, job_parser, run_job
 from wardlens.llm.digest_index import DigestIndex
 from wardlens.llm.jaccard import JaccardJoin
 from wardlens.llm.jobs import INDEX_WAVES, encode_with_checksums, read_corpus_table, standard_mix
@@ -81,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = workspace.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_job(job_parser("corpus_pipeline.py", {"run": run}, {"output_dir": OUTPUT}).parse_args())
