@@ -51,7 +51,7 @@ def rows_for(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
     """For each of ``picks``, the row of ``docs`` that its ``row_key`` names, and its own columns.
 
     Of several rows with that key, the one that sorts first stands for all. The texts are shuffled
-    once, by a key that no group of copies shares.
+    once, by a key that copies share only if their ``doc_id`` is equal too.
     """
     name, place = (f"_{uuid.uuid4().hex}" for _ in range(2))
     docs = docs.drop(*picks.drop("row_key").columns)
