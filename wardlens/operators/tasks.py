@@ -1,20 +1,30 @@
-"""The two ways in which rows are handed to Arrow functions inside tasks.
+"""The ways in which rows are handed to Arrow functions inside tasks.
 
-Both let a task read its input before it writes. A worker that writes much while much input is still
-waiting fills its socket in both directions, and some Linux kernels never recover from that.
+They let a task read its input before it writes. A worker that writes much while much input is still
+waiting fills its socket in both directions, and some Linux kernels never recover from that. Where
+that does not happen, set ``spark.wardlens.readAheadBytes`` to 0 and save the memory.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+State = TypeVar("State")
+
 TASK = "_task"
 MAX_TASKS = 100_000
+READ_AHEAD_SETTING = "spark.wardlens.readAheadBytes"
 READ_AHEAD_BYTES = 256 << 20
+FAN_IN = 16
 
 
 def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
@@ -26,6 +36,21 @@ def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
     return df.repartitionById(min(n_tasks, MAX_TASKS), TASK).groupBy(TASK, *keys)
 
 
+def map_partitions(
+    df: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Turn the batches of each partition, in order, into any number of batches."""
+    ahead = int(df.sparkSession.conf.get(READ_AHEAD_SETTING, str(READ_AHEAD_BYTES)))
+
+    def read_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = gathered(batches, ahead, lambda batch: batch.nbytes)
+        return transform(batch for run in runs for batch in run)
+
+    return df.mapInArrow(read_first, schema)
+
+
 def map_batches(
     df: DataFrame,
     transform: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -33,19 +58,55 @@ def map_batches(
 ) -> DataFrame:
     """Turn each batch of rows into any number of batches, where it lies."""
 
-    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _read_ahead(batches):
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             yield from transform(batch)
 
-    return df.mapInArrow(map_partition, schema)
+    return map_partitions(df, one_by_one, schema)
+
+
+def reduce_batches(
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], State],
+    merge: Callable[[State, State], State],
+) -> State | None:
+    """Summarise every batch of a stored table and merge the summaries in a tree, in row order.
+
+    A summary is made of plain values and arrays, and its size must not grow with the rows. No task
+    receives more than ``FAN_IN`` of them. A table without rows gives ``None``.
+    """
+
+    def message(part: int, states: Iterator[State]) -> Iterator[pa.RecordBatch]:
+        if (first := next(states, None)) is not None:
+            state = pickle.dumps(reduce(merge, states, first))
+            yield pa.record_batch({"part": [part], "state": [state]})
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return message(TaskContext.get().partitionId(), map(summarise, filter(len, batches)))
+
+    def of_neighbours(parts: pa.Table) -> pa.Table:
+        states = map(pickle.loads, parts.sort_by("part")["state"].to_pylist())
+        return pa.Table.from_batches(message(parts[TASK][0].as_py(), states))
+
+    summaries = df.mapInArrow(of_partition, "part long, state binary")
+    n_parts = df.rdd.getNumPartitions()
+    while n_parts > 1:
+        n_parts = -(-n_parts // FAN_IN)
+        numbered = summaries.withColumn(TASK, (F.col("part") / FAN_IN).cast("int"))
+        summaries = dealt_groups(numbered, n_parts).applyInArrow(of_neighbours, summaries.schema)
+    return next((pickle.loads(row.state) for row in summaries.collect()), None)
 
 
-def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
+def gathered(
+    batches: Iterable[pa.RecordBatch], enough: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches, each ending as soon as their sizes add up to ``enough``."""
+    run, total = [], 0
     for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size > READ_AHEAD_BYTES:
-            yield from waiting
-            waiting, size = [], 0
-    yield from waiting
+        run.append(batch)
+        total += size(batch)
+        if total >= enough:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
