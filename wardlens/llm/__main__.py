@@ -13,10 +13,14 @@ JOBS = (
     jobs.secret_findings,
     jobs.exact_copy_groups,
     jobs.close_copy_clusters,
+    jobs.fingerprint_clusters,
     jobs.mix_usage,
     jobs.chat_examples,
     jobs.token_budgets,
     jobs.encoding_checksums,
+    jobs.tokenizer_alignment,
+    jobs.token_dictionary,
+    jobs.whitened_embeddings,
     jobs.shard_manifest,
     jobs.sharded_documents,
 )
@@ -25,6 +29,7 @@ OPTIONS = {
     "index_dir": Option("--index", str, "folder of the digest index; name it again to extend it"),
     "tokenizer_dir": Option("--tokenizers", str, "folder of the vocabulary files"),
     "n_shards": Option("--shards", int, "number of shards"),
+    "n_components": Option("--components", int, "most components to keep"),
     "turns_per_part": Option("--turns-per-part", int, "cut conversations after so many turns"),
 }
 

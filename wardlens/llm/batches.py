@@ -7,11 +7,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.arrow import ArrowColumn, contiguous
-from wardlens.llm.columns import text_or_empty
+from wardlens.llm.columns import valid_text
 from wardlens.operators.tasks import map_batches
 
 SLICE_BYTES = 2 << 20
@@ -29,14 +28,18 @@ def map_texts(
     names = schema.names
 
     def transform(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        _, offsets = unpack(batch["text"])
-        firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
-        for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
-            part = batch.slice(first, stop - first)
+        for part in text_slices(batch):
             yield pa.record_batch([part.column(0), *compute(part["text"])], names=names)
 
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return map_batches(texts, transform, schema)
+    return map_batches(docs.select("doc_id", valid_text()), transform, schema)
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices with a few megabytes of whole texts."""
+    _, offsets = unpack(batch["text"])
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
+    for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, stop - first)
 
 
 def unpack(values: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """The same under its own name, with bytes that are not UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name)).alias(name)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.groups import with_group_totals
+from wardlens.operators.tasks import gathered
 from wardlens.runtime import checkpoint
 
 BLOCK_EDGES = 1_000_000
@@ -28,21 +29,23 @@ def star_forest(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges)
     blocks = edges.coalesce(math.ceil((edges.count() + 1) / BLOCK_EDGES))
-    edges = checkpoint(blocks.mapInArrow(_contract_blocks, "node long, root long"))
+    edges = checkpoint(blocks.mapInArrow(contract_blocks, "node long, root long"))
     while not _is_star_forest(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges
 
 
-def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = []
-    for batch in batches:
-        block.append(batch)
-        if sum(map(len, block)) >= BLOCK_EDGES:
-            yield _contract(pa.concat_batches(block))
-            block = []
-    if block:
-        yield _contract(pa.concat_batches(block))
+def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a stream of ``(node, root)`` edges by stars that connect the same nodes.
+
+    The stars so far join the next block while they are few, so a dense group leaves one per node.
+    """
+    stars = []
+    for block in gathered(batches, BLOCK_EDGES):
+        stars = [_contract(pa.concat_batches([*stars, *block])).cast(block[0].schema)]
+        if len(stars[0]) >= BLOCK_EDGES // 2:
+            yield stars.pop()
+    yield from stars
 
 
 def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:

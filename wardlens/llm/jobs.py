@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.expressions import literal, lookup
+from wardlens.llm.alignment import Aligner
 from wardlens.llm.bpe import encode_documents
 from wardlens.llm.chat import format_conversations
 from wardlens.llm.columns import text_or_empty
@@ -18,9 +20,13 @@ from wardlens.llm.mixing import Mix, cyclic_weights, mix_sources
 from wardlens.llm.quality import calibrate
 from wardlens.llm.secret_scan import SHAPES, scan_secrets
 from wardlens.llm.sharding import assign_shards, write_shards
+from wardlens.llm.simhash import SimHashJoin, hex_digits
 from wardlens.llm.token_counts import count_tokens, longest_prefix_within
+from wardlens.llm.token_pairs import TokenizerFiles
 from wardlens.llm.url_lists import judge_captures
 from wardlens.llm.vocabulary import Vocabulary
+from wardlens.llm.whitening import fit_whitener, is_finite
+from wardlens.runtime import checkpoint
 from wardlens.sources.tables import table_path
 from wardlens.sources.workspace import Workspace
 
@@ -33,6 +39,8 @@ CONTEXT_TOKENS = 512
 INDEX_WAVES = 2
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+QUANTISATION_STEPS = 256
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -188,3 +196,74 @@ def exact_copy_groups(
         verdicts = index.add(read_corpus_table(spark, data_dir), str(data_dir), INDEX_WAVES)
     text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
+
+
+def fingerprint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the documents whose SimHash of four-word shingles differs in at most four bits."""
+    join = SimHashJoin(read_corpus_table(spark, data_dir), shingle_words=4, max_distance=4)
+    return join.clusters().withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = read_corpus_table(spark, data_dir)
+    rated = _standard_aligner(spark, tokenizer_dir).count_links(docs).rate(docs, digest)
+    return rated.select(*rated.drop("groups").columns, F.col("groups").alias("groups_sha256"))
+
+
+def token_dictionary(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """List which ids of the two tokenizers stand for each other, and in how many documents."""
+    docs = read_corpus_table(spark, data_dir)
+    return _standard_aligner(spark, tokenizer_dir).count_links(docs).table()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 4) -> DataFrame:
+    """Whiten the embeddings, and give each one's coordinate on each leading component.
+
+    Entries are rounded down to steps of 1/256 and counted in steps. Each of the ``n`` distinct
+    vectors enters the fit once, so copies do not bend it; vectors that the fit cannot use are left
+    out. ``deviation`` is ``n`` squared times the squared distance to the mean, an exact integer
+    that is null if it does not fit in 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * QUANTISATION_STEPS))
+    given = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    rows, x = given.select("vec_id", steps.alias("x")), F.col("x")
+    distinct = checkpoint(rows.select("x").distinct())
+    whitener = fit_whitener(distinct, "x", n_components)
+
+    entries = distinct.where(whitener.accepts(x)).select(F.posexplode("x"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    n, place = F.lit(whitener.n_rows).cast("long"), F.col("place")
+    offsets = F.zip_with(
+        x, literal(sums, "array<long>"), lambda own, s: F.try_subtract(F.try_multiply(n, own), s)
+    )
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    )
+    return (
+        rows.select("vec_id", deviation.alias("deviation"), whitener.whiten(x).alias("coordinates"))
+        .select("vec_id", "deviation", F.posexplode_outer("coordinates").alias("place", "whitened"))
+        .where(place.isNotNull())
+        .select(
+            "vec_id",
+            (place + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            lookup(whitener.explained(), place, "double").alias("explained"),
+            F.lit(whitener.identity_error(distinct, "x")).cast("double").alias("identity_error"),
+        )
+    )
+
+
+def _standard_aligner(spark: SparkSession, tokenizer_dir: str | None) -> Aligner:
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (COUNTING_TOKENIZER, PIECE_MODEL))
+    return Aligner(spark, TokenizerFiles.read(*paths))

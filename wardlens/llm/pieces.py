@@ -58,10 +58,15 @@ class Chunker:
 
     def apply(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The results of all chunks end to end, and the byte offsets that bound them."""
+        results, places = self.apply_to_distinct(data, cuts)
+        return unpack(results.take(places))
+
+    def apply_to_distinct(self, data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The results of the distinct chunks, and the place of each chunk among them."""
         chunks = pack(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         results = pa.array(list(map(self._results.__getitem__, distinct)), pa.large_binary())
-        return unpack(results.take(chunks.indices))
+        return results, chunks.indices
 
     def pieces(self, chunk: bytes) -> list[str]:
         """The matches of the split pattern, with their bytes as Latin-1 characters."""
