@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.schema import TABLE_SCHEMAS
+from wardlens.sources.manifests import readable_paths
 
 BYTES_PER_MICRO_BATCH = 16 << 30
 MAX_SPREAD = 8
@@ -16,8 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table, in its newest version if it has versions."""
+    paths = readable_paths(spark, table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
 
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.runtime import shared_folder, small_table
+from wardlens.sources.manifests import WRITES, VersionedTable, write_checked
+from wardlens.sources.storage import Storage
 from wardlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -19,17 +21,17 @@ INPUT_MARKER = "_input-"
 
 
 class Workspace:
-    """A folder of named results on any Hadoop file system with atomic rename.
+    """A folder of named results on any Hadoop file system. Nothing is overwritten or deleted.
 
-    A result is written under ``_staging`` and renamed into place when it is complete, so a name
-    that exists is finished and is not computed again. Nothing is overwritten or deleted.
+    A result appears whole or not at all, and a finished one is not computed again. Where renaming
+    is atomic, it is written under ``_staging`` and renamed into place, which leaves a plain folder.
+    Elsewhere it is the one version of a :class:`wardlens.sources.manifests.VersionedTable`.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._storage = Storage(spark, self.root)
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -45,48 +47,48 @@ class Workspace:
 
     def tied_to_paths(self, inputs: Mapping[str, str]) -> Workspace:
         """The same for named files or folders that are not tables of a data folder."""
-        facts = []
-        for name, location in inputs.items():
-            path = self._hadoop_path(str(location))
-            files = path.getFileSystem(self._files.getConf())
-            size = files.getContentSummary(path).getLength()
-            facts.append((name, size, files.getFileStatus(path).getModificationTime()))
-        marker = INPUT_MARKER + hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+        marker = INPUT_MARKER + fingerprint(self.spark, inputs)
         if any(name != marker for name in self.names(INPUT_MARKER)):
             raise ValueError(f"{self.root} holds results of other input; choose a new folder")
-        self._files.mkdirs(self._hadoop_path(self.path(marker)))
+        self._storage.make_folder(self.path(marker))
         return self
 
     def path(self, name: str) -> str:
-        """Where a result lies."""
+        """The place of an entry."""
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder that holds the files of a finished result."""
+        versioned = self._versioned(name)
+        return f"{versioned.root}/{versioned.manifest().folder}" if versioned else self.path(name)
+
     def folder(self, name: str) -> Workspace:
         """A workspace inside this one."""
         return Workspace(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether a result is finished."""
-        return self._files.exists(self._hadoop_path(self.path(name)))
+        versioned = self._versioned(name)
+        return bool(versioned.versions()) if versioned else self._storage.exists(self.path(name))
 
     def size(self, name: str) -> int:
         """The bytes of a finished result."""
-        return self._files.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+        return self._storage.size(self.location(name))
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted entries whose names start with ``prefix``."""
-        if not self.has(""):
-            return []
-        entries = self._files.listStatus(self._hadoop_path(self.root))
-        found = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in found if name.startswith(prefix))
+        """The sorted entries whose names start with ``prefix``, without unfinished results."""
+        entries = self._storage.names(self.root)
+        return [name for name in entries if name.startswith(prefix) and self.has(name)]
 
     def read(self, *names: str) -> DataFrame:
         """Read one finished table, or several with the same columns as one."""
-        reader = self.spark.read
+        reader, paths = self.spark.read, []
         if names[-1] in self._schemas:
             reader = reader.schema(self._schemas[names[-1]])
-        return reader.parquet(*map(self.path, names))
+        for name in names:
+            versioned = self._versioned(name)
+            paths += versioned.paths() if versioned else [self.path(name)]
+        return reader.parquet(*paths)
 
     def table(
         self,
@@ -99,11 +101,8 @@ class Workspace:
         ``check`` sees the written rows before they are published and raises to reject them.
         """
         if not self.has(name):
-            rows, staging = build(), self._staging()
-            rows.write.parquet(staging)
-            if check:
-                check(self.spark.read.schema(rows.schema).parquet(staging))
-            self._publish(staging, name)
+            rows = build()
+            self._store(name, lambda path: write_checked(rows, path, check), rows.schema)
             self._schemas[name] = rows.schema
         return self.read(name)
 
@@ -114,9 +113,7 @@ class Workspace:
     def files(self, name: str, write: Callable[[str], None]) -> None:
         """Store what ``write`` puts at the new path it is given, unless it is there already."""
         if not self.has(name):
-            staging = self._staging()
-            write(staging)
-            self._publish(staging, name)
+            self._store(name, write)
 
     def store_list(self, name: str, entries: Sequence[str]) -> None:
         """Store a short list of names as a table, unless it is there already."""
@@ -127,12 +124,27 @@ class Workspace:
         """The list that :meth:`store_list` stored."""
         return tuple(entry for _, entry in sorted(self.read(name).collect()))
 
-    def _staging(self) -> str:
-        return self.path(f"_staging/{uuid.uuid4().hex}")
-
-    def _publish(self, staging: str, name: str) -> None:
-        target = self._hadoop_path(self.path(name))
-        self._files.mkdirs(target.getParent())
-        if self.has(name) or not self._files.rename(self._hadoop_path(staging), target):
+    def _versioned(self, name: str) -> VersionedTable | None:
+        is_versioned = self._storage.exists(self.path(f"{name}/{WRITES}"))
+        return VersionedTable(self.spark, self.path(name)) if is_versioned else None
+
+    def _store(
+        self, name: str, write: Callable[[str], None], schema: StructType | None = None
+    ) -> None:
+        if self._versioned(name) or not self._storage.renames_atomically():
+            VersionedTable(self.spark, self.path(name)).publish_files(write, schema=schema)
+            return
+        staging = self.path(f"_staging/{uuid.uuid4().hex}")
+        write(staging)
+        if not self._storage.rename(staging, self.path(name)):
             raise OSError(f"Could not publish {self.path(name)}; is another run writing there?")
         log.info("stored %s", self.path(name))
+
+
+def fingerprint(spark: SparkSession, inputs: Mapping[str, str]) -> str:
+    """A short text that changes with the size or the modification time of any named input."""
+    facts = []
+    for name, location in inputs.items():
+        storage = Storage(spark, location)
+        facts.append((name, storage.size(str(location)), storage.modified(str(location))))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
