@@ -117,10 +117,16 @@ def odd_export_lines() -> list[dict]:
     texts += [line(time_window=text) for text in (" 4-Feb ", "NA", "")]
     texts += [line(age_percentil=" 60TH "), line(**dict.fromkeys(MEASURES, ""))]
     files = ("a.csv", "A.csv", "b/c.csv")
-    return [
-        {"line_id": 100 - number, "file_name": files[number % 3], "line_text": text}
-        for number, text in enumerate(texts)
-    ]
+    mixed = [(100 - number, files[number % 3], text) for number, text in enumerate(texts)]
+
+    # The same lines once more under a header, and again with the columns reversed and quoted.
+    headed = [" ", ",".join(SHEET_COLUMNS).replace("time_window", "WINDOW"), *texts]
+    headed += [line(urea_min='"1,5"'), line(age_percentil='"a,""b"""'), line(gender='1"')]
+    cells = (text.replace('"', '""').split(",")[::-1] for text in filter(None, headed[1:]))
+    turned = ['"' + '","'.join([*fields, "remark"]) + '"' for fields in cells]
+    mixed += [(200 + number, "headed.csv", text) for number, text in enumerate(headed)]
+    mixed += [(400 + number, "Turned.csv", text) for number, text in enumerate(turned)]
+    return [dict(zip(("line_id", "file_name", "line_text"), row)) for row in mixed]
 
 
 def odd_runs(seed: int = 3) -> list[dict]:

@@ -35,6 +35,11 @@ def array_of(columns: Iterable[str], element_type: str = "double") -> Column:
     return F.expr(f"CAST(array({cells}) AS array<{element_type}>)")
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value behind a generator, so that Spark does not copy it into every later filter."""
+    return F.explode(F.array(value))
+
+
 def is_number(value: Column) -> Column:
     """True for a number that is neither null nor NaN."""
     return value.isNotNull() & ~F.isnan(value)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import array_of
 from wardlens.operators.ranking import first_per_group, running_totals
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.operators.versions import ROW_KEY, newest_messages, recency
 from wardlens.plans.cohorts import stored_cohort
-from wardlens.runtime import concurrently, once
+from wardlens.runtime import checkpoint, concurrently, once
 from wardlens.schema import (
+    AGE_BAND,
+    FLAGS,
     LABEL,
     MESSAGE_ID,
     PACKED,
@@ -20,7 +25,8 @@ from wardlens.schema import (
     VISIT,
     WINDOW,
 )
-from wardlens.sources.exports import classify_lines, read_export_files, sort_out
+from wardlens.sources.exports import ACCEPTED, classify_lines, read_export_files, sort_out
+from wardlens.sources.headed import classify_headed_lines, resolve_headers
 from wardlens.sources.tables import read_sheet, read_table
 from wardlens.sources.upserts import UpsertTable
 from wardlens.sources.workspace import Workspace
@@ -46,7 +52,7 @@ def load_observation_export(
     new. Returns the observations with their measures packed.
     """
     workspace = Workspace.open(spark, "load_observation_export", output_dir)
-    accepted, rejected = sort_out(read_table(spark, data_dir, "export_lines"))
+    accepted, rejected = sort_out(classify_lines(read_table(spark, data_dir, "export_lines")))
 
     def append_new(name: str, rows: DataFrame) -> DataFrame:
         table = UpsertTable(workspace, name, ["line_id"])
@@ -76,25 +82,45 @@ def sheet_files_to_cohort(
     Returns the packed cohort with the file of each row.
     """
     workspace = Workspace.open(spark, "sheet_files_to_cohort", output_dir)
+    lines = _export_lines(workspace, data_dir, files_dir)
+    sheet = _stored_sheet(workspace, lambda: classify_lines(lines()))
+    sources = workspace.read("row_sources").select(ROW_NO, "file_name")
+    return sources.join(stored_cohort(workspace, sheet), ROW_NO)
+
+
+def sheet_header_report(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Tell per sheet file whether it has a usable header, and which columns it lacks or repeats."""
     if files_dir:
-        workspace.tied_to_paths({"files": files_dir})
-        lines = once(lambda: sort_out(read_export_files(spark, files_dir)))
-    else:
-        workspace.tied_to(data_dir, ["export_lines"])
-        lines = once(lambda: sort_out(read_table(spark, data_dir, "export_lines")))
-    place = ["file_name", "line_id"]
+        return _header_report(resolve_headers(read_export_files(spark, files_dir)))
+    return _header_report(resolve_headers(read_table(spark, data_dir, "export_lines")))
 
-    def numbered() -> DataFrame:
-        ranked = running_totals(lines().accepted.selectExpr(*place, "1 AS n"), [], place, ["n"])
-        return ranked.select((F.col("n_before") + 1).alias(ROW_NO), *place)
 
-    def sheet() -> DataFrame:
-        return unpack_measures(lines().accepted.join(sources, place).select(ROW_NO, *PACKED_ROW))
+def load_sheets_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Load many sheet files by their own headers, whatever their column order or quoting.
 
-    workspace.table("quarantine", lambda: lines().rejected)
-    sources = workspace.table("row_sources", numbered)
-    cohort = stored_cohort(workspace, workspace.table("visit_windows.parquet", sheet))
-    return sources.select(ROW_NO, "file_name").join(cohort, ROW_NO)
+    The files are those below ``files_dir`` or, without it, those in the table ``export_lines``. A
+    file without a usable header is put in quarantine whole, and of the others each bad line.
+
+    Stores ``headers`` (the verdict on each file), ``quarantine``, ``row_sources`` and the sheet as
+    ``visit_windows.parquet``, numbered from 1 by file name and line. Returns the ``status`` of every
+    line that is neither blank nor a header, with its sheet row if it was accepted.
+    """
+    workspace = Workspace.open(spark, "load_sheets_by_header", output_dir)
+    lines = _export_lines(workspace, data_dir, files_dir)
+    headers = once(lambda: checkpoint(resolve_headers(lines())))
+    workspace.table("headers", lambda: _header_report(headers()))
+    sheet = _stored_sheet(workspace, lambda: classify_headed_lines(lines(), headers()))
+    rows = pack_measures(sheet, keep_nan=True).join(workspace.read("row_sources"), ROW_NO)
+    accepted = rows.select(
+        "line_id",
+        "file_name",
+        F.lit(ACCEPTED).alias("status"),
+        *(ROW_NO, VISIT, AGE_BAND, array_of(FLAGS, "int").alias("flags"), PACKED, WINDOW, LABEL),
+    )
+    rejected = workspace.read("quarantine").selectExpr("line_id", "file_name", "reason AS status")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def merge_feed_into_observations(
@@ -129,3 +155,34 @@ def merge_feed_into_observations(
     )
     table.upsert(unpack_measures(changes))
     return pack_measures(table.current().drop(RECORDED_AT, MESSAGE_ID))
+
+
+def _export_lines(
+    workspace: Workspace, data_dir: str, files_dir: str | None
+) -> Callable[[], DataFrame]:
+    """Tie a workspace to the folder of files, or else to their table, and defer reading them."""
+    if files_dir:
+        workspace.tied_to_paths({"files": files_dir})
+        return once(lambda: read_export_files(workspace.spark, files_dir))
+    workspace.tied_to(data_dir, ["export_lines"])
+    return lambda: read_table(workspace.spark, data_dir, "export_lines")
+
+
+def _stored_sheet(workspace: Workspace, classified: Callable[[], DataFrame]) -> DataFrame:
+    """Store the ``quarantine``, the ``row_sources`` and the numbered sheet, and return the sheet."""
+    lines, place = once(lambda: sort_out(classified())), ["file_name", "line_id"]
+
+    def numbered() -> DataFrame:
+        ranked = running_totals(lines().accepted.selectExpr(*place, "1 AS n"), [], place, ["n"])
+        return ranked.select((F.col("n_before") + 1).alias(ROW_NO), *place)
+
+    def sheet() -> DataFrame:
+        return unpack_measures(lines().accepted.join(sources, place).select(ROW_NO, *PACKED_ROW))
+
+    workspace.table("quarantine", lambda: lines().rejected)
+    sources = workspace.table("row_sources", numbered)
+    return workspace.table("visit_windows.parquet", sheet)
+
+
+def _header_report(headers: DataFrame) -> DataFrame:
+    return headers.drop("places", "signature")

@@ -1,30 +1,58 @@
 """What the jobs of :mod:`wardlens.plans.ingest` return, in plain SQL."""
 
 from wardlens.plans.sheet_sql import FEED, MEASURE_LIST, OWN_FILL, PACKED_ROW, PATIENT, SHEET
-from wardlens.schema import AGE_BAND, MEASURES, PATIENT_COLUMNS, VISIT
+from wardlens.schema import AGE_BAND, MEASURES, PATIENT_COLUMNS, SHEET_COLUMNS, VISIT
 
-_CLASSIFIED_LINES = rf"""
+_CLEANED = "CASE WHEN lower(trim(f, ' ')) NOT IN ('', 'na', 'nan') THEN trim(f, ' ') END"
+
+_STATUS_OF_FIELDS = r"""
+    WHEN fields[1] IS NULL OR fields[230] IS NULL OR fields[231] IS NULL THEN 'missing_required'
+    WHEN NOT regexp_full_match(fields[1], '[0-9]{1,18}')
+      OR len([f FOR f IN fields[2:2] || fields[4:13] || fields[231:231]
+              IF f NOT IN ('0', '1', '0.0', '1.0')]) > 0
+      OR len([f FOR f IN fields[14:229] IF f IS NOT NULL AND NOT (
+                  regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                  AND coalesce(isfinite(try_cast(f AS DOUBLE)), false))]) > 0
+        THEN 'bad_value'
+    ELSE 'accepted'"""
+
+_CLASSIFIED_LINES = f"""
     split_lines AS (
-        SELECT *, [CASE WHEN lower(trim(f, ' ')) NOT IN ('', 'na', 'nan') THEN trim(f, ' ') END
-                   FOR f IN string_split(line_text, ',')] AS fields
-        FROM export_lines),
+        SELECT *, [{_CLEANED} FOR f IN string_split(line_text, ',')] AS fields FROM export_lines),
     classified AS MATERIALIZED (
         SELECT *, CASE
             WHEN coalesce(trim(line_text, ' '), '') = '' THEN 'blank'
             WHEN lower(fields[1]) = '{VISIT}' THEN 'header'
             WHEN len(fields) <> 231 THEN 'field_count'
-            WHEN fields[1] IS NULL OR fields[230] IS NULL OR fields[231] IS NULL
-                THEN 'missing_required'
-            WHEN NOT regexp_full_match(fields[1], '[0-9]{{1,18}}')
-              OR len([f FOR f IN fields[2:2] || fields[4:13] || fields[231:231]
-                      IF f NOT IN ('0', '1', '0.0', '1.0')]) > 0
-              OR len([f FOR f IN fields[14:229] IF f IS NOT NULL AND NOT (
-                          regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-                          AND coalesce(isfinite(try_cast(f AS DOUBLE)), false))]) > 0
-                THEN 'bad_value'
-            ELSE 'accepted' END AS status
+            {_STATUS_OF_FIELDS} END AS status
         FROM split_lines)"""
 
+_FIELD = '("(?:[^"]|"")*"|[^",]*),'
+
+_HEADERS = f"""
+    records AS MATERIALIZED (
+        SELECT line_id, file_name,
+               CASE WHEN regexp_full_match(line_text || ',', '(?:{_FIELD})+')
+                    THEN [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+                          FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] END AS cells,
+               [regexp_replace(translate(trim(f, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ',
+                                                       'abcdefghijklmnopqrstuvwxyz_'),
+                               '^window$', 'time_window') FOR f IN cells] AS names
+        FROM export_lines WHERE trim(line_text, ' ') <> ''),
+    first_lines AS (
+        SELECT DISTINCT ON (file_name) file_name, line_id AS first_line_id,
+               coalesce(names, []) AS header, {list(SHEET_COLUMNS)} AS wanted
+        FROM records ORDER BY line_id),
+    headers AS MATERIALIZED (
+        SELECT *, len(header) AS n_fields,
+               len([f FOR f IN header IF NOT list_contains(wanted, f)]) AS n_ignored,
+               [c FOR c IN wanted IF NOT list_contains(header, c)] AS missing_columns,
+               [c FOR c IN wanted IF list_position(header, c)
+                   + list_position(list_reverse(header), c) <= len(header)] AS repeated_columns,
+               len(missing_columns || repeated_columns) = 0 AS has_header,
+               [list_position(header, c) FOR c IN wanted] AS places
+        FROM first_lines)"""
+
 _PATIENT_FIELDS = ", ".join(
     f"fields[{place}]{'' if name == AGE_BAND else '::DOUBLE::INT'} AS {name}"
     for place, name in enumerate(PATIENT_COLUMNS, start=2)
@@ -56,6 +84,29 @@ SHEET_FILES_TO_COHORT = f"""
     {OWN_FILL}
     SELECT row_no, file_name, {VISIT}, {PATIENT}, {MEASURE_LIST} AS measures, icu FROM cohort"""
 
+SHEET_HEADER_REPORT = f"WITH {_HEADERS} SELECT * EXCLUDE (header, wanted, places) FROM headers"
+
+LOAD_SHEETS_BY_HEADER = f"""
+    WITH {_HEADERS},
+    placed AS MATERIALIZED (
+        SELECT line_id, file_name, has_header, len(cells) = n_fields AS fits,
+               [{_CLEANED} FOR f IN [cells[place] FOR place IN places]] AS fields
+        FROM records JOIN headers USING (file_name)
+        WHERE NOT has_header OR names IS DISTINCT FROM header),
+    classified AS MATERIALIZED (
+        SELECT *, CASE WHEN NOT has_header THEN 'no_header'
+                       WHEN fits IS NOT TRUE THEN 'malformed'
+                       {_STATUS_OF_FIELDS} END AS status
+        FROM placed)
+    SELECT line_id, file_name, status, row_number() OVER (ORDER BY file_name, line_id) AS row_no,
+           fields[1]::BIGINT AS {VISIT}, fields[3] AS {AGE_BAND},
+           (fields[2:2] || fields[4:13])::DOUBLE[]::INT[] AS flags,
+           fields[14:229]::DOUBLE[] AS measures, fields[230] AS time_window,
+           fields[231]::DOUBLE::INT AS icu
+    FROM classified WHERE status = 'accepted'
+    UNION ALL BY NAME
+    SELECT line_id, file_name, status FROM classified WHERE status <> 'accepted'"""
+
 MERGE_FEED_INTO_OBSERVATIONS = f"""
     WITH {SHEET}, {FEED},
     versions AS (SELECT * FROM sheet UNION ALL BY NAME SELECT * FROM feed)

@@ -72,14 +72,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Checkpoint a join side with narrow rows, and mark it for broadcast if it has few of them.
 
     Spark cannot foresee the size of an aggregate. It would shuffle the other side by the join key,
     and could not split a hot key there, which it can against a checkpointed table.
     """
     side = checkpoint(df)
-    return side.hint("broadcast") if side.count() <= BROADCAST_ROWS else side
+    return side.hint("broadcast") if side.count() <= max_rows else side
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

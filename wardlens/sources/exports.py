@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import evaluated_once
 from wardlens.runtime import broadcast_if_small, checkpoint
 from wardlens.schema import (
     AGE_BAND,
@@ -25,7 +26,7 @@ from wardlens.schema import (
 )
 
 ACCEPTED = "accepted"
-REJECTED = ("field_count", "missing_required", "bad_value")
+SKIPPED = ("blank", "header")
 
 NULL_SPELLINGS = ("", "na", "nan")
 FLAG_SPELLINGS = ("0", "1", "0.0", "1.0")
@@ -47,25 +48,38 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``blank``, ``header``, ``field_count``,
     ``missing_required`` (identifier, window or label), ``bad_value`` and ``accepted``.
     """
-    fields = F.transform(
-        F.split("line_text", ",", -1),
-        lambda field: F.when(~F.lower(F.trim(field)).isin(*NULL_SPELLINGS), F.trim(field)),
-    )
-    lacks_required = _field(VISIT).isNull() | _field(WINDOW).isNull() | _field(LABEL).isNull()
+    fields = F.transform(F.split("line_text", ",", -1), cleaned)
     status = (
-        F.when(F.coalesce(F.trim("line_text"), F.lit("")) == "", "blank")
+        F.when(is_blank(), "blank")
         .when(F.lower(_field(VISIT)) == VISIT, "header")
         .when(F.size("fields") != len(SHEET_COLUMNS), "field_count")
-        .when(lacks_required, "missing_required")
+        .otherwise(status_of_fields())
+    )
+    return lines.withColumn("fields", evaluated_once(fields)).withColumn("status", status)
+
+
+def is_blank() -> Column:
+    """True if ``line_text`` is null, empty or all spaces."""
+    return F.coalesce(F.trim("line_text"), F.lit("")) == ""
+
+
+def cleaned(field: Column) -> Column:
+    """A field without the spaces around it, or null if it spells a gap."""
+    return F.when(~F.lower(F.trim(field)).isin(*NULL_SPELLINGS), F.trim(field))
+
+
+def status_of_fields() -> Column:
+    """``missing_required``, ``bad_value`` or ``accepted``, for cleaned ``fields`` in table order."""
+    lacks_required = _field(VISIT).isNull() | _field(WINDOW).isNull() | _field(LABEL).isNull()
+    return (
+        F.when(lacks_required, "missing_required")
         .when(~_is_well_formed(), "bad_value")
         .when(_overflows(), "bad_value")
         .otherwise(ACCEPTED)
     )
-    # Exploding a single element keeps Spark from copying the split into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(fields))).withColumn("status", status)
 
 
-def sort_out(lines: DataFrame) -> SortedLines:
+def sort_out(classified: DataFrame) -> SortedLines:
     """The accepted lines, typed and packed, and the lines to quarantine with their ``reason``.
 
     Both keep ``line_id`` and ``file_name``. The lines are parsed once, into a checkpoint.
@@ -82,9 +96,9 @@ def sort_out(lines: DataFrame) -> SortedLines:
         _field(WINDOW).alias(WINDOW),
         typed(LABEL),
     )
-    accepted, rejected = F.col("status") == ACCEPTED, F.col("status").isin(*REJECTED)
+    accepted, rejected = F.col("status") == ACCEPTED, ~F.col("status").isin(ACCEPTED, *SKIPPED)
     kept = {"row": F.when(accepted, row), "line_text": F.when(rejected, F.col("line_text"))}
-    parsed = checkpoint(classify_lines(lines).withColumns(kept).drop("fields"))
+    parsed = checkpoint(classified.withColumns(kept).drop("fields"))
     return SortedLines(
         parsed.where(accepted).select("line_id", "file_name", "row.*"),
         parsed.where(rejected).selectExpr("line_id", "file_name", "status AS reason", "line_text"),
@@ -131,6 +145,7 @@ def _is_well_formed() -> Column:
     return (
         _field(VISIT).rlike(IDENTIFIER_PATTERN)
         & F.forall(flags, lambda flag: flag.isNull() | flag.isin(*FLAG_SPELLINGS))
+        & ~F.concat_ws("", _measure_fields()).contains(",")
         & F.array_join(_measure_fields(), ",").rlike(NUMBER_LIST_PATTERN)
     )
 

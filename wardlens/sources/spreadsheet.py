@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.expressions import quoted
-from wardlens.schema import FLAGS, LABEL, ROW_NO, SHEET_COLUMNS, SHEET_FIELDS, WINDOW
-
-HEADER_ALIASES = {"window": WINDOW}
+from wardlens.schema import FLAGS, LABEL, ROW_NO, SHEET_COLUMNS, SHEET_FIELDS
+from wardlens.sources.headed import HEADER_ALIASES
 
 # Spark counts the rows of a partition in the lowest 33 bits of its increasing identifier.
 ROW_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
@@ -18,7 +17,7 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are found by their headers, in any order and case and with spaces for underscores.
     ``row_no`` follows the order of the lines, with gaps. A malformed line fails the job; see
-    :mod:`wardlens.sources.exports` for text that cannot be trusted.
+    :mod:`wardlens.sources.headed` for many files and for text that cannot be trusted.
     """
     text = spark.read.csv(path, header=True, mode="FAILFAST")
     if len(text.inputFiles()) != 1:
