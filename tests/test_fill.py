@@ -17,7 +17,13 @@ from wardlens.operators.cohort import (
     fill_from_own_visit,
     fill_with_carry,
 )
-from wardlens.operators.fill import Donor, Summary, fill_down_table, fill_within_groups
+from wardlens.operators.fill import (
+    Donor,
+    Summary,
+    fill_back_then_down,
+    fill_down_table,
+    fill_within_groups,
+)
 from wardlens.operators.reshape import pack_measures
 from wardlens.plans.cohorts_sql import FIRST_WINDOW_COHORT
 from wardlens.sources.tables import read_sheet
@@ -101,6 +107,20 @@ def test_filling_down_the_table_crosses_groups_and_empty_blocks(spark, gappy, st
     assert_filled_like(filled, gappy[COLUMNS].ffill())
 
 
+@pytest.mark.parametrize(
+    ("scattered", "long_group_rows", "block_bits"), [(True, 1000, 4), (False, 50, 5), (True, 50, 7)]
+)
+def test_both_fills_in_one_shuffle_equal_one_after_the_other(
+    spark, gappy, scattered, long_group_rows, block_bits
+):
+    # Unless scattered, the short groups' rows lie together, so that most groups are in one block.
+    rows = gappy if scattered else gappy.assign(key=gappy.key.mask(gappy.key >= 0, gappy.index // 9))
+    sizes = {"long_group_rows": long_group_rows, "block_bits": block_bits}
+    columns = ["text", "number", "pair"]
+    filled = fill_back_then_down(packed(spark, rows), columns, "key", "place", **sizes)
+    assert_filled_like(filled, by_pandas(rows, [Donor.LATER]).ffill())
+
+
 def test_a_later_filter_on_groups_gives_the_same_rows_when_it_is_applied_first(spark, gappy):
     donors, columns = [Donor.LATER], ["text", "number", "pair"]
     every_row = Summary(

@@ -26,6 +26,20 @@ def scanned_columns(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", columns) for columns in scans]
 
 
+def shuffled_rows(node, column: str) -> list[int]:
+    """The rows that each exchange of an executed plan has written, if they hold ``column``."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan(), column)
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan(), column)
+    children = map(node.children().apply, range(node.children().size()))
+    found = [n_rows for child in children for n_rows in shuffled_rows(child, column)]
+    if kind == "ShuffleExchangeExec" and column in list(node.schema().fieldNames()):
+        found.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return found
+
+
 def test_narrow_jobs_read_only_their_columns_and_stay_in_the_jvm(final_plan):
     encoding = final_plan(features.ordinal_age_encoding)
     assert scanned_columns(encoding) == [["row_no", "age_percentil"]]
@@ -47,6 +61,14 @@ def test_the_carried_cohort_scans_and_shuffles_the_sheet_once_per_step(final_pla
     assert "ReusedExchange" in plan
 
 
+def test_the_carried_fill_shuffles_the_wide_rows_once(spark, medium_dir):
+    filled = cleaning.fill_across_visits(spark, medium_dir)
+    n_rows = len(filled.collect())
+    *outlines, rows = sorted(shuffled_rows(filled._jdf.queryExecution().executedPlan(), "measures"))
+    assert rows == n_rows
+    assert max(outlines) < n_rows / 10
+
+
 def test_gap_questions_reduce_to_masks_before_any_shuffle(final_plan):
     plan = final_plan(profiling.outcome_balance)
     assert len(scanned_columns(plan)) == 1

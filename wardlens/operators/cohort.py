@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrow import to_vector
+from wardlens.functions.arrow import to_matrix, to_vector
 from wardlens.functions.expressions import all_numbers
 from wardlens.operators.fill import (
     LONG_GROUP_ROWS,
     Donor,
     Runs,
     Summary,
-    fill_down_table,
+    fill_back_then_down,
     fill_within_groups,
 )
 from wardlens.operators.reshape import pack_measures, unpack_measures
@@ -49,9 +49,7 @@ def fill_with_carry(sheet: DataFrame) -> DataFrame:
     This completes more visits than :func:`fill_from_own_visit`, at the price of giving one patient
     another patient's values. Flags and the age band are left as they are.
     """
-    packed = pack_measures(sheet, keep_nan=True)
-    from_later = fill_within_groups(packed, [PACKED], VISIT, ROW_NO, [Donor.LATER])
-    return fill_down_table(from_later, [PACKED], ROW_NO, ordered_like=sheet)
+    return fill_back_then_down(pack_measures(sheet, keep_nan=True), [PACKED], VISIT, ROW_NO)
 
 
 def in_first_window() -> Column:
@@ -135,9 +133,15 @@ def cohort_of_packed(packed: DataFrame, long_visit_rows: int = LONG_GROUP_ROWS)
     ).where(is_complete_row())
 
 
+def carried_visits(sheet: DataFrame) -> DataFrame:
+    """The visits as :func:`collapse_visits` leaves them after :func:`fill_with_carry`."""
+    packed = pack_measures(sheet, keep_nan=True)
+    return collapse_visits(fill_back_then_down(packed, [PACKED], VISIT, ROW_NO, then=_to_collapse))
+
+
 def packed_carried_cohort(sheet: DataFrame) -> DataFrame:
     """The cohort under :func:`fill_with_carry`, with its measures packed."""
-    return cohort_rows(collapse_visits(fill_with_carry(sheet)))
+    return cohort_rows(carried_visits(sheet))
 
 
 def own_fill_cohort(sheet: DataFrame) -> DataFrame:
@@ -163,6 +167,14 @@ def check_cohort(cohort: DataFrame, sheet: DataFrame) -> None:
         raise CohortError(f"The cohort has {n_incomplete} incomplete and {n_early} early visits")
 
 
+def _to_collapse(filled: pa.Table) -> pa.Table:
+    """The rows that have every measure. Only those of the first window keep the values."""
+    whole = filled.filter(~np.isnan(to_matrix(filled[PACKED])).any(axis=1))
+    nothing = pa.scalar([], whole[PACKED].type)
+    measures = pc.if_else(pc.equal(whole[WINDOW], FIRST_WINDOW), whole[PACKED], nothing)
+    return whole.set_column(whole.column_names.index(PACKED), PACKED, measures)
+
+
 def _eligible_starts(visits: Runs) -> pa.Table:
     """The first first-window row of each eligible visit, filled and labelled by its outcome."""
     n_rows = len(visits.rows)

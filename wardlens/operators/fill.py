@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 from wardlens.functions.arrow import contiguous, to_vector
 from wardlens.functions.expressions import literal, quoted
 from wardlens.operators.tasks import TASK, dealt_groups
+from wardlens.runtime import checkpoint
 
 # A group is cut into blocks above this many rows, and a block has at most 2^10.
 LONG_GROUP_ROWS = 16_384
@@ -73,29 +74,33 @@ def fill_within_groups(
     donors: Sequence[Donor],
     *,
     summary: Summary | None = None,
+    ordered_like: DataFrame | None = None,
     long_group_rows: int = LONG_GROUP_ROWS,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn.
 
-    With a ``summary``, that is returned instead of the filled rows.
+    With a ``summary``, that is returned instead of the filled rows. The groups are sized beforehand;
+    if ``df`` is costly to compute, pass a table with about the same keys and order as ``ordered_like``.
     """
     fill = _Fill(tuple(columns), (key,), order, tuple(donors))
+    places = df if ordered_like is None else ordered_like
     # Long groups are listed under their own key, and all short ones together under null.
     listed = (
-        df.groupBy(key)
+        places.groupBy(key)
         .agg(F.count("*").alias("n"), (summary.needed if summary else F.lit(True)).alias("needed"))
         .groupBy(F.when(F.col("n") > long_group_rows, F.col(key)).alias("key"))
         .agg(F.sum("n").alias("n"), F.bool_or("needed").alias("needed"))
         .take(MAX_LISTED_GROUPS + 1)
     )
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        filled = _fill_in_blocks(rows, fill, _levels(rows, fill, long_group_rows, block_bits))
+    def in_blocks(chosen: Column) -> DataFrame:
+        levels = _levels(places.where(chosen), fill, long_group_rows, block_bits)
+        filled = _fill_in_blocks(df.where(chosen), fill, levels)
         return summary.of_rows(filled) if summary else filled
 
     if len(listed) > MAX_LISTED_GROUPS:
-        return in_blocks(df)
+        return in_blocks(F.lit(True))
     long_keys = [group.key for group in listed if group.key is not None]
     short_rows = df.where(~F.col(key).isin(long_keys)) if long_keys else df
     n_short = sum(group.n for group in listed if group.key is None)
@@ -104,7 +109,7 @@ def fill_within_groups(
     else:
         short = _fill_whole_groups(short_rows, fill, n_short)
     needed = [group.key for group in listed if group.key is not None and group.needed]
-    return short.unionByName(in_blocks(df.where(F.col(key).isin(needed)))) if needed else short
+    return short.unionByName(in_blocks(F.col(key).isin(needed))) if needed else short
 
 
 def fill_down_table(
@@ -126,6 +131,69 @@ def fill_down_table(
     return _fill_in_blocks(df, fill, _levels(places, fill, long_group_rows, block_bits))
 
 
+def fill_back_then_down(
+    df: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    order: str,
+    *,
+    then: Callable[[pa.Table], pa.Table] = lambda rows: rows,
+    long_group_rows: int = SMALLEST_BUNDLE_ROWS,
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """Fill gaps from the group's nearest later row, then from the table's nearest earlier row.
+
+    The rows are shuffled once, into blocks of ``order``, which must be unique. Each block picks its
+    *outline*: the last row with a value in each cell, and the first and last row of each group that
+    also has rows in other blocks. Only the outlines go through both fills, and with them every block
+    can finish in place. They are few as long as most groups' rows lie close together.
+
+    ``then`` may drop or shorten filled rows before they leave their task.
+    """
+    down, schema = _Fill(tuple(columns), (), order, (Donor.EARLIER,)), df.schema.toNullable()
+    (n_rows, shift), *report_levels = _levels(df, down, long_group_rows, block_bits)
+    place = F.col(order).cast("bigint")
+    block = F.shiftright(place, shift)
+
+    def pieces(rows: pa.Table) -> Runs:
+        return Runs(_with_block(rows.select(schema.names), order, shift), [key, "_block"], [order])
+
+    def outline(rows: pa.Table, piece_ends: pa.Table) -> pa.Table:
+        whole, by_group = Runs(_with_block(rows, order, shift), ["_block"], [order]), pieces(rows)
+        wanted = np.isin(to_vector(rows[order]), to_vector(piece_ends[order]))
+        wanted[whole.rows[np.append(whole.ends, whole.last_values(columns))]] = True
+        at = np.flatnonzero(wanted[by_group.rows])
+        return by_group.filled(columns, [Donor.LATER], at).select(schema.names)
+
+    def complete(rows: pa.Table, news: pa.Table) -> pa.Table:
+        is_edge = to_vector(news[key].is_null())
+        outlined, edges = news.filter(~is_edge), news.filter(is_edge).select([order, *columns])
+        others = rows.filter(~np.isin(to_vector(rows[order]), to_vector(outlined[order])))
+        by_group = pieces(pa.concat_tables([others, outlined], promote_options="permissive"))
+        back = by_group.filled(columns, [Donor.LATER], np.arange(len(rows))).select(schema.names)
+        return then(_fill_between_edges(back, edges, down, shift).select(schema.names))
+
+    ends, blocks = checkpoint(_piece_ends(df, key, order, block)), _bundles(df, [block], n_rows)
+    ends_by_block = _bundles(ends.select(order), [block], n_rows)
+    outlines = blocks.cogroup(ends_by_block).applyInArrow(outline, schema)
+    outlines = fill_within_groups(
+        outlines, columns, key, order, [Donor.LATER], ordered_like=ends, block_bits=block_bits
+    )
+    outline_blocks = _bundles(outlines, [block], n_rows)
+    edges = _edges(outline_blocks, schema, down, shift, report_levels or [_Level(0, block_bits)])
+    news = outlines.withColumn("_of", block).unionByName(
+        edges.withColumn("_of", F.shiftright(place, REPORT_BITS)), allowMissingColumns=True
+    )
+    return blocks.cogroup(_bundles(news, ["_of"], n_rows)).applyInArrow(complete, schema)
+
+
+def _piece_ends(df: DataFrame, key: str, order: str, block: Column) -> DataFrame:
+    """The first and last ``order`` that a group has in each block, if it has more than one block."""
+    pieces = df.groupBy(key, block).agg(F.array(F.min(order), F.max(order)).alias("_ends"))
+    spanning = pieces.groupBy(key).count().where("count > 1")
+    return pieces.join(spanning, key).select(key, F.explode(F.array_distinct("_ends")).alias(order))
+
+
 @dataclass(frozen=True)
 class _Fill:
     columns: tuple[str, ...]
@@ -217,21 +285,29 @@ def _fill_in_blocks(df: DataFrame, fill: _Fill, levels: Sequence[_Level]) -> Dat
     if not report_levels:
         return _fill_whole_groups(df, fill, n_rows)
     order, schema = F.col(fill.order).cast("bigint"), df.schema.toNullable()
-    report_schema = StructType([schema[name] for name in (*fill.keys, fill.order, *fill.columns)])
-
-    def report(bundle: pa.Table) -> pa.Table:
-        return _report_blocks(_with_block(bundle, fill.order, shift), fill)
 
     def complete(bundle: pa.Table, edges: pa.Table) -> pa.Table:
         return _fill_between_edges(bundle, edges, fill, shift).select(schema.names)
 
     blocks = _bundles(df, [*fill.keys, F.shiftright(order, shift)], n_rows)
-    reports = _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, report_levels)
-    edges = reports.where(F.pmod(order, F.lit(len(REPORT_SLOTS))).isin(BEFORE, AFTER))
+    edges = _edges(blocks, schema, fill, shift, report_levels)
     by_block = _bundles(edges, [*fill.keys, F.shiftright(order, REPORT_BITS)], n_rows)
     return blocks.cogroup(by_block).applyInArrow(complete, schema)
 
 
+def _edges(
+    blocks: GroupedData, schema: StructType, fill: _Fill, shift: int, levels: Sequence[_Level]
+) -> DataFrame:
+    """The filled gaps before and after each block, ordered by block and report slot."""
+    report_schema = StructType([schema[name] for name in (*fill.keys, fill.order, *fill.columns)])
+
+    def report(bundle: pa.Table) -> pa.Table:
+        return _report_blocks(_with_block(bundle, fill.order, shift), fill)
+
+    reports = _fill_in_blocks(blocks.applyInArrow(report, report_schema), fill, levels)
+    return reports.where(F.pmod(fill.order, F.lit(len(REPORT_SLOTS))).isin(BEFORE, AFTER))
+
+
 def _with_block(rows: pa.Table, order: str, shift: int) -> pa.Table:
     return rows.append_column("_block", pa.array(to_vector(rows[order]) >> shift))
 
@@ -285,12 +361,21 @@ class Runs:
             }
         )
 
-    def _fill(self, column: pa.Array, donors: Sequence[Donor], at: np.ndarray) -> pa.Array:
-        n_rows, is_array = len(column), pa.types.is_list(column.type)
-        cells = _array_cells(column) if is_array else column
-        width = len(cells) // n_rows
-        is_gap = to_vector(cells.is_null(nan_is_null=True)).reshape(n_rows, width)[self.rows]
+    def last_values(self, columns: Sequence[str]) -> np.ndarray:
+        """The places of the rows that are the last of their run to have a value in some cell."""
+        place = np.arange(len(self.rows), dtype=np.int32)[:, None]
+        gaps = (self._cells_and_gaps(contiguous(self.table[name]))[1] for name in columns)
+        lasts = np.hstack([np.maximum.reduceat(np.where(g, -1, place), self.starts) for g in gaps])
+        return lasts[lasts >= 0]
 
+    def _cells_and_gaps(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        cells = _array_cells(column) if pa.types.is_list(column.type) else column
+        is_gap = to_vector(cells.is_null(nan_is_null=True))
+        return cells, is_gap.reshape(len(column), len(cells) // len(column))[self.rows]
+
+    def _fill(self, column: pa.Array, donors: Sequence[Donor], at: np.ndarray) -> pa.Array:
+        cells, is_gap = self._cells_and_gaps(column)
+        n_rows, width = is_gap.shape
         place, run = np.arange(n_rows, dtype=np.int32)[:, None], self.run_of[at, None]
         source = np.full((len(at), width), -1, np.int32)
         for donor in reversed(donors):
@@ -304,7 +389,7 @@ class Runs:
         cell_numbers = (self.rows * width).astype(np.int32)[source]
         cell_numbers += np.arange(width, dtype=np.int32)
         taken = cells.take(pa.array(cell_numbers.ravel(), mask=source.ravel() < 0))
-        if not is_array:
+        if not pa.types.is_list(column.type):
             return taken
         return pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * width, taken)
 
