@@ -9,13 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import pairwise_auc, samples_from, scores_of
+from tests.support import assert_same_table, pairwise_auc, samples_from, scores_of
 from wardlens.learning import ensembles
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.ensembles import Scope
 from wardlens.learning.estimators import RiskForest
 from wardlens.learning.forest import Forest, ForestModel
+from wardlens.learning.samples import with_prediction
 from wardlens.learning.trees import BinnedRows, TreeRules, bootstrap_weights, tree_keys
+from wardlens.operators.metrics import confusion_cells
 from wardlens.sources.workspace import Workspace
 
 N_ROWS = 1500
@@ -105,27 +107,45 @@ def test_a_forest_generalises_and_scores_the_same_once_saved(spark, samples, tmp
 def test_scores_depend_neither_on_task_sizes_nor_on_other_fits(samples, learner, monkeypatch):
     fit = samples.fit(seed=3)
     alone = scores_of(learner.score(samples, [fit]))
-    for name, size in {"TASK_ENTRIES": 10_000, "ARRAY_ENTRIES": 500, "WAVE_BYTES": 200_000}.items():
+    for name, size in {"TASK_ENTRIES": 10_000, "ARRAY_ENTRIES": 500, "SCORED_CELLS": 2000}.items():
         monkeypatch.setattr(ensembles, name, size)
     others = [samples.fit(["x1", "x0"], split=1), samples.fit(seed=4)]
     among_others = scores_of(learner.score(samples, [*others, fit])).query("fit == 2")
     assert among_others.score.tolist() == alone.score.tolist()
 
 
+def test_no_tree_passes_through_the_driver(spark, samples, monkeypatch, tmp_path):
+    folder, fit = Workspace(spark, tmp_path / "a b%20c"), samples.fit()
+    Forest(12).train(samples, fit).save(folder)
+    saved = ForestModel.load(folder)
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(samples.rows), method, pytest.fail)
+        patch.setattr(spark.sparkContext, "broadcast", pytest.fail)
+        assert saved.score(samples).count() == N_ROWS
+        assert Forest(12).score(samples, [fit], all_rows=True).count() == N_ROWS
+
+
 def test_rows_are_scored_in_place_and_not_copied_per_tree(spark, samples, capsys):
     Forest(12).score(samples, [samples.fit()]).explain()
-    assert "Exchange" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("Scan") == 1
     groves = Forest(1000).train(samples, samples.fit()).groves
     assert groves.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
-def test_the_training_bound_limits_the_rows_learnt_from_but_not_those_scored(spark, samples, data):
+@pytest.mark.parametrize("learner", [Forest(12), BoostedTrees(2, 2)], ids=["forest", "boosted"])
+def test_the_training_bound_limits_the_rows_learnt_from_but_not_those_scored(
+    spark, samples, data, learner
+):
     x, labels, held_out = data
-    drawn = np.isin(np.arange(N_ROWS), samples.sampled(500).toPandas().id)
-    assert 450 < drawn.sum() < 550
+    sample = samples.sampled(500).toPandas()
+    trains = ~np.stack(sample.held_out)
+    assert trains.sum(axis=0).tolist() == [500, 500] and not (trains & held_out[sample.id]).any()
+    drawn = np.isin(np.arange(N_ROWS), sample.id[trains[:, 0]])
     relabelled = samples_from(spark, x, labels ^ ~drawn, held_out)
     first, second = (
-        scores_of(Forest(12, training_rows=500).score(rows, [rows.fit()], all_rows=True))
+        scores_of(replace(learner, training_rows=500).score(rows, [rows.fit()], all_rows=True))
         for rows in (samples, relabelled)
     )
     assert len(first) == N_ROWS and first.score.tolist() == second.score.tolist()
@@ -140,6 +160,14 @@ def test_a_deep_forest_cut_off_is_the_shallow_forest(samples):
         assert by_depth[by_depth.depth == depth].score.tolist() == shallow.score.tolist()
 
 
+def test_counting_all_depths_side_by_side_equals_counting_their_scores(samples):
+    forest, depths = Forest(4), [1, 2, 5]
+    variants = [(samples.fit(split=split), forest.rules) for split in (0, 1)]
+    scored = with_prediction(forest.vote(samples, variants, Scope.HELD_OUT, depths), 0.5)
+    expected = confusion_cells(scored, ["fit", "depth"])
+    assert_same_table(forest.confusion_by_depth(samples, variants, depths), expected)
+
+
 def test_a_rows_own_label_does_not_reach_its_out_of_bag_score(spark, data):
     x, labels, _ = data
     both = (samples_from(spark, x, given) for given in (labels, labels ^ (np.arange(N_ROWS) == 1)))

@@ -1,9 +1,13 @@
-"""Conversions between Arrow columns and numpy matrices, for use inside tasks."""
+"""Reading Arrow data and converting it to and from numpy matrices, for use inside tasks."""
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -35,5 +39,12 @@ def from_blobs(column: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     return _as_rows(np.frombuffer(b"".join(to_vector(column)), dtype), len(column))
 
 
+def read_parquet_file(uri: str) -> pa.Table:
+    """One file that Spark has written to a shared mount, HDFS or an object store."""
+    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with files.open_input_file(path) as source:
+        return ParquetFile(source).read(use_threads=False)
+
+
 def _as_rows(cells: np.ndarray, n_rows: int) -> np.ndarray:
     return cells.reshape(n_rows, len(cells) // max(n_rows, 1))

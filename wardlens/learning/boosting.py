@@ -1,62 +1,242 @@
 """Gradient-boosted trees with logistic loss, by Newton steps (Friedman, Hastie and Tibshirani).
 
-A hundred trees of depth six take six hundred passes that each wait for the last, which is too many
-Spark jobs for the fifty fits of a comparison. So the fits are spread over the cluster, each on a
-bounded sample; see :mod:`wardlens.learning.ensembles`. To boost one model on all rows, give MLlib's
-``GBTClassifier`` to :class:`wardlens.learning.estimators.EstimatorLearner`.
+The rows are binned once and dealt into blocks, which stay on their executors. In each pass every
+block sums its rows' gradients into histograms, these are merged in a tree, and one more level of
+each tree is chosen from the sums. So no task ever holds all rows of a fit, and what reaches the
+driver is bounded by the settings. A pass serves all fits of an experiment, whatever their settings.
+
+The blocks are an RDD, so that hundreds of short passes need not plan a query each. They are
+checkpointed every few trees, so a lost executor costs no more than one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.learning.ensembles import Planting, Scope, count_votes, grow_groves
-from wardlens.learning.samples import TRAINING_ROWS, Block, Fit, Samples
-from wardlens.learning.trees import BinnedRows, TreeRules, descend, tree_keys
+from wardlens.functions.arrow import to_matrix, to_vector
+from wardlens.functions.expressions import literal
+from wardlens.learning.gradients import (
+    GrowingTree,
+    Histograms,
+    histograms,
+    merged,
+    probabilities,
+    with_trees,
+)
+from wardlens.learning.samples import SCORED_SCHEMA, Block, Fit, Samples, Variant, blocks_of
+from wardlens.learning.trees import bin_edges
+from wardlens.operators.tasks import FAN_IN, TASK, dealt_groups, map_batches
 from wardlens.runtime import checkpoint
 
-BINS = 256
-LEAF_PENALTY = 1.0
+# A block has about this many rows at most, and this many rows times fits. Neither changes a score.
+BLOCK_ROWS = 100_000
+BLOCK_ENTRIES = 600_000
+# Histograms are merged on the executors until no more than this many are left per fit.
+COLLECTED_PARTS = 4
+TREES_PER_CHECKPOINT = 5
+
+# The features share the cells of a node's histogram, within these limits for each.
+NODE_CELLS = 2048
+FEWEST_BINS, MOST_BINS = 32, 256
+EDGE_SAMPLE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Boosted trees. The score is the probability of class 1.
 
-    ``training_rows`` bounds the labelled rows that they are fitted on; every row is scored.
+    They are fitted on all training rows, unless ``training_rows`` bounds them; every row is scored.
     """
 
     trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
-    training_rows: int = TRAINING_ROWS
+    training_rows: int | None = None
     threshold: float = 0.5
+    shares_passes: ClassVar[bool] = True
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Boost one model per fit and score rows with it."""
-        boost = partial(_boost, self.max_depth, self.learning_rate)
-        plantings = [Planting(no, fit, range(self.trees), boost) for no, fit in enumerate(fits)]
-        groves = checkpoint(grow_groves(samples, plantings, self.training_rows))
-        votes = count_votes(groves, samples, fits, Scope.ALL if all_rows else Scope.HELD_OUT)
-        probability = (1 + F.tanh(self.learning_rate * F.col("votes")[0] / 2)) / 2
-        return votes.select("fit", "id", "label", "held_out", probability.alias("score"))
-
-
-def _boost(
-    max_depth: int, learning_rate: float, block: Block, rounds: range
-) -> Iterator[tuple[np.ndarray, int]]:
-    rules = TreeRules(max_depth, max_features=block.x.shape[1], leaf_penalty=LEAF_PENALTY)
-    rows, margin = BinnedRows(block.x, BINS), np.zeros((1, len(block.x)))
-    for key in tree_keys(0, rounds)[:, None]:
-        chance = (1 + np.tanh(margin / 2)) / 2
-        nodes = rows.grow(rules, key, block.labels - chance, chance * (1 - chance))
-        leaf = np.zeros(margin.shape, int)
-        descend(nodes, block.x, leaf)
-        margin += learning_rate * nodes["value"][leaf].astype(np.float64)
-        yield nodes, 1
+        return self.score_variants(samples, [Variant(self, fit) for fit in fits], all_rows=all_rows)
+
+    @staticmethod
+    def score_variants(
+        samples: Samples, variants: Sequence[Variant], *, all_rows: bool = False
+    ) -> DataFrame:
+        """The same for boosters with different settings, in the same passes."""
+        bounds = {booster.training_rows for booster, _ in variants}
+        if len(bounds) > 1:
+            raise ValueError("Boosters that are fitted together must agree in training_rows")
+        blocks = BinnedBlocks(samples, [fit for _, fit in variants], *bounds)
+        for tree_no in range(max(booster.trees for booster, _ in variants)):
+            trees = {
+                fit_no: GrowingTree(*_histogram_shape(fit), booster.max_depth, booster.learning_rate)
+                for fit_no, (booster, fit) in enumerate(variants)
+                if tree_no < booster.trees
+            }
+            while growing := {fit_no: tree for fit_no, tree in trees.items() if len(tree.asked)}:
+                answers = blocks.histograms(growing)
+                for fit_no, tree in growing.items():
+                    tree.add_level(answers[fit_no])
+            blocks.add({fit_no: tree.nodes for fit_no, tree in trees.items()})
+        return blocks.finish(all_rows)
+
+
+class BinnedBlocks:
+    """The binned rows and their margins under the trees so far.
+
+    An element of ``rdd`` is ``(part, {fit: (rows, n_training, margins)})``, where ``rows`` are the
+    fields of a :class:`Block`, training rows first. There are always two parts at least. The fits are
+    dealt into teams, to bound a block and to use all cores without making more histograms.
+    """
+
+    def __init__(self, samples: Samples, fits: Sequence[Fit], training_rows: int | None) -> None:
+        self._spark = samples.rows.sparkSession
+        self._n_parts = max(math.ceil(samples.n_rows / BLOCK_ROWS), 2)
+        self._recent: list[Mapping[int, np.ndarray]] = []
+        self._cached: list[RDD] = []
+        self._keep(_binned(samples, fits, training_rows, self._n_parts))
+
+    @property
+    def rdd(self) -> RDD:
+        """The blocks as of the last checkpoint."""
+        return self._cached[-1]
+
+    def histograms(self, trees: Mapping[int, GrowingTree]) -> Mapping[int, list[Histograms]]:
+        """One pass: per fit, a few histograms that add up to what its tree asks for."""
+        questions = {fit_no: (tree.nodes, tree.asked, tree.n_bins) for fit_no, tree in trees.items()}
+        recent = self._recent
+
+        def answer(block: tuple) -> Iterator[tuple]:
+            part, by_fit = block
+            for fit_no in by_fit.keys() & questions:
+                (_, labels, bins, _), n, margins = by_fit[fit_no]
+                margins = with_trees(margins[:n], _trees_of(recent, fit_no), bins[:n])
+                yield (fit_no, part), histograms(*questions[fit_no], bins[:n], labels[:n], margins)
+
+        sums, n_parts = self.rdd.flatMap(answer), self._n_parts
+        while n_parts > COLLECTED_PARTS:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            together = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1]))
+            sums = together.reduceByKey(lambda *two: merged(two), sums.getNumPartitions() // 4 + 1)
+        answers = defaultdict(list)
+        for (fit_no, _), part in sums.collect():
+            answers[fit_no].append(part)
+        return answers
+
+    def add(self, trees: Mapping[int, np.ndarray]) -> None:
+        """Add a finished tree to each fit. The trees travel with each pass until they are stored."""
+        self._recent = [*self._recent, trees]
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        if len(self._recent) == TREES_PER_CHECKPOINT:
+            self._keep(self._current())
+            self._recent = []
+
+    def finish(self, all_rows: bool) -> DataFrame:
+        """Store the scores of the held-out rows, or of all, and release the blocks."""
+
+        def scores(block: tuple) -> Iterator[tuple[bytes]]:
+            for fit_no, (fields, _, margins) in block[1].items():
+                rows = Block(*fields)
+                scored = rows.scored(fit_no, probabilities(margins))
+                yield (pickle.dumps(scored.filter(rows.held_out | all_rows)),)
+
+        packed = self._spark.createDataFrame(self._current().flatMap(scores), "batch binary")
+        scored = map_batches(packed, lambda b: map(pickle.loads, b[0].to_pylist()), SCORED_SCHEMA)
+        stored = checkpoint(scored)
+        for blocks in self._cached:
+            blocks.unpersist()
+        return stored
+
+    def _current(self) -> RDD:
+        recent = self._recent
+
+        def advanced(by_fit: dict) -> dict:
+            return {
+                fit_no: (rows, n, with_trees(margins, _trees_of(recent, fit_no), Block(*rows).x))
+                for fit_no, (rows, n, margins) in by_fit.items()
+            }
+
+        return self.rdd.mapValues(advanced)
+
+    def _keep(self, blocks: RDD) -> None:
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._cached.append(blocks)
+
+
+def _trees_of(recent: Sequence[Mapping[int, np.ndarray]], fit_no: int) -> list[np.ndarray]:
+    return [trees[fit_no] for trees in recent if fit_no in trees]
+
+
+def _histogram_shape(fit: Fit) -> tuple[int, int]:
+    """The features and the bins of each. A fit without features gets one that is constant."""
+    n_features = max(len(fit.features), 1)
+    return n_features, min(max(NODE_CELLS // n_features, FEWEST_BINS), MOST_BINS)
+
+
+def _binned(samples: Samples, fits: Sequence[Fit], training_rows: int | None, n_parts: int) -> RDD:
+    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(samples.n_rows / n_parts * len(fits) / BLOCK_ENTRIES)
+    n_teams = min(max(needed, cores // n_parts, 1), len(fits))
+    edges = _edges(samples, fits, min(training_rows or EDGE_SAMPLE_ROWS, EDGE_SAMPLE_ROWS))
+
+    def block(given: pa.Table) -> pa.Table:
+        team, part = divmod(given[TASK][0].as_py(), n_parts)
+        view, by_split, by_fit = blocks_of(given), to_matrix(given["trains"]), {}
+        for fit_no in range(team, len(fits), n_teams):
+            trains = by_split[:, fits[fit_no].split]
+            rows = view(fits[fit_no]).where(np.argsort(~trains, kind="stable"))
+            bins = np.zeros((len(trains), len(edges[fit_no])), np.uint8)
+            for feature, values in enumerate(rows.x.T):
+                bins[:, feature] = np.searchsorted(edges[fit_no][feature], values)
+            by_fit[fit_no] = tuple(rows._replace(x=bins)), trains.sum(), np.zeros(len(trains))
+        return pa.table({"block": [pickle.dumps((part, by_fit))]})
+
+    copies = (
+        samples.rows.withColumn("trains", samples.trains(training_rows))
+        .withColumn("x", F.col("x").cast("array<float>"))
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int"))
+        .withColumn("team", F.explode(literal(list(range(n_teams)), "array<int>")))
+        .withColumn(TASK, F.col("team") * n_parts + F.col("part"))
+    )
+    pickled = dealt_groups(copies, n_teams * n_parts).applyInArrow(block, "block binary")
+    return pickled.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _edges(samples: Samples, fits: Sequence[Fit], n_rows: int) -> list[np.ndarray]:
+    """Per fit, each feature's bin edges. A group is one feature of a sample of training rows."""
+    wanted = defaultdict(set)
+    for fit in fits:
+        for feature in fit.features:
+            wanted[feature].add((fit.split, _histogram_shape(fit)[1]))
+
+    def of_feature(cells: pa.Table) -> pa.Table:
+        feature, values = cells["feature"][0].as_py(), to_vector(cells["value"]).astype(np.float32)
+        held_out = to_matrix(cells["held_out"])
+        found = {
+            (feature, split, n_bins): bin_edges(np.sort(values[~held_out[:, split]]), n_bins)
+            for split, n_bins in wanted[feature]
+        }
+        return pa.table({"edges": [pickle.dumps(found)]})
+
+    cells = samples.sampled(n_rows).select("held_out", F.posexplode("x").alias("feature", "value"))
+    found = {}
+    for row in cells.groupBy("feature").applyInArrow(of_feature, "edges binary").collect():
+        found |= pickle.loads(row.edges)
+    edges = [np.full(_histogram_shape(fit), np.inf, np.float32) for fit in fits]
+    for own, fit in zip(edges, fits):
+        for place, feature in enumerate(fit.features):
+            own[place] = found.get((feature, fit.split, own.shape[1]), np.inf)
+    return edges

@@ -1,36 +1,35 @@
-"""Growing the tree ensembles of many fits in one job, and scoring rows where they lie.
+"""Growing the forests of many fits in one job, and scoring rows where they lie.
 
 An experiment needs tens of thousands of trees, so Spark spreads the *trees* over the cluster. They
 are fitted on a bounded sample of the labelled rows, which each task receives once for all its
-trees. The grown *groves* form a table. For scoring, that table is broadcast in waves of checked
-size, and the rows to score, which are not bounded, stay in their partitions.
+trees. The grown *groves* are stored as a table. For scoring, the rows, which are not bounded, stay
+in their partitions, and each task reads the groves from storage one file at a time. No tree passes
+through the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.arrow import read_parquet_file
 from wardlens.functions.expressions import literal
 from wardlens.learning.samples import Block, Fit, Samples, blocks_of
 from wardlens.learning.trees import NODE, bootstrap_weights, descend, tree_keys
-from wardlens.operators.tasks import TASK, dealt_groups, map_batches
-from wardlens.runtime import checkpoint
+from wardlens.operators.tasks import TASK, dealt_groups, gathered, map_partitions
 
 # The trees times rows of one task, and of one array inside a task. Neither changes any result.
 TASK_ENTRIES = 20_000_000
 ARRAY_ENTRIES = 60_000
-WAVE_BYTES = 128 << 20
+# The features and tallies of the rows that a task scores with one reading of the groves.
+SCORED_CELLS = 16_000_000
 LEAVES = (2**31 - 1,)
 
 GROVE_SCHEMA = "fit long, first_tree long, roots array<long>, nodes binary"
@@ -54,10 +53,10 @@ class Planting(NamedTuple):
     grow: Callable[[Block, range], Iterable[tuple[np.ndarray, int]]]
 
 
-def task_count(samples: Samples, training_rows: int, n_trees: int) -> int:
+def task_count(samples: Samples, training_rows: int | None, n_trees: int) -> int:
     """Enough tasks to keep each one's trees small, and the same number for every core."""
     cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-    entries = max(min(samples.n_rows, training_rows), 1) * n_trees
+    entries = max(min(samples.n_rows, training_rows or samples.n_rows), 1) * n_trees
     return cores * math.ceil(entries / TASK_ENTRIES / cores)
 
 
@@ -66,7 +65,9 @@ def trees_per_array(n_rows: int) -> int:
     return max(ARRAY_ENTRIES // max(n_rows, 1), 1)
 
 
-def grow_groves(samples: Samples, plantings: Sequence[Planting], training_rows: int) -> DataFrame:
+def grow_groves(
+    samples: Samples, plantings: Sequence[Planting], training_rows: int | None
+) -> DataFrame:
     """One row of ``GROVE_SCHEMA`` per planting. Held-out rows never reach a tree."""
     n_trees = sum(len(planting.trees) for planting in plantings)
     n_tasks = min(task_count(samples, training_rows, n_trees), len(plantings))
@@ -97,73 +98,63 @@ def count_votes(
 ) -> DataFrame:
     """Per fit and row: the trees that vote, and the sum of their values at each rising depth.
 
-    ``groves`` is a stored or checkpointed table. Only one wave of it is ever held in a process.
+    ``groves`` is a stored table. The rows are scanned once, however many trees there are.
     """
-    spark, parts, waves_per_fit = groves.sparkSession, [], Counter()
-    for wave, is_last in _waves(groves):
-        shared = spark.sparkContext.broadcast(wave)
-        waves_per_fit.update(wave.keys())
-        votes = _wave_votes(shared, samples, fits, scope, depths)
-        if not is_last:
-            votes = checkpoint(votes)
-            shared.destroy()
-        parts.append(votes)
-    votes = reduce(DataFrame.union, parts)
-    if max(waves_per_fit.values(), default=1) == 1:
-        return votes
-    sums = F.array(*(F.sum(F.col("votes")[place]) for place in range(len(depths))))
-    by_row = votes.groupBy("fit", "id", "label", "held_out")
-    return by_row.agg(F.sum("voters").alias("voters"), sums.alias("votes"))
-
-
-def _waves(groves: DataFrame) -> Iterator[tuple[dict, bool]]:
-    """The groves by fit, ``WAVE_BYTES`` at a time, and whether that is the last of them."""
-    wave, size = defaultdict(list), 0
-    for grove in groves.toLocalIterator():
-        if wave and size + len(grove.nodes) > WAVE_BYTES:
-            yield wave, False
-            wave, size = defaultdict(list), 0
-        wave[grove.fit].append((grove.first_tree, grove.roots, grove.nodes))
-        size += len(grove.nodes)
-    yield wave, True
-
-
-def _wave_votes(
-    wave: Broadcast, samples: Samples, fits: Sequence[Fit], scope: Scope, depths: Sequence[int]
-) -> DataFrame:
-    steps = np.diff(depths, prepend=0).tolist()
-
-    def vote(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        view = blocks_of(batch)
-        for fit_no, groves in wave.value.items():
-            block = view(fits[fit_no])
-            block = block.where(block.held_out | (scope is not Scope.HELD_OUT))
-            n_rows = len(block.ids)
-            voters, votes = np.zeros(n_rows, np.int64), np.zeros((n_rows, len(steps)))
-            for nodes, trees, at in _walks(groves, n_rows):
-                may_vote = np.ones(at.shape, bool)
-                if scope is Scope.OUT_OF_BAG:
-                    keys = tree_keys(fits[fit_no].seed, trees)
-                    may_vote = bootstrap_weights(keys, block.ids) == 0
-                voters += may_vote.sum(axis=0)
-                for place, step in enumerate(steps):
-                    descend(nodes, block.x, at, step)
-                    votes[:, place] += nodes["value"][at].sum(0, np.float64, where=may_vote)
-            offsets = np.arange(n_rows + 1, dtype=np.int32) * len(steps)
-            tally = {"voters": voters, "votes": pa.ListArray.from_arrays(offsets, votes.ravel())}
-            yield block.described(fit_no, **tally)
-
-    return map_batches(_single_precision(samples.rows), vote, VOTES_SCHEMA)
-
-
-def _walks(groves: Iterable[tuple], n_rows: int) -> Iterator[tuple[np.ndarray, range, np.ndarray]]:
-    """A few trees at a time: their nodes, their numbers, and every row at each of their roots."""
-    together = trees_per_array(n_rows)
-    for first_tree, roots, nodes in groves:
+    files, steps = sorted(groves.inputFiles()), np.diff(depths, prepend=0).tolist()
+    if not files:
+        raise ValueError("Groves must be stored before they can vote")
+    together = SCORED_CELLS // (len(samples.features) + len(fits) * (len(steps) + 1))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in gathered(batches, together):
+            ballot = _Ballot(blocks_of(pa.Table.from_batches(run)), fits, scope, steps)
+            for groves_of_file in map(read_parquet_file, files):
+                for fit_no, first_tree, roots, nodes in zip(*groves_of_file.columns):
+                    trees = np.frombuffer(nodes.as_buffer(), NODE)
+                    ballot.add(fit_no.as_py(), first_tree.as_py(), roots.values.to_numpy(), trees)
+            yield from ballot.results()
+
+    return map_partitions(_single_precision(samples.rows), vote, VOTES_SCHEMA)
+
+
+class _Ballot:
+    """The votes so far on some rows. A fit's tally has the voters first, then one row per depth."""
+
+    def __init__(
+        self, view: Callable[[Fit], Block], fits: Sequence[Fit], scope: Scope, steps: Sequence[int]
+    ) -> None:
+        self._view, self._fits, self._scope, self._steps = view, fits, scope, steps
+        self._tallies: dict[int, np.ndarray] = {}
+
+    def add(self, fit_no: int, first_tree: int, roots: np.ndarray, nodes: np.ndarray) -> None:
+        """Let the trees of one grove vote, a few at a time."""
+        rows, (voters, *votes) = self._rows_and_tally(fit_no)
+        together = trees_per_array(len(rows.ids))
         for first in range(0, len(roots), together):
-            some = np.array(roots[first : first + together])
-            trees = range(first_tree + first, first_tree + first + len(some))
-            yield np.frombuffer(nodes, NODE), trees, some[:, None].repeat(n_rows, axis=1)
+            at = roots[first : first + together, None].repeat(len(rows.ids), axis=1)
+            may_vote = np.ones(at.shape, bool)
+            if self._scope is Scope.OUT_OF_BAG:
+                trees = range(first_tree + first, first_tree + first + len(at))
+                keys = tree_keys(self._fits[fit_no].seed, trees)
+                may_vote = bootstrap_weights(keys, rows.ids) == 0
+            voters += may_vote.sum(axis=0)
+            for at_depth, step in zip(votes, self._steps):
+                descend(nodes, rows.x, at, step)
+                at_depth += nodes["value"][at].sum(0, np.float64, where=may_vote)
+
+    def results(self) -> Iterator[pa.RecordBatch]:
+        """The tallies in ``VOTES_SCHEMA``."""
+        for fit_no in range(len(self._fits)):
+            rows, tally = self._rows_and_tally(fit_no)
+            offsets = np.arange(len(rows.ids) + 1, dtype=np.int32) * len(self._steps)
+            votes = pa.ListArray.from_arrays(offsets, tally[1:].T.ravel())
+            yield rows.described(fit_no, voters=tally[0].astype(np.int64), votes=votes)
+
+    def _rows_and_tally(self, fit_no: int) -> tuple[Block, np.ndarray]:
+        rows = self._view(self._fits[fit_no])
+        rows = rows.where(rows.held_out) if self._scope is Scope.HELD_OUT else rows
+        empty = np.zeros((len(self._steps) + 1, len(rows.ids)))
+        return rows, self._tallies.setdefault(fit_no, empty)
 
 
 def _single_precision(rows: DataFrame) -> DataFrame:

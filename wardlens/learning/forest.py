@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from wardlens.learning.ensembles import (
 )
 from wardlens.learning.samples import TRAINING_ROWS, Block, Fit, Samples
 from wardlens.learning.trees import BinnedRows, TreeRules, bootstrap_weights, tree_keys
-from wardlens.runtime import checkpoint
+from wardlens.operators.metrics import CELLS
 from wardlens.sources.workspace import Workspace
 
 # As in MLlib's forest. Most nodes of a full tree are tiny, and more bins would mostly be empty.
@@ -40,14 +40,20 @@ FEWEST_TREES_PER_TASK = 10
 class Forest:
     """A random forest. The score is the mean share of class 1 in the leaves that a row reaches.
 
-    ``training_rows`` bounds the labelled rows that it is fitted on; every row is scored.
+    ``training_rows`` bounds the rows that each fit learns from, and a task must hold that many.
+    ``None`` lifts the bound. Held-out rows do not count towards it, and every row is scored.
     """
 
     trees: int = 100
     rules: TreeRules = TreeRules()
-    training_rows: int = TRAINING_ROWS
+    training_rows: int | None = TRAINING_ROWS
     threshold: float = 0.5
 
+    def with_settings(self, **settings: object) -> Forest:
+        """A copy with some of its own fields or of its rules changed."""
+        of_rules = {name: settings.pop(name) for name in vars(self.rules) if name in settings}
+        return replace(replace(self, rules=replace(self.rules, **of_rules)), **settings)
+
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Grow a forest per fit and score rows with it."""
         scope = Scope.ALL if all_rows else Scope.HELD_OUT
@@ -70,14 +76,48 @@ class Forest:
         A tree cut off at a depth is the tree that would have been grown to that depth, so one deep
         forest stands for all shallower ones.
         """
-        groves, depths = checkpoint(self._groves(samples, variants)), sorted(set(depths))
-        fits = [fit for fit, _ in variants]
-        return _mean_votes(count_votes(groves, samples, fits, scope, depths), depths)
+        depths = sorted(set(depths))
+        return _mean_votes(self._votes(samples, variants, scope, depths), depths)
+
+    def confusion_by_depth(
+        self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]], depths: Sequence[int]
+    ) -> DataFrame:
+        """The confusion cells of :meth:`vote` on the held-out rows, per ``fit`` and ``depth``.
+
+        All depths are counted side by side, so no row is copied per depth.
+        """
+        depths = sorted(set(depths))
+        scores = (rate(F.col("votes")[place], F.col("voters")) for place in range(len(depths)))
+        alerts = F.array(*(F.count_if(score > self.threshold) for score in scores))
+        predicted = {1: F.col("n_alerts"), 0: F.col("n") - F.col("n_alerts")}
+        cells = (
+            F.sum(F.when(F.col("label") == label, predicted[prediction]).otherwise(0)).alias(cell)
+            for cell, (label, prediction) in CELLS.items()
+        )
+        return (
+            self._votes(samples, variants, Scope.HELD_OUT, depths)
+            .groupBy("fit", "label")
+            .agg(F.count("*").alias("n"), alerts.alias("alerts"))
+            .select("*", F.posexplode("alerts").alias("place", "n_alerts"))
+            .groupBy("fit", lookup(depths, F.col("place"), "int").alias("depth"))
+            .agg(*cells)
+        )
 
     def train(self, samples: Samples, fit: Fit) -> ForestModel:
-        """One forest, to be saved. Its trees are grown when they are first read."""
+        """One forest, to be saved. Its trees are grown as they are written."""
         return ForestModel(self._groves(samples, [(fit, self.rules)]), samples.names_of(fit))
 
+    def _votes(
+        self,
+        samples: Samples,
+        variants: Sequence[tuple[Fit, TreeRules]],
+        scope: Scope,
+        depths: Sequence[int],
+    ) -> DataFrame:
+        scratch = Workspace.open(samples.rows.sparkSession, "groves", None)
+        groves = scratch.table("trees", lambda: self._groves(samples, variants))
+        return count_votes(groves, samples, [fit for fit, _ in variants], scope, depths)
+
     def _groves(self, samples: Samples, variants: Sequence[tuple[Fit, TreeRules]]) -> DataFrame:
         n_tasks = task_count(samples, self.training_rows, self.trees * len(variants))
         # Few fits are cut into parts, so that every task gets the same number.
@@ -114,7 +154,7 @@ class ForestModel:
         return cls(folder.read("trees"), folder.read_list("features"))
 
     def score(self, samples: Samples, split: int = 0) -> DataFrame:
-        """Score all sample rows."""
+        """Score all sample rows with a forest that has been loaded."""
         votes = count_votes(self.groves, samples, [samples.fit(self.features, split)], Scope.ALL)
         return _mean_votes(votes, LEAVES).drop("depth")
 

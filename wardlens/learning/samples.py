@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arrow import to_matrix, to_vector
 from wardlens.functions.expressions import array_of, literal
+from wardlens.operators.splits import hashes_at_ranks
 from wardlens.operators.tasks import map_batches
 from wardlens.runtime import checkpoint
 
-# The default bound on the labelled rows that a forest or a booster is fitted on.
+# The default bound on the labelled rows that a forest is fitted on.
 TRAINING_ROWS = 100_000
+HIGHEST_HASH = 2**63 - 1
 # The partial sums of this many partitions meet in one task.
 MERGED_TOGETHER = 64
 
@@ -87,17 +89,42 @@ class Samples:
         """The names of a fit's features, in its order."""
         return tuple(self.features[place] for place in fit.features)
 
-    def sampled(self, n_rows: int) -> DataFrame:
-        """A random sample that is expected to have ``n_rows``, or all rows if there are no more.
+    def trains(self, training_rows: int | None) -> Column:
+        """Per split, whether a row is among ``training_rows`` that are drawn of those not held out.
 
-        A hash of ``id`` decides, so the sample depends neither on values nor on partitions.
+        ``None`` draws them all. A hash of ``id`` decides, so the sample depends neither on values nor
+        on partitions.
         """
-        draw = F.pmod(F.xxhash64(F.lit("training sample"), "id"), F.lit(max(self.n_rows, 1)))
-        return self.rows.where(draw < n_rows)
+        if training_rows is not None and training_rows < 1:
+            raise ValueError("training_rows must be positive, or None for all rows")
+        if training_rows is None or self.n_rows <= training_rows:
+            return F.transform("held_out", lambda held_out: ~held_out)
+        draw, splits = F.xxhash64(F.lit("training sample"), "id"), len(self.rows.first().held_out)
+        candidates = (
+            self.rows.select(draw.alias("hash"), F.posexplode("held_out").alias("split", "unseen"))
+            .where("NOT unseen")
+            .selectExpr("0 AS seed", "string(split) AS stratum", "hash")
+        )
+        ranks = {str(split): [training_rows] for split in range(splits)}
+        found = hashes_at_ranks(candidates, ranks, self.n_rows)
+        limits = [found.get((0, split, training_rows), HIGHEST_HASH) for split in ranks]
+        return F.zip_with(
+            "held_out", literal(limits, "array<bigint>"), lambda out, limit: ~out & (draw <= limit)
+        )
+
+    def sampled(self, training_rows: int | None) -> DataFrame:
+        """The rows that some split draws for training. The other splits hold them out."""
+        undrawn = F.transform(self.trains(training_rows), lambda trains: ~trains)
+        return self.rows.withColumn("held_out", undrawn).where(F.array_contains("held_out", False))
 
 
 class Learner(Protocol):
-    """A kind of classifier with its settings."""
+    """A kind of classifier with its settings, as a frozen dataclass.
+
+    To be tuned faster it may offer ``score_variants``, which is ``score`` for a list of
+    :class:`Variant`, and set ``shares_passes`` if more fits cost it no more passes. If some settings
+    are not its own fields, it offers ``with_settings``.
+    """
 
     threshold: float
     """Scores above this predict class 1."""
@@ -109,6 +136,13 @@ class Learner(Protocol):
         """
 
 
+class Variant(NamedTuple):
+    """A fit together with the learner whose settings it uses."""
+
+    learner: Learner
+    fit: Fit
+
+
 def with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     """Add the class that ``score`` predicts."""
     return scored.withColumn("prediction", (F.col("score") > threshold).cast("int"))
@@ -123,7 +157,7 @@ class Block(NamedTuple):
     held_out: np.ndarray
 
     def where(self, keep: np.ndarray) -> Block:
-        """The rows that a mask keeps."""
+        """The rows that a mask keeps, or those at a list of places."""
         return self._make(part[keep] for part in self)
 
     def scored(self, fit_no: int, scores: np.ndarray) -> pa.RecordBatch:

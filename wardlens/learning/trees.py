@@ -1,4 +1,4 @@
-"""The per-task step of forests and boosting: growing a few trees from histograms.
+"""The per-task step of forests: growing a few trees from histograms.
 
 All randomness is hashed from the seed, the tree number, the row identifier and the path to a node.
 A tree therefore never depends on the trees grown beside it or on rows outside its bootstrap sample,
@@ -15,6 +15,7 @@ import numpy as np
 
 # Values above the threshold go to the right child. The left one lies ``step`` places further on.
 NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("step", "<i4"), ("value", "<f4")])
+LEAF = np.array((0, np.inf, 0, 0), NODE)
 # Values are multiples of this, so their sums are exact in any order.
 VALUE_UNIT = 2.0**-20
 NO_CUT = -1.0
@@ -25,15 +26,13 @@ CACHED_CELLS = 48_000
 class TreeRules:
     """When a node is split, and among how many features. ``None`` means the square root of all.
 
-    A node's value is its summed target over its summed weight plus ``leaf_penalty``. A cut lowers
-    the weighted squared error most, which for 0/1 labels is the Gini impurity. Without a penalty,
-    any node with both labels is split; with one, only a cut that gains something is made.
+    A node's value is its summed target over its summed weight. A cut lowers the weighted squared
+    error most, which for 0/1 labels is the Gini impurity. Any node with both labels may be split.
     """
 
     max_depth: int = 30
     max_features: int | None = None
     min_split: int = 2
-    leaf_penalty: float = 0.0
 
 
 class BinnedRows:
@@ -44,14 +43,7 @@ class BinnedRows:
         self.edges = np.full((x.shape[1], n_bins), np.inf, np.float32)
         self.bins = np.zeros(x.shape[::-1], np.uint8)
         for feature, column in enumerate(np.sort(x.T)):
-            distinct = np.unique(column)
-            lows = distinct[:-1]
-            if len(distinct) > n_bins:
-                quantiles = column[len(column) * np.arange(1, n_bins) // n_bins]
-                lows = np.unique(np.minimum(quantiles, distinct[-2]))
-            highs = distinct[np.searchsorted(distinct, lows, "right")]
-            middles = lows / 2 + highs / 2
-            self.edges[feature, : len(lows)] = np.where(middles < highs, middles, lows)
+            self.edges[feature] = bin_edges(column, n_bins)
             self.bins[feature] = np.searchsorted(self.edges[feature], x[:, feature])
 
     def grow(
@@ -63,16 +55,16 @@ class BinnedRows:
         amount, levels = targets[node, row] + 1j * weights[node, row], []
         while n := len(keys):
             size, sums = np.bincount(node, minlength=n), _sums(node, amount, n)
-            impure = (rules.leaf_penalty > 0) | ((sums.real > 0) & (sums.real < sums.imag))
+            impure = (sums.real > 0) & (sums.real < sums.imag)
             wanted = impure & (size >= rules.min_split) & (len(levels) < rules.max_depth)
             node, row, amount = _within(wanted, node, row, amount)
             feature, cut, gain = self._best_cuts(rules, keys[wanted], node, row, amount)
-            is_cut = gain >= (1e-9 if rules.leaf_penalty else 0)
+            is_cut = gain >= 0
             node, row, amount = _within(is_cut, node, row, amount)
             parents, feature, cut = np.flatnonzero(wanted)[is_cut], feature[is_cut], cut[is_cut]
 
-            level = np.full(n, np.array((0, np.inf, 0, 0), NODE))
-            value = sums.real / np.maximum(sums.imag + rules.leaf_penalty, 1)
+            level = np.full(n, LEAF)
+            value = sums.real / np.maximum(sums.imag, 1)
             level["value"] = np.rint(value / VALUE_UNIT) * VALUE_UNIT
             level["feature"][parents] = feature
             level["threshold"][parents] = self.edges[feature, cut]
@@ -99,7 +91,7 @@ class BinnedRows:
             drawn, each = draws[pending, first : first + n_drawn].T, np.arange(len(pending))
             together = max(CACHED_CELLS // (len(pending) * self.n_bins), 1)
             for tried in np.split(drawn, range(together, len(drawn), together)):
-                cuts, gains = _best_bins(self._histograms(tried, *entries), rules.leaf_penalty)
+                cuts, gains = best_bins(self._histograms(tried, *entries))
                 best = gains.argmax(axis=0), each
                 wins = np.flatnonzero(gains[best] > gain[pending])
                 for so_far, new in zip((feature, cut, gain), (tried, cuts, gains)):
@@ -122,6 +114,19 @@ class BinnedRows:
         return self.bins.take((features * self.bins.shape[1]).take(node) + row)
 
 
+def bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
+    """The upper edge of each bin for sorted values. Bins that are not needed end at infinity."""
+    distinct = np.unique(column)
+    lows = distinct[:-1]
+    if len(distinct) > n_bins:
+        quantiles = column[len(column) * np.arange(1, n_bins) // n_bins]
+        lows = np.unique(np.minimum(quantiles, distinct[-2]))
+    highs = distinct[np.searchsorted(distinct, lows, "right")]
+    middles, edges = lows / 2 + highs / 2, np.full(n_bins, np.inf, np.float32)
+    edges[: len(lows)] = np.where(middles < highs, middles, lows)
+    return edges
+
+
 def descend(nodes: np.ndarray, x: np.ndarray, at: np.ndarray, steps: int = sys.maxsize) -> None:
     """Move ``at[tree, row]``, a place in ``nodes``, down by at most ``steps`` levels."""
     places, moving = at.reshape(-1), np.arange(at.size)
@@ -169,7 +174,7 @@ def _sums(node: np.ndarray, amount: np.ndarray, n_nodes: int) -> np.ndarray:
     return sums
 
 
-def _best_bins(histograms: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def best_bins(histograms: np.ndarray, penalty: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """Per histogram, the first bin after which a cut gains most, and that gain.
 
     Either side needs a weight of 1. Most bins of a small node are empty and are not looked at.

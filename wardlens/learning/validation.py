@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import lookup
-from wardlens.learning.ensembles import Scope
 from wardlens.learning.forest import Forest
 from wardlens.learning.samples import Learner, Samples, with_prediction
 from wardlens.operators import metrics
@@ -101,8 +100,7 @@ def forest_grid(
         (samples.fit(split=fold_no, seed=seed), replace(deepest, max_features=count))
         for count, fold_no in runs
     ]
-    scored = forest.vote(samples, variants, Scope.HELD_OUT, depths)
-    cells = metrics.confusion_cells(with_prediction(scored, forest.threshold), ["fit", "depth"])
+    cells = forest.confusion_by_depth(samples, variants, depths)
     f1 = cells.select("fit", "depth", *metrics.rates("f1"))
 
     planned = small_table(

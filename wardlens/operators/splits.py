@@ -25,15 +25,19 @@ MAX_BUCKET_BITS = 16
 def holdout_flags(
     df: DataFrame,
     key: str,
-    label: str,
+    label: str | None,
     seeds: Sequence[int],
     test_share: float = TEST_SHARE,
     max_classes: int = MAX_CLASSES,
 ) -> Column:
-    """Per seed, whether a row of ``df`` is held out: ``test_share`` of each class, rounded up."""
+    """Per seed, whether a row of ``df`` is held out: ``test_share`` of each class, rounded up.
+
+    Without a ``label``, all rows are one class.
+    """
     if not 0 < test_share <= 1:
         raise ValueError("test_share must lie above 0 and at most at 1")
-    parts = _deal(df, key, F.col(label), seeds, lambda n: [math.ceil(n * test_share)], max_classes)
+    stratum = F.col(label) if label else F.lit(0)
+    parts = _deal(df, key, stratum, seeds, lambda n: [math.ceil(n * test_share)], max_classes)
     return F.transform(parts, lambda part: part == 0)
 
 
@@ -91,8 +95,7 @@ def _deal(
     hashed = rows.withColumn("seed", F.explode(F.array_distinct(seed_values))).select(
         "seed", "stratum", F.xxhash64("seed", key).alias("hash")
     )
-    bucket_bits = min(MAX_BUCKET_BITS, 1 + sum(sizes.values()).bit_length() // 2)
-    found = _hashes_at_ranks(hashed, ends, bucket_bits)
+    found = hashes_at_ranks(hashed, ends, sum(sizes.values()))
     cuts = {
         name: [[found[seed, name, rank] for rank in ranks] for seed in seeds]
         for name, ranks in ends.items()
@@ -104,10 +107,14 @@ def _deal(
     )
 
 
-def _hashes_at_ranks(
-    hashed: DataFrame, ranks: dict[str, list[int]], bucket_bits: int
+def hashes_at_ranks(
+    hashed: DataFrame, ranks: dict[str, list[int]], n_rows: int
 ) -> dict[tuple[int, str, int], int]:
-    """Count rows per leading hash bits, then sort only the buckets that hold a wanted rank."""
+    """The ``hash`` by ``seed``, ``stratum`` and rank, for the ranks that a stratum wants and has.
+
+    Rows are counted per leading hash bits, and only the buckets that hold a wanted rank are sorted.
+    """
+    bucket_bits = min(MAX_BUCKET_BITS, 1 + n_rows.bit_length() // 2)
     wanted = F.try_element_at(literal(ranks, "map<string, array<bigint>>"), "stratum")
     bucket = ["seed", "stratum", "bucket"]
     bucketed = hashed.withColumn("bucket", F.shiftright("hash", 64 - bucket_bits))
