@@ -3,10 +3,31 @@
 from __future__ import annotations
 
 import argparse
+import json
+import pkgutil
 from collections.abc import Sequence
 
 from wardlens.catalog import all_jobs
 from wardlens.command_line import OUTPUT, Option, job_parser, run_job
+from wardlens.plans.settings import STANDARD, StudySettings, searches_of
+
+TRAINING_ROWS_HELP = "most rows that a forest or booster learns from, or 'all'"
+
+
+def row_bound(text: str) -> int | None:
+    """A number of rows, or no bound for ``all``."""
+    return None if text == "all" else int(text)
+
+
+def bounded_settings(text: str) -> StudySettings:
+    """The standard settings under a :func:`row_bound`."""
+    return STANDARD.with_training_rows(row_bound(text))
+
+
+def grids(text: str) -> dict:
+    """The searches that a JSON object of classifiers, settings and values describes."""
+    return searches_of(json.loads(text))
+
 
 OPTIONS = {
     "output_dir": OUTPUT,
@@ -16,6 +37,10 @@ OPTIONS = {
     "seed": Option("--seed", int, "seed of the random choices"),
     "folds": Option("--folds", int, "number of folds"),
     "n_rows": Option("--rows", int, "number of rows"),
+    "training_rows": Option("--training-rows", row_bound, TRAINING_ROWS_HELP),
+    "settings": Option("--training-rows", bounded_settings, TRAINING_ROWS_HELP),
+    "searches": Option("--grids", grids, 'what to tune, as in {"svm": {"cost": [0.1, 1]}}'),
+    "function": Option("--function", pkgutil.resolve_name, "the function to run, as module:name"),
 }
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     Classifier,
     LogisticRegression,
@@ -14,11 +17,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import all_numbers
-from wardlens.learning.samples import TRAINING_ROWS, Fit, Samples
+from wardlens.learning.samples import TRAINING_ROWS, Fit, Samples, Variant
 from wardlens.runtime import checkpoint, concurrently, small_table
 from wardlens.sources.workspace import Workspace
 
@@ -41,30 +44,53 @@ class EstimatorLearner:
 
     make: Callable[[], Classifier]
     threshold: float = 0.5
+    params: Mapping[str, object] = field(default_factory=dict, hash=False)
+
+    def with_settings(self, **settings: object) -> EstimatorLearner:
+        """A copy with some of the classifier's parameters set. ``max_depth`` means ``maxDepth``."""
+        threshold = settings.pop("threshold", self.threshold)
+        named = {re.sub("_(.)", lambda m: m[1].upper(), name): settings[name] for name in settings}
+        return replace(self, threshold=threshold, params={**self.params, **named})
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Train and score the fits, a few at a time."""
-        partitions = samples.n_rows // PARTITION_ROWS + 1
-
-        def score_fit(fit_no: int, fit: Fit) -> DataFrame:
-            rows = feature_vectors(samples, fit).coalesce(partitions)
-            wanted = rows if all_rows else rows.where("held_out")
-            scored = self._with_score(rows.where(~F.col("held_out")), wanted, fit)
-            number = F.lit(fit_no).alias("fit")
-            return checkpoint(scored.select(number, "id", "label", "held_out", "score"))
-
-        jobs = [partial(score_fit, fit_no, fit) for fit_no, fit in enumerate(fits)]
+        return self.score_variants(samples, [Variant(self, fit) for fit in fits], all_rows=all_rows)
+
+    def score_variants(
+        self, samples: Samples, variants: Sequence[Variant], *, all_rows: bool = False
+    ) -> DataFrame:
+        """The same for different ``params``. The models of one fit score its rows in one scan."""
+        params_by_fit = defaultdict(dict)
+        for number, (learner, fit) in enumerate(variants):
+            params_by_fit[fit][number] = learner.params
+
+        def score_fit(fit: Fit, params: Mapping[int, Mapping]) -> DataFrame:
+            rows = feature_vectors(samples, fit).coalesce(samples.n_rows // PARTITION_ROWS + 1)
+            scored = rows if all_rows else rows.where("held_out")
+            scores = dict.fromkeys(params, F.lit(0.0))
+            for number, model in self._models(rows.where(~F.col("held_out")), fit, params):
+                output, name = model.transform(scored), f"score_{number}"
+                scored = output.select(*scored.columns, score_of(output).alias(name))
+                scores[number] = F.col(name)
+            each = (F.struct(F.lit(n).alias("fit"), s.alias("score")) for n, s in scores.items())
+            stacked = scored.select("id", "label", "held_out", F.inline(F.array(*each)))
+            return checkpoint(stacked.select("fit", "id", "label", "held_out", "score"))
+
+        jobs = [partial(score_fit, *entry) for entry in params_by_fit.items()]
         return reduce(DataFrame.union, concurrently(samples.rows.sparkSession, jobs))
 
-    def _with_score(self, training: DataFrame, wanted: DataFrame, fit: Fit) -> DataFrame:
+    def _models(
+        self, training: DataFrame, fit: Fit, params: Mapping[int, Mapping]
+    ) -> Iterator[tuple[int, Model]]:
         if not fit.features or training.isEmpty():
-            return wanted.withColumn("score", F.lit(0.0))
-        estimator = self.make()
+            return
+        estimator, numbers = self.make(), list(params)
         if estimator.hasParam("seed"):
             estimator.setSeed(fit.seed)
-        scored = estimator.fit(training).transform(wanted)
-        output = "probability" if "probability" in scored.columns else "rawPrediction"
-        return scored.withColumn("score", vector_to_array(F.col(output))[1])
+        maps = [{estimator.getParam(name): own[name] for name in own} for own in params.values()]
+        shared = checkpoint(training) if len(maps) > 1 else training
+        for place, model in estimator.fitMultiple(shared, maps):
+            yield numbers[place], model
 
 
 @dataclass(frozen=True)
@@ -80,14 +106,18 @@ class RiskForest:
 
     @classmethod
     def train(
-        cls, samples: Samples, trees: int = 100, seed: int = 0, training_rows: int = TRAINING_ROWS
+        cls,
+        samples: Samples,
+        trees: int = 100,
+        seed: int = 0,
+        training_rows: int | None = TRAINING_ROWS,
     ) -> RiskForest:
-        """Fit the forest on all features, and on a sample bounded by ``training_rows``."""
+        """Fit the forest on all features, and on ``training_rows`` rows or, if ``None``, on all."""
         if not samples.n_rows or not samples.features:
             return cls(None, samples.features)
         bounded = Samples(samples.sampled(training_rows), samples.features)
         # MLlib draws its bootstrap per partition, so a fixed layout makes the forest repeatable.
-        partitions = math.ceil(min(samples.n_rows, training_rows) / PARTITION_ROWS)
+        partitions = math.ceil(bounded.n_rows / PARTITION_ROWS)
         rows = feature_vectors(bounded, samples.fit()).repartition(partitions, "id")
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=DEEPEST_TREE, seed=seed, cacheNodeIds=True
@@ -95,15 +125,20 @@ class RiskForest:
         return cls(forest.fit(rows.sortWithinPartitions("id")), samples.features)
 
     @classmethod
-    def saved(cls, folder: Workspace, samples: Callable[[], Samples]) -> RiskForest:
+    def saved(
+        cls,
+        folder: Workspace,
+        samples: Callable[[], Samples],
+        training_rows: int | None = TRAINING_ROWS,
+    ) -> RiskForest:
         """Read a folder's forest back, after training and saving it if it is not there."""
         if not folder.has("features"):
-            trained = cls.train(samples())
+            trained = cls.train(samples(), training_rows=training_rows)
             if trained.model:
                 folder.files("trees", trained.model.save)
             folder.store_list("features", trained.features)
         load = RandomForestClassificationModel.load
-        model = load(folder.path("trees")) if folder.has("trees") else None
+        model = load(folder.location("trees")) if folder.has("trees") else None
         return cls(model, folder.read_list("features"))
 
     def with_score(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +149,7 @@ class RiskForest:
             stand_in = F.array_repeat(F.lit(0.0), len(self.features))
             whole = F.when(is_whole, F.col("x")).otherwise(stand_in)
             rows = self.model.transform(rows.withColumn("features", array_to_vector(whole)))
-            score = vector_to_array(F.col("probability"))[1]
+            score = score_of(rows)
         return rows.select(*kept, F.when(is_whole, score).alias("score"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -127,6 +162,18 @@ class RiskForest:
         return small_table(spark, rows, "feature string, importance double, place int")
 
 
+def score_of(transformed: DataFrame) -> Column:
+    """The probability of class 1 that a model has added, or its margin if it gives none."""
+    output = "probability" if "probability" in transformed.columns else "rawPrediction"
+    return vector_to_array(F.col(output))[1]
+
+
+def penalised_logistic(n_rows: int) -> LogisticRegression:
+    """Summed logistic loss plus half the squared weights, on unscaled features."""
+    # MLlib averages the loss, so the penalty has to shrink with the number of rows.
+    return LogisticRegression(maxIter=2000, regParam=1 / n_rows, standardization=False, tol=1e-9)
+
+
 def feature_vectors(samples: Samples, fit: Fit) -> DataFrame:
     """A fit's view of the samples, with its ``features`` as an MLlib vector."""
     return samples.rows.select(
@@ -147,10 +194,7 @@ def logistic_coefficients(samples: Samples, max_iterations: int = 2000) -> DataF
     n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     weights = []
     if 0 < n_positive < n_rows:
-        # MLlib averages the loss, so the penalty has to shrink with the number of rows.
-        model = LogisticRegression(
-            maxIter=max_iterations, regParam=1 / n_rows, standardization=False, tol=1e-9
-        ).fit(rows)
+        model = penalised_logistic(n_rows).setMaxIter(max_iterations).fit(rows)
         values = [*model.coefficients.toArray(), model.intercept]
         weights = list(zip([*samples.features, INTERCEPT], values))
     table = small_table(rows.sparkSession, weights, "feature string, coefficient double")

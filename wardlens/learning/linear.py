@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from wardlens.learning.samples import (
     Block,
     Fit,
     Samples,
+    Variant,
     apply_models,
     blocks_of,
     reduce_training_rows,
@@ -62,39 +63,56 @@ class Basis(Protocol):
 @dataclass(frozen=True)
 class _RawFeatures:
     width: int
+    cost: float = 1.0
 
     def expand(self, x: np.ndarray) -> np.ndarray:
         return x
 
     def penalty(self) -> np.ndarray:
-        return np.eye(self.width)
+        return np.eye(self.width) / self.cost
 
 
 @dataclass(frozen=True)
 class _GaussianBumps:
     landmarks: np.ndarray
     gamma: float
+    cost: float
 
     def expand(self, x: np.ndarray) -> np.ndarray:
         lengths = (x**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
         return np.exp(-self.gamma * np.maximum(lengths - 2 * x @ self.landmarks.T, 0))
 
     def penalty(self) -> np.ndarray:
-        return self.expand(self.landmarks)
+        return self.expand(self.landmarks) / self.cost
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression: summed loss plus half the squared weights, on unscaled features."""
+    """Logistic regression: ``cost`` times the summed loss plus half the squared weights.
+
+    The features are not scaled, and the intercept is not penalised.
+    """
 
     max_iterations: int = 2000
     tolerance: float = 1e-6
     threshold: float = 0.5
+    cost: float = 1.0
+    shares_passes: ClassVar[bool] = True
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Fit every model and give rows their probability of class 1."""
-        bases = [_RawFeatures(len(fit.features)) for fit in fits]
-        weights = minimise(samples, fits, bases, LOGISTIC_LOSS, self.max_iterations, self.tolerance)
+        return self.score_variants(samples, [Variant(self, fit) for fit in fits], all_rows=all_rows)
+
+    @staticmethod
+    def score_variants(
+        samples: Samples, variants: Sequence[Variant], *, all_rows: bool = False
+    ) -> DataFrame:
+        """The same for different costs in the same passes, which end by the strictest settings."""
+        fits = [fit for _, fit in variants]
+        bases = [_RawFeatures(len(fit.features), learner.cost) for learner, fit in variants]
+        max_iterations = max(learner.max_iterations for learner, _ in variants)
+        tolerance = min(learner.tolerance for learner, _ in variants)
+        weights = minimise(samples, fits, bases, LOGISTIC_LOSS, max_iterations, tolerance)
 
         def probability(fit_no: int, rows: Block) -> np.ndarray:
             return _sigmoid(_design(bases[fit_no], rows.x) @ weights[fit_no])
@@ -104,7 +122,7 @@ class Logistic:
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """A support vector classifier with cost 1 and a Gaussian kernel. The score is the margin.
+    """A support vector classifier with a Gaussian kernel. The score is the margin.
 
     The exact kernel has an entry for every two rows. Here the decision function is restricted to
     kernels around ``landmarks`` training rows (the Nystroem method), and is fitted on all rows.
@@ -115,6 +133,7 @@ class KernelSvm:
     max_iterations: int = 100
     tolerance: float = 1e-4
     threshold: float = 0.0
+    cost: float = 1.0
 
     def score(self, samples: Samples, fits: Sequence[Fit], *, all_rows: bool = False) -> DataFrame:
         """Fit every model and give rows their signed margin."""
@@ -142,7 +161,7 @@ class KernelSvm:
         pool = random_rows(samples.rows, "id", LANDMARK_POOL * self.landmarks)
         blocks = map(blocks_of(pool.toArrow()), fits)
         return [
-            _GaussianBumps(block.x[~block.held_out][: self.landmarks], gammas[fit_no][0])
+            _GaussianBumps(block.x[~block.held_out][: self.landmarks], gammas[fit_no][0], self.cost)
             for fit_no, block in enumerate(blocks)
         ]
 

@@ -2,12 +2,14 @@
 
 Unless a job says otherwise, the features are the median set: all flags and the median and spread
 of every measure, less those that are constant. The ``*_scores`` jobs train on three quarters of
-each outcome class and score every visit.
+each outcome class and score every visit. ``training_rows`` bounds the visits that a forest or a
+booster learns from, and ``None`` means all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from wardlens.learning.bayes import class_parameters
 from wardlens.learning.estimators import RiskForest, logistic_coefficients
 from wardlens.learning.forest import Forest, ForestModel
 from wardlens.learning.neighbours import CellIndex
-from wardlens.learning.samples import Learner, Samples, with_prediction
+from wardlens.learning.prepared import PreparedModel
+from wardlens.learning.samples import TRAINING_ROWS, Learner, Samples, with_prediction
 from wardlens.learning.validation import holdout_samples, samples_of
 from wardlens.operators.cohort import own_fill_cohort
 from wardlens.operators.feature_sets import FeatureSets
@@ -25,12 +28,15 @@ from wardlens.operators.splits import split_name
 from wardlens.operators.versions import newest_messages
 from wardlens.plans import recipes
 from wardlens.plans.settings import CLASSIFIERS, NEIGHBOURS, PRESET_FOREST
-from wardlens.runtime import concurrently
-from wardlens.schema import LABEL, MESSAGE_ID, RECORDED_AT, ROW_NO, VISIT
+from wardlens.runtime import concurrently, small_table
+from wardlens.schema import HISTORY_FLAGS, LABEL, MESSAGE_ID, RECORDED_AT, ROW_NO, VISIT
 from wardlens.sources.tables import read_sheet, read_table
 from wardlens.sources.workspace import Workspace
 
 SHEET_NAMES = {"id": VISIT, "label": LABEL}
+PREPARED_SCORES = (
+    f"{VISIT} bigint, {LABEL} int, n_unseen int, n_features int, score double, prediction int"
+)
 
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,24 +60,36 @@ def support_vector_scores(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return _train_and_score(cohort_sets(spark, data_dir), CLASSIFIERS["svm"], seed)
 
 
-def random_forest_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def random_forest_scores(
+    spark: SparkSession, data_dir: str, seed: int = 0, training_rows: int | None = TRAINING_ROWS
+) -> DataFrame:
     """Score every visit with a random forest of 100 fully grown trees."""
-    return _train_and_score(cohort_sets(spark, data_dir), CLASSIFIERS["forest"], seed)
+    forest = replace(CLASSIFIERS["forest"], training_rows=training_rows)
+    return _train_and_score(cohort_sets(spark, data_dir), forest, seed)
 
 
-def boosted_trees_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def boosted_trees_scores(
+    spark: SparkSession, data_dir: str, seed: int = 0, training_rows: int | None = None
+) -> DataFrame:
     """Score every visit with 100 gradient-boosted trees of depth 6."""
-    return _train_and_score(cohort_sets(spark, data_dir), CLASSIFIERS["boosted"], seed)
+    booster = replace(CLASSIFIERS["boosted"], training_rows=training_rows)
+    return _train_and_score(cohort_sets(spark, data_dir), booster, seed)
 
 
-def preset_forest_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def preset_forest_scores(
+    spark: SparkSession, data_dir: str, seed: int = 0, training_rows: int | None = TRAINING_ROWS
+) -> DataFrame:
     """Score every visit with the final forest of 1000 trees, on the curated median features."""
-    return _train_and_score(cohort_sets(spark, data_dir, ["median_cut"]), PRESET_FOREST, seed)
+    forest = replace(PRESET_FOREST, training_rows=training_rows)
+    return _train_and_score(cohort_sets(spark, data_dir, ["median_cut"]), forest, seed)
 
 
-def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession, data_dir: str, seed: int = 0, training_rows: int | None = TRAINING_ROWS
+) -> DataFrame:
     """Rank the features by their share of the impurity that a forest of the cohort removes."""
-    return RiskForest.train(samples_of(cohort_sets(spark, data_dir)), seed=seed).importances(spark)
+    samples = samples_of(cohort_sets(spark, data_dir))
+    return RiskForest.train(samples, seed=seed, training_rows=training_rows).importances(spark)
 
 
 def approx_nearest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +106,10 @@ def approx_nearest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_rows: int | None = TRAINING_ROWS,
 ) -> DataFrame:
     """Score the feed's visits that the sheet does not have, with a forest of the sheet's cohort.
 
@@ -105,7 +126,7 @@ def score_new_visits(
         model, arrivals = concurrently(
             spark,
             [
-                lambda: RiskForest.saved(workspace.folder("model"), training),
+                lambda: RiskForest.saved(workspace.folder("model"), training, training_rows),
                 lambda: own_fill_cohort(_new_visit_rows(spark, data_dir)),
             ],
         )
@@ -115,6 +136,40 @@ def score_new_visits(
     return workspace.table("scores", scores)
 
 
+def saved_preparation_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the feed's new visits, unencoded, with a saved model that does its own one-hot encoding.
+
+    The model is the logistic baseline on the one-hot study's median set. ``n_unseen`` counts a
+    visit's levels that the sheet's cohort lacks. Stores ``model`` and ``scores``, and scores with the
+    model as it is read back. Unless the cohort has both outcomes there is no model and no row.
+    """
+    workspace = Workspace.open(spark, "saved_preparation_scoring", output_dir)
+    workspace.tied_to(data_dir, ["visit_windows", "window_feed"])
+
+    def fit() -> PreparedModel | None:
+        cohort = own_fill_cohort(read_sheet(spark, data_dir))
+        numbers = (*HISTORY_FLAGS, *recipes.MEDIANS_AND_SPREADS)
+        return PreparedModel.fit(cohort, LABEL, numbers, recipes.ONE_HOT_COLUMNS)
+
+    def scores() -> DataFrame:
+        model, arrivals = concurrently(
+            spark,
+            [
+                lambda: PreparedModel.saved(workspace, fit),
+                lambda: own_fill_cohort(_new_visit_rows(spark, data_dir)),
+            ],
+        )
+        if not model:
+            return small_table(spark, [], PREPARED_SCORES)
+        n_features = F.lit(len(model.features())).alias("n_features")
+        scored = model.score(arrivals, keep=[VISIT, LABEL])
+        return with_prediction(scored.select(VISIT, LABEL, "n_unseen", n_features, "score"), 0.5)
+
+    return workspace.table("scores", scores)
+
+
 def cohort_sets(
     spark: SparkSession, data_dir: str, names: Sequence[str] = ("median",)
 ) -> FeatureSets:

@@ -11,7 +11,7 @@ NAIVE_BAYES_FIT = f"""
            var_pop(value) + 1e-9 * (SELECT max(variance) FROM spreads) AS variance
     FROM median_set GROUP BY column_name, icu"""
 
-NEW_VISIT_OUTCOMES = f"""
+NEW_VISITS = f"""
     WITH {FEED},
     newest AS (
         SELECT DISTINCT ON ({VISIT}, time_window) *
@@ -19,4 +19,6 @@ NEW_VISIT_OUTCOMES = f"""
         ORDER BY recorded_at DESC, message_id DESC),
     sheet AS (SELECT *, row_number() OVER (ORDER BY recorded_at, message_id) AS row_no FROM newest),
     {OWN_FILL}
-    SELECT {VISIT}, icu FROM cohort"""
+    SELECT * FROM cohort"""
+
+NEW_VISIT_OUTCOMES = f"SELECT {VISIT}, icu FROM ({NEW_VISITS})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -12,10 +12,11 @@ from wardlens.learning.bayes import NaiveBayes
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.estimators import DEEPEST_TREE, EstimatorLearner
 from wardlens.learning.forest import Forest
-from wardlens.learning.linear import KernelSvm
+from wardlens.learning.linear import KernelSvm, Logistic
 from wardlens.learning.neighbours import NearestNeighbours
 from wardlens.learning.samples import Learner
 from wardlens.learning.trees import TreeRules
+from wardlens.learning.tuning import Search, grid
 
 DEFAULT_FOREST = Forest(trees=100)
 PRESET_FOREST = Forest(trees=1000, rules=TreeRules(max_depth=20, max_features=11, min_split=5))
@@ -37,6 +38,23 @@ GRID_DEPTHS = range(1, 20)
 GRID_FEATURE_COUNTS = range(1, 12)
 
 
+def searches_of(choices: Mapping[str, Mapping[str, Sequence]]) -> dict[str, Search]:
+    """A search over all combinations of each named classifier's choices."""
+    known = {**CLASSIFIERS, "logistic": Logistic()}
+    if unknown := choices.keys() - known.keys():
+        raise ValueError(f"Unknown classifiers {sorted(unknown)}; choose among {sorted(known)}")
+    return {name: Search(known[name], grid(**settings)) for name, settings in choices.items()}
+
+
+STANDARD_SEARCHES = searches_of(
+    {
+        "logistic": {"cost": [0.01, 0.1, 1.0, 10.0, 100.0]},
+        "tree": {"max_depth": GRID_DEPTHS},
+        "boosted": {"max_depth": [3, 6], "learning_rate": [0.1, 0.3]},
+    }
+)
+
+
 @dataclass(frozen=True)
 class StudySettings:
     """What a study or an experiment trains. Smaller values give a quick trial run."""
@@ -50,5 +68,20 @@ class StudySettings:
     grid_depths: Sequence[int] = GRID_DEPTHS
     grid_feature_counts: Sequence[int] = GRID_FEATURE_COUNTS
 
+    def with_training_rows(self, training_rows: int | None) -> StudySettings:
+        """Let every forest and booster learn from so many rows at most or, if ``None``, from all."""
+
+        def bounded(learner: Learner) -> Learner:
+            takes_bound = hasattr(learner, "training_rows")
+            return replace(learner, training_rows=training_rows) if takes_bound else learner
+
+        return replace(
+            self,
+            classifiers={name: bounded(learner) for name, learner in self.classifiers.items()},
+            forest=bounded(self.forest),
+            preset_forest=bounded(self.preset_forest),
+            out_of_bag_forest=bounded(self.out_of_bag_forest),
+        )
+
 
 STANDARD = StudySettings()
