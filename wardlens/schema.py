@@ -19,7 +19,9 @@ RECORDED_AT = "recorded_at"
 # Name of the array that holds all measures of a row while it is shuffled.
 PACKED = "measures"
 
-FIRST_WINDOW = "0-2"
+# Hours since admission, in order.
+WINDOWS = ("0-2", "2-4", "4-6", "6-12", "ABOVE_12")
+FIRST_WINDOW = WINDOWS[0]
 
 # Age bands from youngest to oldest.
 AGE_BANDS = ("10th", "20th", "30th", "40th", "50th", "60th", "70th", "80th", "90th", "Above 90th")
