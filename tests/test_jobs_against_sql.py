@@ -30,8 +30,12 @@ from wardlens.plans import (
     preparation_sql,
     profiling,
     profiling_sql,
+    publishing,
+    publishing_sql,
     run_logs,
     run_logs_sql,
+    timelines,
+    timelines_sql,
 )
 from wardlens.streaming import cohort, feed, feed_sql, predictions, predictions_sql
 
@@ -39,6 +43,10 @@ SQL_OF = {
     ingest.export_validation_report: ingest_sql.EXPORT_VALIDATION_REPORT,
     ingest.load_observation_export: ingest_sql.LOAD_OBSERVATION_EXPORT,
     ingest.sheet_files_to_cohort: ingest_sql.SHEET_FILES_TO_COHORT,
+    ingest.sheet_header_report: ingest_sql.SHEET_HEADER_REPORT,
+    ingest.load_sheets_by_header: ingest_sql.LOAD_SHEETS_BY_HEADER,
+    publishing.publish_cohort_versions: publishing_sql.COHORT_VERSION_CHANGES,
+    timelines.apply_per_visit_function: timelines_sql.SMOOTHED_VITALS,
     ingest.merge_feed_into_observations: ingest_sql.MERGE_FEED_INTO_OBSERVATIONS,
     cleaning.fill_within_visit: cleaning_sql.FILL_WITHIN_VISIT,
     cleaning.fill_across_visits: cleaning_sql.FILL_ACROSS_VISITS,
@@ -111,6 +119,8 @@ SQL_OF = {
 }
 
 ON_SAMPLE_DATA = (
+    ingest.load_sheets_by_header,
+    publishing.publish_cohort_versions,
     ingest.load_observation_export,
     ingest.sheet_files_to_cohort,
     ingest.merge_feed_into_observations,
@@ -122,6 +132,10 @@ ON_SAMPLE_DATA = (
 )
 
 ON_EMPTY_TABLES = (
+    ingest.load_sheets_by_header,
+    publishing.publish_cohort_versions,
+    timelines.apply_per_visit_function,
+    cohorts.carried_fill_cohort,
     cleaning.fill_source_audit,
     cleaning.carried_fill_gaps,
     cohorts.first_window_cohort,

@@ -11,7 +11,16 @@ import pytest
 
 from tests import made_up
 from tests.support import assert_same_table, run_sql
-from wardlens.plans import cleaning, cohorts, features, ingest, preparation, recipes, run_logs
+from wardlens.plans import (
+    cleaning,
+    cohorts,
+    column_lists,
+    features,
+    ingest,
+    preparation,
+    recipes,
+    run_logs,
+)
 from wardlens.plans.correlations_sql import MEDIAN_SET_CORRELATED_PAIRS
 from wardlens.plans.preparation_sql import REDUCTION_STAGE_SHAPES
 from wardlens.schema import FLAGS, MEASURES, SHEET_COLUMNS, TABLE_SCHEMAS, VISIT
@@ -148,3 +157,59 @@ def test_a_roc_curve_worked_out_by_hand(spark, tmp_path):
         (2, 0.0, 2, 1, 1.0, 0.5, pytest.approx(2 / 3)),
         (3, -2.0, 2, 2, 1.0, 1.0, 0.5),
     ]
+
+
+def test_fill_sources_worked_out_by_hand(spark, tmp_path):
+    cells = [(1, None), (2, None), (2, 3.0), (2, None), (3, None), (3, made_up.NAN)]
+    sheet = [row(no, visit, urea_min=value) for no, (visit, value) in enumerate(cells)]
+    made_up.write_table(tmp_path, "visit_windows", sheet)
+    audit = cleaning.fill_source_audit(spark, tmp_path).where("column_name = 'urea_min'")
+    assert audit.first()[1:] == (1, 1, 1, 3, 2)
+
+
+def test_profiles_match_by_value_and_are_counted_on_each_side(spark, tmp_path):
+    # The carried fill completes visit 3, and only the own fill completes visit 4.
+    sheet = [row(1, 1), row(2, 2), row(3, 3, urea_min=None), row(4, 4, htn=None)]
+    sheet += [row(5, 4, "2-4", htn=1), row(6, 5, other=1)]
+    made_up.write_table(tmp_path, "visit_windows", sheet)
+    matched = features.natural_join_profiles(spark, tmp_path).collect()
+    assert sorted((r.htn, r.other, *r[-4:]) for r in matched) == [(0, 0, 1, 1, 2, 3), (0, 1, 5, 5, 1, 1)]
+
+
+def test_the_columns_that_each_reduction_step_changes(spark, tmp_path):
+    sheet = [row(n, n, albumin_mean=float(n), urea_mean=-2.0 * n) for n in range(3)]
+    made_up.write_table(tmp_path, "visit_windows", sheet)
+    changes = preparation.reduction_column_changes(spark, tmp_path).toPandas()
+    names = changes.groupby(["stage", "change"]).column_name.apply(set)
+    assert names["mean_only", "dropped"] == set(measures_like("_(min|max|median|diff)$"))
+    assert {"gaso", "heart_rate_max"} < names["joined", "added"]
+    assert {"icu", "pcr_mean"} < names["joined", "repeated"]
+    assert names["trimmed", "dropped"] == {"time_window", "gaso"}
+    assert names["candidates", "dropped"] == {VISIT, "hematocrite_mean", "leukocytes_mean"}
+    assert names["reduced", "dropped"] == {"urea_mean"}
+
+
+def test_the_overlap_of_lists_worked_out_by_hand(spark, tmp_path):
+    entries = [("a", "x"), ("a", "x"), ("a", "y"), ("B", "y"), ("B", "X"), ("c", None)]
+    rows = [{"list_name": name, "column_name": column} for name, column in entries]
+    made_up.write_table(tmp_path, "feature_lists", rows)
+    assert sorted(map(tuple, column_lists.feature_list_overlap(spark, tmp_path).collect())) == [
+        ("B", "a", "X", True, False, 2),
+        ("B", "a", "x", False, True, 2),
+        ("B", "a", "y", True, True, 2),
+        *(("B", "c", name, True, False, 2) for name in "Xy"),
+        *(("a", "c", name, True, False, 2) for name in "xy"),
+    ]
+
+
+def test_the_best_logged_point_is_the_simplest_of_those_with_the_highest_mean(spark, tmp_path):
+    # Each run has one positive test case, so its F1 is its prediction.
+    runs = [(1, 1, 1), (1, 1, 0), (2, 9, 1), (2, 9, 1), (3, 1, 1), (None, 1, 1)]
+    logged, predictions = [], []
+    for run_id, (depth, n_features, prediction) in enumerate(runs):
+        params = {"max_depth": depth, "max_features": n_features}
+        logged.append({"run_id": run_id, "study": "s", "scheme": "grid", "params": params})
+        predictions.append({"run_id": run_id, "split": "test", "label": 1, "prediction": prediction})
+    made_up.write_table(tmp_path, "model_runs", logged)
+    made_up.write_table(tmp_path, "run_predictions", predictions)
+    assert list(map(tuple, run_logs.best_grid_point(spark, tmp_path).collect())) == [("s", 2, 9, 2, 1)]
