@@ -88,3 +88,31 @@ def test_odd_addresses_nulls_and_repeats(spark):
     assert Counter(row.url for row in judged if row.blocked) == Counter([*blocked, blocked[0]])
     assert judge_captures(captures, changes.limit(0)).where("NOT blocked").count() == len(rows)
     assert judge_captures(captures.limit(0), changes).count() == 0
+
+
+def test_every_spelling_of_a_page_gets_its_verdict(spark):
+    listed = ["a.test/ads", "v.test/watch?v=bad", "v.test/find?x=1&y=2", "bücher.test"]
+    listed += ["xn--caf-dma.test/menü", "c.test/a%2fb"]
+    verdicts = {
+        "http://a.test/%61ds/x": True,
+        "http://a.test/y/../ads/x": True,
+        "http://%41.test/../y/%2E%2e/./ads": True,
+        "http://a.test/ads//../x": True,
+        "http://a.test/ads/../ok": False,
+        "http://a.test/%2561ds/%/%ff%zz": False,
+        "http://v.test/watch?t=9&v=b%61d#top": True,
+        "http://v.test/watch?v=good": False,
+        "http://v.test/watch": False,
+        "http://v.test/watch/more?v=bad": False,
+        "http://v.test/find?y=2&x=1": True,
+        "http://v.test/find?x=1": False,
+        "http://www.xn--bcher-kva.test/": True,
+        "http://BÜCHER。test": True,
+        "http://café.test/men%c3%bc/1": True,
+        "http://" + "é" * 300 + ".test": False,
+        "http://c.test/a%2Fb": True,
+        "http://c.test/a/b": False,
+    }
+    changes = table(spark, [(pattern, "block", None, day(1)) for pattern in listed], CHANGES)
+    judged = judge_captures(table(spark, [(1, url, day(2)) for url in verdicts], CAPTURES), changes)
+    assert dict(judged.select("url", "blocked").collect()) == verdicts

@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.columns import text_or_empty
+from wardlens.llm.addresses import address_parts
 from wardlens.operators.ranking import running_totals
 from wardlens.runtime import broadcast_if_small, checkpoint
 
 # Of changes to one entry at the same instant, the later one here wins.
 ACTIONS = ("remove", "allow", "block")
-# Optional scheme and user; the host as group 1; optional port; the path as group 2.
-ADDRESS = (
-    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/\\?#]*@)?"
-    r"(\[[^\]/]*+\]|[^/\\?#:\s]*+)(?::[^/\\?#]*+)?([^?#\s]*+)"
-)
 NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
 
 
@@ -30,22 +25,24 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn ``(pattern, action, category, effective_at)`` changes into intervals.
 
     A pattern is a host, which covers its subdomains, with an optional path, which covers all below
-    it. An action is ``block``, ``allow`` or ``remove``. Returns ``entry`` (the normalised
-    pattern), ``version``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which is
-    exclusive and null while the interval is open.
+    it. With a query it covers only that very path: one parameter wherever it occurs, several only
+    as the whole query. An action is ``block``, ``allow`` or ``remove``. Returns ``entry`` (the
+    canonical pattern), ``version``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which
+    is exclusive and null while the interval is open.
 
     Changes without a host, a time or a known action are ignored. At the same instant, blocking
     beats allowing, which beats removing; then the largest category counts.
     """
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     parsed = changes.select(
-        *_address("pattern"),
+        *address_parts("pattern"),
         F.col("effective_at").cast("timestamp").alias("valid_from"),
         F.struct(precedence.alias("precedence"), "action", "category").alias("change"),
     )
+    entry = _entry(F.col("labels"), F.col("segments"), F.array_join("parameters", "&"))
     distinct = (
         parsed.where("size(labels) > 0 AND valid_from IS NOT NULL AND change.precedence > 0")
-        .groupBy(_entry(F.col("labels"), F.col("segments")).alias("entry"), "valid_from")
+        .groupBy(entry.alias("entry"), "valid_from")
         .agg(F.max("change").alias("change"), F.lit(1).alias("n"))
     )
     numbered = checkpoint(running_totals(distinct, ["entry"], ["valid_from"], ["n"]))
@@ -64,8 +61,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Returns those columns, ``host``, ``blocked`` and the deciding interval: ``entry``, ``action``,
     ``category``, ``valid_from`` and ``valid_to``. The entry with the longest host decides, then
-    the one with the longest path, so an allowed section can lie within a blocked site. Scheme,
-    user, port, query, fragment, empty path segments and the case of the host do not matter.
+    the one with the longest path, then the longest query, so an allowed section can lie within a
+    blocked site. Addresses of any length are compared in the canonical form of
+    :func:`wardlens.llm.addresses.address_parts`; scheme, user, port and fragment do not matter.
 
     A capture without a host or a fetch time, or with no entry in force, is not blocked and has a
     null interval. Repeated rows are judged one by one. Other columns are ignored, an empty list
@@ -77,7 +75,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
             "page_id",
             "url",
             "fetched_at",
-            *_address("url"),
+            *address_parts("url"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
@@ -97,7 +95,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 def _listed_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """One row for each capture and each entry that has ever covered its address."""
     entries = intervals.where("version = 1").select("entry")
-    deepest = entries.select(*_address("entry")).agg(
+    deepest = entries.select(*address_parts("entry")).agg(
         F.max(F.size("labels")), F.max(F.size("segments"))
     )
     max_labels, max_segments = (F.lit(depth or 0) for depth in deepest.first())
@@ -108,15 +106,18 @@ def _listed_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     path_depths = F.sequence(F.lit(0), F.least(F.size("segments"), max_segments))
     host = F.slice("labels", n_labels - F.col("host_depth") + 1, F.col("host_depth"))
+    asked = F.array_union(F.array(F.lit(""), F.array_join("parameters", "&")), "parameters")
+    queries = F.when(F.col("path_depth") == F.size("segments"), asked).otherwise(F.lit([""]))
     return (
         captures.where("size(labels) > 0 AND fetched_at IS NOT NULL")
         .withColumn("host_depth", F.explode(host_depths))
         .withColumn("path_depth", F.explode(path_depths))
+        .withColumn("query", F.explode(queries))
         .select(
             "serial",
-            _entry(host, F.slice("segments", 1, F.col("path_depth"))).alias("entry"),
+            _entry(host, F.slice("segments", 1, F.col("path_depth")), F.col("query")).alias("entry"),
             F.col("fetched_at").cast("timestamp").alias("at"),
-            F.struct("host_depth", "path_depth").alias("depth"),
+            F.struct("host_depth", "path_depth", F.length("query"), "query").alias("depth"),
         )
         .join(broadcast_if_small(entries), "entry", "left_semi")
     )
@@ -132,14 +133,6 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     return versioned.join(broadcast_if_small(intervals), ["entry", "version"])
 
 
-def _address(column: str) -> list[Column]:
-    """The ``labels`` of an address's host and the ``segments`` of its path."""
-    host, path = (F.regexp_extract(text_or_empty(column), ADDRESS, group) for group in (1, 2))
-    return [
-        F.array_remove(F.split(F.lower(host), r"\."), "").alias("labels"),
-        F.array_remove(F.split(path, r"[/\\]"), "").alias("segments"),
-    ]
-
-
-def _entry(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _entry(labels: Column, segments: Column, query: Column) -> Column:
+    page = F.concat_ws("/", F.array_join(labels, "."), segments)
+    return F.concat_ws("?", page, F.nullif(query, F.lit("")))
