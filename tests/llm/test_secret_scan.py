@@ -14,14 +14,21 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, awkward_documents, sha256, table
 from wardlens.llm.jobs import secret_findings
-from wardlens.llm.secret_scan import ALLOW_LIST, CLASSES, Scanner, peak_entropy, scan_secrets
+from wardlens.llm.secret_scan import (
+    ALLOW_LIST,
+    ALLOWED_WORDS,
+    CLASSES,
+    Scanner,
+    peak_entropy,
+    scan_secrets,
+)
 
 RANDOM_KEY = "q8Zr2LmX0vB7nK4tYw9Jc5HdP1sGe6Ua"
 HEX_KEY = "9f3b7c01d8e2a645f0b19c7d3e8a2654"
 
 
-def found(text: str, allow_list=ALLOW_LIST) -> list[tuple[str, str]]:
-    spans = Scanner(allow_list, CLASSES).scan(text)
+def found(text: str, allow_list=ALLOW_LIST, words=ALLOWED_WORDS) -> list[tuple[str, str]]:
+    spans = Scanner(allow_list, CLASSES, words).scan(text)
     return [(span.kind, text[span.start : span.end]) for span in spans]
 
 
@@ -53,10 +60,16 @@ def test_findings(text, expected):
 def test_the_allow_list_suppresses_entropy_findings_only():
     path, name = "quick-brown/fox_jumps/lazy-dog", "jumpQuickBrownFoxLazyVest"
     for harmless in (path, name, string.ascii_letters):
-        assert found(harmless, []) and not found(harmless)
+        assert found(harmless, [], None) and not found(harmless)
     assert found(HEX_KEY, [HEX_KEY]) == [("hex", HEX_KEY)]
 
 
+def test_an_allowed_word_excuses_only_the_windows_that_overlap_it():
+    for path in ("api/v1/", "examples/api/"):
+        assert found(path + RANDOM_KEY) == [("entropy_base64", path + RANDOM_KEY)]
+    assert not found(RANDOM_KEY[:16] + "EXAMPLE" + RANDOM_KEY[16:])
+
+
 @pytest.mark.parametrize(
     "alphabet",
     ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + "0123456789+/"],

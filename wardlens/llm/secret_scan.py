@@ -64,33 +64,35 @@ CLASSES = (
     CharacterClass("entropy_base32", "A-Z2-7", 20, 3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0),
 )
-# Harmless strings that can look random: UUIDs, words and paths, camel case, alphabets, placeholders
-# and subresource checksums.
+# Harmless strings that can look random: UUIDs, words and paths, camel case and subresource checksums.
 ALLOW_LIST = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[+/_-]++|\Z))++",
     r"[a-z]*+(?:[A-Z][a-z]{2,}+)++[0-9]*+",
-    r"(?i).*(?:abcdefghij|0123456789|example|placeholder|changeme|xxxxxx).*",
     r"sha(?:256|384|512)-.*",
 )
+# Placeholders and stretches of the alphabet. They excuse the windows that overlap them.
+ALLOWED_WORDS = r"(?i)example|placeholder|changeme|x{6,}|abcdefghij|qrstuvwxyz|0123456789"
 
 
 def scan_secrets(
     docs: DataFrame,
     allow_list: Sequence[str] = ALLOW_LIST,
     classes: Sequence[CharacterClass] = CLASSES,
+    allowed_words: str | None = ALLOWED_WORDS,
 ) -> DataFrame:
     """Scan ``(doc_id, text)`` rows: ``doc_id`` and ``spans`` of ``(kind, start, end, entropy)``.
 
     The known shapes are always reported, as whole matches, leftmost and without overlap per kind.
     A random run is reported whole, under the first class that finds it, unless a pattern of
-    ``allow_list`` matches all of the run or all of its candidate. Spans are ordered by start, and
-    ties by the order of the shapes and classes.
+    ``allow_list`` matches all of the run or all of its candidate. A window that overlaps a match of
+    ``allowed_words`` does not count. Spans are ordered by start, and ties by the order of the shapes
+    and classes.
 
     Null and empty texts have no spans. Every row is scanned whole and on its own, whether it is
     repeated or lacks a ``doc_id``. Other columns are ignored, and no rows give no rows.
     """
-    scanner = Scanner(allow_list, classes)
+    scanner = Scanner(allow_list, classes, allowed_words)
     spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
 
     def scan(texts: pa.Array) -> list[pa.Array]:
@@ -105,11 +107,14 @@ def scan_secrets(
 class Scanner:
     """The compiled patterns of one scan."""
 
-    def __init__(self, allow_list: Sequence[str], classes: Sequence[CharacterClass]) -> None:
+    def __init__(
+        self, allow_list: Sequence[str], classes: Sequence[CharacterClass], allowed_words: str | None
+    ) -> None:
         self._shapes = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in SHAPES]
         self._candidate = re.compile(CANDIDATE)
         self._classes = [(c, re.compile(f"[{c.characters}]{{{c.window},}}")) for c in classes]
         self._allow_list = list(map(re.compile, allow_list))
+        self._allowed_words = re.compile(allowed_words or "(?!)")
 
     def scan(self, text: str) -> list[Span]:
         """All findings in one text."""
@@ -130,7 +135,8 @@ class Scanner:
             for run in pattern.finditer(text, start, end):
                 if run.span() in reported or self._allowed(run[0]):
                     continue
-                entropy = peak_entropy(run[0], character_class.window)
+                stretches = self._allowed_words.sub(" ", run[0]).split(" ")
+                entropy = max(peak_entropy(each, character_class.window) for each in stretches)
                 if entropy >= character_class.min_bits:
                     reported.add(run.span())
                     yield Span(character_class.kind, *run.span(), entropy)
