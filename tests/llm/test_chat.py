@@ -98,3 +98,10 @@ def test_the_loss_mask_of_a_long_conversation_covers_each_answer_once(spark):
     rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)]
     formatted = format_conversations(table(spark, rows, TURNS))
     assert formatted.select(text_under_loss()).first()[0] == "".join(texts[1::2])
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The turn is corrupted on purpose.
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, string(X'75FF') role, string(X'61C3') text")
+    example = format_conversations(turns).first()
+    assert read_turns(example.formatted, ChatTemplate()) == [("u\ufffd", "a\ufffd")]

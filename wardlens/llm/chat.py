@@ -14,7 +14,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.columns import let, text_or_empty
+from wardlens.llm.columns import let, valid_text
 
 ESCAPE = "\\"
 BLOCK_CHARS = 1024
@@ -124,7 +124,7 @@ def format_conversations(
 
     A null role or text is empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no examples.
+    Bytes that are not UTF-8 become U+FFFD. Other columns are ignored, and no rows give no examples.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     role, text, written = F.col("role"), F.col("text"), F.col("written")
@@ -144,13 +144,7 @@ def format_conversations(
     span = F.struct("start", (F.col("start") + F.length(written[1])).alias("end"))
     verbatim = template.render(role, text, Escaping.NOTHING)
     examples = (
-        turns.select(
-            "conv_id",
-            part.alias("part"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty().alias("text"),
-        )
+        turns.select("conv_id", part.alias("part"), "turn", valid_text("role"), valid_text())
         .repartition("conv_id", "part")
         .withColumn("written", F.coalesce(*map(if_it_parses, Escaping)))
         .withColumn("start", start)
