@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -93,6 +94,26 @@ def test_every_prefix_count_equals_encoding_that_prefix(texts):
     ]
 
 
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.lists(tricky_texts, min_size=1, max_size=4), st.integers(1, 9))
+def test_counting_in_slices_changes_no_count(texts, slice_bytes):
+    whole = counting()[1].count(pa.array(texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("wardlens.llm.token_counts.WORKING_BYTES", slice_bytes)
+        assert counting()[1].count(pa.array(texts)) == whole
+
+
+def test_a_very_long_text_is_counted_in_bounded_memory():
+    sentence, repeats = " A short sentence, said again.", 700_000
+    texts, counter = pa.array([sentence * repeats]), counting()[1]
+    tracemalloc.start()
+    n_bytes, n_tokens, _ = counter.count(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_tokens[0].as_py() == repeats * library_count(sentence)
+    assert peak < 12 * n_bytes[0].as_py()
+
+
 def test_budget_questions_are_answered_from_the_stored_counts(spark):
     text = "We're  internationalizing<|endoftext|> 😀 things"
     counts = [library_count(text[:n]) for n in range(len(text) + 1)]

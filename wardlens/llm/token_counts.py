@@ -23,6 +23,7 @@ from wardlens.llm.vocabulary import TokenSearch, Vocabulary
 
 # Cut after their second character, these pieces split into an apostrophe and a letter.
 LONG_CONTRACTIONS = frozenset({"'re", "'ve", "'ll"})
+WORKING_BYTES = 2 << 20
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -33,6 +34,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and empty texts have no tokens and no prefixes. Every row is counted whole and on its own,
     whether it is repeated or lacks a ``doc_id``. Other columns are ignored; no rows give no rows.
+    A long text is worked through in slices, and needs about ten times its size in memory.
     """
     counter = vocabulary.in_workers(docs.sparkSession, PrefixCounter)
     columns = "n_bytes long, n_tokens long, prefix_counts array<int>"
@@ -70,24 +72,44 @@ class PrefixCounter:
             for start, end in pairwise(bounds.tolist())
             for found in self._special.finditer(data, start, end)
         ]
-        cuts = self._chunker.cuts(data, np.array([*bounds, *(end for _, end in specials)]))
-        within_chunk = self._chunker.apply(data, cuts)[0].view(np.intc)
-        steps = np.diff(within_chunk, prepend=np.intc(0))
-        steps[cuts[:-1]] = within_chunk[cuts[:-1]]
+        steps = self._steps(data, np.array([*bounds, *(end for _, end in specials)]))
         # A special string is ordinary text until its last byte makes it one token.
         for start, end in specials:
             steps[end - 1] = 1 - steps[start : end - 1].sum()
 
-        running = offsets_of(steps)
-        character_bounds = np.flatnonzero(np.append(starts_character(data), True))
-        firsts = np.searchsorted(character_bounds, bounds)
-        counts = running[character_bounds[1:]] - np.repeat(running[bounds[:-1]], np.diff(firsts))
+        ends_character = np.append(starts_character(data), True)[1:]
+        n_tokens, n_characters = [], []
+        for start, end in pairwise(bounds.tolist()):
+            n_tokens.append(steps[start:end].sum())
+            n_characters.append(np.count_nonzero(ends_character[start:end]))
+            steps[start:end].cumsum(dtype=steps.dtype, out=steps[start:end])
+        firsts = pa.array(offsets_of(n_characters), pa.int32())
         return [
             pa.array(np.diff(bounds)),
-            pa.array(np.diff(running[bounds])),
-            pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), counts.astype(np.int32)),
+            pa.array(n_tokens, pa.int64()),
+            pa.ListArray.from_arrays(firsts, steps[ends_character]),
         ]
 
+    def _steps(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """By how much each byte changes the count, worked out in slices that end with a chunk."""
+        steps, start, length = np.zeros(len(data), np.intc), 0, WORKING_BYTES
+        while start < len(data):
+            end = min(start + length, len(data))
+            while end < len(data) and not starts_character(data[end]):
+                end += 1
+            inside = bounds[(start < bounds) & (bounds < end)] - start
+            cuts = self._chunker.cuts(data[start:end], np.append(inside, end - start))
+            # The last chunk may go on in the next slice. If it is the only one, the slice must grow.
+            cuts = cuts if end == len(data) else cuts[:-1]
+            if len(cuts) == 1:
+                length *= 2
+                continue
+            within_chunk = self._chunker.apply(data[start:], cuts)[0].view(np.intc)
+            steps[start : start + cuts[-1]] = np.diff(within_chunk, prepend=np.intc(0))
+            steps[start + cuts[:-1]] = within_chunk[cuts[:-1]]
+            start, length = start + cuts[-1], WORKING_BYTES
+        return steps
+
     def _count_chunk(self, chunk: bytes) -> bytes:
         pieces = self._chunker.pieces(chunk)
         counts = []
