@@ -24,6 +24,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 RUNGS = 24
+FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ class QualityFilter:
         """Per row: ``doc_id``, the text signals, ``base_failed``, ``broken_rule`` and ``kept``.
 
         A null text is empty and fails the base rules. Rows are judged one by one, so repeated rows
-        get the same verdict. A measure equal to its cutoff passes. Other columns are ignored.
+        get the same verdict. A measure equal to its cutoff passes. A text of any length is measured
+        whole. Other columns are ignored, and no rows give no rows.
         """
         judged = self._judged(docs, F.col("doc_id"))
         return judged.withColumnRenamed("carried", "doc_id")
@@ -107,7 +109,7 @@ def calibrate(
 
     A stratum with too few labels gets no cutoffs. Null is a stratum of its own. Null labels and
     labels without a document are ignored; a document with both labels is good, and a repeated row
-    is one observation.
+    is one observation. Without documents or labels, only the base rules apply.
     """
     if not (0 < max_false_rejection <= 0.5 and 0 < error_probability < 1):
         raise ValueError("Need 0 < max_false_rejection <= 0.5 and 0 < error_probability < 1")
@@ -221,14 +223,28 @@ def _measured(docs: DataFrame, strata: Sequence[str], carried: Column) -> DataFr
 
 
 def _holdout(docs: DataFrame, labels: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """The signals of the labelled documents that pass the base rules. No text is shuffled."""
+    """The signals of the labelled documents that pass the base rules. No others are measured."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = checkpoint(known.agg((F.max("quality") == 1).alias("good")))
+    ids = known.select("doc_id")
     if known.count() <= BROADCAST_ROWS:
-        docs = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    else:
+        docs = _possibly_among(docs, ids).join(ids, "doc_id", "left_semi")
     return _measured(docs, strata, F.col("doc_id")).where("NOT base_failed").join(known, "doc_id")
 
 
+def _possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most rows whose ``doc_id`` is not listed, in place, by a Bloom filter of fixed size."""
+    draws = [F.xxhash64(F.lit(n), F.col("doc_id").cast("string")) for n in range(3)]
+    word = F.pmod(draws[0], F.lit(FILTER_WORDS))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), F.pmod(d, 64)) for d in draws[1:])
+    bits = first.bitwiseOR(second)
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
+    return docs.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _rejections(holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per stratum and rung, how many good and bad documents there are and how many it rejects."""
 
