@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, prose, table
+from tests.llm.corpus import DOCUMENTS, lower_ascii, prose, sha256, table
 from tests.support import assert_same_table
 from wardlens.llm import jobs, jobs_sql
 from wardlens.llm.__main__ import main
@@ -52,6 +53,28 @@ def test_a_job_equals_its_sql(spark, corpus_dir, job):
     assert_same_table(job(spark, corpus_dir), expected)
 
 
+def test_exact_copies_equal_grouping_the_texts_in_python(spark, corpus_dir):
+    groups = defaultdict(list)
+    for doc in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist():
+        groups[lower_ascii(doc["text"])].append(doc["doc_id"])
+    assert sorted(map(tuple, jobs.exact_copy_groups(spark, corpus_dir).collect())) == sorted(
+        (n, max(ids), len(ids), n == max(ids), sha256(text)) for text, ids in groups.items() for n in ids
+    )
+
+
+def test_the_chat_checksums_are_those_of_the_source_turns(spark, medium_dir):
+    talks = defaultdict(list)
+    for row in pq.read_table(f"{medium_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        talks[row["conv_id"]].append((row["role"], row["text"]))
+    found = jobs.chat_checksums(jobs.read_corpus_table(spark, medium_dir, "conversations")).collect()
+    assert len(found) == len(talks)
+    for row in found:
+        turns = talks[row.conv_id]
+        answers = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert row[1:5] == (len(turns), sha256(whole), len(answers), sha256(answers))
+
+
 def test_stored_shards_hold_the_documents_where_the_manifest_says(spark, corpus_dir, tmp_path):
     stored = jobs.sharded_documents(spark, corpus_dir, str(tmp_path), n_shards=5)
     manifest = jobs.shard_manifest(spark, corpus_dir, n_shards=5)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, awkward_documents, prose, sha256, table
+from tests.llm.corpus import DOCUMENTS, awkward_documents, prose, sha256, table, words
+from wardlens.llm.jobs import standard_mix
+from wardlens.runtime import concurrently
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
@@ -44,5 +48,40 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert sorted(output.rglob("*")) == files
 
 
+def test_the_encoded_rows_keep_the_order_of_the_mix(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    rows = [(n, prose(n, 20 + n % 17), "en", "aaabcc"[n % 6]) for n in range(360)]
+    data_dir = write_corpus(session, tmp_path / "in", rows, [])
+    encoded = corpus_pipeline.run(session, data_dir, str(tmp_path / "out")).toPandas()
+
+    queue = standard_mix(table(session, rows, DOCUMENTS)).stream.toPandas().sort_values("offset")
+    assert encoded.doc_id.tolist() == queue.doc_id.tolist()
+    assert encoded.position.tolist() == list(range(len(queue)))
+    for stage in ("mix_sources", "byte_level_bpe"):
+        assert pq.read_table(tmp_path / "out" / stage)["doc_id"].to_pylist() == queue.doc_id.tolist()
+    for source, weight in {"a": 3, "b": 1, "c": 2}.items():
+        so_far = np.cumsum(queue["size"] * (queue.source == source))
+        assert np.abs(so_far - np.cumsum(queue["size"]) * weight / 6).max() < 2 * queue["size"].max()
+
+
+def test_every_later_stage_takes_awkward_rows_on_its_own(spark, awkward):
+    def rows_of(stage) -> list:
+        return stage(spark, awkward, "awkward").collect()
+
+    stages = [partial(rows_of, stage) for _, stage in corpus_pipeline.STAGES[1:]]
+    distinct, apart, mixed, encoded = concurrently(spark, stages)
+    given = awkward.collect()
+    assert {*distinct, *apart, *mixed} <= set(given)
+    assert Counter(r.doc_id for r in distinct) == Counter([2, 3, 4, 6, 7, 7, None, -8, 9, 10])
+    assert Counter(r.doc_id for r in apart) == Counter([1, 2, 3, 4, 5, 7, 7, None, None, -8, 10])
+    assert mixed and all(words(row.text) for row in mixed)
+    assert sorted(row.position for row in encoded) == list(range(len(given)))
+    assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(
+        (row.doc_id, sha256(row.text or "")) for row in given
+    )
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

@@ -75,7 +75,8 @@ class DigestIndex:
         anything is appended, because those texts would then be left without any row.
 
         A null text is empty. A null ``doc_id`` ranks below all others. Of repeated rows exactly
-        one is kept. Other columns are ignored, and an empty batch changes nothing.
+        one is kept. A text of any length is hashed whole. Other columns are ignored, and an empty
+        batch changes nothing.
         """
         rows = checkpoint(
             docs.select(

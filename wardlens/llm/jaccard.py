@@ -41,7 +41,8 @@ class JaccardJoin:
     words than ``shingle_words`` is one shingle; a null text or one without words has none and
     links with nothing. A similarity equal to the threshold links. Shingles are compared by 64-bit
     hashes. Each row is a document, so repeated rows link with each other, and a null ``doc_id``
-    ranks above all others. Other columns play no part, and no rows give empty results.
+    ranks above all others. Other columns play no part, and no rows give empty results. A text of
+    any length is shingled whole, within one task.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> None:

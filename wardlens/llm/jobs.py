@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from wardlens.functions.expressions import literal, lookup
 from wardlens.llm.alignment import Aligner
 from wardlens.llm.bpe import encode_documents
-from wardlens.llm.chat import format_conversations
+from wardlens.llm.chat import DEFAULT_TEMPLATE, format_conversations, text_under_loss
 from wardlens.llm.columns import text_or_empty
 from wardlens.llm.digest_index import DigestIndex
 from wardlens.llm.jaccard import JaccardJoin
 from wardlens.llm.mixing import Mix, cyclic_weights, mix_sources
+from wardlens.llm.ordering import in_stored_order
 from wardlens.llm.quality import calibrate
 from wardlens.llm.secret_scan import SHAPES, scan_secrets
 from wardlens.llm.sharding import assign_shards, write_shards
@@ -64,6 +65,23 @@ def chat_examples(
     return format_conversations(turns, turns_per_part=turns_per_part)
 
 
+def chat_checksums(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give digests of what the parser and the loss mask read back."""
+    read_back = format_conversations(turns).withColumns(
+        {"turns": DEFAULT_TEMPLATE.parse(F.col("formatted")), "loss_text": text_under_loss()}
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_escaped_turns",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the table ``captures`` by ``list_changes``, as the list stood at each fetch time."""
     captures = read_corpus_table(spark, data_dir, "captures")
@@ -80,7 +98,7 @@ def sharded_documents(
     text_hash = F.xxhash64(text_or_empty())
     workspace.files(name, lambda path: write_shards(assign_shards(docs, n_shards, text_hash), path))
     schema = StructType([*docs.drop("shard", "slot").schema]).add("slot", "long")
-    return spark.read.schema(schema.add("shard", "integer")).parquet(workspace.path(name))
+    return spark.read.schema(schema.add("shard", "integer")).parquet(workspace.location(name))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
@@ -151,6 +169,14 @@ def encode_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def encode_in_order(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The same in the order in which the rows are stored, with each row's ``position`` in it."""
+    ordered = in_stored_order(docs, "doc_id", "text")
+    named = ordered.select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    encoded = encode_with_checksums(named, tokenizer_dir)
+    return encoded.select("doc_id.doc_id", *encoded.columns[1:], "doc_id.position")
+
+
 def encoding_checksums(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

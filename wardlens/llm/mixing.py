@@ -9,6 +9,7 @@ source is gathered in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import lookup
 from wardlens.llm.columns import text_or_empty, words_of
 from wardlens.llm.groups import row_key, rows_for
+from wardlens.llm.ordering import laid_out_by
 from wardlens.operators.ranking import running_totals
 from wardlens.runtime import broadcast_if_small, checkpoint
 
@@ -33,6 +35,7 @@ class Mix:
     docs: DataFrame
     sized: DataFrame
     stream: DataFrame
+    budget: float
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``.
@@ -50,10 +53,11 @@ class Mix:
         )
 
     def documents(self, offset_column: str | None = None) -> DataFrame:
-        """The input rows, once per use. Name an ``offset_column`` to get the order of the mix."""
-        offset = [F.col("offset").alias(offset_column)] if offset_column else []
-        picks = self.stream.select("row_key", *offset)
-        return rows_for(self.docs, picks, row_key("text", "source"))
+        """The input rows, once per use and in the order of the mix, with their offset if named."""
+        offset = offset_column or f"_{uuid.uuid4().hex}"
+        picks = self.stream.select("row_key", F.col("offset").alias(offset))
+        used = laid_out_by(rows_for(self.docs, picks, row_key("text", "source")), offset, self.budget)
+        return used if offset_column else used.drop(offset)
 
 
 def mix_sources(
@@ -69,6 +73,7 @@ def mix_sources(
     The budget is ``budget_share`` times the size of all documents; ``size`` defaults to the number
     of words. A target stops at ``max_epochs`` times its source's size, and the excess is shared
     among the others by weight. A document is in the mix if its middle lies within the budget.
+    Long texts are not cut, so a source can miss its target by about the size of its longest one.
 
     A null source is a source of its own. A source without a positive weight has target 0; of
     repeated weights the largest counts. Null and empty texts have size 0 and are never used.
@@ -111,7 +116,7 @@ def mix_sources(
         .where(F.col("size_before") + F.col("size") / 2 <= budget)
         .select(*timed.columns, F.col("size_before").alias("offset"))
     )
-    return Mix(docs, sized, stream)
+    return Mix(docs, sized, stream, budget)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

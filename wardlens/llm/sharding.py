@@ -51,7 +51,7 @@ def assign_shards(
     stay together unless such groups alone fill a shard. Then the bound wins and the rest of the
     group continues clockwise. Null is a key like any other. Ties are ordered by ``doc_id``, and
     repeated rows get a slot each. Columns named ``shard`` or ``slot`` are replaced and all others
-    kept. No rows give no rows.
+    kept. A row counts once however long its text is, and no rows give no rows.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Shards and virtual nodes must be positive, and slack not negative")
