@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.command_line import OUTPUT, job_parser, run_job
 from wardlens.llm.digest_index import DigestIndex
 from wardlens.llm.jaccard import JaccardJoin
-from wardlens.llm.jobs import INDEX_WAVES, encode_with_checksums, read_corpus_table, standard_mix
+from wardlens.llm.jobs import INDEX_WAVES, encode_in_order, read_corpus_table, standard_mix
 from wardlens.llm.quality import calibrate
 from wardlens.sources.workspace import Workspace
 
@@ -47,8 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the standard mix uses it: twice, once or not at all.
 
-    A null source is a source of its own. Texts without words are not used, and repeated rows are
-    separate documents.
+    The rows come in the order of the mix. A null source is a source of its own. Texts without words
+    are not used, and repeated rows are separate documents.
     """
     return standard_mix(docs).documents()
 
@@ -56,9 +56,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its packed ``token_ids``, their digest and that of the bytes they decode to.
 
-    A null text has no tokens. Of the input columns only ``doc_id`` is kept.
+    The rows keep their stored order, and ``position`` numbers them in it. A null text has no tokens.
+    Of the input columns only ``doc_id`` is kept.
     """
-    return encode_with_checksums(docs)
+    return encode_in_order(docs)
 
 
 STAGES = [
@@ -71,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents and return the last one's table.
+    """Apply the stages to the folder's documents and return the encoded mix in its order.
 
     Each stage is stored as Parquet and read again by the next. Naming the same ``output_dir``
     again resumes after the last finished stage.
@@ -81,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = workspace.table(name, partial(stage, spark, docs, sf_dir))
-    return docs
+    return docs.orderBy("position")
 
 
 if __name__ == "__main__":
