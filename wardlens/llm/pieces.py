@@ -30,12 +30,10 @@ MEMO_BYTES = 96 << 20
 ENTRY_BYTES = 120
 
 
-class Chunker:
-    """Applies ``compute``, from bytes to bytes, to each distinct chunk of many texts."""
+class Cutter:
+    """Finds the places where the split pattern always splits."""
 
-    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
-        self._results = Memo(compute, MEMO_BYTES, lambda chunk: ENTRY_BYTES + 5 * len(chunk))
-        self._split = _finder(SPLIT_PATTERN)
+    def __init__(self) -> None:
         self._kinds = np.full(sys.maxunicode + 1, UNSEEN, np.uint8)
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -56,17 +54,32 @@ class Chunker:
         at_byte[bounds] = True
         return np.flatnonzero(at_byte)
 
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        """The kind of each code point. One is looked up when it is first seen."""
+        kinds = self._kinds[points]
+        if not len(unseen := np.unique(points[kinds == UNSEEN])):
+            return kinds
+        self._kinds[unseen] = OTHER
+        for kind, pattern in KIND_PATTERNS.items():
+            for character in _finder(pattern)("".join(map(chr, unseen))):
+                self._kinds[ord(character)] = kind
+        return self._kinds[points]
+
+
+class Chunker(Cutter):
+    """Applies ``compute``, from bytes to bytes, to each distinct chunk of many texts."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._results = Memo(compute, MEMO_BYTES, lambda chunk: ENTRY_BYTES + 5 * len(chunk))
+        self._split = _finder(SPLIT_PATTERN)
+
     def apply(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The results of all chunks end to end, and the byte offsets that bound them."""
-        results, places = self.apply_to_distinct(data, cuts)
-        return unpack(results.take(places))
-
-    def apply_to_distinct(self, data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The results of the distinct chunks, and the place of each chunk among them."""
         chunks = pack(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         results = pa.array(list(map(self._results.__getitem__, distinct)), pa.large_binary())
-        return results, chunks.indices
+        return unpack(results.take(chunks.indices))
 
     def pieces(self, chunk: bytes) -> list[str]:
         """The matches of the split pattern, with their bytes as Latin-1 characters."""
@@ -79,17 +92,6 @@ class Chunker:
         spaces = takewhile(lambda character: self._kinds[ord(character)] == SPACE, chunk.decode())
         return "".join(spaces).encode().decode("latin-1")
 
-    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
-        """The kind of each code point. One is looked up when it is first seen."""
-        kinds = self._kinds[points]
-        if not len(unseen := np.unique(points[kinds == UNSEEN])):
-            return kinds
-        self._kinds[unseen] = OTHER
-        for kind, pattern in KIND_PATTERNS.items():
-            for character in _finder(pattern)("".join(map(chr, unseen))):
-                self._kinds[ord(character)] = kind
-        return self._kinds[points]
-
 
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which UTF-8 bytes are the first of a code point."""

@@ -6,7 +6,9 @@ such a cut, so each distinct chunk is encoded and aligned once, and a text is th
 
 from __future__ import annotations
 
-from functools import cached_property
+import json
+from functools import cached_property, partial
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -16,11 +18,14 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from wardlens.functions.arrow import to_vector
 from wardlens.llm.batches import offsets_of, pack, unpack
-from wardlens.llm.pieces import Chunker
+from wardlens.llm.pieces import ENTRY_BYTES, MEMO_BYTES, Cutter
 from wardlens.llm.vocabulary import Vocabulary
 
+IDS = pa.list_(pa.int32())
 NO_TWIN = -1
+CHUNKS_PER_CALL = 16
 # What follows an id: another of its side, the other side, or the next group.
 SEPARATORS = ",|;"
 # Repeated spaces, a ligature and a combining accent, which a normaliser would change.
@@ -36,14 +41,16 @@ class TokenizerFiles(NamedTuple):
 
     @classmethod
     def read(cls, byte_level_path: str | Path, piece_path: str | Path) -> Self:
-        """Read both files. A tokenizer that normalises text cannot be aligned by bytes and raises."""
+        """Read both files. A tokenizer that normalises text cannot be aligned and raises."""
         ids = Vocabulary.from_tokenizer_json(byte_level_path).ids
         pieces = Path(piece_path).read_bytes()
         normalised = SentencePieceProcessor(model_proto=pieces).normalize(UNNORMALISED)
         if normalised.replace("▁", " ") != f" {UNNORMALISED}":
             raise ValueError(f"{piece_path} must add a leading space and change nothing else")
         tokens = {number: token.encode("latin-1") for token, number in ids.items()}
-        return cls(Path(byte_level_path).read_text("utf-8"), tokens, pieces)
+        plain = {"added_tokens": [], "truncation": None, "padding": None}
+        byte_level = json.loads(Path(byte_level_path).read_bytes()) | plain
+        return cls(json.dumps(byte_level), tokens, pieces)
 
 
 class TokenizerPair:
@@ -56,26 +63,23 @@ class TokenizerPair:
     def __init__(self, files: TokenizerFiles) -> None:
         self._a = Tokenizer.from_str(files.byte_level)
         self._b = SentencePieceProcessor(model_proto=files.pieces)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
         self.stride = self._b.vocab_size()
-        self.a_bytes = [files.byte_level_tokens.get(n, b"") for n in range(self._a.get_vocab_size())]
-        self.b_bytes = list(map(self._piece_bytes, range(self.stride)))
-        self.a_lengths = np.array(list(map(len, self.a_bytes)))
-        self.b_lengths = np.array(list(map(len, self.b_bytes)))
+        a_tokens = [files.byte_level_tokens.get(n, b"") for n in range(self._a.get_vocab_size())]
+        b_tokens = list(map(self._piece_bytes, range(self.stride)))
+        self.a_lengths = np.array(list(map(len, a_tokens)))
+        self.b_lengths, self._b_tokens = np.array(list(map(len, b_tokens))), pa.array(b_tokens)
 
         fallbacks_first = sorted(range(self.stride), key=self._b.is_byte, reverse=True)
-        by_bytes = {self.b_bytes[n]: n for n in fallbacks_first if self.b_bytes[n]}
-        self.twin = np.array([by_bytes.get(token, NO_TWIN) for token in self.a_bytes])
+        by_bytes = {b_tokens[n]: n for n in fallbacks_first if b_tokens[n]}
+        self.twin = np.array([by_bytes.get(token, NO_TWIN) for token in a_tokens])
         self._within_piece = np.zeros((256, 256), bool)
-        pieces, bounds = unpack(pa.array(self.b_bytes))
+        pieces, bounds = unpack(self._b_tokens)
         inner = np.delete(np.arange(len(pieces) + 1), bounds)
         self._within_piece[pieces[inner - 1], pieces[inner]] = True
-        # B adds a space to whatever it encodes. A character that joins nothing takes that space.
+        # B adds a space to each chunk. Where none belongs, a character that joins nothing takes it.
         self._lead = next(chr(byte) for byte in range(1, 128) if not self._within_piece[byte].any())
         self._n_lead_ids = len(self._b.encode(self._lead))
-        self._chunker = Chunker(self._encode)
+        self._cutter, self._remembered, self._remembered_bytes = Cutter(), {}, 0
 
     def is_twin(self, pairs: np.ndarray) -> np.ndarray:
         """Which pairs of ids the identity map holds."""
@@ -85,14 +89,14 @@ class TokenizerPair:
     def align(self, texts: pa.Array) -> Alignment:
         """Align some texts, each after a space."""
         data, bounds = unpack(pc.utf8_replace_slice(texts, 0, 0, " "))
-        cuts = self._chunker.cuts(data, bounds)
+        cuts = self._cutter.cuts(data, bounds)
         # B cannot join two neighbouring bytes that none of its pieces holds side by side.
         shared = np.ones(len(cuts), bool)
         shared[1:-1] = ~self._within_piece[data[cuts[1:-1] - 1], data[cuts[1:-1]]]
         shared[np.searchsorted(cuts, bounds)] = True
-        encoded, chunks = self._chunker.apply_to_distinct(data, cuts[shared])
-        firsts = np.searchsorted(cuts[shared], bounds)
-        return Alignment(self, encoded, chunks.to_numpy(), firsts, np.diff(bounds) > 1)
+        chunks = pack(data, cuts[shared]).dictionary_encode()
+        encoded, firsts = self._encoded(chunks.dictionary), np.searchsorted(cuts[shared], bounds)
+        return Alignment(self, encoded, chunks.indices.to_numpy(), firsts, np.diff(bounds) > 1)
 
     @cached_property
     def numerals(self) -> pa.Array:
@@ -100,15 +104,39 @@ class TokenizerPair:
         ids = range(max(len(self.twin), self.stride))
         return pa.array([f"{n}{mark}" for n in ids for mark in SEPARATORS], pa.large_string())
 
-    def _encode(self, chunk: bytes) -> bytes:
-        """A's ids, then the complements of B's. Nothing, unless both spell the chunk."""
-        text = chunk.decode()
-        a_ids = self._a.encode(text, add_special_tokens=False).ids
-        b_ids = self._b.encode(self._lead + text)[self._n_lead_ids :]
-        for ids, tokens in ((a_ids, self.a_bytes), (b_ids, self.b_bytes)):
-            if b"".join([tokens[n] for n in ids]) != chunk:
-                return b""
-        return np.array(a_ids + [~n for n in b_ids], np.int32).tobytes()
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        """The encodings of distinct chunks. Only those not remembered meet the tokenizers."""
+        if self._remembered_bytes > MEMO_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        keys = to_vector(chunks)
+        found = pa.array(list(map(self._remembered.get, keys)), pa.binary())
+        if not found.null_count:
+            return found
+        is_new = found.is_null()
+        fresh = self._encode(chunks.filter(is_new))
+        self._remembered.update(zip(keys[to_vector(is_new)], to_vector(fresh)))
+        self._remembered_bytes += len(fresh) * ENTRY_BYTES + 2 * fresh.nbytes
+        return pc.replace_with_mask(found, is_new, fresh)
+
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        """Per chunk, A's ids and then the complements of B's. Nothing, unless both spell it.
+
+        A has a token for every byte and changes none, so only B can fail to.
+        """
+        texts = to_vector(chunks.view(pa.string())).tolist()
+        encode = partial(self._a.encode, is_pretokenized=True, add_special_tokens=False)
+        of_a = (encode(run).ids for run in batched(texts, CHUNKS_PER_CALL))
+        a_ids = np.fromiter(chain.from_iterable(of_a), np.int32)
+        a_bounds = np.searchsorted(offsets_of(self.a_lengths[a_ids]), unpack(chunks)[1])
+
+        spaced = [text[0] == " " and text != " " for text in texts]
+        given = [text[1:] if own else self._lead + text for text, own in zip(texts, spaced)]
+        of_b = zip(self._b.encode(given, num_threads=1), spaced)
+        lists = pa.array([ids if own else ids[self._n_lead_ids :] for ids, own in of_b], IDS)
+        b_ids, b_bounds = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        is_spelt = pc.equal(_joined(self._b_tokens.take(b_ids), b_bounds), chunks)
+        sides = pack(a_ids, 4 * a_bounds), pack(~b_ids, 4 * b_bounds)
+        return pc.if_else(is_spelt, pc.binary_join_element_wise(*sides, b""), b"")
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._b.id_to_piece(number)
