@@ -40,7 +40,7 @@ def groups_of():
 
     def spelt(number: int) -> bytes:
         piece = b.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        return bytes.fromhex(piece[3:5]) if b.is_byte(number) else piece.replace("▁", " ").encode()
 
     def groups(text: str | None) -> list[tuple[list, list]]:
         b_ids = b.encode(text or "")
@@ -131,7 +131,7 @@ def test_awkward_rows_get_the_same_figures_by_broadcast_and_by_join(
         )
 
 
-def test_groups_parse_back_and_an_empty_corpus_counts_nothing(spark, files, groups_of, no_documents):
+def test_groups_parse_back_and_no_rows_count_nothing(spark, files, groups_of, no_documents):
     aligner, texts = Aligner(spark, files), ["Unaligned naïveté, 12345.", None]
     docs = table(spark, enumerate(texts), "doc_id long, text string", partitions=1)
     parsed = dict(aligner.align(docs).select("doc_id", parsed_groups(F.col("groups"))).collect())

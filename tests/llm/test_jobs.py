@@ -58,7 +58,9 @@ def test_exact_copies_equal_grouping_the_texts_in_python(spark, corpus_dir):
     for doc in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist():
         groups[lower_ascii(doc["text"])].append(doc["doc_id"])
     assert sorted(map(tuple, jobs.exact_copy_groups(spark, corpus_dir).collect())) == sorted(
-        (n, max(ids), len(ids), n == max(ids), sha256(text)) for text, ids in groups.items() for n in ids
+        (n, max(ids), len(ids), n == max(ids), sha256(text))
+        for text, ids in groups.items()
+        for n in ids
     )
 
 
@@ -66,7 +68,8 @@ def test_the_chat_checksums_are_those_of_the_source_turns(spark, medium_dir):
     talks = defaultdict(list)
     for row in pq.read_table(f"{medium_dir}/conversations.parquet").sort_by("turn").to_pylist():
         talks[row["conv_id"]].append((row["role"], row["text"]))
-    found = jobs.chat_checksums(jobs.read_corpus_table(spark, medium_dir, "conversations")).collect()
+    given = jobs.read_corpus_table(spark, medium_dir, "conversations")
+    found = jobs.chat_checksums(given).collect()
     assert len(found) == len(talks)
     for row in found:
         turns = talks[row.conv_id]

@@ -60,10 +60,12 @@ def test_the_encoded_rows_keep_the_order_of_the_mix(spark, tmp_path, monkeypatch
     assert encoded.doc_id.tolist() == queue.doc_id.tolist()
     assert encoded.position.tolist() == list(range(len(queue)))
     for stage in ("mix_sources", "byte_level_bpe"):
-        assert pq.read_table(tmp_path / "out" / stage)["doc_id"].to_pylist() == queue.doc_id.tolist()
+        stored = pq.read_table(tmp_path / "out" / stage)
+        assert stored["doc_id"].to_pylist() == queue.doc_id.tolist()
+    sizes = queue["size"]
     for source, weight in {"a": 3, "b": 1, "c": 2}.items():
-        so_far = np.cumsum(queue["size"] * (queue.source == source))
-        assert np.abs(so_far - np.cumsum(queue["size"]) * weight / 6).max() < 2 * queue["size"].max()
+        so_far = np.cumsum(sizes * (queue.source == source))
+        assert np.abs(so_far - np.cumsum(sizes) * weight / 6).max() < 2 * sizes.max()
 
 
 def test_every_later_stage_takes_awkward_rows_on_its_own(spark, awkward):

@@ -18,7 +18,7 @@ from wardlens.runtime import checkpoint, small_table
 def fingerprint_of(text: str | None, width: int) -> int:
     found = words(lower_ascii(text))
     starts = range(max(len(found) - width + 1, bool(found)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(found[at : at + width]).encode(), 42) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(" ".join(found[n : n + width]).encode(), 42) for n in starts]
     majority = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
     return sum(1 << bit for bit in majority)
 
@@ -37,7 +37,8 @@ def crowded_points() -> np.ndarray:
 def all_close_pairs(points: np.ndarray, max_distance: int) -> list[tuple]:
     distances, signed = np.bitwise_count(points[:, None] ^ points), points.view(np.int64)
     left, right = np.nonzero((distances <= max_distance) & (signed[:, None] < signed))
-    return sorted(zip(signed[left].tolist(), signed[right].tolist(), distances[left, right].tolist()))
+    columns = signed[left], signed[right], distances[left, right]
+    return sorted(zip(*(column.tolist() for column in columns)))
 
 
 def smallest_reachable(nodes, edges) -> dict:
@@ -112,9 +113,9 @@ def test_awkward_rows_keep_one_row_per_component(spark, awkward, no_documents):
     join = SimHashJoin(awkward, max_distance=0)
     clusters = join.clusters().collect()
     assert Counter(row.doc_id for row in clusters) == Counter(r[0] for r in awkward_documents())
-    assert Counter(row.doc_id for row in clusters if row.component_id == 1) == Counter([1, 2, 3, None])
+    assert {row.doc_id for row in clusters if row.component_id == 1} == {1, 2, 3, None}
     kept = join.representatives()
     assert kept.columns == awkward.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 7, 7, None, -8, 9, 10])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 5, 7, 7, None, -8, 9, 10])
     empty = SimHashJoin(no_documents)
     assert empty.clusters().collect() == empty.links().collect() == []

@@ -58,7 +58,8 @@ def test_a_whitener_fits_the_usable_rows_and_is_the_same_once_stored(spark, tmp_
     found = dict(rows.select("vec_id", whitener.whiten(F.col("embedding"))).collect())
     assert [found[number] for number in range(700, 706)] == [None] * 6
     whitened = np.array([found[number] for number in range(700)])
-    assert whitened * np.sqrt(expected) @ whitener.components + whitener.mean == pytest.approx(vectors)
+    restored = whitened * np.sqrt(expected) @ whitener.components + whitener.mean
+    assert restored == pytest.approx(vectors)
 
 
 def test_tied_variances_are_whitened_and_equal_vectors_give_no_component(spark):

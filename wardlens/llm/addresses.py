@@ -1,4 +1,4 @@
-"""The canonical form of a web address, so that spellings of one page match the same list entries."""
+"""The canonical form of a web address, so that spellings of one page match the same entries."""
 
 from __future__ import annotations
 

@@ -2,8 +2,8 @@
 
 The byte offsets where both tokenizers end a token cut a text into *groups*. Every token of A is
 *linked* with every token of B in its group. Most groups are one token on either side with the same
-bytes, and an identity map from A's ids to B's recognises them. Their counts live in a vector as long
-as A's vocabulary, which is summed in a tree. Only the other pairs are shuffled, once per task.
+bytes, and an identity map from A's ids to B's recognises them. Their counts live in a vector as
+long as A's vocabulary, which is summed in a tree. Only the other pairs are shuffled, once per task.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ class Aligner:
     """Aligns ``(doc_id, text)`` rows under a byte-level BPE (A) and a SentencePiece model (B).
 
     Both encode a space and the text; strings of special tokens are ordinary text. A text that is
-    null or empty, or that the tokens of either side do not spell, has no tokens. A text of any length
-    is taken whole, in memory proportional to it. Each row is a document, whether it is repeated or
-    lacks a ``doc_id``. Other columns are ignored, and no rows give no rows and no counts.
+    null or empty, or that the tokens of either side do not spell, has no tokens. A text of any
+    length is taken whole, in memory proportional to it. Each row is a document, whether it is
+    repeated or lacks a ``doc_id``. Other columns are ignored, and no rows give no rows and no
+    counts.
     """
 
     def __init__(self, spark: SparkSession, files: TokenizerFiles) -> None:
@@ -130,7 +131,8 @@ class LinkCounts:
             return _rated(tokenizers(), texts, *shared.value)
 
         columns = f"{ALIGNED}, n_best long, count_sum long, rare array<struct<pair:long,n:long>>"
-        rated = map_texts(docs, rate_texts, columns).withColumn("groups", groups_as(F.col("groups")))
+        rated = map_texts(docs, rate_texts, columns)
+        rated = rated.withColumn("groups", groups_as(F.col("groups")))
         if floor == 1:
             return rated.drop("rare")
         return self._with_rare_links(rated, floor, highest)
@@ -187,7 +189,9 @@ def _described(alignment: Alignment) -> list[pa.Array]:
     return [*map(pa.array, alignment.sizes()), alignment.notation()]
 
 
-def _tally(tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(
+    tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A partition's counts, in one row or, if it has very many distinct pairs, in several."""
     twin_counts, held = np.zeros_like(tokenizers.twin), []
     for part in (part for batch in batches for part in text_slices(batch)):

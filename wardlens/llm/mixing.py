@@ -56,7 +56,8 @@ class Mix:
         """The input rows, once per use and in the order of the mix, with their offset if named."""
         offset = offset_column or f"_{uuid.uuid4().hex}"
         picks = self.stream.select("row_key", F.col("offset").alias(offset))
-        used = laid_out_by(rows_for(self.docs, picks, row_key("text", "source")), offset, self.budget)
+        used = rows_for(self.docs, picks, row_key("text", "source"))
+        used = laid_out_by(used, offset, self.budget)
         return used if offset_column else used.drop(offset)
 
 

@@ -1,4 +1,4 @@
-"""Keeping an order of rows through Parquet files, which Spark reads back by size and not by name."""
+"""Keeping an order of rows through Parquet files, which Spark reads back by size, not by name."""
 
 from __future__ import annotations
 
@@ -25,18 +25,23 @@ def laid_out_by(df: DataFrame, column: str, end: float) -> DataFrame:
 def in_stored_order(df: DataFrame, *columns: str) -> DataFrame:
     """Some columns and each row's ``position`` from 0, sorted by it.
 
-    Rows that are read from Parquet are ordered by their file's path and their place in it, so rows
-    that were filtered out leave gaps. Any other rows keep the order of their partitions.
+    Rows that are read from Parquet are ordered by their file and their place in it, so rows that
+    were filtered out leave gaps. Shorter paths come first, which puts part 100000 after part 99999.
+    Any other rows keep the order of their partitions.
     """
     try:
         stored = df.metadataColumn("_metadata")
         rows = df.select(*columns, stored["file_path"], stored["row_index"])
     except AnalysisException:
-        rows = checkpoint(df.select(*columns, F.spark_partition_id(), F.monotonically_increasing_id()))
+        place = F.spark_partition_id(), F.monotonically_increasing_id()
+        rows = checkpoint(df.select(*columns, *place))
     rows = rows.toDF(*columns, "_file", "_index")
     first, last = F.min("_index"), F.max("_index")
-    files = checkpoint(rows.groupBy("_file").agg(first.alias("first"), (last - first + 1).alias("n")))
-    shifts = running_totals(files, [], ["_file"], ["n"]).selectExpr("_file", "n_before - first _shift")
+    extent = first.alias("first"), (last - first + 1).alias("n")
+    files = checkpoint(rows.groupBy("_file").agg(*extent))
+    by_length = files.withColumn("length", F.length("_file"))
+    ranked = running_totals(by_length, [], ["length", "_file"], ["n"])
+    shifts = ranked.selectExpr("_file", "n_before - first AS _shift")
     numbered = rows.join(broadcast_if_small(shifts, BROADCAST_FILES), "_file").select(
         *columns, F.expr("_index + _shift AS position")
     )

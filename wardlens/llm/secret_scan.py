@@ -64,7 +64,7 @@ CLASSES = (
     CharacterClass("entropy_base32", "A-Z2-7", 20, 3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0),
 )
-# Harmless strings that can look random: UUIDs, words and paths, camel case and subresource checksums.
+# Harmless strings that can look random: UUIDs, words and paths, camel case, subresource checksums.
 ALLOW_LIST = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[+/_-]++|\Z))++",
@@ -83,11 +83,11 @@ def scan_secrets(
 ) -> DataFrame:
     """Scan ``(doc_id, text)`` rows: ``doc_id`` and ``spans`` of ``(kind, start, end, entropy)``.
 
-    The known shapes are always reported, as whole matches, leftmost and without overlap per kind.
-    A random run is reported whole, under the first class that finds it, unless a pattern of
+    The known shapes are always reported, as whole matches, leftmost and without overlap per kind. A
+    random run is reported whole, under the first class that finds it, unless a pattern of
     ``allow_list`` matches all of the run or all of its candidate. A window that overlaps a match of
-    ``allowed_words`` does not count. Spans are ordered by start, and ties by the order of the shapes
-    and classes.
+    ``allowed_words`` does not count. Spans are ordered by start, and ties by the order of the
+    shapes and classes.
 
     Null and empty texts have no spans. Every row is scanned whole and on its own, whether it is
     repeated or lacks a ``doc_id``. Other columns are ignored, and no rows give no rows.
@@ -108,7 +108,10 @@ class Scanner:
     """The compiled patterns of one scan."""
 
     def __init__(
-        self, allow_list: Sequence[str], classes: Sequence[CharacterClass], allowed_words: str | None
+        self,
+        allow_list: Sequence[str],
+        classes: Sequence[CharacterClass],
+        allowed_words: str | None,
     ) -> None:
         self._shapes = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in SHAPES]
         self._candidate = re.compile(CANDIDATE)

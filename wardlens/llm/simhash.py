@@ -72,7 +72,7 @@ class SimHashJoin:
         return self._rows.select("row_key.doc_id", "fingerprint")
 
     def links(self) -> DataFrame:
-        """Every linked pair of distinct fingerprints once: ``fingerprint``, ``other``, ``distance``.
+        """Each linked pair of distinct fingerprints once: ``fingerprint``, ``other``, ``distance``.
 
         :meth:`fingerprints` tells which documents have them.
         """
@@ -158,7 +158,8 @@ class HammingSearch:
         def place(batches: Batches) -> Batches:
             for block in gathered(batches, ROUTED_AT_ONCE):
                 points = _unsigned(pa.concat_batches(block)["fingerprint"])
-                for shard, own, visitors in (leaf for tree in trees for leaf in route(tree, points)):
+                leaves = (leaf for tree in trees for leaf in route(tree, points))
+                for shard, own, visitors in leaves:
                     present = np.concatenate([own, visitors]).view(np.int64)
                     yield pa.record_batch(
                         {
@@ -171,7 +172,7 @@ class HammingSearch:
         return map_partitions(self._points, place, "shard int, fingerprint long, visiting boolean")
 
     def pairs(self) -> DataFrame:
-        """Every close pair once: the lower ``fingerprint``, the ``other`` and their ``distance``."""
+        """Every close pair once: the lower ``fingerprint``, the ``other`` and the ``distance``."""
         return self._edges(lambda edges: edges).select(
             F.least("node", "root").alias("fingerprint"),
             F.greatest("node", "root").alias("other"),
@@ -222,8 +223,9 @@ class HammingSearch:
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, signed.
 
-    Words are runs of anything but ASCII white space, with A to Z lower-cased. A shingle is its words
-    joined by spaces, and counts as often as it occurs. A text with fewer words is one shingle.
+    Words are runs of anything but ASCII white space, with A to Z lower-cased. A shingle is its
+    words joined by spaces, and counts as often as it occurs. A text with fewer words is one
+    shingle.
     """
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))

@@ -1,7 +1,7 @@
 """Keeping the eigendecomposition of a scatter matrix current, one vector at a time.
 
-In the present eigenbasis, adding ``v v'`` gives a diagonal matrix plus rank one. Its eigenvalues are
-the roots of the secular equation ``1 + sum(z**2 / (d - x)) = 0``, one above each old eigenvalue
+In the present eigenbasis, adding ``v v'`` gives a diagonal matrix plus rank one. Its eigenvalues
+are the roots of the secular equation ``1 + sum(z**2 / (d - x)) = 0``, one above each old eigenvalue
 (Bunch, Nielsen and Sorensen, 1978). Directions that the vector does not touch are deflated first.
 """
 

@@ -99,7 +99,7 @@ class PrefixCounter:
                 end += 1
             inside = bounds[(start < bounds) & (bounds < end)] - start
             cuts = self._chunker.cuts(data[start:end], np.append(inside, end - start))
-            # The last chunk may go on in the next slice. If it is the only one, the slice must grow.
+            # The last chunk may go on in the next slice. If it is the only one, the slice grows.
             cuts = cuts if end == len(data) else cuts[:-1]
             if len(cuts) == 1:
                 length *= 2

@@ -27,8 +27,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     A pattern is a host, which covers its subdomains, with an optional path, which covers all below
     it. With a query it covers only that very path: one parameter wherever it occurs, several only
     as the whole query. An action is ``block``, ``allow`` or ``remove``. Returns ``entry`` (the
-    canonical pattern), ``version``, ``action``, ``category``, ``valid_from`` and ``valid_to``, which
-    is exclusive and null while the interval is open.
+    canonical pattern), ``version``, ``action``, ``category``, ``valid_from`` and ``valid_to``,
+    which is exclusive and null while the interval is open.
 
     Changes without a host, a time or a known action are ignored. At the same instant, blocking
     beats allowing, which beats removing; then the largest category counts.
@@ -106,6 +106,7 @@ def _listed_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     path_depths = F.sequence(F.lit(0), F.least(F.size("segments"), max_segments))
     host = F.slice("labels", n_labels - F.col("host_depth") + 1, F.col("host_depth"))
+    path = F.slice("segments", 1, F.col("path_depth"))
     asked = F.array_union(F.array(F.lit(""), F.array_join("parameters", "&")), "parameters")
     queries = F.when(F.col("path_depth") == F.size("segments"), asked).otherwise(F.lit([""]))
     return (
@@ -115,7 +116,7 @@ def _listed_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("query", F.explode(queries))
         .select(
             "serial",
-            _entry(host, F.slice("segments", 1, F.col("path_depth")), F.col("query")).alias("entry"),
+            _entry(host, path, F.col("query")).alias("entry"),
             F.col("fetched_at").cast("timestamp").alias("at"),
             F.struct("host_depth", "path_depth", F.length("query"), "query").alias("depth"),
         )

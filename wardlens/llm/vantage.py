@@ -1,12 +1,13 @@
 """Vantage-point trees over 64-bit fingerprints, for exact searches by Hamming distance.
 
 A node parts its points by their distance to a vantage point. By the triangle inequality, two points
-within a radius of each other differ by no more than that radius in this distance, so only the points
-near the boundary have to visit the other side.
+within a radius of each other differ by no more than that radius in this distance, so only the
+points near the boundary have to visit the other side.
 
 Fingerprints of unrelated texts all lie about 32 bits apart, and at a radius of four, two thirds of
-them are near any boundary. So the bits are cut into bands, each with a tree of its own and with such
-radii that two close points are close in at least one band. At a radius of one, a third overlap.
+them are near any boundary. So the bits are cut into bands, each with a tree of its own and with
+such radii that two close points are close in at least one band. At a radius of one, a third
+overlap.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ class Whitener:
         return _is_usable(vector, len(self.mean))
 
     def whiten(self, vector: Column) -> Column:
-        """A vector's coordinates along the components, in deviations. Null unless it is accepted."""
+        """A vector's coordinates along the components, in deviations. Null unless accepted."""
 
         def project(vectors: pa.Array) -> pa.Array:
             given = to_vector(vectors.is_valid())
