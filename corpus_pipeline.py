@@ -56,8 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its packed ``token_ids``, their digest and that of the bytes they decode to.
 
-    The rows keep their stored order, and ``position`` numbers them in it. A null text has no tokens.
-    Of the input columns only ``doc_id`` is kept.
+    The rows keep their stored order, and ``position`` numbers them in it. A null text has no
+    tokens. Of the input columns only ``doc_id`` is kept.
     """
     return encode_in_order(docs)
 

@@ -114,7 +114,7 @@ def test_both_fills_in_one_shuffle_equal_one_after_the_other(
     spark, gappy, scattered, long_group_rows, block_bits
 ):
     # Unless scattered, the short groups' rows lie together, so that most groups are in one block.
-    rows = gappy if scattered else gappy.assign(key=gappy.key.mask(gappy.key >= 0, gappy.index // 9))
+    rows = gappy.assign(key=gappy.key.where(scattered | (gappy.key < 0), gappy.index // 9))
     sizes = {"long_group_rows": long_group_rows, "block_bits": block_bits}
     columns = ["text", "number", "pair"]
     filled = fill_back_then_down(packed(spark, rows), columns, "key", "place", **sizes)

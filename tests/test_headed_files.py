@@ -1,4 +1,4 @@
-"""Loading files by their headers, against Python's CSV writer. All files are made up for the test."""
+"""Loading files by their headers, against Python's CSV writer. All files are made up."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def test_a_reloaded_model_scores_new_visits_with_unseen_levels(spark, odd_cohort
     feed = [message | strangers.get(message[VISIT] % 3, {}) for message in made_up.odd_feed()]
     made_up.write_table(tmp_path, "visit_windows", made_up.odd_sheet())
     made_up.write_table(tmp_path, "window_feed", feed)
-    found = saved_preparation_scoring(spark, tmp_path, tmp_path / "out").toPandas().sort_values(VISIT)
+    found = saved_preparation_scoring(spark, tmp_path, tmp_path / "out").orderBy(VISIT).toPandas()
 
     x, new = encoded(odd_cohort), run_sql(NEW_VISITS, tmp_path).to_pandas().sort_values(VISIT)
     x = x.loc[:, x.nunique() > 1]
@@ -67,7 +67,8 @@ def test_any_classifier_scores_a_stream_and_a_constant_level_is_seen(spark, tmp_
 
     arrivals = [(1, 0, None, "it's", "x"), (2, 0, 0, "", None), (3, None, 0, "new", "y")]
     small_table(spark, arrivals, schema).write.parquet(str(tmp_path / "arrivals"))
-    stream = model.score(spark.readStream.schema(schema).parquet(str(tmp_path / "arrivals")), ["id"])
+    arriving = spark.readStream.schema(schema).parquet(str(tmp_path / "arrivals"))
+    stream = model.score(arriving, keep=["id"])
     writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
     writer.trigger(availableNow=True).start(str(tmp_path / "scores")).awaitTermination()
     scores = sorted(map(tuple, spark.read.parquet(str(tmp_path / "scores")).collect()))

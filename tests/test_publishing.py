@@ -50,7 +50,8 @@ def test_a_write_stopped_at_any_step_stays_invisible(spark, tmp_path, monkeypatc
             stop_at(patch, step)
             table.publish(lambda: spark.range(9), "second")
     assert (table.versions(), table.read().count(), len(table.abandoned())) == ([1], 3, 4)
-    assert table.publish(lambda: spark.range(5), "second") == table.publish(pytest.fail, "second") == 2
+    assert table.publish(lambda: spark.range(5), "second") == 2
+    assert table.publish(pytest.fail, "second") == 2
 
 
 def test_versions_keep_their_rows_and_schema_whatever_happens_later(spark, tmp_path):

@@ -173,7 +173,8 @@ def test_profiles_match_by_value_and_are_counted_on_each_side(spark, tmp_path):
     sheet += [row(5, 4, "2-4", htn=1), row(6, 5, other=1)]
     made_up.write_table(tmp_path, "visit_windows", sheet)
     matched = features.natural_join_profiles(spark, tmp_path).collect()
-    assert sorted((r.htn, r.other, *r[-4:]) for r in matched) == [(0, 0, 1, 1, 2, 3), (0, 1, 5, 5, 1, 1)]
+    found = sorted((r.htn, r.other, *r[-4:]) for r in matched)
+    assert found == [(0, 0, 1, 1, 2, 3), (0, 1, 5, 5, 1, 1)]
 
 
 def test_the_columns_that_each_reduction_step_changes(spark, tmp_path):
@@ -209,7 +210,8 @@ def test_the_best_logged_point_is_the_simplest_of_those_with_the_highest_mean(sp
     for run_id, (depth, n_features, prediction) in enumerate(runs):
         params = {"max_depth": depth, "max_features": n_features}
         logged.append({"run_id": run_id, "study": "s", "scheme": "grid", "params": params})
-        predictions.append({"run_id": run_id, "split": "test", "label": 1, "prediction": prediction})
+        predictions.append(dict(run_id=run_id, split="test", label=1, prediction=prediction))
     made_up.write_table(tmp_path, "model_runs", logged)
     made_up.write_table(tmp_path, "run_predictions", predictions)
-    assert list(map(tuple, run_logs.best_grid_point(spark, tmp_path).collect())) == [("s", 2, 9, 2, 1)]
+    (best,) = run_logs.best_grid_point(spark, tmp_path).collect()
+    assert tuple(best) == ("s", 2, 9, 2, 1.0)

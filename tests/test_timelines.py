@@ -32,8 +32,9 @@ def sheet(odd_dir) -> pd.DataFrame:
 
 def test_smoothing_equals_the_moving_average_of_pandas(spark, odd_dir, sheet):
     visits, outside = sheet.groupby(VISIT), sheet.icu == 0
-    stays = sheet[[f"{v}_mean" for v in VITALS]][outside].groupby([sheet[VISIT], visits.icu.cumsum()])
-    expected = stays.transform(lambda stay: stay.ewm(alpha=0.5, adjust=False, ignore_na=True).mean())
+    vitals = sheet.loc[outside, [f"{vital}_mean" for vital in VITALS]]
+    stays = vitals.groupby([sheet[VISIT], visits.icu.cumsum()])
+    expected = stays.transform(lambda s: s.ewm(alpha=0.5, adjust=False, ignore_na=True).mean())
     found = timelines.apply_per_visit_function(spark, odd_dir).toPandas().sort_values("row_no")
     assert found.position.tolist() == (visits.cumcount() + 1)[outside].tolist()
     np.testing.assert_allclose(np.array(found.levels.tolist(), float), expected, atol=1e-12)
@@ -109,7 +110,7 @@ def test_the_backtest_foresees_admissions_and_stores_its_metrics(spark, medium_d
     found = timelines.early_warning_backtest(spark, medium_dir, tmp_path).toPandas()
     expected = run_sql(STATES_AT_RISK, medium_dir).to_pandas()
     expected["n_known"] = np.isfinite(np.stack(expected.pop("known"))).sum(axis=1)
-    assert sorted(found[expected.columns].to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
+    assert len(found) == len(expected) == len(found.merge(expected, validate="1:1"))
     splits = found.drop_duplicates([VISIT, "split"])
     assert splits[VISIT].is_unique and (splits.split == "test").sum() == math.ceil(len(splits) / 4)
 

@@ -81,7 +81,7 @@ class BoostedTrees:
         blocks = BinnedBlocks(samples, [fit for _, fit in variants], *bounds)
         for tree_no in range(max(booster.trees for booster, _ in variants)):
             trees = {
-                fit_no: GrowingTree(*_histogram_shape(fit), booster.max_depth, booster.learning_rate)
+                fit_no: GrowingTree(*_cells_of(fit), booster.max_depth, booster.learning_rate)
                 for fit_no, (booster, fit) in enumerate(variants)
                 if tree_no < booster.trees
             }
@@ -97,8 +97,8 @@ class BinnedBlocks:
     """The binned rows and their margins under the trees so far.
 
     An element of ``rdd`` is ``(part, {fit: (rows, n_training, margins)})``, where ``rows`` are the
-    fields of a :class:`Block`, training rows first. There are always two parts at least. The fits are
-    dealt into teams, to bound a block and to use all cores without making more histograms.
+    fields of a :class:`Block`, training rows first. There are always two parts at least. The fits
+    are dealt into teams, to bound a block and to use all cores without making more histograms.
     """
 
     def __init__(self, samples: Samples, fits: Sequence[Fit], training_rows: int | None) -> None:
@@ -115,7 +115,7 @@ class BinnedBlocks:
 
     def histograms(self, trees: Mapping[int, GrowingTree]) -> Mapping[int, list[Histograms]]:
         """One pass: per fit, a few histograms that add up to what its tree asks for."""
-        questions = {fit_no: (tree.nodes, tree.asked, tree.n_bins) for fit_no, tree in trees.items()}
+        questions = {no: (tree.nodes, tree.asked, tree.n_bins) for no, tree in trees.items()}
         recent = self._recent
 
         def answer(block: tuple) -> Iterator[tuple]:
@@ -136,7 +136,7 @@ class BinnedBlocks:
         return answers
 
     def add(self, trees: Mapping[int, np.ndarray]) -> None:
-        """Add a finished tree to each fit. The trees travel with each pass until they are stored."""
+        """Add a finished tree to each fit. Trees travel with each pass until they are stored."""
         self._recent = [*self._recent, trees]
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
@@ -180,7 +180,7 @@ def _trees_of(recent: Sequence[Mapping[int, np.ndarray]], fit_no: int) -> list[n
     return [trees[fit_no] for trees in recent if fit_no in trees]
 
 
-def _histogram_shape(fit: Fit) -> tuple[int, int]:
+def _cells_of(fit: Fit) -> tuple[int, int]:
     """The features and the bins of each. A fit without features gets one that is constant."""
     n_features = max(len(fit.features), 1)
     return n_features, min(max(NODE_CELLS // n_features, FEWEST_BINS), MOST_BINS)
@@ -220,7 +220,7 @@ def _edges(samples: Samples, fits: Sequence[Fit], n_rows: int) -> list[np.ndarra
     wanted = defaultdict(set)
     for fit in fits:
         for feature in fit.features:
-            wanted[feature].add((fit.split, _histogram_shape(fit)[1]))
+            wanted[feature].add((fit.split, _cells_of(fit)[1]))
 
     def of_feature(cells: pa.Table) -> pa.Table:
         feature, values = cells["feature"][0].as_py(), to_vector(cells["value"]).astype(np.float32)
@@ -235,7 +235,7 @@ def _edges(samples: Samples, fits: Sequence[Fit], n_rows: int) -> list[np.ndarra
     found = {}
     for row in cells.groupBy("feature").applyInArrow(of_feature, "edges binary").collect():
         found |= pickle.loads(row.edges)
-    edges = [np.full(_histogram_shape(fit), np.inf, np.float32) for fit in fits]
+    edges = [np.full(_cells_of(fit), np.inf, np.float32) for fit in fits]
     for own, fit in zip(edges, fits):
         for place, feature in enumerate(fit.features):
             own[place] = found.get((feature, fit.split, own.shape[1]), np.inf)

@@ -1,7 +1,7 @@
 """The two sides of a boosting pass: summing a block's gradients, and choosing cuts from the sums.
 
-An amount is a complex number of residual and curvature. Both are multiples of ``UNIT``, so their sums
-do not depend on how the rows are divided or in which order the parts arrive.
+An amount is a complex number of residual and curvature. Both are multiples of ``UNIT``, so their
+sums do not depend on how the rows are divided or in which order the parts arrive.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def merged(parts: Sequence[Histograms]) -> Histograms:
 class GrowingTree:
     """A tree that grows by one level for each answer to ``asked``, until nothing is asked.
 
-    Of two children only the lighter is asked for; the other is what is left of their parent. A node's
-    threshold is a bin, and its value includes the learning rate.
+    Of two children only the lighter is asked for; the other is what is left of their parent. A
+    node's threshold is a bin, and its value includes the learning rate.
     """
 
     def __init__(self, n_features: int, n_bins: int, max_depth: int, learning_rate: float) -> None:

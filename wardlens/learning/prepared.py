@@ -38,7 +38,7 @@ LEVEL_MARK = "="
 
 @dataclass(frozen=True)
 class PreparedModel:
-    """The stages: categories as text, their index, indicators, all features, the chosen, classifier."""
+    """Six stages: level texts, their index, indicators, all features, those kept, classifier."""
 
     pipeline: PipelineModel
 

@@ -92,8 +92,8 @@ class Samples:
     def trains(self, training_rows: int | None) -> Column:
         """Per split, whether a row is among ``training_rows`` that are drawn of those not held out.
 
-        ``None`` draws them all. A hash of ``id`` decides, so the sample depends neither on values nor
-        on partitions.
+        ``None`` draws them all. A hash of ``id`` decides, so the sample depends neither on values
+        nor on partitions.
         """
         if training_rows is not None and training_rows < 1:
             raise ValueError("training_rows must be positive, or None for all rows")
@@ -122,8 +122,8 @@ class Learner(Protocol):
     """A kind of classifier with its settings, as a frozen dataclass.
 
     To be tuned faster it may offer ``score_variants``, which is ``score`` for a list of
-    :class:`Variant`, and set ``shares_passes`` if more fits cost it no more passes. If some settings
-    are not its own fields, it offers ``with_settings``.
+    :class:`Variant`, and set ``shares_passes`` if more fits cost it no more passes. If some
+    settings are not its own fields, it offers ``with_settings``.
     """
 
     threshold: float

@@ -80,8 +80,9 @@ def fill_within_groups(
 ) -> DataFrame:
     """Fill gaps from rows with the same non-null ``key``, trying ``donors`` in turn.
 
-    With a ``summary``, that is returned instead of the filled rows. The groups are sized beforehand;
-    if ``df`` is costly to compute, pass a table with about the same keys and order as ``ordered_like``.
+    With a ``summary``, that is returned instead of the filled rows. The groups are sized
+    beforehand; if ``df`` is costly to compute, pass a table with about the same keys and order as
+    ``ordered_like``.
     """
     fill = _Fill(tuple(columns), (key,), order, tuple(donors))
     places = df if ordered_like is None else ordered_like
@@ -145,8 +146,8 @@ def fill_back_then_down(
 
     The rows are shuffled once, into blocks of ``order``, which must be unique. Each block picks its
     *outline*: the last row with a value in each cell, and the first and last row of each group that
-    also has rows in other blocks. Only the outlines go through both fills, and with them every block
-    can finish in place. They are few as long as most groups' rows lie close together.
+    also has rows in other blocks. Only the outlines go through both fills, and with them every
+    block can finish in place. They are few as long as most groups' rows lie close together.
 
     ``then`` may drop or shorten filled rows before they leave their task.
     """
@@ -188,7 +189,7 @@ def fill_back_then_down(
 
 
 def _piece_ends(df: DataFrame, key: str, order: str, block: Column) -> DataFrame:
-    """The first and last ``order`` that a group has in each block, if it has more than one block."""
+    """The first and last ``order`` that a group has in each block, if it has several blocks."""
     pieces = df.groupBy(key, block).agg(F.array(F.min(order), F.max(order)).alias("_ends"))
     spanning = pieces.groupBy(key).count().where("count > 1")
     return pieces.join(spanning, key).select(key, F.explode(F.array_distinct("_ends")).alias(order))

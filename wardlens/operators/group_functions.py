@@ -38,7 +38,7 @@ OUTPUT_ROWS = 10_000
 
 @dataclass(frozen=True)
 class GroupFunction(ABC):
-    """A caller's ``function``, the columns that it ``reads``, and the schema that it ``returns``."""
+    """A caller's ``function``, the columns that it ``reads`` and the schema that it ``returns``."""
 
     function: Callable[[Iterator], Iterable]
     reads: Sequence[str]
@@ -104,7 +104,8 @@ def apply_per_group(
 
     It sees the group's rows by rising ``order``, repeated rows included, and may stop early. State
     that it keeps in its own variables lasts for one group. It may be called again if a task is
-    retried. A long group takes one core for as long as it needs, but no more memory than a short one.
+    retried. A long group takes one core for as long as it needs, but no more memory than a short
+    one.
     """
     schema = StructType.fromDDL(function.returns)
     arrow_schema = to_arrow_schema(schema)
@@ -120,7 +121,8 @@ def apply_per_group(
     rows = (
         df.repartition(quoted(key))
         .sortWithinPartitions(*map(quoted, [key, *order]))
-        .select(F.col(quoted(key)).alias("key"), F.struct(*map(quoted, function.reads)).alias("row"))
+        .select(quoted(key), F.struct(*map(quoted, function.reads)))
+        .toDF("key", "row")
     )
     return map_partitions(rows, lambda found: function.encode(results(found), arrow_schema), schema)
 

@@ -13,7 +13,7 @@ from wardlens.schema import LABEL, ROW_NO, VISIT, WINDOW, WINDOWS
 
 
 def states_at_risk(sheet: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per visit and ``window_no`` at which it may still be admitted: ``known`` values and ``label``.
+    """Per visit and ``window_no`` at which it may yet be admitted: ``known`` values and ``label``.
 
     That is every window that it has, but the last of the sheet's, until it is in intensive care.
     ``known`` holds the latest value of each feature so far, by window and then ``row_no``, and
@@ -52,7 +52,7 @@ def states_at_risk(sheet: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def completed_by_medians(training: DataFrame, n_features: int) -> Column:
-    """A state's ``known`` values, with gaps set to the exact training median of its window, or 0."""
+    """A state's ``known`` values, gaps set to the exact training median of its window, or 0."""
     values = training.select("window_no", F.posexplode("known").alias("place", "value"))
     found = centers(values.where(F.col("value").isNotNull()), ["window_no", "place"])
     medians = [[0.0] * n_features for _ in WINDOWS]

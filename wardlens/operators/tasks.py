@@ -94,7 +94,8 @@ def reduce_batches(
         n_parts = -(-n_parts // FAN_IN)
         numbered = summaries.withColumn(TASK, (F.col("part") / FAN_IN).cast("int"))
         summaries = dealt_groups(numbered, n_parts).applyInArrow(of_neighbours, summaries.schema)
-    return next((pickle.loads(row.state) for row in summaries.collect()), None)
+    states = [pickle.loads(row.state) for row in sorted(summaries.collect())]
+    return reduce(merge, states) if states else None
 
 
 def gathered(

@@ -88,7 +88,9 @@ def sheet_files_to_cohort(
     return sources.join(stored_cohort(workspace, sheet), ROW_NO)
 
 
-def sheet_header_report(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+def sheet_header_report(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """Tell per sheet file whether it has a usable header, and which columns it lacks or repeats."""
     if files_dir:
         return _header_report(resolve_headers(read_export_files(spark, files_dir)))
@@ -104,8 +106,8 @@ def load_sheets_by_header(
     file without a usable header is put in quarantine whole, and of the others each bad line.
 
     Stores ``headers`` (the verdict on each file), ``quarantine``, ``row_sources`` and the sheet as
-    ``visit_windows.parquet``, numbered from 1 by file name and line. Returns the ``status`` of every
-    line that is neither blank nor a header, with its sheet row if it was accepted.
+    ``visit_windows.parquet``, numbered from 1 by file name and line. Returns the ``status`` of
+    every line that is neither blank nor a header, with its sheet row if it was accepted.
     """
     workspace = Workspace.open(spark, "load_sheets_by_header", output_dir)
     lines = _export_lines(workspace, data_dir, files_dir)
@@ -169,7 +171,7 @@ def _export_lines(
 
 
 def _stored_sheet(workspace: Workspace, classified: Callable[[], DataFrame]) -> DataFrame:
-    """Store the ``quarantine``, the ``row_sources`` and the numbered sheet, and return the sheet."""
+    """Store the ``quarantine``, the ``row_sources`` and the numbered sheet, which is returned."""
     lines, place = once(lambda: sort_out(classified())), ["file_name", "line_id"]
 
     def numbered() -> DataFrame:

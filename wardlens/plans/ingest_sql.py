@@ -34,7 +34,8 @@ _HEADERS = f"""
         SELECT line_id, file_name,
                CASE WHEN regexp_full_match(line_text || ',', '(?:{_FIELD})+')
                     THEN [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
-                          FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] END AS cells,
+                          FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)]
+                    END AS cells,
                [regexp_replace(translate(trim(f, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ',
                                                        'abcdefghijklmnopqrstuvwxyz_'),
                                '^window$', 'time_window') FOR f IN cells] AS names

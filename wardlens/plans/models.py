@@ -139,11 +139,11 @@ def score_new_visits(
 def saved_preparation_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the feed's new visits, unencoded, with a saved model that does its own one-hot encoding.
+    """Score the feed's new visits, unencoded, with a saved model that does its own encoding.
 
     The model is the logistic baseline on the one-hot study's median set. ``n_unseen`` counts a
-    visit's levels that the sheet's cohort lacks. Stores ``model`` and ``scores``, and scores with the
-    model as it is read back. Unless the cohort has both outcomes there is no model and no row.
+    visit's levels that the sheet's cohort lacks. Stores ``model`` and ``scores``, and scores with
+    the model as it is read back. Unless the cohort has both outcomes there is no model and no row.
     """
     workspace = Workspace.open(spark, "saved_preparation_scoring", output_dir)
     workspace.tied_to(data_dir, ["visit_windows", "window_feed"])

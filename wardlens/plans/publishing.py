@@ -21,9 +21,9 @@ def publish_cohort_versions(
     """Publish the cohort before and after the feed's corrections, and tell what changed per visit.
 
     The versions are those of the table ``cohort``; read them with
-    :class:`wardlens.sources.manifests.VersionedTable`. Version 1 is the sheet's cohort. Each run into
-    the same folder adds one version if the feed has changed since, and compares it with version 1.
-    Only the visits that the feed mentions are prepared again.
+    :class:`wardlens.sources.manifests.VersionedTable`. Version 1 is the sheet's cohort. Each run
+    into the same folder adds one version if the feed has changed since, and compares it with
+    version 1. Only the visits that the feed mentions are prepared again.
     """
     workspace = Workspace.open(spark, "publish_cohort_versions", output_dir).tied_to(data_dir)
     cohorts, sheet = VersionedTable(spark, workspace.path("cohort")), read_sheet(spark, data_dir)
@@ -31,7 +31,8 @@ def publish_cohort_versions(
 
     def corrected_cohort() -> DataFrame:
         feed = read_table(spark, data_dir, "window_feed")
-        rows = checkpoint(corrected_visits(*(pack_measures(t, keep_nan=True) for t in (sheet, feed))))
+        packed = (pack_measures(table, keep_nan=True) for table in (sheet, feed))
+        rows = checkpoint(corrected_visits(*packed))
         mentioned = broadcast_if_small(feed.select(VISIT).distinct())
         others = cohorts.read(first).join(mentioned, VISIT, "left_anti")
         return unpack_measures(cohort_of_packed(rows)).unionByName(others)

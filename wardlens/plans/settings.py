@@ -69,7 +69,7 @@ class StudySettings:
     grid_feature_counts: Sequence[int] = GRID_FEATURE_COUNTS
 
     def with_training_rows(self, training_rows: int | None) -> StudySettings:
-        """Let every forest and booster learn from so many rows at most or, if ``None``, from all."""
+        """Let every forest and booster learn from so many rows at most, or from all."""
 
         def bounded(learner: Learner) -> Learner:
             takes_bound = hasattr(learner, "training_rows")

@@ -5,7 +5,8 @@ from wardlens.plans.sheet_sql import SHEET, each
 from wardlens.schema import VISIT, VITALS
 
 _LEVEL = """list_reduce(
-    list({0}_mean) FILTER ({0}_mean IS NOT NULL) OVER stay, lambda level, value: (level + value) / 2)"""
+    list({0}_mean) FILTER ({0}_mean IS NOT NULL) OVER stay,
+    lambda level, value: (level + value) / 2)"""
 
 SMOOTHED_VITALS = f"""
     WITH {SHEET},

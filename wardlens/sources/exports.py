@@ -69,7 +69,7 @@ def cleaned(field: Column) -> Column:
 
 
 def status_of_fields() -> Column:
-    """``missing_required``, ``bad_value`` or ``accepted``, for cleaned ``fields`` in table order."""
+    """``missing_required``, ``bad_value`` or ``accepted``, of cleaned ``fields`` in table order."""
     lacks_required = _field(VISIT).isNull() | _field(WINDOW).isNull() | _field(LABEL).isNull()
     return (
         F.when(lacks_required, "missing_required")

@@ -32,8 +32,8 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
 
     ``has_header`` is true if it names every sheet column exactly once; ``missing_columns`` and
     ``repeated_columns`` tell why not. ``n_fields`` is 0 for a line with broken quotes, and
-    ``n_ignored`` counts the fields that name no sheet column. ``places`` has the zero-based field of
-    each sheet column, and ``signature`` is equal for files with the same layout.
+    ``n_ignored`` counts the fields that name no sheet column. ``places`` has the zero-based field
+    of each sheet column, and ``signature`` is equal for files with the same layout.
     """
     names, wanted = F.col("names"), literal(SHEET_COLUMNS, "array<string>")
     listed = F.coalesce(_column_names(split_record(F.col("first"))), F.array())
@@ -44,13 +44,14 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~is_blank())
         .groupBy("file_name")
-        .agg(F.min("line_id").alias("first_line_id"), F.min_by("line_text", "line_id").alias("first"))
+        .agg(F.min("line_id"), F.min_by("line_text", "line_id"))
+        .toDF("file_name", "first_line_id", "first")
         .withColumn("names", evaluated_once(listed))
         .select(
             "file_name",
             "first_line_id",
             F.size(names).alias("n_fields"),
-            F.size(F.filter(names, lambda name: ~F.array_contains(wanted, name))).alias("n_ignored"),
+            F.size(F.filter(names, lambda n: ~F.array_contains(wanted, n))).alias("n_ignored"),
             F.array_except(wanted, names).alias("missing_columns"),
             F.filter(wanted, is_repeated).alias("repeated_columns"),
             F.transform(wanted, lambda name: F.array_position(names, name) - 1)

@@ -95,7 +95,10 @@ class VersionedTable:
         return self.publish_files(lambda path: write_checked(rows, path, check), label, rows.schema)
 
     def publish_files(
-        self, write: Callable[[str], None], label: str | None = None, schema: StructType | None = None
+        self,
+        write: Callable[[str], None],
+        label: str | None = None,
+        schema: StructType | None = None,
     ) -> int:
         """Add a version of whatever ``write`` puts at the new path that it is given."""
         name = uuid.uuid4().hex
@@ -109,7 +112,7 @@ class VersionedTable:
         return self._commit(uuid.uuid4().hex, self.manifest(version)._replace(label=None))
 
     def abandoned(self) -> list[str]:
-        """The folders of writes that never became a version. They may go while no job is writing."""
+        """The folders of writes that never became a version. They may go while no job writes."""
         writes, committed = f"{self.root}/{WRITES}", set(self._commits().values())
         return [f"{writes}/{name}" for name in self._storage.names(writes) if name not in committed]
 

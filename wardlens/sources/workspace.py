@@ -77,8 +77,8 @@ class Workspace:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted entries whose names start with ``prefix``, without unfinished results."""
-        entries = self._storage.names(self.root)
-        return [name for name in entries if name.startswith(prefix) and self.has(name)]
+        entries = [name for name in self._storage.names(self.root) if name.startswith(prefix)]
+        return entries if self._storage.renames_atomically() else list(filter(self.has, entries))
 
     def read(self, *names: str) -> DataFrame:
         """Read one finished table, or several with the same columns as one."""
