@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from wardlens.learning.trees import LEAF, best_bins, descend
+from wardlens.learning.trees import CACHED_CELLS, LEAF, best_bins
 
 UNIT = 2.0**-30
 LEAF_PENALTY = 1.0
@@ -27,9 +27,11 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
 
 def leaves(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The deepest node so far that each binned row reaches."""
-    at = np.zeros((1, len(bins)), np.int64)
-    descend(tree, bins, at)
-    return at[0]
+    feature, step, cut = tree["feature"].astype(int), tree["step"].astype(int), tree["threshold"]
+    at, first_cells = np.zeros(len(bins), int), np.arange(len(bins)) * bins.shape[1]
+    while (steps := step.take(at)).any():
+        at += steps + (bins.take(first_cells + feature.take(at)) > cut.take(at))
+    return at
 
 
 def with_trees(margins: np.ndarray, trees: Sequence[np.ndarray], bins: np.ndarray) -> np.ndarray:
@@ -53,15 +55,19 @@ def histograms(
     chance = probabilities(margins[rows])
     curvature = np.maximum(np.rint(chance * (1 - chance) / UNIT), 1)
     amounts = (np.rint((labels[rows] - chance) / UNIT) + 1j * curvature) * UNIT
-    cells = (slot[rows, None] * n_features + np.arange(n_features)) * n_bins + bins[rows]
-    return merged([(cells.ravel(), amounts.repeat(n_features))])
+    sums = np.zeros(len(asked) * n_features * n_bins, complex)
+    together = max(CACHED_CELLS // n_features, 1)
+    for first in range(0, len(rows), together):
+        some = rows[first : first + together]
+        cells = bins[some] + np.arange(n_features) * n_bins
+        cells += slot[some, None] * (n_features * n_bins)
+        np.add.at(sums, cells.ravel(), amounts[first : first + together].repeat(n_features))
+    return _sparse(sums)
 
 
 def merged(parts: Sequence[Histograms]) -> Histograms:
     """The sum of some histograms."""
-    sums = _dense(parts, max(cells.max(initial=0) for cells, _ in parts) + 1)
-    filled = np.flatnonzero(sums.imag > 0)
-    return filled.astype(np.int32), sums[filled]
+    return _sparse(_dense(parts, max(cells.max(initial=0) for cells, _ in parts) + 1))
 
 
 class GrowingTree:
@@ -122,5 +128,10 @@ class GrowingTree:
 def _dense(parts: Sequence[Histograms], n_cells: int) -> np.ndarray:
     sums = np.zeros(n_cells, complex)
     for cells, amounts in parts:
-        np.add.at(sums, cells, amounts)
+        sums[cells.astype(int)] += amounts
     return sums
+
+
+def _sparse(sums: np.ndarray) -> Histograms:
+    filled = np.flatnonzero(sums.imag > 0)
+    return filled.astype(np.int32), sums[filled]
