@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, plan_of, table
+from wardlens.llm import digest_index
 from wardlens.llm.digest_index import DigestIndex
+from wardlens.runtime import checkpoint
 
 
 def documents(spark, texts: dict[int, str]):
@@ -35,6 +37,25 @@ def test_a_reopened_index_remembers_earlier_batches(spark, tmp_path):
     assert plan.count("Exchange") == 1
 
 
+def test_a_small_batch_scans_a_large_index_once_and_never_sorts_it(spark, monkeypatch):
+    plans, unseen = [], DigestIndex.unseen
+
+    def recorded(df):
+        plans.append(plan_of(df))
+        return df
+
+    with DigestIndex(spark, buckets=2) as index:
+        index.add(documents(spark, {n: f"text {n}" for n in range(100)}), "monday")
+        monkeypatch.setattr(digest_index, "checkpoint", lambda df: checkpoint(recorded(df)))
+        monkeypatch.setattr(DigestIndex, "unseen", lambda *given: recorded(unseen(*given)))
+        later = documents(spark, {200: "new", 201: "Text 7", 202: "other", 203: "NEW"})
+        verdicts = sorted(row[:2] for row in recorded(index.add(later, "tuesday", 2)).collect())
+        assert verdicts == [(200, 203), (201, 7), (202, 202), (203, 203)]
+        assert index.entries().count() == 102
+    (whole,) = (plan for plan in plans if index.table in plan and ", EqualTo(batch" not in plan)
+    assert "Bucketed: true" in whole and "Sort" not in whole
+
+
 def test_a_batch_name_is_refused_for_rows_of_which_others_would_stay(spark):
     with DigestIndex(spark, buckets=2) as index:
         index.add(documents(spark, {1: "a"}), "monday")

@@ -2,12 +2,14 @@
 
 The index is a Parquet table, bucketed and sorted by digest. New digests are brought into the same
 buckets, anti-joined with it by sort-merge and appended, so the index is never shuffled or
-rewritten, however large it grows.
+rewritten, however large it grows. For a batch that is far smaller than the index, one scan first
+picks the entries that the batch can meet, and only those are sorted and merged.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from wardlens.runtime import checkpoint
 from wardlens.sources.workspace import Workspace
 
 BUCKETS_PREFIX = "buckets-"
+# A batch is small if the index has more than this many entries for each of its rows.
+SMALL_BATCH_FACTOR = 8
 
 
 class DigestIndex:
@@ -56,10 +60,11 @@ class DigestIndex:
         """The index as it is now."""
         return self.spark.table(self.table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose distinct ``digest`` the index lacks, one partition per bucket."""
+    def unseen(self, digests: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+        """The rows whose distinct ``digest`` the index or its given part lacks, by bucket."""
+        entries = self.entries() if entries is None else entries
         aligned = digests.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", "left_anti")
+        return aligned.join(entries.hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame, batch: str, waves: int = 1) -> DataFrame:
         """Enter a batch of ``(doc_id, text)`` rows and tell for each row whether it stays.
@@ -87,16 +92,17 @@ class DigestIndex:
             )
         )
         self._check_resumable(rows, batch)
+        entries = self._entries_for(rows, batch)
         for wave in _falling_ranges(rows, waves):
             # Spark would otherwise move the anti join before the grouping, where a digest is hot.
-            candidates = checkpoint(_keepers(wave))
-            self.unseen(candidates).withColumn("batch", F.lit(batch)).write.insertInto(self.table)
+            new = self.unseen(checkpoint(_keepers(wave)), entries())
+            new.withColumn("batch", F.lit(batch)).write.insertInto(self.table)
 
         grouped = with_group_totals(
             rows,
             ["digest"],
             "serial",
-            lookup=self.entries().hint("merge"),
+            lookup=entries().hint("merge"),
             group_size=(F.sum, F.lit(1)),
             last=(F.max, F.struct("doc_id", "row_key", "serial")),
         )
@@ -120,6 +126,18 @@ class DigestIndex:
         with DigestIndex(self.spark, folder, buckets or self.buckets) as copy:
             copy.unseen(self.entries()).write.insertInto(copy.table)
 
+    def _entries_for(self, rows: DataFrame, batch: str) -> Callable[[], DataFrame]:
+        """Gives the entries that a batch can meet, including what it has appended by then.
+
+        Its own entries lie in files of their own, so Parquet's statistics skip all others.
+        """
+        if self.entries().count() <= SMALL_BATCH_FACTOR * rows.count():
+            return self.entries
+        own = F.col("batch") == batch
+        digests = rows.select("digest").distinct().repartition(self.buckets, "digest")
+        met = checkpoint(self.entries().where(~own).join(digests.hint("shuffle_hash"), "digest"))
+        return lambda: met.union(self.entries().where(own))
+
     def _check_resumable(self, rows: DataFrame, batch: str) -> None:
         entered = self.entries().where(F.col("batch") == batch).drop("batch")
         if not entered.isEmpty() and not entered.subtract(_keepers(rows)).isEmpty():
