@@ -35,6 +35,31 @@ def samples(spark, data):
     return samples_from(spark, *data)
 
 
+@pytest.fixture(scope="module")
+def altered(data) -> np.ndarray:
+    return data[2][:, 0] & (np.arange(N_ROWS) % 2 == 0)
+
+
+@pytest.fixture(scope="module")
+def standard_scores(spark, samples, data, altered) -> dict:
+    """Every standard learner's scores, as given and with the altered rows disguised.
+
+    They are trained side by side, because a hundred boosted trees mostly wait for Spark.
+    """
+    x, labels, held_out = data
+    disguised = samples_from(spark, x + 9 * altered[:, None], labels ^ altered, held_out)
+
+    def scores(learner, rows):
+        return scores_of(learner.score(rows, [rows.fit(split=split) for split in (0, 1)]))
+
+    jobs = {
+        (name, version): partial(scores, learner, rows)
+        for name, learner in sorted({**CLASSIFIERS, "logistic": Logistic()}.items())
+        for version, rows in {"given": samples, "disguised": disguised}.items()
+    }
+    return dict(zip(jobs, concurrently(spark, jobs.values())))
+
+
 def logistic_optimum(x, labels) -> np.ndarray:
     """Plain gradient descent on summed loss plus half the squared weights."""
     design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
@@ -129,9 +154,9 @@ def test_boosting_by_histograms_equals_trying_every_cut(spark, data):
         assert scores[trains] == pytest.approx(expected[trains])
 
 
-def test_a_hundred_boosted_trees_find_the_ring_in_unseen_rows(samples, data):
-    fits = [samples.fit(split=split) for split in (0, 1)]
-    scored = scores_of(BoostedTrees().score(samples, fits)).query("fit == 1")
+def test_a_hundred_boosted_trees_find_the_ring_in_unseen_rows(standard_scores, data):
+    assert CLASSIFIERS["boosted"] == BoostedTrees()
+    scored = standard_scores["boosted", "given"].query("fit == 1")
     assert scored.id.tolist() == np.flatnonzero(data[2][:, 1]).tolist()
     # Without bins, boosted_probabilities reaches 0.9523 here, but needs a minute for it.
     assert pairwise_auc(scored.label, scored.score) > 0.95
@@ -203,19 +228,11 @@ def test_every_learner_copes_with_one_class_and_with_no_training_rows(spark):
         assert (scored.score > learner.threshold).tolist() == [True, False, False, False], learner
 
 
-def test_no_learner_learns_from_held_out_rows(spark, samples, data):
-    x, labels, held_out = data
-    altered = held_out[:, 0] & (np.arange(N_ROWS) % 2 == 0)
-    disguised = samples_from(spark, x + 9 * altered[:, None], labels ^ altered, held_out)
-    learners = {**CLASSIFIERS, "logistic": Logistic()}
-
-    def untouched_scores(learner, rows) -> np.ndarray:
-        scored = scores_of(learner.score(rows, [rows.fit()]))
+def test_no_learner_learns_from_held_out_rows(standard_scores, altered):
+    def untouched_scores(*key: str) -> np.ndarray:
+        scored = standard_scores[key].query("fit == 0")
         return scored.score[~altered[scored.id]].to_numpy()
 
-    before, after = (
-        concurrently(spark, [partial(untouched_scores, each, rows) for each in learners.values()])
-        for rows in (samples, disguised)
-    )
-    for name, first, second in zip(learners, before, after):
+    for name in (*CLASSIFIERS, "logistic"):
+        first, second = untouched_scores(name, "given"), untouched_scores(name, "disguised")
         assert first == pytest.approx(second, abs=1e-7), name

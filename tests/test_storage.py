@@ -43,6 +43,8 @@ def test_a_folder_is_not_resumed_with_other_input(spark, odd_dir, small_dir, tmp
     workspace = Workspace(spark, tmp_path).tied_to(odd_dir).tied_to(odd_dir)
     with pytest.raises(ValueError, match="other input"):
         workspace.tied_to(small_dir)
+    with pytest.raises(ValueError, match="other settings"):
+        workspace.tied_to_settings(5, None).tied_to_settings(5, None).tied_to_settings(5, 100)
 
 
 def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch):

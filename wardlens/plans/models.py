@@ -117,7 +117,7 @@ def score_new_visits(
     and scores with the model as it is read back.
     """
     workspace = Workspace.open(spark, "score_new_visits", output_dir)
-    workspace.tied_to(data_dir, ["visit_windows", "window_feed"])
+    workspace.tied_to(data_dir, ["visit_windows", "window_feed"]).tied_to_settings(training_rows)
 
     def training() -> Samples:
         return samples_of(cohort_sets(spark, data_dir))

@@ -69,6 +69,7 @@ def early_warning_backtest(
     split, their ``metrics``.
     """
     workspace = Workspace.open(spark, "early_warning_backtest", output_dir).tied_to(data_dir)
+    workspace.tied_to_settings(seed, training_rows)
     forest = replace(DEFAULT_FOREST, training_rows=training_rows)
     scores = workspace.table("scores", lambda: backtest(read_sheet(spark, data_dir), forest, seed))
 

@@ -21,7 +21,7 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.csv(path, header=True, mode="FAILFAST")
     if len(text.inputFiles()) != 1:
-        raise ValueError("The order of rows is only defined within one file")
+        raise ValueError("This reads one file; load_sheets_by_header reads any number")
     headers = {_plain(header): quoted(header) for header in text.columns}
     if absent := [name for name in SHEET_COLUMNS if name not in headers]:
         raise ValueError(f"The sheet lacks the columns {', '.join(absent)}")

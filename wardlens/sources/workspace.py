@@ -17,8 +17,6 @@ from wardlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-INPUT_MARKER = "_input-"
-
 
 class Workspace:
     """A folder of named results on any Hadoop file system. Nothing is overwritten or deleted.
@@ -47,11 +45,11 @@ class Workspace:
 
     def tied_to_paths(self, inputs: Mapping[str, str]) -> Workspace:
         """The same for named files or folders that are not tables of a data folder."""
-        marker = INPUT_MARKER + fingerprint(self.spark, inputs)
-        if any(name != marker for name in self.names(INPUT_MARKER)):
-            raise ValueError(f"{self.root} holds results of other input; choose a new folder")
-        self._storage.make_folder(self.path(marker))
-        return self
+        return self._tied("input", fingerprint(self.spark, inputs))
+
+    def tied_to_settings(self, *settings: object) -> Workspace:
+        """The same for plain values that the results depend on."""
+        return self._tied("settings", _digest(settings))
 
     def path(self, name: str) -> str:
         """The place of an entry."""
@@ -124,6 +122,13 @@ class Workspace:
         """The list that :meth:`store_list` stored."""
         return tuple(entry for _, entry in sorted(self.read(name).collect()))
 
+    def _tied(self, kind: str, digest: str) -> Workspace:
+        marker = f"_{kind}-{digest}"
+        if any(name != marker for name in self.names(f"_{kind}-")):
+            raise ValueError(f"{self.root} holds results of other {kind}; choose a new folder")
+        self._storage.make_folder(self.path(marker))
+        return self
+
     def _versioned(self, name: str) -> VersionedTable | None:
         is_versioned = self._storage.exists(self.path(f"{name}/{WRITES}"))
         return VersionedTable(self.spark, self.path(name)) if is_versioned else None
@@ -147,4 +152,8 @@ def fingerprint(spark: SparkSession, inputs: Mapping[str, str]) -> str:
     for name, location in inputs.items():
         storage = Storage(spark, location)
         facts.append((name, storage.size(str(location)), storage.modified(str(location))))
+    return _digest(facts)
+
+
+def _digest(facts: object) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
