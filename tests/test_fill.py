@@ -25,7 +25,9 @@ from wardlens.operators.fill import (
     fill_within_groups,
 )
 from wardlens.operators.reshape import pack_measures
+from wardlens.plans.cleaning_sql import FILL_ACROSS_VISITS
 from wardlens.plans.cohorts_sql import FIRST_WINDOW_COHORT
+from wardlens.schema import VISIT
 from wardlens.sources.tables import read_sheet
 
 COLUMNS = ["text", "number", "first", "second"]
@@ -157,3 +159,10 @@ def test_the_cohort_check_finds_gaps_and_early_visits(spark, tmp_path):
 def test_long_and_short_visits_reach_the_same_cohort(spark, odd_dir):
     cohort = cohort_of_packed(pack_measures(read_sheet(spark, odd_dir)), long_visit_rows=50)
     assert_same_table(cohort, run_sql(FIRST_WINDOW_COHORT, odd_dir))
+
+
+def test_a_hot_visit_whose_outline_is_long_too_is_carried_through_blocks(spark, odd_dir):
+    sheet = pack_measures(read_sheet(spark, odd_dir), keep_nan=True)
+    sizes = {"long_group_rows": 50, "block_bits": 6}
+    filled = fill_back_then_down(sheet, ["measures"], VISIT, "row_no", **sizes)
+    assert_same_table(filled, run_sql(FILL_ACROSS_VISITS, odd_dir))

@@ -139,7 +139,7 @@ def fill_back_then_down(
     order: str,
     *,
     then: Callable[[pa.Table], pa.Table] = lambda rows: rows,
-    long_group_rows: int = SMALLEST_BUNDLE_ROWS,
+    long_group_rows: int = LONG_GROUP_ROWS,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Fill gaps from the group's nearest later row, then from the table's nearest earlier row.
@@ -149,7 +149,7 @@ def fill_back_then_down(
     also has rows in other blocks. Only the outlines go through both fills, and with them every
     block can finish in place. They are few as long as most groups' rows lie close together.
 
-    ``then`` may drop or shorten filled rows before they leave their task.
+    ``key`` must not be null. ``then`` may drop or shorten filled rows before they leave their task.
     """
     down, schema = _Fill(tuple(columns), (), order, (Donor.EARLIER,)), df.schema.toNullable()
     (n_rows, shift), *report_levels = _levels(df, down, long_group_rows, block_bits)
@@ -177,9 +177,8 @@ def fill_back_then_down(
     ends, blocks = checkpoint(_piece_ends(df, key, order, block)), _bundles(df, [block], n_rows)
     ends_by_block = _bundles(ends.select(order), [block], n_rows)
     outlines = blocks.cogroup(ends_by_block).applyInArrow(outline, schema)
-    outlines = fill_within_groups(
-        outlines, columns, key, order, [Donor.LATER], ordered_like=ends, block_bits=block_bits
-    )
+    sizes = {"ordered_like": ends, "long_group_rows": long_group_rows, "block_bits": block_bits}
+    outlines = fill_within_groups(outlines, columns, key, order, [Donor.LATER], **sizes)
     outline_blocks = _bundles(outlines, [block], n_rows)
     edges = _edges(outline_blocks, schema, down, shift, report_levels or [_Level(0, block_bits)])
     news = outlines.withColumn("_of", block).unionByName(
