@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -34,6 +35,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Over TCP, every Python task waits for delayed acknowledgements, which short tasks feel most.
+SOCKET_FILES = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _folder_lock = threading.Lock()
 
@@ -45,6 +48,9 @@ def build_session(
     builder = SparkSession.builder.appName("wardlens")
     if master:
         builder = builder.master(master)
+    # A cluster's temporary folders may have longer paths than a socket can have.
+    if master and master.startswith("local") and os.name == "posix":
+        builder = builder.config(map=SOCKET_FILES)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
