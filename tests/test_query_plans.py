@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wardlens.operators.ranking import running_totals
 from wardlens.plans import cleaning, cohorts, features, profiling, run_logs
 
 
@@ -69,6 +70,15 @@ def test_the_carried_fill_shuffles_the_wide_rows_once(spark, medium_dir):
     assert max(outlines) < n_rows / 10
 
 
+def test_running_totals_shuffle_their_rows_once(spark, monkeypatch):
+    monkeypatch.setattr("wardlens.operators.ranking.checkpoint", lambda df: df)
+    rows = spark.range(20_000).selectExpr("least(id % 9, 3) AS key", "id", "id % 7 AS n")
+    totals = running_totals(rows, ["key"], ["id"], ["n"])
+    assert len(totals.collect()) == 20_000
+    *subtotals, whole = sorted(shuffled_rows(totals._jdf.queryExecution().executedPlan(), "key"))
+    assert 20_000 < whole < 20_020 and sum(subtotals) < 1000
+
+
 def test_gap_questions_reduce_to_masks_before_any_shuffle(final_plan):
     plan = final_plan(profiling.outcome_balance)
     assert len(scanned_columns(plan)) == 1

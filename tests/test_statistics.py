@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.normal import normal_quantile, normal_survival
 from wardlens.operators import correlation, distributions, normality
-from wardlens.operators.ranking import running_totals
+from wardlens.operators.ranking import even_ranges, running_totals
 from wardlens.operators.sketches import distinct_estimates, quartile_estimates
 from wardlens.plans import charts, profiling
 from wardlens.runtime import small_table
@@ -48,6 +48,30 @@ def test_running_totals_continue_across_ranges_and_keep_a_null_group(spark, unco
     assert (got["n_total"] == groups.transform("sum")).all()
 
 
+def test_a_hot_group_is_cut_into_even_ranges_in_its_order(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id")
+    n_ranges, range_no = even_ranges(rows, ["key", "id"])
+    ranges = rows.withColumn("no", range_no).toPandas().sort_values(["key", "id"])["no"]
+    assert ranges.is_monotonic_increasing and set(ranges) == set(range(n_ranges)) and n_ranges == 8
+    assert ranges.value_counts().max() < 1.4 * 40_000 / n_ranges
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "double(element_at(array('NaN', '-Infinity', 'Infinity', '0', NULL), int(id % 5) + 1))",
+        "timestamp_micros(hash(id) % 5000)",
+        "struct(nullif(id % 3, 0) AS a, string(unhex(md5(string(id)))) AS b, unhex(hex(id)) AS c)",
+    ],
+    ids=["special numbers", "microseconds", "nested and invalid text"],
+)
+def test_running_totals_follow_any_order_that_spark_sorts_by(spark, value):
+    rows = spark.range(2500).selectExpr(f"{value} AS value", "id", "nullif(id % 7, 3) AS n")
+    plain = "zeroifnull(sum(n) OVER (ORDER BY value, id)) - zeroifnull(n) AS expected"
+    got = running_totals(rows.selectExpr("*", plain), [], ["value", "id"], ["n"])
+    assert got.where("n_before = expected").count() == got.count() == 2500
+
+
 def test_description_of_spread_constant_and_single_values(spark, uncoalesced):
     spread = np.random.default_rng(1).normal(1e9, 1, 2001).round(2)
     groups = {"spread": spread, "constant": [0.1] * 7, "single": [3]}

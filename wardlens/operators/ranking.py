@@ -6,9 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlens.runtime import checkpoint
 
+# Ranges then differ in size by about a tenth.
+SAMPLES_PER_RANGE = 100
+FEWEST_RANGE_ROWS = 250
+
 
 def first_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[str | Column], n: int = 1
@@ -27,39 +32,77 @@ def random_rows(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     return df.orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)
 
 
+def even_ranges(stored: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """Cut a stored table by its unique ``keys``: the number of ranges, and a row's range from 0.
+
+    There are at most as many ranges as shuffle partitions. Unlike in ``repartitionByRange``, the
+    bounds are constants of the plan, so every reading of the table agrees on them without a
+    shuffle. They come from a sample of fixed size per range, which affects only the balance: a
+    binary search never gives a higher key a lower range, whatever bounds it meets.
+    """
+    n_rows, key = stored.count(), F.struct(*keys)
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(partitions, n_rows // FEWEST_RANGE_ROWS)
+    if n_ranges <= 1:
+        return 1, F.lit(0)
+
+    draw = F.pmod(F.xxhash64(F.lit("range bounds"), key), F.lit(n_rows))
+    drawn = stored.where(draw < n_ranges * SAMPLES_PER_RANGE).select(key.alias("key"))
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(n_ranges - 1)),
+        lambda number: F.get("sample", (F.size("sample") / n_ranges * number).cast("int")),
+    )
+    sample = drawn.agg(F.sort_array(F.collect_list("key")).alias("sample"))
+    (listed,) = sample.select(F.to_json(evenly_spaced)).first()
+    bounds = F.from_json(F.lit(listed), ArrayType(drawn.schema["key"].dataType))
+    steps = F.lit([1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return n_ranges, F.aggregate(steps, F.lit(0), advance)
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
-    ``order`` must be unique within a group. The rows are cut into evenly sized ranges, however
-    skewed the groups are; a window runs inside each range and the subtotals of the ranges before
-    it are added. The ranges are checkpointed because their sampled bounds must not change
-    between the two readings.
+    ``order`` must be unique within a group. The rows are computed once and shuffled once, into
+    evenly sized ranges, however skewed the groups are. Their subtotals per group and range are
+    taken before that. From these, each such piece gets an opening row with the sums of the pieces
+    before it, and a window inside the range carries on from there.
     """
-    sliced = checkpoint(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_piece", F.struct(*by, "_slice"))
-
-    group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
-    earlier_pieces = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    stored, piece = checkpoint(df), ["_range", *by]
+    n_ranges, range_no = even_ranges(stored, [*by, *order])
+    rows = stored.withColumn("_range", range_no)
+
+    group, earlier = Window.partitionBy(*by), (Window.unboundedPreceding, -1)
+    earlier_pieces = group.orderBy("_range").rowsBetween(*earlier)
+    in_piece = Window.partitionBy(*by, "_range").orderBy(F.desc("_opens"), *order)
+    earlier_rows = in_piece.rowsBetween(*earlier)
 
     def total(name: str, window: Window) -> Column:
         return F.coalesce(F.sum(name).over(window), F.lit(0))
 
-    offsets = (
-        sliced.groupBy("_piece")
+    def carried(name: str) -> Column:
+        return F.first(name).over(earlier_rows)
+
+    openings = (
+        rows.groupBy(*piece)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            "_piece",
+            *piece,
+            F.lit(True).alias("_opens"),
             *(total(name, earlier_pieces).alias(f"{name}_before") for name in amounts),
             *(total(name, group).alias(f"{name}_total") for name in amounts),
         )
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + total(name, earlier_rows) for name in amounts
-    }
-    return sliced.join(offsets, "_piece").withColumns(before).drop("_piece", "_slice")
+    before = {f"{n}_before": carried(f"{n}_before") + total(n, earlier_rows) for n in amounts}
+    return (
+        rows.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(n_ranges, "_range")
+        .withColumns(before | {f"{name}_total": carried(f"{name}_total") for name in amounts})
+        .where(F.isnull("_opens"))
+        .drop("_range", "_opens")
+    )
