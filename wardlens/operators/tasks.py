@@ -75,6 +75,15 @@ def reduce_batches(
     A summary is made of plain values and arrays, and its size must not grow with the rows. No task
     receives more than ``FAN_IN`` of them. A table without rows gives ``None``.
     """
+    return reduce_partitions(df, lambda batches: map(summarise, batches), merge)
+
+
+def reduce_partitions(
+    df: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[State]],
+    merge: Callable[[State, State], State],
+) -> State | None:
+    """The same for a function that turns a partition's batches into any number of summaries."""
 
     def message(part: int, states: Iterator[State]) -> Iterator[pa.RecordBatch]:
         if (first := next(states, None)) is not None:
@@ -82,7 +91,7 @@ def reduce_batches(
             yield pa.record_batch({"part": [part], "state": [state]})
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return message(TaskContext.get().partitionId(), map(summarise, filter(len, batches)))
+        return message(TaskContext.get().partitionId(), summarise(filter(len, batches)))
 
     def of_neighbours(parts: pa.Table) -> pa.Table:
         states = map(pickle.loads, parts.sort_by("part")["state"].to_pylist())
