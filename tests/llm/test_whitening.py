@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
 from wardlens.llm.jobs import whitened_embeddings
-from wardlens.llm.spectra import combine, rank_one_update, spectrum_of
-from wardlens.llm.whitening import Whitener, fit_whitener
+from wardlens.llm.spectra import combine, extend, rank_one_update, spectrum_of
+from wardlens.llm.whitening import Whitener, exact_deviation, fit_whitener
 from wardlens.sources.workspace import Workspace
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -43,6 +43,35 @@ def test_combined_spectra_equal_that_of_all_rows_far_from_the_origin(n_parts):
     assert vectors * values @ vectors.T / 90 == pytest.approx(np.cov(rows.T, bias=True), abs=1e-8)
 
 
+def test_a_spectrum_that_is_extended_row_by_row_or_in_blocks_follows_a_drifting_mean():
+    rows = np.random.default_rng(2).normal(size=(120, 6)).cumsum(axis=0) + 1e6
+    for n_blocks in (4, 120):
+        first, *others = np.array_split(rows, n_blocks)
+        n_rows, mean, values, vectors = reduce(extend, others, spectrum_of(first))
+        assert n_rows == 120 and mean == pytest.approx(rows.mean(axis=0), abs=1e-8)
+        covariance = vectors * values @ vectors.T / n_rows
+        assert covariance == pytest.approx(np.cov(rows.T, bias=True), abs=1e-7)
+
+
+def test_a_partition_of_many_blocks_gives_the_whole_spectrum(spark, monkeypatch):
+    monkeypatch.setattr("wardlens.llm.whitening.BLOCK_BYTES", 30_000)
+    vectors = np.random.default_rng(3).normal(size=(1000, 20)).cumsum(axis=0)
+    rows = table(spark, enumerate(vectors.tolist()), EMBEDDINGS).coalesce(1)
+    variances = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))
+    expected = variances[:-3:-1] / variances.sum()
+    assert fit_whitener(rows, n_components=2).explained() == pytest.approx(expected, rel=1e-11)
+
+
+@pytest.mark.parametrize(("n", "sums"), [(1, [0, 0]), (4, [2**62, -7]), (10**10, [5, 10**10])])
+def test_a_deviation_is_exact_up_to_the_last_that_fits_and_null_beyond(spark, n, sums):
+    root = 3_037_000_499
+    vectors = [[root, 76_996], [root, 76_997], [2**32, 0], [0, 1], [2**60 + 1, 3], [-(2**63), 0]]
+    rows = table(spark, enumerate([*vectors, None, [], [1]]), "id long, x array<long>")
+    found = dict(rows.select("id", exact_deviation(F.col("x"), n, sums)).collect())
+    exact = [sum((n * entry - total) ** 2 for entry, total in zip(x, sums)) for x in vectors]
+    assert found == dict(enumerate([*(e if e < 2**63 else None for e in exact), None, None, None]))
+
+
 def test_a_whitener_fits_the_usable_rows_and_is_the_same_once_stored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wardlens.operators.tasks.FAN_IN", 2)
     rng = np.random.default_rng(1)

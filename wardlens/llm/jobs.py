@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.functions.expressions import literal, lookup
+from wardlens.functions.expressions import lookup
 from wardlens.llm.alignment import Aligner
 from wardlens.llm.bpe import encode_documents
 from wardlens.llm.chat import DEFAULT_TEMPLATE, format_conversations, text_under_loss
@@ -26,7 +26,7 @@ from wardlens.llm.token_counts import count_tokens, longest_prefix_within
 from wardlens.llm.token_pairs import TokenizerFiles
 from wardlens.llm.url_lists import judge_captures
 from wardlens.llm.vocabulary import Vocabulary
-from wardlens.llm.whitening import fit_whitener, is_finite
+from wardlens.llm.whitening import exact_deviation, fit_whitener, is_finite
 from wardlens.runtime import checkpoint
 from wardlens.sources.tables import table_path
 from wardlens.sources.workspace import Workspace
@@ -268,12 +268,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int =
     entries = distinct.where(whitener.accepts(x)).select(F.posexplode("x"))
     sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
     n, place = F.lit(whitener.n_rows).cast("long"), F.col("place")
-    offsets = F.zip_with(
-        x, literal(sums, "array<long>"), lambda own, s: F.try_subtract(F.try_multiply(n, own), s)
-    )
-    deviation = F.aggregate(
-        offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
-    )
+    deviation = exact_deviation(x, whitener.n_rows, sums)
     return (
         rows.select("vec_id", deviation.alias("deviation"), whitener.whiten(x).alias("coordinates"))
         .select("vec_id", "deviation", F.posexplode_outer("coordinates").alias("place", "whitened"))

@@ -17,30 +17,25 @@ Spectrum = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 def spectrum_of(rows: np.ndarray) -> Spectrum:
-    """The spectrum of one or more rows.
+    """The spectrum of one or more rows."""
+    width = rows.shape[1]
+    return extend((0, np.zeros(width), np.zeros(width), np.eye(width)), rows)
+
+
+def extend(spectrum: Spectrum, rows: np.ndarray) -> Spectrum:
+    """The spectrum after one or more further rows.
 
     The centred rows are first rotated into at most as many as they have dimensions. That leaves
     their scatter as it is and bounds the number of updates.
     """
-    mean, width = rows.mean(axis=0), rows.shape[1]
-    values, vectors = np.zeros(width), np.eye(width)
-    for row in np.linalg.qr(rows - mean, mode="r"):
-        values, vectors = rank_one_update(values, vectors, row)
-    return len(rows), mean, values, vectors
+    mean = rows.mean(axis=0)
+    return _updated(spectrum, len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
 
 
 def combine(first: Spectrum, second: Spectrum) -> Spectrum:
-    """The spectrum of both sets of rows.
-
-    Each eigenpair of the second is one update of the first, and so is the step between the means.
-    """
-    n_first, mean, values, vectors = first
-    n_second, other_mean, other_values, other_vectors = second
-    n_rows, step = n_first + n_second, other_mean - mean
-    between_means = step * np.sqrt(n_first * n_second / n_rows)
-    for vector in (*(other_vectors * np.sqrt(other_values)).T[::-1], between_means):
-        values, vectors = rank_one_update(values, vectors, vector)
-    return n_rows, mean + step * (n_second / n_rows), values, vectors
+    """The spectrum of both sets of rows. Each eigenpair of the second updates the first."""
+    n_rows, mean, values, vectors = second
+    return _updated(first, n_rows, mean, (vectors * np.sqrt(values)).T[::-1])
 
 
 def rank_one_update(
@@ -66,6 +61,15 @@ def rank_one_update(
     return values[order], vectors[:, order]
 
 
+def _updated(spectrum: Spectrum, n_new: int, new_mean: np.ndarray, spread: np.ndarray) -> Spectrum:
+    """Add rows whose scatter is that of ``spread``. The step between the means is an update too."""
+    n_old, mean, values, vectors = spectrum
+    n_rows, step = n_old + n_new, new_mean - mean
+    for vector in (*spread, step * np.sqrt(n_old * n_new / n_rows)):
+        values, vectors = rank_one_update(values, vectors, vector)
+    return n_rows, mean + step * (n_new / n_rows), values, vectors
+
+
 def _solve_secular(poles: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenpairs of ``diag(poles) + z z'``, for distinct rising poles and no zero in ``z``.
 

@@ -8,8 +8,9 @@ step on that small matrix removes the rounding errors that the updates have gath
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from wardlens.functions.arrow import to_matrix, to_vector
 from wardlens.functions.expressions import quoted
 from wardlens.llm.batches import offsets_of
-from wardlens.llm.spectra import EPSILON, combine, spectrum_of
-from wardlens.operators.tasks import reduce_batches
+from wardlens.llm.spectra import EPSILON, Spectrum, combine, extend, spectrum_of
+from wardlens.operators.tasks import gathered, reduce_batches, reduce_partitions
 from wardlens.runtime import small_table
 from wardlens.sources.workspace import Workspace
 
 # The refinement also sees this many eigenvectors after the wanted ones, which may nearly tie.
 SPARE_COMPONENTS = 8
+# A partition's spectrum takes in about this much of its rows at a time.
+BLOCK_BYTES = 16 << 20
 STORED = (
     "n_rows long, mean array<double>, variances array<double>, components array<double>, "
     "total_variance double"
@@ -106,9 +109,9 @@ def fit_whitener(
     no or only equal vectors gives none at all. Components of equal variance are some orthonormal
     basis of their space. Each one's largest entry is positive.
 
-    The table is read three times and never shuffled. A task holds one batch of rows and a few
-    square matrices of the vectors' length. A batch costs up to two updates per dimension, each a
-    product of such matrices, so wide vectors want large Arrow batches.
+    The table is read three times and never shuffled. A task holds one block of rows, 16 MB or one
+    Arrow batch, and a few square matrices of the vectors' length. A block costs one update per
+    dimension, each a product of such matrices, so wide vectors want large Arrow batches.
     """
     if n_components is not None and n_components < 1:
         raise ValueError("At least one component must be allowed")
@@ -119,8 +122,7 @@ def fit_whitener(
         return Whitener(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0.0)
 
     rows = _usable(df, column, commonest.length)
-    spectrum = reduce_batches(rows, lambda batch: spectrum_of(to_matrix(batch[0])), combine)
-    n_rows, mean, values, vectors = spectrum
+    n_rows, mean, values, vectors = reduce_partitions(rows, _partition_spectrum, combine)
     wanted = min(n_components or len(mean), n_rows - 1)
     basis = vectors[:, ::-1][:, : wanted + SPARE_COMPONENTS]
     variances, rotation = np.linalg.eigh(_covariance(rows, lambda block: (block - mean) @ basis))
@@ -139,6 +141,34 @@ def is_finite(vector: Column) -> Column:
     return F.arrays_overlap(vector.cast("array<double>"), others).eqNullSafe(False)
 
 
+def exact_deviation(vector: Column, n_rows: int, sums: Sequence[int | None]) -> Column:
+    """The sum of ``(n_rows * entry - sum) ** 2`` over the entries of a vector of integers.
+
+    It is null for a null vector or one of another length, and if it or a sum exceeds 64 bits.
+    """
+    if None in sums:
+        return F.lit(None).cast("long")
+    totals = np.array(sums, np.int64)
+
+    def deviation(vectors: pa.Array) -> pa.Array:
+        given = to_vector(vectors.is_valid())
+        x = np.zeros((len(vectors), len(totals)), np.int64)
+        x[given] = to_vector(vectors.flatten()).reshape(given.sum(), len(totals))
+        # Integers wrap around, and so are right whenever the result fits. Floats tell if it does.
+        wrapped = np.square(n_rows * x - totals).sum(axis=1)
+        roughly = np.square(float(n_rows) * x - totals).sum(axis=1)
+        return pa.array(wrapped, mask=~given | (wrapped < 0) | (roughly > 1.5 * 2**63))
+
+    return F.arrow_udf(deviation, "long")(F.when(F.size(vector) == len(totals), vector))
+
+
+def _partition_spectrum(batches: Iterator[pa.RecordBatch]) -> Iterator[Spectrum]:
+    runs = gathered(batches, BLOCK_BYTES, lambda batch: batch.nbytes)
+    blocks = (np.concatenate([to_matrix(batch[0]) for batch in run]) for run in runs)
+    if (first := next(blocks, None)) is not None:
+        yield reduce(extend, blocks, spectrum_of(first))
+
+
 def _is_usable(vector: Column, length: int) -> Column:
     return is_finite(vector) & (F.size(vector) == length)
 
