@@ -35,8 +35,8 @@ from wardlens.learning.gradients import (
     with_trees,
 )
 from wardlens.learning.samples import SCORED_SCHEMA, Block, Fit, Samples, Variant, blocks_of
-from wardlens.learning.trees import bin_edges
-from wardlens.operators.tasks import FAN_IN, TASK, dealt_groups, map_batches
+from wardlens.learning.trees import NODE, bin_edges
+from wardlens.operators.tasks import FAN_IN, TASK, dealt_groups, freeze_imports, map_batches
 from wardlens.runtime import checkpoint
 
 # A block has about this many rows at most, and this many rows times fits. Neither changes a score.
@@ -104,7 +104,7 @@ class BinnedBlocks:
     def __init__(self, samples: Samples, fits: Sequence[Fit], training_rows: int | None) -> None:
         self._spark = samples.rows.sparkSession
         self._n_parts = max(math.ceil(samples.n_rows / BLOCK_ROWS), 2)
-        self._recent: list[Mapping[int, np.ndarray]] = []
+        self._recent: list[Mapping[int, bytes]] = []
         self._cached: list[RDD] = []
         self._keep(_binned(samples, fits, training_rows, self._n_parts))
 
@@ -115,17 +115,23 @@ class BinnedBlocks:
 
     def histograms(self, trees: Mapping[int, GrowingTree]) -> Mapping[int, list[Histograms]]:
         """One pass: per fit, a few histograms that add up to what its tree asks for."""
-        questions = {no: (tree.nodes, tree.asked, tree.n_bins) for no, tree in trees.items()}
+        questions = {
+            fit_no: (tree.nodes.tobytes(), tree.asked.tolist(), tree.n_bins)
+            for fit_no, tree in trees.items()
+        }
         recent = self._recent
 
-        def answer(block: tuple) -> Iterator[tuple]:
-            part, by_fit = block
-            for fit_no in by_fit.keys() & questions:
-                (_, labels, bins, _), n, margins = by_fit[fit_no]
-                margins = with_trees(margins[:n], _trees_of(recent, fit_no), bins[:n])
-                yield (fit_no, part), histograms(*questions[fit_no], bins[:n], labels[:n], margins)
-
-        sums, n_parts = self.rdd.flatMap(answer), self._n_parts
+        def answer(blocks: Iterator[tuple]) -> Iterator[tuple]:
+            freeze_imports()
+            for part, by_fit in blocks:
+                for fit_no in by_fit.keys() & questions:
+                    (_, labels, bins, _), n, margins = by_fit[fit_no]
+                    margins = with_trees(margins[:n], _trees_of(recent, fit_no), bins[:n])
+                    nodes, asked, n_bins = questions[fit_no]
+                    rows = bins[:n], labels[:n], margins
+                    yield (fit_no, part), histograms(_nodes(nodes), asked, n_bins, *rows)
+
+        sums, n_parts = self.rdd.mapPartitions(answer), self._n_parts
         while n_parts > COLLECTED_PARTS:
             n_parts = math.ceil(n_parts / FAN_IN)
             together = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1]))
@@ -137,7 +143,7 @@ class BinnedBlocks:
 
     def add(self, trees: Mapping[int, np.ndarray]) -> None:
         """Add a finished tree to each fit. Trees travel with each pass until they are stored."""
-        self._recent = [*self._recent, trees]
+        self._recent = [*self._recent, {fit_no: tree.tobytes() for fit_no, tree in trees.items()}]
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         if len(self._recent) == TREES_PER_CHECKPOINT:
@@ -176,8 +182,13 @@ class BinnedBlocks:
         self._cached.append(blocks)
 
 
-def _trees_of(recent: Sequence[Mapping[int, np.ndarray]], fit_no: int) -> list[np.ndarray]:
-    return [trees[fit_no] for trees in recent if fit_no in trees]
+def _trees_of(recent: Sequence[Mapping[int, bytes]], fit_no: int) -> list[np.ndarray]:
+    return [_nodes(trees[fit_no]) for trees in recent if fit_no in trees]
+
+
+def _nodes(tree: bytes) -> np.ndarray:
+    """Trees travel as bytes, so that a task decodes only those of its own fits."""
+    return np.frombuffer(tree, NODE)
 
 
 def _cells_of(fit: Fit) -> tuple[int, int]:

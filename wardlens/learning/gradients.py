@@ -41,7 +41,7 @@ def with_trees(margins: np.ndarray, trees: Sequence[np.ndarray], bins: np.ndarra
 
 def histograms(
     tree: np.ndarray,
-    asked: np.ndarray,
+    asked: list[int],
     n_bins: int,
     bins: np.ndarray,
     labels: np.ndarray,

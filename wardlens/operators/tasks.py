@@ -7,6 +7,7 @@ that does not happen, set ``spark.wardlens.readAheadBytes`` to 0 and save the me
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -25,6 +26,8 @@ MAX_TASKS = 100_000
 READ_AHEAD_SETTING = "spark.wardlens.readAheadBytes"
 READ_AHEAD_BYTES = 256 << 20
 FAN_IN = 16
+# Some Python versions freeze a few hundred objects of their own.
+FROZEN_AT_START = 10_000
 
 
 def dealt_groups(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
@@ -120,3 +123,14 @@ def gathered(
             run, total = [], 0
     if run:
         yield run
+
+
+def freeze_imports() -> None:
+    """Exempt this worker's modules from garbage collection, once. For jobs of many short tasks.
+
+    Spark collects a reused worker's garbage after every task. Walking through NumPy, pandas and
+    Arrow takes about 40 ms, for which the next task has to wait. What the calling task holds in
+    cycles at that moment is never freed either, so call it before anything large is loaded.
+    """
+    if gc.get_freeze_count() < FROZEN_AT_START:
+        gc.freeze()
