@@ -6,6 +6,7 @@ import os
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from tests import made_up
 from wardlens.plans.publishing import publish_cohort_versions
 from wardlens.schema import MEASURES
+from wardlens.sources import manifests
 from wardlens.sources.manifests import VersionedTable
 from wardlens.sources.storage import RENAME_SETTING, Storage
 from wardlens.sources.tables import read_table
@@ -83,6 +85,37 @@ def test_of_two_writers_that_race_for_a_number_the_later_fails(spark, tmp_path,
     assert (table.versions(), table.read().count()) == ([1], 2)
 
 
+def test_a_coarse_clock_cannot_hand_a_published_version_to_a_rival(spark, tmp_path, monkeypatch):
+    table, create, waits, stamps = VersionedTable(spark, tmp_path), Storage.create, [], {}
+    # The overtaken write has the name that would win a tie.
+    names = (SimpleNamespace(hex=name) for name in "az")
+
+    def stamped_in_seconds(storage: Storage, path: str, content: bytes = b"") -> None:
+        if path.endswith("1-a"):
+            assert table.publish(lambda: spark.range(2)) == 1
+        stamps[path] = int(sum(waits))
+        create(storage, path, content)
+
+    monkeypatch.setattr(manifests, "uuid", SimpleNamespace(uuid4=lambda: next(names)))
+    monkeypatch.setattr(manifests, "time", SimpleNamespace(sleep=waits.append))
+    monkeypatch.setattr(Storage, "create", stamped_in_seconds)
+    monkeypatch.setattr(Storage, "modified", lambda _, path: stamps[path])
+    with pytest.raises(OSError, match="Another run"):
+        table.publish(lambda: spark.range(7))
+    assert (table.versions(), table.read().count()) == ([1], 2)
+
+
+def test_overlapping_runs_with_one_label_publish_one_version(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+
+    def overtaken():
+        table.publish(lambda: spark.range(2), "monday")
+        return spark.range(7)
+
+    assert table.publish(overtaken, "monday") == 1
+    assert (table.versions(), table.read().count(), len(table.abandoned())) == ([1], 2, 1)
+
+
 def test_a_workspace_needs_no_rename_either(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set(RENAME_SETTING, "false")

@@ -9,15 +9,20 @@ A write goes through three steps, and only the last one makes it visible::
 An empty file cannot be half written, so a version exists whole or not at all, even on an object
 store. Readers open the files that the manifest lists, so whatever a straggling task adds later is
 not part of the table.
+
+Of several markers for one number the oldest counts. An object store's clock may tick only once a
+second, so a writer lets it pass its own marker before it looks for rivals. Any marker that it does
+not see then is younger, and cannot take away a version that has been reported as published.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +33,8 @@ from wardlens.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 WRITES, COMMITS = "_writes", "_commits"
+# The seconds to wait between readings of the storage's clock.
+CLOCK_WAITS = (0.005, 0.02, 0.1, 0.3, 0.6, 1.0, 2.0)
 
 
 class Manifest(NamedTuple):
@@ -42,8 +49,9 @@ class Manifest(NamedTuple):
 class VersionedTable:
     """A table whose versions count from 1 and stay readable.
 
-    Its folder can be copied or moved as a whole. One job should publish at a time; of two that race
-    for a number, the one with the later marker fails.
+    Its folder can be copied or moved as a whole. Of two jobs that race for a number, one fails and
+    may publish again. Where markers are equally old, a reader may see the loser's rows for one tick
+    of the storage's clock.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -86,11 +94,11 @@ class VersionedTable:
         """Add a version and return its number.
 
         If a version has this ``label`` already, its number is returned and nothing is built, so a
-        job may run again. ``check`` sees the written rows first and raises to reject them.
+        job may run again. If another run publishes the label meanwhile, that version is returned
+        and this write is abandoned. ``check`` sees the written rows and raises to reject them.
         """
-        for version, write in self._commits().items() if label else ():
-            if self._manifest_of(write).label == label:
-                return version
+        if version := self._labelled(label, self._commits()):
+            return version
         rows = build()
         return self.publish_files(lambda path: write_checked(rows, path, check), label, rows.schema)
 
@@ -118,13 +126,34 @@ class VersionedTable:
 
     def _commit(self, write: str, manifest: Manifest) -> int:
         self._storage.create(self._manifest_path(write), json.dumps(manifest._asdict()).encode())
-        version = max(self._commits(), default=0) + 1
-        self._storage.create(f"{self.root}/{COMMITS}/{version:012d}-{write}")
+        commits = self._commits()
+        if version := self._labelled(manifest.label, commits):
+            return version
+        version = max(commits, default=0) + 1
+        marker = f"{self.root}/{COMMITS}/{version:012d}-{write}"
+        self._storage.create(marker)
+        self._wait_until_after(self._storage.modified(marker), write)
         if self._commits()[version] != write:
             raise OSError(f"Another run has published version {version} of {self.root}")
         log.info("published version %d of %s", version, self.root)
         return version
 
+    def _wait_until_after(self, moment: int, write: str) -> None:
+        """Read the storage's own clock, by the times of empty files, until it is past a moment."""
+        for reading, seconds in enumerate(CLOCK_WAITS):
+            probe = f"{self.root}/{WRITES}/{write}/_clock-{reading}"
+            self._storage.create(probe)
+            if self._storage.modified(probe) > moment:
+                return
+            time.sleep(seconds)
+        log.warning("File times stand still at %s, so jobs must publish one at a time", self.root)
+
+    def _labelled(self, label: str | None, commits: Mapping[int, str]) -> int | None:
+        for version, write in commits.items() if label else ():
+            if self._manifest_of(write).label == label:
+                return version
+        return None
+
     def _commits(self) -> dict[int, str]:
         """The write behind each version."""
         folder, markers = f"{self.root}/{COMMITS}", defaultdict(list)
