@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from wardlens.functions.expressions import quoted
+from wardlens.runtime import checkpoint
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+# An id is crowded if it has more rows than this, and is among at most this many of the largest.
+CROWD_ROWS = 16
+MAX_CROWDS = 1_000_000
+
 
 def with_group_totals(
     rows: DataFrame,
@@ -28,9 +33,7 @@ def with_group_totals(
     The columns of ``lookup``, which has one row for every group, reach the rows the same way.
     ``keys`` must not be null. ``rows`` is read twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions))
-    salted = rows.withColumn("_salt", salt.cast("int"))
+    salted = rows.withColumn("_salt", _salt(rows, spread_by))
     group = Window.partitionBy(*keys)
     figures = (
         salted.groupBy(*keys, "_salt")
@@ -47,17 +50,52 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content).alias("content")).alias("row_key")
 
 
+def split_off_crowds(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows, and those that share their ``doc_id`` with many, if there are any.
+
+    No hash of a row's content can spread wholly repeated rows over tasks, so they need another way.
+    Only ``doc_id`` is read to find them, and null is an id like any other.
+    """
+    name, own_id = f"_{uuid.uuid4().hex}", F.struct("doc_id")
+    shared = checkpoint(docs.groupBy(own_id.alias(name)).count().where(F.col("count") > CROWD_ROWS))
+    n_rows = shared.agg(F.sum("count")).first()[0]
+    if not n_rows:
+        return docs, None
+    ids = F.broadcast(shared.where(F.col("count") >= n_rows / MAX_CROWDS).select(name))
+    is_listed = own_id == F.col(name)
+    return docs.join(ids, is_listed, "left_anti"), docs.join(ids, is_listed, "left_semi")
+
+
 def rows_for(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
     """For each of ``picks``, the row of ``docs`` that its ``row_key`` names, and its own columns.
 
-    Of several rows with that key, the one that sorts first stands for all. The texts are shuffled
-    once, by a key that copies share only if their ``doc_id`` is equal too.
+    Of several rows with that key, the one that sorts first stands for all. Ordinary texts are
+    shuffled once, by a key that copies share only if their ``doc_id`` is equal too. Crowds of
+    repeated rows are reduced before they move, and their picks spread by their other columns.
     """
     name, place = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    docs = docs.drop(*picks.drop("row_key").columns)
+    docs, crowds = split_off_crowds(docs.drop(*picks.drop("row_key").columns))
+    picks = picks.withColumnRenamed("row_key", name)
     sortable = [quoted(each.name) for each in docs.schema if isinstance(each.dataType, AtomicType)]
     so_far = Window.partitionBy(name).orderBy(*sortable).rowsBetween(Window.unboundedPreceding, 0)
     # A running count, unlike a row number, does not make Spark sort the texts before the shuffle.
     firsts = docs.withColumn(name, key).withColumn(place, F.count("*").over(so_far))
-    picked = firsts.where(F.col(place) == 1).join(picks.withColumnRenamed("row_key", name), name)
-    return picked.drop(name, place)
+    picked = firsts.where(F.col(place) == 1).join(picks, name).drop(name, place)
+    if crowds is None:
+        return picked
+    first = F.min_by(F.struct("*"), F.struct(*sortable)).alias(place)
+    reduced = crowds.groupBy(key.alias(name)).agg(first).select(name, f"{place}.*")
+    return picked.union(_salted_join(reduced, picks, name).drop(name))
+
+
+def _salted_join(singles: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Join one row per key with any number, sending it only to the salts that ask for it."""
+    salt = f"_{uuid.uuid4().hex}"
+    salted = many.withColumn(salt, _salt(many, *map(quoted, many.columns)))
+    copies = singles.join(salted.select(key, salt).distinct(), key).repartition(key, salt)
+    return copies.join(salted, [key, salt]).drop(salt)
+
+
+def _salt(rows: DataFrame, *spread_by: str) -> Column:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(partitions)).cast("int")

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 from wardlens.functions.arrow import ArrowColumn
 from wardlens.llm.batches import offsets_of, pack, unpack
 from wardlens.llm.columns import text_or_empty
-from wardlens.llm.groups import row_key
+from wardlens.llm.groups import row_key, split_off_crowds
 from wardlens.operators.tasks import TASK, dealt_groups
+from wardlens.runtime import checkpoint
 
 PACK_BYTES = 6 << 20
 MAX_DIRECT_COUNTERS = 16_384
@@ -47,8 +48,7 @@ def describe_sets(
     n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + 32)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_packs = max(math.ceil(n_bytes / PACK_BYTES), cores)
-    texts = docs.select(row_key("text"), text_or_empty().cast("binary").alias("text"))
-    texts = texts.withColumn(TASK, F.pmod(F.xxhash64("row_key"), F.lit(n_packs)).cast("int"))
+    texts = dealt_into_packs(docs, n_packs)
     described = StructType.fromDDL(f"node long, {columns}")
     arrow_schema = to_arrow_schema(described)
 
@@ -69,6 +69,23 @@ def describe_sets(
     )
 
 
+def dealt_into_packs(docs: DataFrame, n_packs: int) -> DataFrame:
+    """Each row's ``row_key``, ``text`` and pack, which is the same however often it is computed.
+
+    Repeated rows differ only in their place, so crowds of them are dealt by it and then stored.
+    """
+
+    def dealt(rows: DataFrame, by: Column) -> DataFrame:
+        texts = rows.select(row_key("text"), text_or_empty().cast("binary").alias("text"))
+        return texts.withColumn(TASK, F.pmod(F.xxhash64(by), F.lit(n_packs)).cast("int"))
+
+    ordinary, crowds = split_off_crowds(docs)
+    texts = dealt(ordinary, F.col("row_key"))
+    if crowds is None:
+        return texts
+    return texts.union(checkpoint(dealt(crowds, F.monotonically_increasing_id())))
+
+
 def shingle_sets(texts: ArrowColumn, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text, sorted and end to end, and their bounds.
 
