@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.llm.corpus import awkward_documents, lower_ascii, prose, words
+from tests.llm.corpus import awkward_documents, lower_ascii, prose, tricky_texts, words
 from wardlens.llm import simhash, vantage
 from wardlens.llm.jobs import fingerprint_clusters
 from wardlens.llm.simhash import HammingSearch, SimHashJoin
@@ -62,6 +65,30 @@ def test_fingerprints_follow_their_definition(monkeypatch):
         assert simhash.simhash(text.encode(), 4) % 2**64 == fingerprint_of(text, 4)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(parts=st.lists(tricky_texts, max_size=9), width=st.integers(1, 5), size=st.integers(1, 30))
+def test_fingerprints_do_not_depend_on_where_a_text_is_sliced(parts, width, size):
+    text = " ".join(parts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "SPLIT_BYTES", size)
+        assert simhash.simhash(text.encode(), width) % 2**64 == fingerprint_of(text, width)
+
+
+def test_a_long_text_takes_no_more_working_memory_than_a_short_one(monkeypatch):
+    def peak(text: bytes) -> int:
+        tracemalloc.start()
+        try:
+            simhash.simhash(text, 4)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(simhash, "SPLIT_BYTES", 4096)
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 500)
+    text = prose(1, 2000).encode()
+    assert peak(text * 50) < 1.5 * peak(text)
+
+
 @pytest.mark.parametrize(("max_distance", "n_bands"), [(0, 1), (3, 2), (4, 1), (4, 3), (9, 5)])
 def test_a_shard_finds_every_close_pair_once(max_distance, n_bands):
     points, bands = crowded_points(), vantage.cut_into_bands(max_distance, n_bands)

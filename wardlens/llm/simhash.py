@@ -9,10 +9,11 @@ visitors through it. The sample only affects the balance: every close pair is fo
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import count, islice, repeat
+from itertools import chain, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from wardlens.runtime import checkpoint
 Batches = Iterator[pa.RecordBatch]
 
 SEED = 42
+SPLIT_BYTES = 1 << 18
 SHINGLES_AT_ONCE = 65_535
 SHARD_POINTS = 1 << 18
 SMALLEST_SHARD_POINTS = 4096
@@ -45,8 +47,8 @@ class SimHashJoin:
     """Links ``(doc_id, text)`` rows whose fingerprints differ in at most ``max_distance`` bits.
 
     See :func:`simhash` for the fingerprint. A null text, or one without words, has fingerprint zero
-    and links like any other. A text of any length is taken whole, in about ten times its size of
-    memory. Each row is a document, so repeated rows link with each other, and a null ``doc_id``
+    and links like any other. A text of any length is taken whole, and split into words a slice at
+    a time. Each row is a document, so repeated rows link with each other, and a null ``doc_id``
     ranks above all others. Other columns play no part, and no rows give empty results.
 
     ``n_bands`` is the number of trees, by default enough for radii of at most one, and
@@ -227,9 +229,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     words joined by spaces, and counts as often as it occurs. A text with fewer words is one
     shingle.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(SEED))
+    shingles = chain.from_iterable(_shingles_by_slice(text, shingle_words))
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED))
     lead = np.zeros(BITS, np.int64)
     while some := b"".join(islice(hashes, SHINGLES_AT_ONCE)):
         bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, BITS)
@@ -242,5 +243,16 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
+def _shingles_by_slice(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """A slice ends after a whole word, and hands the words of its unfinished shingles on."""
+    words, is_short = [], True
+    for part in re.finditer(rb"(?s).{1,%d}\S*" % SPLIT_BYTES, text):
+        words = words[max(len(words) - width + 1, 0) :] + part[0].lower().split()
+        is_short &= len(words) < width
+        yield zip(*(islice(words, skip, None) for skip in range(width)))
+    if words and is_short:
+        yield [words]
+
+
 def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_vector(fingerprints).view(np.uint64)
