@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -64,6 +66,20 @@ def pairwise_auc(labels, scores) -> float:
     return float(((positives > negatives) + 0.5 * (positives == negatives)).mean())
 
 
+def stages_of(spark, work: Callable[[], object]) -> list:
+    """Spark's own figures for each stage that ``work`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return [store.lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+
+
 def _same(got, wanted) -> bool:
     if got == wanted:
         return True

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from tests.support import pairwise_auc, samples_from, scores_of
+from tests.support import pairwise_auc, samples_from, scores_of, stages_of
 from wardlens.learning.bayes import NaiveBayes, leave_one_out_log_odds
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.estimators import INTERCEPT, EstimatorLearner, logistic_coefficients
@@ -198,6 +198,16 @@ def test_the_share_of_pairs_compared_falls_as_rows_grow(spark):
     assert shares[1] < min(0.6 * shares[0], 0.3)
 
 
+def test_a_query_is_shuffled_once_however_many_cells_it_needs(spark):
+    x, found = np.random.default_rng(12).normal(size=(900, 40)), []
+    rows = samples_from(spark, x, np.zeros(900, int))
+    index = CellIndex(rows, rows.fit(), k=5, tile_rows=200)
+    stages = stages_of(spark, lambda: found.append(index.exact(index.everyone()).toPandas()))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 900
+    got = found[0].sort_values(["id", "neighbour_no"]).neighbour.to_numpy().reshape(900, 5)
+    assert got.tolist() == [nearest(x, row, np.ones(900, bool)) for row in range(900)]
+
+
 def test_neighbours_vote_only_from_training_rows(samples, data):
     x, labels, held_out = data
     fits = [samples.fit(split=split) for split in (0, 1)]
