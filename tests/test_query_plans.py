@@ -7,7 +7,8 @@ import re
 import pytest
 
 from wardlens.operators.ranking import running_totals
-from wardlens.plans import cleaning, cohorts, features, profiling, run_logs
+from wardlens.plans import cleaning, cohorts, features, ingest, profiling, run_logs
+from wardlens.sources import workspace
 
 
 @pytest.fixture
@@ -97,3 +98,18 @@ def test_sketches_are_merged_by_part_and_then_by_column(final_plan, job):
 
 def test_short_visits_reach_the_cohort_with_one_shuffle(final_plan):
     assert final_plan(features.clinical_features).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [ingest.load_sheets_by_header, ingest.sheet_files_to_cohort])
+def test_loaded_rows_are_never_broadcast(spark, odd_dir, monkeypatch, job):
+    tables, write = [], workspace.write_checked
+
+    def note_and_write(rows, *where):
+        tables.append(rows)
+        write(rows, *where)
+
+    monkeypatch.setattr(workspace, "write_checked", note_and_write)
+    result = job(spark, odd_dir)
+    assert len(tables) == 4
+    for rows in (*tables, result):
+        assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()

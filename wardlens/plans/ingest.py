@@ -12,7 +12,7 @@ from wardlens.operators.ranking import first_per_group, running_totals
 from wardlens.operators.reshape import pack_measures, unpack_measures
 from wardlens.operators.versions import ROW_KEY, newest_messages, recency
 from wardlens.plans.cohorts import stored_cohort
-from wardlens.runtime import checkpoint, concurrently, once
+from wardlens.runtime import checkpoint, concurrently, never_broadcast, once
 from wardlens.schema import (
     AGE_BAND,
     FLAGS,
@@ -85,7 +85,7 @@ def sheet_files_to_cohort(
     lines = _export_lines(workspace, data_dir, files_dir)
     sheet = _stored_sheet(workspace, lambda: classify_lines(lines()))
     sources = workspace.read("row_sources").select(ROW_NO, "file_name")
-    return sources.join(stored_cohort(workspace, sheet), ROW_NO)
+    return sources.join(never_broadcast(stored_cohort(workspace, sheet)), ROW_NO)
 
 
 def sheet_header_report(
@@ -114,7 +114,8 @@ def load_sheets_by_header(
     headers = once(lambda: checkpoint(resolve_headers(lines())))
     workspace.table("headers", lambda: _header_report(headers()))
     sheet = _stored_sheet(workspace, lambda: classify_headed_lines(lines(), headers()))
-    rows = pack_measures(sheet, keep_nan=True).join(workspace.read("row_sources"), ROW_NO)
+    packed = never_broadcast(pack_measures(sheet, keep_nan=True))
+    rows = packed.join(workspace.read("row_sources"), ROW_NO)
     accepted = rows.select(
         "line_id",
         "file_name",
@@ -179,7 +180,8 @@ def _stored_sheet(workspace: Workspace, classified: Callable[[], DataFrame]) ->
         return ranked.select((F.col("n_before") + 1).alias(ROW_NO), *place)
 
     def sheet() -> DataFrame:
-        return unpack_measures(lines().accepted.join(sources, place).select(ROW_NO, *PACKED_ROW))
+        rows = never_broadcast(lines().accepted).join(sources, place)
+        return unpack_measures(rows.select(ROW_NO, *PACKED_ROW))
 
     workspace.table("quarantine", lambda: lines().rejected)
     sources = workspace.table("row_sources", numbered)
