@@ -166,3 +166,16 @@ def test_a_hot_visit_whose_outline_is_long_too_is_carried_through_blocks(spark,
     sizes = {"long_group_rows": 50, "block_bits": 6}
     filled = fill_back_then_down(sheet, ["measures"], VISIT, "row_no", **sizes)
     assert_same_table(filled, run_sql(FILL_ACROSS_VISITS, odd_dir))
+
+
+@pytest.mark.parametrize("fill_sheet", [fill_from_own_visit, fill_with_carry])
+def test_many_bundles_share_as_few_tasks_as_a_streamed_shuffle_allows(
+    spark, odd_dir, monkeypatch, fill_sheet
+):
+    sheet = read_sheet(spark, odd_dir)
+    usual, n_tasks = fill_sheet(sheet).toArrow(), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(fill, "BUNDLE_ROWS", max(sheet.count() // (4 * n_tasks), 1))
+    monkeypatch.setattr(fill, "STREAMED_SHUFFLE_TASKS", n_tasks)
+    filled = fill_sheet(sheet)
+    assert filled.rdd.getNumPartitions() <= n_tasks
+    assert_same_table(filled, usual)
