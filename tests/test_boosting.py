@@ -68,3 +68,10 @@ def test_blocks_that_vanish_from_the_executors_are_read_back(samples, usual_scor
     monkeypatch.setattr(BinnedBlocks, "histograms", then_forget)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
     assert scores_of(BOOSTER.score(samples, [samples.fit()])).score.tolist() == usual_scores
+
+
+def test_boosters_with_the_same_fit_share_its_binned_rows(samples):
+    def n_copies(block: tuple) -> int:
+        return len({id(rows[2]) for rows, _, _ in block[1].values()})
+
+    assert BinnedBlocks(samples, [samples.fit()] * 4, None).rdd.map(n_copies).collect() == [1, 1]

@@ -9,6 +9,7 @@ import pytest
 from tests.support import samples_from, scores_of, stages_of
 from wardlens.learning import decision
 from wardlens.learning.estimators import EstimatorLearner
+from wardlens.learning.samples import Variant
 from wardlens.plans.settings import CLASSIFIERS
 
 TREE, MLLIB_TREE = CLASSIFIERS["tree"], EstimatorLearner(decision.FULL_TREE)
@@ -40,3 +41,21 @@ def test_a_tree_scores_as_mllibs_does(samples, expected, monkeypatch, branch_row
 def test_small_nodes_cost_no_pass_over_the_rows(spark, samples):
     stages = stages_of(spark, lambda: TREE.score(samples, [samples.fit()]).count())
     assert sum(stage.numCompleteTasks() > 0 for stage in stages) < 20
+
+
+def test_all_depths_of_a_fit_are_read_off_one_tree(samples, monkeypatch):
+    crowns, n_grown = decision._crowns, []
+
+    def counted(rows, shapes, points):
+        n_grown.append(len(shapes))
+        return crowns(rows, shapes, points)
+
+    def by_depth(learner) -> pd.DataFrame:
+        depths = (learner.with_settings(max_depth=depth) for depth in (0, 1, 3, 6))
+        variants = [Variant(each, samples.fit()) for each in depths]
+        return scores_of(learner.score_variants(samples, variants))
+
+    monkeypatch.setattr(decision, "_crowns", counted)
+    monkeypatch.setattr(decision, "BRANCH_ROWS", 400)
+    pd.testing.assert_frame_equal(by_depth(TREE), by_depth(MLLIB_TREE))
+    assert n_grown == [1]
