@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_table, pairwise_auc, samples_from, scores_of
+from tests.support import assert_same_table, pairwise_auc, samples_from, scores_of, stages_of
 from wardlens.learning import ensembles
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.ensembles import Scope
@@ -151,6 +151,15 @@ def test_the_training_bound_limits_the_rows_learnt_from_but_not_those_scored(
     assert len(first) == N_ROWS and first.score.tolist() == second.score.tolist()
 
 
+def test_training_rows_are_not_shuffled_to_every_task(spark, samples, monkeypatch):
+    usual, found = scores_of(Forest(40).score(samples, [samples.fit()])), []
+    for name, size in {"TASK_ENTRIES": 10_000, "ARRAY_ENTRIES": 4000, "GROVE_BYTES": 9000}.items():
+        monkeypatch.setattr(ensembles, name, size)
+    stages = stages_of(spark, lambda: found.append(Forest(40).score(samples, [samples.fit()])))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 0
+    assert scores_of(found[0]).equals(usual)
+
+
 def test_a_deep_forest_cut_off_is_the_shallow_forest(samples):
     deep, fit = Forest(4, TreeRules(max_depth=3)), samples.fit()
     by_depth = scores_of(deep.vote(samples, [(fit, deep.rules)], Scope.HELD_OUT, [1, 2, 3]))
