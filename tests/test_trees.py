@@ -160,6 +160,17 @@ def test_training_rows_are_not_shuffled_to_every_task(spark, samples, monkeypatc
     assert scores_of(found[0]).equals(usual)
 
 
+def test_small_partitions_share_a_reading_of_the_trees_of_many_fits(spark, samples, data):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = samples_from(spark, *data, partitions=3 * cores)
+    fits = [samples.fit(split=seed % 2, seed=seed) for seed in range(4 * cores)]
+    scored = Forest(3).score(scattered, fits)
+    assert scored.rdd.getNumPartitions() <= cores
+    found, alone = scores_of(scored), scores_of(Forest(3).score(samples, fits[3:4]))
+    assert len(found) == 2 * cores * data[2].sum()
+    assert found.query("fit == 3").score.tolist() == alone.score.tolist()
+
+
 def test_a_deep_forest_cut_off_is_the_shallow_forest(samples):
     deep, fit = Forest(4, TreeRules(max_depth=3)), samples.fit()
     by_depth = scores_of(deep.vote(samples, [(fit, deep.rules)], Scope.HELD_OUT, [1, 2, 3]))
