@@ -16,7 +16,7 @@ from wardlens.learning.ensembles import Scope
 from wardlens.learning.estimators import RiskForest
 from wardlens.learning.forest import Forest, ForestModel
 from wardlens.learning.samples import with_prediction
-from wardlens.learning.trees import BinnedRows, TreeRules, bootstrap_weights, tree_keys
+from wardlens.learning.trees import BinnedRows, Paths, TreeRules, bootstrap_weights, tree_keys
 from wardlens.operators.metrics import confusion_cells
 from wardlens.sources.workspace import Workspace
 
@@ -70,6 +70,22 @@ def test_trees_make_the_best_cuts(seed, n_rows, levels, rules):
         check_node(nodes, root, x[drawn], labels[drawn], weight[drawn], rules)
 
 
+def test_one_walk_gives_the_values_at_every_depth():
+    rng = np.random.default_rng(4)
+    x, keys = rng.normal(size=(200, 3)).astype(np.float32), tree_keys(0, range(2))
+    weights = bootstrap_weights(keys, np.arange(200))
+    nodes = BinnedRows(x, 32).grow(TreeRules(), keys, weights * rng.integers(0, 2, 200), weights)
+
+    def value_of(row, at, depth):
+        feature, threshold, step, value = nodes[at]
+        child = at + step + (row[feature] > threshold)
+        return value_of(row, child, depth - 1) if step and depth else value
+
+    depths = [0, 1, 4, 5, 11, 2**31 - 1]
+    for depth, got in zip(depths, Paths(nodes).values(np.arange(2), x, depths), strict=True):
+        assert got.tolist() == [[value_of(row, root, depth) for row in x] for root in (0, 1)]
+
+
 def test_bootstrap_weights_are_poisson_with_mean_one():
     weights = bootstrap_weights(tree_keys(1, range(20)), np.arange(-5000, 5000))
     figures = (weights.mean(), weights.var(), (weights == 0).mean())
