@@ -16,7 +16,14 @@ from wardlens.learning.ensembles import Scope
 from wardlens.learning.estimators import RiskForest
 from wardlens.learning.forest import Forest, ForestModel
 from wardlens.learning.samples import with_prediction
-from wardlens.learning.trees import BinnedRows, Paths, TreeRules, bootstrap_weights, tree_keys
+from wardlens.learning.trees import (
+    BinnedRows,
+    Paths,
+    TreeRules,
+    bootstrap_weights,
+    impurity_shares,
+    tree_keys,
+)
 from wardlens.operators.metrics import confusion_cells
 from wardlens.sources.workspace import Workspace
 
@@ -220,3 +227,34 @@ def test_a_risk_forest_without_admissions_scores_zero(spark, data, n_rows, tmp_p
     rows = spark.range(2).selectExpr("id", "array_repeat(nullif(double(id), 1), 6) AS x")
     assert dict(model.with_score(rows).collect()) == {0: 0.0, 1: None}
     assert {row.importance for row in model.importances(spark).collect()} == {0.0}
+
+
+def test_a_saved_risk_forest_scores_as_the_forest_that_tasks_grow(spark, data, tmp_path):
+    x, labels, _ = data
+    training = samples_from(spark, x, labels)
+    RiskForest.saved(Workspace(spark, tmp_path), lambda: training)
+    model = RiskForest.saved(Workspace(spark, tmp_path), pytest.fail)
+    scored = model.with_score(training.rows.select("id", "x")).toPandas().sort_values("id")
+    expected = scores_of(Forest(100).score(training, [training.fit()], all_rows=True))
+    assert scored.score.tolist() == expected.score.tolist()
+    ranking = model.importances(spark).toPandas().sort_values("place")
+    assert set(ranking.feature[:2]) == {"x1", "x4"}
+    assert ranking.importance.sum() == pytest.approx(1)
+
+
+def test_importances_are_the_shares_of_the_impurity_removed(data):
+    x, labels, keys = data[0].astype(np.float32), data[1], tree_keys(0, range(2))
+    weights, removed = bootstrap_weights(keys, np.arange(N_ROWS)), np.zeros(6)
+    nodes = BinnedRows(x, 32).grow(TreeRules(), keys, weights * labels, weights)
+
+    def impurity_at(at, rows) -> float:
+        feature, threshold, step, _ = nodes[at]
+        own, right = impurity(labels[rows], weights[1, rows]), x[:, feature] > threshold
+        if step:
+            sides = impurity_at(at + step, rows & ~right) + impurity_at(at + step + 1, rows & right)
+            removed[feature] += own - sides
+        return own
+
+    impurity_at(1, weights[1] > 0)
+    shares = impurity_shares(nodes, 1, x, weights[1])
+    assert shares == pytest.approx(removed / removed.sum(), abs=1e-5)
