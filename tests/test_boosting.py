@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import samples_from, scores_of
-from wardlens.learning import boosting
+from wardlens.learning import boosting, gradients
 from wardlens.learning.boosting import BinnedBlocks, BoostedTrees
 from wardlens.learning.samples import Variant
 
@@ -75,3 +75,13 @@ def test_boosters_with_the_same_fit_share_its_binned_rows(samples):
         return len({id(rows[2]) for rows, _, _ in block[1].values()})
 
     assert BinnedBlocks(samples, [samples.fit()] * 4, None).rdd.map(n_copies).collect() == [1, 1]
+
+
+def test_comparing_whole_columns_finds_the_leaves_that_following_each_row_does(data, monkeypatch):
+    bins, labels = (data[0] * 30 + 128).clip(0, 255).astype(np.uint8, order="F"), data[1]
+    tree = gradients.GrowingTree(5, 256, max_depth=6, learning_rate=0.3)
+    while asked := tree.asked.tolist():
+        tree.add_level([gradients.histograms(tree.nodes, asked, 256, bins, labels, np.zeros(900))])
+    swept = gradients.leaves(tree.nodes, bins)
+    monkeypatch.setattr(gradients, "SWEPT_NODES", 0)
+    assert len(set(swept)) > 10 and swept.tolist() == gradients.leaves(tree.nodes, bins).tolist()
