@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_table, pairwise_auc, samples_from, scores_of, stages_of
-from wardlens.learning import ensembles
+from wardlens.learning import ensembles, trees
 from wardlens.learning.boosting import BoostedTrees
 from wardlens.learning.ensembles import Scope
 from wardlens.learning.estimators import RiskForest
@@ -93,6 +93,23 @@ def test_one_walk_gives_the_values_at_every_depth():
         assert got.tolist() == [[value_of(row, root, depth) for row in x] for root in (0, 1)]
 
 
+def test_histograms_stay_small_however_many_nodes_a_level_has(monkeypatch):
+    rng = np.random.default_rng(6)
+    x, keys = rng.normal(size=(600, 4)).astype(np.float32), tree_keys(0, range(3))
+    weights = bootstrap_weights(keys, np.arange(600))
+    rows, targets = BinnedRows(x, 32), weights * rng.integers(0, 2, 600)
+    usual, best_bins, sizes = rows.grow(TreeRules(), keys, targets, weights), trees.best_bins, []
+
+    def measured(histograms):
+        sizes.append(histograms.size)
+        return best_bins(histograms)
+
+    monkeypatch.setattr(trees, "CACHED_CELLS", 256)
+    monkeypatch.setattr(trees, "best_bins", measured)
+    assert rows.grow(TreeRules(), keys, targets, weights).tolist() == usual.tolist()
+    assert max(sizes) <= 256
+
+
 def test_bootstrap_weights_are_poisson_with_mean_one():
     weights = bootstrap_weights(tree_keys(1, range(20)), np.arange(-5000, 5000))
     figures = (weights.mean(), weights.var(), (weights == 0).mean())
