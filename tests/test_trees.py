@@ -110,6 +110,31 @@ def test_histograms_stay_small_however_many_nodes_a_level_has(monkeypatch):
     assert max(sizes) <= 256
 
 
+def test_large_nodes_are_summed_by_column_and_give_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(7)
+    x, keys = rng.normal(size=(600, 9)).round().astype(np.float32), tree_keys(0, range(3))
+    weights = bootstrap_weights(keys, np.arange(600))
+    rows, targets = BinnedRows(x, 32), weights * rng.integers(0, 2, 600)
+    usual, add_by_row, sizes = rows.grow(TreeRules(), keys, targets, weights), rows._add_by_row, []
+
+    def measured(sums, nodes, features, entries):
+        sizes.extend(entries.size)
+        add_by_row(sums, nodes, features, entries)
+
+    monkeypatch.setattr(trees, "LARGE_NODE_ROWS", 20)
+    monkeypatch.setattr(rows, "_add_by_row", measured)
+    assert rows.grow(TreeRules(), keys, targets, weights).tolist() == usual.tolist()
+    assert max(sizes) < 20
+
+
+@pytest.mark.parametrize(("n_features", "count"), [(2, 1), (16, 4), (69, 72), (2**16, 2000)])
+def test_features_are_drawn_in_the_order_of_their_whole_hashes(n_features, count):
+    # With 2^16 features few leading bits are left, so they tie in every node.
+    keys = tree_keys(3, range(20))
+    ranked = trees.scramble(keys[:, None], 2 + np.arange(n_features)).argsort()
+    assert trees.first_draws(keys, n_features, count).tolist() == ranked[:, :count].tolist()
+
+
 def test_bootstrap_weights_are_poisson_with_mean_one():
     weights = bootstrap_weights(tree_keys(1, range(20)), np.arange(-5000, 5000))
     figures = (weights.mean(), weights.var(), (weights == 0).mean())
