@@ -7,7 +7,9 @@ import re
 import pytest
 
 from wardlens.operators.ranking import running_totals
-from wardlens.plans import cleaning, cohorts, features, ingest, profiling, run_logs
+from wardlens.operators.versions import newest_messages
+from wardlens.plans import cleaning, cohorts, features, ingest, models, profiling, run_logs
+from wardlens.schema import MESSAGE_ID, RECORDED_AT, VISIT, WINDOW
 from wardlens.sources import workspace
 
 
@@ -113,3 +115,21 @@ def test_loaded_rows_are_never_broadcast(spark, odd_dir, monkeypatch, job):
     assert len(tables) == 4
     for rows in (*tables, result):
         assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_visits_are_shuffled_once_and_not_sorted_where_they_are_read(spark, odd_dir):
+    rows = models._new_visit_rows(spark, odd_dir)
+    assert rows.collect()
+    executed = rows._jdf.queryExecution().executedPlan()
+    assert len(shuffled_rows(executed, "urea_max")) == 1
+    before_the_shuffle = executed.toString().partition("FileScan")[0].rpartition("- Exchange")[2]
+    assert "Sort" not in before_the_shuffle
+
+
+def test_a_hot_visit_sends_only_its_newest_message_through_the_shuffle(spark):
+    feed = spark.range(5000, numPartitions=4).selectExpr(
+        f"id AS {MESSAGE_ID}", f"id % 7 AS {RECORDED_AT}", f"1 AS {VISIT}", f"'0-2' AS {WINDOW}"
+    )
+    newest = newest_messages(feed)
+    assert [row[MESSAGE_ID] for row in newest.collect()] == [4997]
+    assert shuffled_rows(newest._jdf.queryExecution().executedPlan(), MESSAGE_ID) == [1]
